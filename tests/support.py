@@ -23,7 +23,7 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
