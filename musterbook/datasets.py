@@ -58,19 +58,28 @@ _CHILDREN_ONLY = replace(
     message="the roster does not know this name as a child",
 )
 
+_CLASS_TRAITS = (
+    *map(flag, ("is_east", "is_west", "is_promoted", "is_special", "can_be_male", "can_be_female")),
+    _DESCRIPTION,
+)
+_CLASS_FIGURES = (
+    *_per_stat("base"),
+    *map(integer, ("base_mov", "hit_boost", "avo_boost", "crt_boost", "cev_boost")),
+    *_per_stat("growth"),
+    *_per_stat("max"),
+)
+
 CLASS_CATALOG = Table(
-    "class_catalog",
-    (
-        text("class_name"),
-        *map(flag, ("is_east", "is_west", "is_promoted", "is_special")),
-        *map(flag, ("can_be_male", "can_be_female")),
-        _DESCRIPTION,
-        *_per_stat("base"),
-        *map(integer, ("base_mov", "hit_boost", "avo_boost", "crt_boost", "cev_boost")),
-        *_per_stat("growth"),
-        *_per_stat("max"),
-    ),
+    "class_catalog", (text("class_name"), *_CLASS_TRAITS, *_CLASS_FIGURES), key=("class_name",)
+)
+
+# As CSV files, the catalog comes in two parts: what a class is, and its numbers.
+CLASS_LIST = replace(CLASS_CATALOG, fields=(text("class_name"), *_CLASS_TRAITS))
+CLASS_STATS = Table(
+    "class_stats",
+    (text("class_name"), *_CLASS_FIGURES),
     key=("class_name",),
+    foreign_keys=(_names_a_class("class_name"),),
 )
 
 WEAPON_TYPES = Table(
@@ -227,8 +236,13 @@ ROSTER = Dataset("roster", (*CATALOG_TABLES, *HAND_KEPT_TABLES))
 PERSONAL_SKILLS = Dataset("skills", (SKILLS,))
 POLL = Dataset("poll", (VOTES, GENDER))
 POLL_REPORTS = Dataset("poll_reports", (POLL_VOTES, POLL_GENDER))
+CAMPAIGN = Dataset("campaign", (CLASS_LIST, CLASS_STATS, WEAPON_TYPES, *HAND_KEPT_TABLES, SKILLS))
+FULL = Dataset("full", (*CAMPAIGN.tables, *POLL.tables))
 
-DATASETS = {dataset.name: dataset for dataset in (ROSTER, PERSONAL_SKILLS, POLL, POLL_REPORTS)}
+DATASETS = {
+    dataset.name: dataset
+    for dataset in (POLL, POLL_REPORTS, ROSTER, PERSONAL_SKILLS, CAMPAIGN, FULL)
+}
 
 
 def find_dataset(dataset: Dataset | str) -> Dataset:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from musterbook.workspace import materialize
 _WAYS = ("start", "reclass", "promotion")
 _CHARACTER_LISTS = ("reclasses", "character_growths", "character_starts")
 _POLL_LISTS = ("poll_votes", "poll_gender")
+_LEAP_YEAR = 2024
 
 
 def roster_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,22 @@ def roster_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def impossible_birthdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster rows whose birthday is half entered or is no day of any year."""
+    day, month = F.col("birthday_day"), F.col("birthday_month")
+    month_lengths = F.lit([monthrange(_LEAP_YEAR, number)[1] for number in range(1, 13)])
+    problem = (
+        F.when(day.isNull() != month.isNull(), "incomplete")
+        .when(~month.between(1, 12), "no_such_month")
+        .when(~day.between(1, F.try_element_at(month_lengths, month)), "no_such_day")
+    )
+    return (
+        read_table(spark, data_dir, "character_roster")
+        .select("row_id", "char_id", day, month, problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+
+
 def route_flag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adult starts in a route where the roster says that the character is not playable."""
     starts = read_declared(spark, data_dir, ADULT_STARTS).select(

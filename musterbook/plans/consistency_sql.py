@@ -29,6 +29,16 @@ FROM (SELECT char_id, {_has_row("reclasses")} AS has_reclasses,
 WHERE NOT (has_reclasses AND has_growths AND has_start AND missing_routes = '')
 """
 
+IMPOSSIBLE_BIRTHDAYS = """
+SELECT row_id, char_id, birthday_day, birthday_month,
+       CASE WHEN birthday_day IS NULL OR birthday_month IS NULL THEN 'incomplete'
+            WHEN birthday_month NOT BETWEEN 1 AND 12 THEN 'no_such_month'
+            ELSE 'no_such_day' END AS problem
+FROM character_roster
+WHERE coalesce(birthday_day, birthday_month) IS NOT NULL
+  AND try(make_date(2024, birthday_month, birthday_day)) IS NULL
+"""
+
 ROUTE_FLAG_MISMATCHES = union_all(
     f"""SELECT s.row_id AS start_id, '{route}' AS route, char_id, chapter
         FROM character_starts s JOIN {CHARACTERS} c USING (char_id)

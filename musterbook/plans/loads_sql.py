@@ -30,6 +30,11 @@ def _outcomes(raw: RawList) -> str:
     WINDOW rivals AS (PARTITION BY fault, {raw.key_columns})"""
 
 
+ROSTER_TABLE_LOAD = f"""
+SELECT * EXCLUDE (table_name, row_id, fault, outcome), row_id
+FROM ({_outcomes(ROSTER_LISTS[0])}) WHERE outcome = 'loaded'
+"""
+
 ROSTER_DATABASE_REBUILD = f"""
 WITH loaded_roster AS (FROM ({_outcomes(ROSTER_LISTS[0])}) WHERE outcome = 'loaded')
 {union_all(f"SELECT table_name, row_id, outcome FROM ({_outcomes(raw)})" for raw in ROSTER_LISTS)}

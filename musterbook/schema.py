@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -120,7 +121,10 @@ class SharedList:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with everything that must hold for its rows. Row rules apply in the order given."""
+    """A table with everything that must hold for its rows. Row rules apply in the order given.
+
+    ``file`` is what its CSV files are called where that differs from its name.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -128,6 +132,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     row_rules: tuple[RowRule, ...] = ()
     shared_list: SharedList | None = None
+    file: str | None = None
 
     def __post_init__(self) -> None:
         check_identifier(self.name)
@@ -155,6 +160,11 @@ class Table:
         """Name of the raw table that holds this table's rows."""
         return self.shared_list.name if self.shared_list else self.name
 
+    @property
+    def kind(self) -> str:
+        """The kind of the CSV files that hold this table's rows."""
+        return self.file or self.name
+
     @property
     def parents(self) -> set[str]:
         """Names of the tables that this table's rules look into."""
@@ -183,6 +193,23 @@ class Dataset:
         consulted = set().union(*(table.parents for table in self.tables))
         return consulted.difference(table.name for table in self.tables)
 
+    def with_layout(self, layout: Mapping[str, Mapping]) -> Dataset:
+        """The same dataset for CSV files that are named or headed differently.
+
+        ``layout`` maps a table's name to its ``file`` and to its ``headers`` by column name, such as
+        ``{"votes": {"file": "Ballots", "headers": {"char_id": "Name"}}}``.
+        """
+        tables = {table.name: table for table in self.tables}
+        for name, changes in layout.items():
+            if name not in tables:
+                raise ValueError(f"{self.name} has no table {name}")
+            headers = changes.get("headers", {})
+            if unknown := set(headers).difference(tables[name].columns):
+                raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
+            fields = [replace(field, header=headers.get(field.name)) for field in tables[name].fields]
+            tables[name] = replace(tables[name], fields=tuple(fields), file=changes.get("file"))
+        return replace(self, tables=tuple(tables.values()))
+
     def generations(self) -> list[list[Table]]:
         """The tables in groups that depend only on earlier groups."""
         depth: dict[str, int] = {}

@@ -45,6 +45,10 @@ class Database:
         """The tables and other outputs, in the order in which they were written."""
         return list(self._outputs)
 
+    @property
+    def tables(self) -> list[str]:
+        return [name for name, output in self._outputs.items() if "schema" in output]
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold an output; several if rows were appended to it."""
         if name not in self:

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.csv_text import first_record, split_blocks, split_fields, split_records
-from musterbook.operators.joins import lookup_join, pin_if_small
-from musterbook.operators.ordering import number_rows
 from musterbook.schema import Table
 from musterbook.sources import files
+from musterbook.sources.csv_folder import RECORDS_BEFORE, read_csv_folder
 from musterbook.sources.tables import read_table, table_path
 from musterbook.workspace import spread
 
@@ -25,24 +24,6 @@ RECORDS_PER_BLOCK = 1000
 USABLE = "usable"
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries from ``<folder>/<kind>.csv`` and ``<folder>/<kind>/**/*.csv``, in path order."""
-    listing = spark.read.load(
-        str(folder), "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    # The numbering reads only the file listing, never the content.
-    paths = listing.select("path")
-    numbers = pin_if_small(number_rows(paths, [], ["path"], "file_id", like=paths))
-    relative_path = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
-    return lookup_join(listing, numbers, "path").select(
-        "file_id",
-        F.regexp_replace(relative_path, r"(?s)/.*|\.csv\z", "").alias("kind"),
-        F.col("modificationTime").alias("sent_at"),
-        F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("content"),
-        relative_path.alias("file_name"),
-    )
-
-
 def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """The ``csv_files`` table of ``source`` if it has one, else the CSV files under it."""
     if files.exists(spark, table_path(source, "csv_files")):
@@ -59,7 +40,7 @@ def inspect_headers(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame
 
     The status is 'unknown_kind', 'empty', 'missing_columns' or 'usable'.
     """
-    titles = {table.name: F.lit([field.title for field in table.fields]) for table in tables}
+    titles = {table.kind: F.lit([field.title for field in table.fields]) for table in tables}
     status = (
         F.when(F.col("declared").isNull(), "unknown_kind")
         .when(F.col("header").isNull(), "empty")
@@ -75,10 +56,14 @@ def inspect_headers(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame
 
 
 def _of_kinds(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    wanted = deliveries.where(F.col("kind").isin([table.name for table in tables]))
+    wanted = deliveries.where(F.col("kind").isin([table.kind for table in tables]))
     return inspect_headers(wanted, tables)
 
 
+def _file_columns(deliveries: DataFrame) -> list[str]:
+    return [name for name in deliveries.columns if name not in ("content", RECORDS_BEFORE)]
+
+
 def unusable_files(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The files for ``tables`` that cannot be read, without content, with status and message."""
     lacks = F.concat(F.lit("the header lacks "), F.array_join("missing", ", "))
@@ -86,7 +71,8 @@ def unusable_files(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return (
         _of_kinds(deliveries, tables)
         .where(F.col("status") != USABLE)
-        .select(*deliveries.drop("content").columns, "status", message)
+        .select(*_file_columns(deliveries), "status", message)
+        .distinct()
     )
 
 
@@ -96,18 +82,21 @@ def explode_records(deliveries: DataFrame) -> DataFrame:
     The header is record 0, and a file without one keeps a single row of nulls. Files are first cut
     into blocks of records and dealt out, so one very large file does not stay in one task.
     """
-    carried = deliveries.drop("content").columns
     cut = F.posexplode_outer(split_blocks(F.col("content"), RECORDS_PER_BLOCK))
-    blocks = spread(deliveries.select(*carried, cut.alias("block_no", "block")), "file_id", "block_no")
-    parsed = F.transform(
-        split_records(F.col("block")),
-        lambda record, index: F.struct(
-            (F.col("block_no") * RECORDS_PER_BLOCK + index).alias("record_no"),
+    blocks = deliveries.select("*", cut.alias("block_no", "block")).drop("content")
+    skipped = F.col(RECORDS_BEFORE) if RECORDS_BEFORE in deliveries.columns else F.lit(0)
+
+    def parse(record: Column, index: Column) -> Column:
+        position = F.col("block_no") * RECORDS_PER_BLOCK + index
+        return F.struct(
+            F.when(position > 0, skipped + position).otherwise(0).alias("record_no"),
             record.alias("record"),
             split_fields(record).alias("fields"),
-        ),
+        )
+
+    return spread(blocks, "file_id", "block_no", skipped).select(
+        *_file_columns(deliveries), F.inline_outer(F.transform(split_records(F.col("block")), parse))
     )
-    return blocks.select(*carried, F.inline_outer(parsed))
 
 
 def read_records(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -119,11 +108,10 @@ def read_records(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
     places: dict[str, dict[str, Column]] = {}
     for table in tables:
         for field in table.fields:
-            places.setdefault(field.name, {})[table.name] = F.array_position("header", field.title)
+            places.setdefault(field.name, {})[table.kind] = F.array_position("header", field.title)
     layout = F.struct(*(_by_kind(kinds).cast("int").alias(name) for name, kinds in places.items()))
     usable = _of_kinds(deliveries, tables).where(F.col("status") == USABLE)
     records = explode_records(usable.select(*deliveries.columns, layout.alias("layout")))
     values = [F.try_element_at("fields", F.col("layout")[name]).alias(name) for name in places]
-    return records.where(F.col("record_no") > 0).select(
-        *deliveries.drop("content").columns, "record_no", "record", *values
-    )
+    without_headers = records.where(F.col("record_no") > 0)
+    return without_headers.select(*_file_columns(deliveries), "record_no", "record", *values)

@@ -1,4 +1,7 @@
-"""Read the raw Parquet tables of a data folder with their declared schemas."""
+"""Read the tables of a data folder with their declared schemas.
+
+A data folder holds raw tables as ``<name>.parquet``, or it is a database that a load published.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.datasets import CATALOG_TABLES, HAND_KEPT_TABLES, POLL_REPORTS
+from musterbook import datasets
+from musterbook.operators.rows import small_table, stack
 from musterbook.schema import Table
+from musterbook.sources import files
+from musterbook.sources.database import Database
 
 ROW_ID = "row_id"
 
@@ -25,10 +31,12 @@ def _listed_schema(source: str, tables: tuple[Table, ...]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
-_LISTED_TABLES = (*HAND_KEPT_TABLES, *POLL_REPORTS.tables)
+_LISTED_TABLES = (*datasets.HAND_KEPT_TABLES, *datasets.POLL_REPORTS.tables)
+# A poll that was loaded from files can take the place of the timed reports.
+_STAND_INS = {datasets.POLL_VOTES: datasets.VOTES, datasets.POLL_GENDER: datasets.GENDER}
 
 RAW_SCHEMAS: dict[str, StructType | str] = {
-    **{table.name: table.schema for table in CATALOG_TABLES},
+    **{table.name: table.schema for table in datasets.CATALOG_TABLES},
     **{table.source: _listed_schema(table.source, _LISTED_TABLES) for table in _LISTED_TABLES},
     "levelup_requests": (
         "request_id bigint, asked_at timestamp, char_id string, stat string, "
@@ -43,10 +51,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _as_raw_table(database: Database, name: str) -> DataFrame:
+    """Present published tables in the shape of the raw table that they were loaded from."""
+    if name == datasets.CLASS_CATALOG.name and datasets.CLASS_STATS.name in database:
+        return database.read(name).join(database.read(datasets.CLASS_STATS.name), "class_name")
+    parts = []
+    for table in (table for table in _LISTED_TABLES if table.source == name):
+        stored = table if table.name in database else _STAND_INS.get(table, table)
+        rows = database.read(stored.name)
+        if ROW_ID not in rows.columns:
+            # Keys are unique here, so the number has to identify rows but not to order them.
+            rows = rows.withColumn(ROW_ID, F.xxhash64(F.lit(table.name), *table.key))
+        if table.shared_list:
+            rows = rows.withColumn(table.shared_list.marker, F.lit(table.shared_list.value))
+        parts.append(rows)
+    if not parts:
+        return database.read(name)
+    return stack([small_table(database.spark, [], RAW_SCHEMAS[name]), *parts])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table. Only a table that is not built in has its schema taken from the files."""
+    """Read a table. Only one that is not built in has its schema taken from its files."""
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path) and (database := Database(spark, data_dir)).names:
+        return _as_raw_table(database, name)
     reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -67,6 +97,16 @@ def read_parents(spark: SparkSession, data_dir: str, table: Table) -> dict[str,
     return {name: read_table(spark, data_dir, name) for name in table.parents}
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every raw or published table of the folder available to SQL under its name."""
+    for entry in files.list_names(spark, data_dir):
+        if (name := entry.removesuffix(".parquet")) in RAW_SCHEMAS:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    database = Database(spark, data_dir)
+    for name in database.tables:
+        database.read(name).createOrReplaceTempView(name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

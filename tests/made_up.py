@@ -146,6 +146,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "english_name": people,
         "is_child": listed["child_file"],
         "class_name": classes,
+        "birthday_day": [None, 0, 1, 29, 30, 31, 32],
+        "birthday_month": [None, -1, 0, 2, 2, 4, 12, 13],
         "description": [*["..."] * 9, "", "y" * 1024, "y" * 1025],
     }
     starts = {
