@@ -80,6 +80,7 @@ CLASS_STATS = Table(
     (text("class_name"), *_CLASS_FIGURES),
     key=("class_name",),
     foreign_keys=(_names_a_class("class_name"),),
+    shared_list=SharedList("class_catalog"),
 )
 
 WEAPON_TYPES = Table(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -26,8 +27,13 @@ def all_present(columns: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
-def constant_array(json_items: Sequence[str], item_type: DataType) -> Column:
-    """One array literal made from JSON texts, however many items there are."""
+def constant_array(items: Iterable[str | int], item_type: str = "string") -> Column:
+    """An array literal. Unlike ``F.lit``, it costs one call into the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
+
+
+def parsed_array(json_items: Sequence[str], item_type: DataType) -> Column:
+    """An array literal of structs that ``to_json`` wrote."""
     return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type))
 
 
@@ -39,7 +45,7 @@ def count_below(sorted_items: Column, size: int, value: Column) -> Column:
         reach = passed + stride
         return F.when(F.try_element_at(sorted_items, reach) < value, reach).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
 
 
 def names_of_true(flags: dict[str, Column]) -> Column:

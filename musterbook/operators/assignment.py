@@ -47,7 +47,7 @@ def fill_slots(
     ``slot_count`` slots, the other slots can take only ``slot_count - 1`` of a slot's best members.
     Its best ``slot_count`` therefore contain an optimal choice, and only they reach the solver.
     """
-    shortlist = top_per_group(offers, [team, slot], [F.desc(score), member], max(slot_count, 1))
+    shortlist = top_per_group(offers, [team, slot], [F.desc(score), member], slot_count)
 
     def solve(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values([slot, "place"]).drop(columns="place")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup_join
 from musterbook.operators.rows import small_table
-from musterbook.workspace import materialize
+from musterbook.workspace import materialize, store_sized
 
 # A remainder of at most this many edges is not worth further passes over the cluster.
 SMALL_GRAPH_EDGES = 500
@@ -29,7 +29,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     moved = lookup_join(edges, merges.toDF("a", "new_a"), "a")
-    moved = lookup_join(moved, merges.toDF("b", "new_b"), "b")
+    moved = lookup_join(moved, merges.toDF("b", "new_b"), "b", like=edges)
     return _simple_edges(moved, "new_a", "new_b")
 
 
@@ -59,11 +59,11 @@ def connected_components(
     remaining = materialize(_simple_edges(edges, one, other))
     passes: list[DataFrame] = []
     while len(rest := remaining.take(small_graph + 1)) > small_graph:
-        passes.append(materialize(_merges(remaining, seed=len(passes))))
+        passes.append(store_sized(_merges(remaining, seed=len(passes))))
         remaining = materialize(_contract(remaining, passes[-1]))
 
     labels = small_table(edges.sparkSession, _label_small_graph(rest), remaining.schema)
     for merges in reversed(passes):
         followed = lookup_join(merges, labels.toDF("component", "final"), "component", "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "component")))
+        labels = store_sized(followed.select("node", F.coalesce("final", "component").alias("root")))
     return labels.toDF("node", "component")

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.projection import Projection
 from musterbook.operators.joins import fan_out, lookup_join, pin_if_small
-from musterbook.operators.membership import distinct_edges, distinct_links
+from musterbook.operators.membership import distinct_edges
 from musterbook.operators.ordering import nulls_last
+from musterbook.operators.rows import unfold
 
 PATH = ("class1", "class2")
 
+_BY_NAME = "by_name"
+
 
 def class_paths(catalog: DataFrame, promotions: DataFrame, stats: Sequence[str]) -> DataFrame:
     """Each distinct promotion between catalog classes, from class1 to class2.
@@ -23,42 +26,84 @@ def class_paths(catalog: DataFrame, promotions: DataFrame, stats: Sequence[str])
     figures = [f"{quantity}_{stat}" for stat in stats for quantity in ("base", "growth", "max")]
     paths = distinct_edges(promotions).toDF(*PATH)
     for role in PATH:
-        renamed = [F.col(figure).alias(f"{role}_{figure}") for figure in figures]
-        paths = paths.join(catalog.select(F.col("class_name").alias(role), *renamed), role)
+        renamed = [f"{figure} AS {role}_{figure}" for figure in figures]
+        paths = paths.join(catalog.selectExpr(f"class_name AS {role}", *renamed), role)
     return pin_if_small(paths)
 
 
+def held_classes(links: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each character with ``held``: those of its linked classes at which a path begins."""
+    openings = paths.select(F.col("class1").alias("base_class"))
+    promotable = lookup_join(links, openings, "base_class", "left_semi")
+    return promotable.groupBy("char_id").agg(F.collect_set("base_class").alias("held"))
+
+
 def starting_points(
-    starts: DataFrame, growths: DataFrame, catalog: DataFrame, stats: Sequence[str]
+    starts: DataFrame, traits: DataFrame, catalog: DataFrame, stats: Sequence[str]
 ) -> DataFrame:
-    """The starts that have a catalog class and a row in ``growths``, which is keyed by char_id.
+    """The starts that have a catalog class, each with its character's one row of ``traits``.
 
-    Per stat this adds the character's ``growth_*``, its cap modifier ``mod_*`` (0 where
-    ``growths`` has no such column), and ``personal_*``: the starting value beyond the class's.
+    Per stat, ``traits`` has the character's ``growth_*`` and its cap modifier ``mod_*``, which is
+    0 where there is no such column. This adds ``personal_*``: the starting value beyond the class's.
     """
-    modifiers = [f"mod_{stat}" for stat in stats]
-    traits = growths.select(
-        "char_id",
-        *(f"growth_{stat}" for stat in stats),
-        *(name if name in growths.columns else F.lit(0).alias(name) for name in modifiers),
-    )
-    class_bases = catalog.select(
-        "class_name", *(F.col(f"base_{stat}").alias(f"personal_{stat}") for stat in stats)
-    )
-    points = lookup_join(lookup_join(starts, traits, "char_id"), class_bases, "class_name")
-    return points.withColumns(
-        {
-            f"personal_{stat}": F.col(f"base_{stat}").cast("long") - F.col(f"personal_{stat}")
-            for stat in stats
-        }
-    )
+    class_bases = catalog.selectExpr("class_name", *(f"base_{s} AS personal_{s}" for s in stats))
+    points = lookup_join(starts, traits, "char_id")
+    points = lookup_join(points, class_bases, "class_name", like=starts)
+    unmodified = {f"mod_{s}": F.lit(0) for s in stats if f"mod_{s}" not in traits.columns}
+    personal = {f"personal_{s}": F.expr(f"bigint(base_{s}) - personal_{s}") for s in stats}
+    return points.withColumns({**unmodified, **personal})
+
 
+def along_own_paths(points: DataFrame, paths: DataFrame) -> DataFrame:
+    """One row per starting point and path that begins at one of the point's ``held`` classes."""
+    return lookup_join(points.withColumn("class1", F.explode("held")).drop("held"), paths, "class1")
 
-def along_own_paths(points: DataFrame, links: DataFrame, paths: DataFrame) -> DataFrame:
-    """One row per starting point and path whose first class the character is linked to."""
-    held = distinct_links(links).toDF("char_id", "class1")
-    promotable = lookup_join(held, paths.select("class1"), "class1", "left_semi")
-    return lookup_join(lookup_join(points, promotable, "char_id"), paths, "class1")
+
+def _tie_numbers(paths: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Paths numbered from 0 in each ``ordering``: by a stat's final cap and name, or by name alone."""
+    orderings = {stat: {"class_cap": F.col(f"class2_max_{stat}")} for stat in stats}
+    orderings[_BY_NAME] = {"class_cap": F.lit(None).cast("int")}
+    preference = Window.partitionBy("ordering").orderBy("class_cap", *PATH)
+    listed = unfold(paths, PATH, "ordering", orderings)
+    return pin_if_small(listed.withColumn("number", F.row_number().over(preference) - 1))
+
+
+def best_own_paths(points: DataFrame, paths: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """Per starting point and stat, its own path with the highest known final value.
+
+    Ties go to the lowest final cap if the point's caps are known, then to the first class names.
+    Paths are numbered in those orders once. Value and number then fold into a single integer, and
+    the choice is a hash aggregate rather than a sort of every candidate.
+    Returns start_id, char_id, stat, class1, class2, hundredths and cap2.
+    """
+    numbers = _tie_numbers(paths, stats)
+    side_by_side = numbers.groupBy(*PATH).pivot("ordering", [*stats, _BY_NAME]).min("number")
+    numbered = pin_if_small(paths.join(side_by_side, list(PATH)))
+    span = max(paths.count(), 1)
+
+    def fold(stat: str) -> Column:
+        number = F.nvl2(F.col(f"mod_{stat}"), F.col(stat), F.col(_BY_NAME))
+        return F.min(number - Projection(stat).hundredths(2) * span).alias(stat)
+
+    chosen = (
+        along_own_paths(points, numbered)
+        .groupBy("start_id", "char_id", *(f"mod_{stat}" for stat in stats))
+        .agg(*map(fold, stats))
+    )
+    cases = {stat: {"folded": F.col(stat), "modifier": F.col(f"mod_{stat}")} for stat in stats}
+    tie_key = {
+        "ordering": F.nvl2(F.col("modifier"), F.col("stat"), F.lit(_BY_NAME)),
+        "number": F.pmod("folded", F.lit(span)).cast("int"),
+    }
+    choices = unfold(chosen, ["start_id", "char_id"], "stat", cases).withColumns(tie_key)
+    return lookup_join(choices, numbers, list(tie_key)).select(
+        "start_id",
+        "char_id",
+        "stat",
+        *PATH,
+        F.expr(f"(number - folded) div {span}").alias("hundredths"),
+        (F.col("class_cap").cast("long") + F.col("modifier")).alias("cap2"),
+    )
 
 
 def along_ranked_paths(

@@ -13,8 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.columns import all_present, constant_array
-from musterbook.workspace import spread, task_count
+from musterbook.functions.columns import all_present, parsed_array
+from musterbook.workspace import materialize, spread, store_sized, task_count
 
 SMALL_TABLE_ROWS = 10_000
 PROBE_FRACTION = 0.01
@@ -29,7 +29,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def pin_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Turn a result of at most ``max_rows`` rows into a constant table; leave a larger one as is.
+    """Make a catalog-sized result of at most ``max_rows`` rows a constant; leave a larger as is.
 
     Spark overestimates the size of joins and aggregates. A constant table has a known size, so
     joining it needs no shuffle.
@@ -72,18 +72,24 @@ def _salt_count(rows: DataFrame) -> int:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``lookup`` with few rows per key.
 
     Spark broadcasts a lookup that is within its threshold. A larger one is shuffled, and the
     rows of hot keys are then dealt over many tasks by their other columns, so exact copies
     should be counted or dropped beforehand. ``how`` is inner, left, left_semi or left_anti.
+
+    Where ``rows`` is costly to compute, pass its raw table as ``like`` to look for hot keys there.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if fits_broadcast(lookup) else hot_keys(rows, keys)
+    hot = [] if fits_broadcast(lookup) else hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(lookup, keys, how)
     rows, lookup = _salt(rows, lookup, F.xxhash64(*keys).isin(hot), _salt_count(rows), "_salt")
@@ -110,7 +116,7 @@ def fan_out(rows: DataFrame, options: DataFrame, max_inline: int = SMALL_TABLE_R
     """
     head = options.limit(max_inline + 1).select(F.to_json(F.struct(*options.columns))).collect()
     if len(head) <= max_inline:
-        return rows.select("*", F.inline(constant_array([row[0] for row in head], options.schema)))
+        return rows.select("*", F.inline(parsed_array([row[0] for row in head], options.schema)))
     blocks = math.ceil(options.count() / max_inline)
     numbered = options.withColumn("_block", F.pmod(F.hash(*options.columns), F.lit(blocks)))
     requests = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -118,12 +124,20 @@ def fan_out(rows: DataFrame, options: DataFrame, max_inline: int = SMALL_TABLE_R
 
 
 def compute_once(
-    rows: DataFrame, arguments: Sequence[str], results: Mapping[str, Column]
+    rows: DataFrame,
+    arguments: Sequence[str],
+    results: Mapping[str, Column],
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add costly ``results``, evaluating them once per distinct combination of ``arguments``.
 
-    A row with a null argument gets null results.
+    A row with a null argument gets null results. The combinations are read from ``like``, which
+    must hold all that occur in ``rows``; without it, ``rows`` is computed once and serves itself.
     """
-    cases = rows.select(*arguments).where(all_present(arguments)).distinct()
+    if like is None:
+        rows = like = materialize(rows)
+    cases = like.select(*arguments).where(all_present(arguments)).distinct()
     answers = spread(cases, *arguments).withColumns(dict(results))
-    return lookup_join(rows, answers, arguments, "left").select(*rows.columns, *results)
+    if not fits_broadcast(answers):
+        answers = store_sized(answers)
+    return lookup_join(rows, answers, arguments, "left", like).select(*rows.columns, *results)

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from musterbook.functions.columns import constant_array, count_below
-from musterbook.operators.joins import lookup_join, pin_if_small
-from musterbook.workspace import materialize, task_count
+from musterbook.functions.columns import count_below, parsed_array
+from musterbook.operators.joins import lookup_join
+from musterbook.workspace import materialize, store_sized, task_count
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 16_384
@@ -109,7 +109,7 @@ class SlicedWindow:
 
     def compute(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per named function to ``rows``."""
-        cuts = constant_array([cut.key for cut in self._cuts], self._key_type)
+        cuts = parsed_array([cut.key for cut in self._cuts], self._key_type)
         sliced = rows.withColumn(_SLICE, count_below(cuts, len(self._cuts), self._key))
         # Without group columns, all slices belong to one group.
         group = _as_struct(self._groups or [F.col(_SLICE) >= 0])
@@ -192,13 +192,13 @@ def with_places(rows: DataFrame, score: str) -> DataFrame:
     number with one at least as high. Only distinct scores are sorted; they are non-null integers.
     """
     places = _value_positions(rows, [], score, F.bitwise_not(score))
-    return lookup_join(rows, pin_if_small(places), score)
+    return lookup_join(rows, store_sized(places), score)
 
 
 def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of a non-null number per group; an even group averages its two middle values."""
     positions = _value_positions(rows, groups, value, F.col(value))
-    sizes = pin_if_small(rows.groupBy(*groups).agg(F.count("*").alias("_size")))
+    sizes = store_sized(rows.groupBy(*groups).agg(F.count("*").alias("_size")))
     size = F.col("_size")
     is_middle = (2 * F.col("last_place") >= size) & (2 * (F.col("first_place") - 1) <= size)
     middle = lookup_join(positions, sizes, groups).where(is_middle)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,7 @@ def pair_by_rank(
     left: str,
     right: str,
     columns: Sequence[str],
+    in_order: bool = False,
 ) -> DataFrame:
     """One row per member of cohort ``left``, with the member of ``right`` at the same position.
 
@@ -22,16 +23,13 @@ def pair_by_rank(
     result has those columns and two structs of ``columns``, named after the cohorts. The right
     struct is null where that cohort has run out, and its surplus members are dropped.
 
-    Rows come sorted by position: one range shuffle serves both the matching and the order.
+    With ``in_order`` rows come sorted by position, from the same shuffle that matches them.
     """
 
-    def member(side: str):
+    def member(side: str) -> Column:
         return F.first(F.when(F.col(cohort) == side, F.struct(*columns)), True).alias(side)
 
-    return (
-        ranked.repartitionByRange(*position)
-        .groupBy(*position)
-        .agg(member(left), member(right))
-        .where(F.col(left).isNotNull())
-        .orderBy(*position)
-    )
+    placed = ranked.repartitionByRange(*position) if in_order else ranked
+    pairs = placed.groupBy(*position).agg(member(left), member(right))
+    pairs = pairs.where(F.col(left).isNotNull())
+    return pairs.orderBy(*position) if in_order else pairs

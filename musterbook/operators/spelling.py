@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.components import connected_components
-from musterbook.operators.joins import lookup_join, pin_if_small
-from musterbook.workspace import materialize, spread
+from musterbook.operators.joins import lookup_join
+from musterbook.workspace import materialize, spread, store_sized
 
 _WHOLE = 0
 
@@ -44,14 +44,17 @@ def _starts_a_run() -> Column:
 
 def _links(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Enough (folded, partner) links to connect all close names: a star per stem, not all pairs."""
-    filed = _with_gaps(spread(names, *scope, "folded")).withColumn(
-        "shelf", F.xxhash64(*scope, _stem())
+    tagged = names.withColumn("tag", F.xxhash64(*scope, "folded"))
+    # Names and stems travel as hashes. The few stems that share one are then spelled out again
+    # and compared exactly, so a hash collision can neither add a link nor hide one.
+    filed = _with_gaps(spread(tagged, "tag")).select(
+        F.xxhash64(*scope, _stem()).alias("shelf"), "tag", "gap"
     )
-    # Stems travel as hashes; the few that share one are spelled out again and compared exactly.
     shared = (
         spread(filed, "shelf")
         .withColumn("sharers", F.count("*").over(Window.partitionBy("shelf")))
         .where(F.col("sharers") > 1)
+        .join(tagged.hint("merge"), "tag")
         .withColumn("stem", _stem())
     )
     same_stem = ["shelf", *scope, "stem"]
@@ -77,7 +80,7 @@ def group_variants(names: DataFrame, name: str, scope: Sequence[str]) -> DataFra
     components = connected_components(edges, "one", "other")
     members = lookup_join(
         spellings.select(*scope, name, node("folded").alias("node")),
-        pin_if_small(components),
+        components,
         "node",
         "left",
     ).select(*scope, name, F.coalesce("component", "node").alias("component"))
@@ -97,16 +100,18 @@ def suggest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
     """
     spellings = known.select(name).dropna().distinct().groupBy(_fold(name))
     folded = spellings.agg(F.count("*").alias("names"), F.min(name).alias("first_name"))
-    probes = _with_gaps(wanted.select(_fold(name)).distinct()).select(
-        "folded",
-        _stem().alias("stem"),
-        F.col("gap").alias("probe_gap"),
-        _starts_a_run().alias("probe_counts"),
+    probes = store_sized(
+        _with_gaps(wanted.select(_fold(name)).distinct()).select(
+            "folded",
+            _stem().alias("stem"),
+            F.col("gap").alias("probe_gap"),
+            _starts_a_run().alias("probe_counts"),
+        )
     )
     index = (
         _with_gaps(spread(folded, "folded"))
         .withColumn("stem", _stem())
-        .join(probes.select("stem").hint("shuffle_hash"), "stem", "left_semi")
+        .join(probes.select("stem"), "stem", "left_semi")
         .groupBy("stem", "gap")
         .agg(
             F.sum("names").alias("names"),
@@ -127,7 +132,7 @@ def suggest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
     equal_names = F.sum(F.when(is_equal, F.col("names")).otherwise(0))
     best = F.min(F.struct((~is_equal).cast("int").alias("edits"), "first_name"))
     matches = (
-        index.join(probes.hint("shuffle_hash"), "stem")
+        index.join(probes, "stem")
         .where(found.isNotNull())
         .groupBy("folded")
         .agg(

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.columns import all_present, any_of
+from musterbook.functions.columns import all_present, any_of, constant_array
 from musterbook.functions.conversion import conversion_problem, convert
 from musterbook.operators.joins import lookup_join
 from musterbook.operators.rows import first_per_key
@@ -94,13 +94,14 @@ def _with_probes(
     for rule in rules:
         if isinstance(rule, ParentRule):
             asked.setdefault(rule.link, []).append(rule)
+    probed = rows
     for link, link_rules in asked.items():
         keys = [F.col(theirs).alias(own) for own, theirs in zip(link.columns, link.parent_columns)]
         facts = {_probe(link, r): F.bool_or(F.col(r.flag) == r.value) for r in link_rules}
         facts[_probe(link)] = F.lit(True)
         known = parents[link.parent].groupBy(*keys).agg(*(v.alias(k) for k, v in facts.items()))
-        rows = lookup_join(rows, known, link.columns, "left")
-    return rows
+        probed = lookup_join(probed, known, link.columns, "left", like=rows)
+    return probed
 
 
 def _foreign_key_check(link: ForeignKey) -> Check:
@@ -142,8 +143,8 @@ def _with_checks(rows: DataFrame, table: Table, parents: Parents) -> tuple[DataF
     return _with_probes(rows, parents, table.foreign_keys, table.row_rules), checks
 
 
-def _with_key_check(rows: DataFrame, table: Table, order: Sequence[str]) -> tuple[DataFrame, Check]:
-    """A row fails if an earlier one has its key. Only the shared keys are joined back."""
+def _key_check(rows: DataFrame, table: Table, order: Sequence[str]) -> tuple[DataFrame, Check]:
+    """The shared keys, and a check that fails a row joined to them unless it came first."""
     arrival = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     shared = (
         rows.groupBy(*table.key)
@@ -152,8 +153,7 @@ def _with_key_check(rows: DataFrame, table: Table, order: Sequence[str]) -> tupl
         .drop("_claims")
     )
     message = f"an earlier row has the same {', '.join(table.key)}"
-    check = Check(KEY, table.key, F.col("_first_claim") < arrival, message)
-    return lookup_join(rows, shared, table.key, "left"), check
+    return shared, Check(KEY, table.key, F.col("_first_claim") < arrival, message)
 
 
 def _per_failure(
@@ -179,7 +179,7 @@ def _first_failure(checks: Sequence[Check]) -> list[Column]:
         "column_name": [",".join(check.columns) for check in checks],
         "message": [check.message for check in checks],
     }
-    return [F.get(F.lit(texts), first).alias(name) for name, texts in described.items()]
+    return [F.get(constant_array(texts), first).alias(name) for name, texts in described.items()]
 
 
 def declared_rules(table: Table) -> list[str]:
@@ -295,8 +295,9 @@ def violations(
 
     Rules are judged independently, so a faulty row still claims its key against later rows.
     """
-    claims, key_check = _with_key_check(rows, table, order)
-    probed, checks = _with_checks(claims, table, parents)
+    probed, checks = _with_checks(rows, table, parents)
+    shared, key_check = _key_check(rows, table, order)
+    probed = lookup_join(probed, shared, table.key, "left", like=rows)
     by_rule: dict[str, list[Check]] = {}
     for check in (*checks, key_check):
         by_rule.setdefault(check.rule, []).append(check)
@@ -336,7 +337,8 @@ def screen(
     """
     judged = materialize(judge_rows(rows, table, parents))
     sound = judged.where(F.col("rule_name").isNull()).select(*rows.columns)
-    claims, key_check = _with_key_check(sound, table, order)
-    repeats = claims.where(key_check.failed).select(*rows.columns, *_first_failure([key_check]))
+    shared, key_check = _key_check(sound, table, order)
+    later = lookup_join(sound, shared, table.key).where(key_check.failed)
+    repeats = later.select(*rows.columns, *_first_failure([key_check]))
     rejected = judged.where(F.col("rule_name").isNotNull()).unionByName(repeats)
     return first_per_key(sound, table.key, order), rejected

@@ -15,7 +15,7 @@ from musterbook.operators.rows import stack
 from musterbook.operators.spelling import group_variants, suggest_names
 from musterbook.plans.inputs import barred_classes, characters, gender_entries, single_gender
 from musterbook.sources.tables import read_declared, read_table, read_tables
-from musterbook.workspace import materialize
+from musterbook.workspace import materialize, store_sized
 
 # The ways to come by a class, most direct first.
 _WAYS = ("start", "reclass", "promotion")
@@ -113,29 +113,25 @@ def class_gender_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:
-    strays = lookup_join(rows, other.select(*ENTRY).distinct(), ENTRY, "left_anti")
-    hints = {"char_id": "name_known", "game": "game_known"}
-    for column, hint in hints.items():
-        known = other.select(column, F.lit(True).alias(hint)).distinct()
-        strays = lookup_join(strays, known, column, "left")
-    return strays.select("row_id", *ENTRY, *hints.values()).fillna(False)
-
-
 def poll_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of either poll list whose entry the other list lacks.
 
     ``name_known`` and ``game_known`` say which half of the key the other list does have, which
     points at the half that was mistyped.
     """
-    lists = {
-        name: read_table(spark, data_dir, name).select("row_id", *ENTRY).where(all_present(ENTRY))
+    rows = stack(
+        read_table(spark, data_dir, name).select(F.lit(name).alias("table_name"), "row_id", *ENTRY)
         for name in _POLL_LISTS
-    }
-    return stack(
-        _unmatched(lists[own], lists[other]).select(F.lit(own).alias("table_name"), "*")
-        for own, other in (_POLL_LISTS, reversed(_POLL_LISTS))
-    )
+    ).where(all_present(ENTRY))
+    presence = [F.bool_or(F.col("table_name") == name).alias(name) for name in _POLL_LISTS]
+    entries = materialize(rows.groupBy(*ENTRY).agg(*presence))
+    # A stray's own list has both halves of its key, so a half is known if both lists have it.
+    strays = entries.where(~all_of(map(F.col, _POLL_LISTS))).select(*ENTRY)
+    hinted, hints = strays, {"char_id": "name_known", "game": "game_known"}
+    for half, hint in hints.items():
+        known = entries.groupBy(half).agg(all_of(map(F.bool_or, _POLL_LISTS)).alias(hint))
+        hinted = lookup_join(hinted, known, half, like=strays)
+    return lookup_join(rows, store_sized(hinted), ENTRY).select(*rows.columns, *hints.values())
 
 
 def misspelled_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,22 @@ def stage_is_valid(stage: int) -> Column:
     return F.expr(odds.is_valid_stage(f"levels{stage}", f"rate{stage}"))
 
 
-def with_probability(requests: DataFrame) -> DataFrame:
-    """Add the chance of meeting the target; null if a number is missing or out of range."""
-    return compute_once(requests, QUESTION, {"probability": F.expr(odds.two_stage_chance(*QUESTION))})
+def with_probability(requests: DataFrame, like: DataFrame) -> DataFrame:
+    """Add the chance of meeting the target; null if a number is missing or out of range.
+
+    The questions to answer are read from ``like``, such as the table that the requests come from.
+    """
+    chance = {"probability": F.expr(odds.two_stage_chance(*QUESTION))}
+    return compute_once(requests, QUESTION, chance, like)
+
+
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "levelup_requests")
 
 
 def distinct_requests(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """request_id and ``columns`` of every request, once."""
-    return read_table(spark, data_dir, "levelup_requests").select("request_id", *columns).distinct()
+    return _delivered(spark, data_dir).select("request_id", *columns).distinct()
 
 
 def _demand(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -58,7 +66,8 @@ def _demand(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataF
 def levelup_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's chance of at least its target gains over both stages."""
     requests = distinct_requests(spark, data_dir, *QUESTION)
-    return with_probability(requests).select("request_id", "probability")
+    scored = with_probability(requests, _delivered(spark, data_dir))
+    return scored.select("request_id", "probability")
 
 
 def levelup_stage_tails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +76,7 @@ def levelup_stage_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     for stage in (1, 2):
         question = ("target_gains", f"levels{stage}", f"rate{stage}")
         tail = {f"tail{stage}": F.expr(odds.chance_of_at_least(*question))}
-        requests = compute_once(requests, question, tail)
+        requests = compute_once(requests, question, tail, _delivered(spark, data_dir))
     return requests.select("request_id", "tail1", "tail2")
 
 
@@ -77,9 +86,9 @@ def levelup_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     Both counts are exact up to 38 digits and null beyond.
     """
     levels = (F.col("levels1").cast("long") + F.col("levels2")).alias("levels")
-    requests = distinct_requests(spark, data_dir, "target_gains", levels)
+    asked = _delivered(spark, data_dir).select("request_id", levels, "target_gains")
     ways = {"ways": F.expr(odds.exact_combinations("levels", "target_gains"))}
-    return compute_once(requests, ["levels", "target_gains"], ways).select(
+    return compute_once(asked.distinct(), ["levels", "target_gains"], ways, asked).select(
         "request_id", "levels", F.expr(odds.factorial("levels")).alias("orderings"), "ways"
     )
 
@@ -106,8 +115,9 @@ def levelup_gain_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def levelup_odds_by_character(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often players ask about each roster character, and how realistic their targets are."""
+    requests = distinct_requests(spark, data_dir, "char_id", *QUESTION)
     summary = (
-        with_probability(distinct_requests(spark, data_dir, "char_id", *QUESTION))
+        with_probability(requests, _delivered(spark, data_dir))
         .groupBy("char_id")
         .agg(
             F.count("*").alias("requests"),

@@ -40,6 +40,29 @@ WITH loaded_roster AS (FROM ({_outcomes(ROSTER_LISTS[0])}) WHERE outcome = 'load
 {union_all(f"SELECT table_name, row_id, outcome FROM ({_outcomes(raw)})" for raw in ROSTER_LISTS)}
 """
 
+FULL_DATABASE_REBUILD = f"""
+WITH loaded AS (FROM ({ROSTER_DATABASE_REBUILD}) WHERE outcome = 'loaded'),
+poll AS ({POLL_DATABASE_REBUILD})
+SELECT unnest(['class_catalog', 'class_stats']) AS table_name, count(*) AS loaded_rows
+FROM class_catalog
+UNION ALL SELECT 'weapon_types', count(*) FROM weapon_types
+UNION ALL
+SELECT name, (SELECT count(*) FROM loaded WHERE table_name = name)
+FROM unnest(['character_roster', 'reclasses', 'class_promotions', 'class_weapons']) lists(name)
+UNION ALL
+SELECT unnest(['adult_growths', 'child_growths']),
+       unnest([count(*) FILTER (NOT child_file), count(*) FILTER (child_file)])
+FROM character_growths JOIN loaded USING (row_id) WHERE table_name = 'character_growths'
+UNION ALL
+SELECT unnest(['adult_starts', 'child_starts']),
+       unnest([count(*) FILTER (NOT child_file), count(*) FILTER (child_file)])
+FROM character_starts JOIN loaded USING (row_id) WHERE table_name = 'character_starts'
+UNION ALL
+SELECT 'skills', count(*)
+FROM ({PERSONAL_SKILL_LOAD}) SEMI JOIN ({ROSTER_TABLE_LOAD}) USING (char_id)
+UNION ALL SELECT unnest(['votes', 'gender']), unnest([count(*), count(is_male)]) FROM poll
+"""
+
 ROSTER_LOAD_UNTIL_ERROR = f"""
 WITH steps(table_name, load_order) AS (VALUES
     ('character_roster', 1), ('reclasses', 2), ('class_promotions', 3), ('class_weapons', 4),

@@ -13,13 +13,13 @@ from musterbook.functions.projection import (
     expected_hundredths,
     from_hundredths,
 )
-from musterbook.operators.growth import PATH, along_own_paths, class_paths
+from musterbook.operators.growth import PATH, along_own_paths
 from musterbook.operators.joins import fan_out, lookup_join
 from musterbook.operators.membership import distinct_edges, distinct_links
 from musterbook.operators.rows import first_per_key
 from musterbook.plans.inputs import GROWTHS, characters, gender_entries, vote_entries
 from musterbook.plans.levelups import QUESTION, distinct_requests, stage_is_valid
-from musterbook.plans.projections import adult_points
+from musterbook.plans.projections import GrowthTables
 from musterbook.sources.tables import read_declared, read_table, read_tables
 
 HOME_GAME = "Banners of Ulmareth"
@@ -81,30 +81,22 @@ def roster_poll_results(spark: SparkSession, data_dir: str, game: str = HOME_GAM
 
 def path_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every character, each catalog path and whether the character's links open it."""
-    links, catalog, promotions = read_tables(
-        spark, data_dir, "reclasses", "class_catalog", "class_promotions"
-    )
-    paths = class_paths(catalog, promotions, ())
-    held = (
-        lookup_join(links, paths.select(F.col("class1").alias("base_class")), "base_class", "left_semi")
-        .groupBy("char_id")
-        .agg(F.collect_set("base_class").alias("held"))
-    )
+    tables = GrowthTables(spark, data_dir, stats=())
     is_open = F.coalesce(F.array_contains("held", F.col("class1")), F.lit(False))
-    cast = characters(spark, data_dir).join(held, "char_id", "left")
-    return fan_out(cast, paths).select("char_id", *PATH, is_open.alias("is_open"))
+    cast = characters(spark, data_dir).join(tables.held, "char_id", "left")
+    return fan_out(cast, tables.paths).select("char_id", *PATH, is_open.alias("is_open"))
 
 
 def movement_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each start moves on joining and in both classes of every path of its own."""
-    starts, links, catalog, promotions = read_tables(
-        spark, data_dir, "character_starts", "reclasses", "class_catalog", "class_promotions"
-    )
+    tables = GrowthTables(spark, data_dir, stats=())
+    starts = read_table(spark, data_dir, "character_starts")
     joinings = starts.select(F.col("row_id").alias("start_id"), "char_id", "class_name")
-    stages = along_own_paths(joinings, links, class_paths(catalog, promotions, ()))
+    stages = along_own_paths(lookup_join(joinings, tables.held, "char_id"), tables.paths)
+    movement = tables.catalog.select("class_name", "base_mov")
     roles = {"class_name": "start_movement", "class1": "movement1", "class2": "movement2"}
     for role, figure in roles.items():
-        stages = lookup_join(stages, catalog.select("class_name", "base_mov").toDF(role, figure), role)
+        stages = lookup_join(stages, movement.toDF(role, figure), role)
     return stages.select("start_id", "char_id", *PATH, *roles.values())
 
 
@@ -179,15 +171,15 @@ def start_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_before_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each adult start's exact expected stats at promotion, if it stays in its starting class."""
-    catalog = read_table(spark, data_dir, "class_catalog")
-    class_rates = catalog.select("class_name", F.struct(*GROWTHS).alias("job"))
+    tables = GrowthTables(spark, data_dir)
+    class_rates = tables.catalog.select("class_name", F.struct(*GROWTHS).alias("job"))
     steps = LAST_UNPROMOTED_LEVEL - F.col("base_level").cast("long")
 
     def expected(stat: str):
         rate = F.col(f"job.growth_{stat}").cast("long") + F.col(f"growth_{stat}")
         return from_hundredths(expected_hundredths(F.col(f"base_{stat}"), rate, steps))
 
-    return lookup_join(adult_points(spark, data_dir, STATS), class_rates, "class_name").select(
+    return lookup_join(tables.adults(), class_rates, "class_name").select(
         "start_id", "char_id", *(expected(stat).alias(f"expected_{stat}") for stat in STATS)
     )
 

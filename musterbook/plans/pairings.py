@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from musterbook.datasets import ENTRY, GENDER, POLL, VOTES
 from musterbook.functions.columns import all_present, constant_array, count_below
@@ -60,7 +58,8 @@ def _pair_cohorts(
     entries: DataFrame, votes: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     numbered = _number_cohorts(entries, votes, within)
-    return pair_by_rank(numbered, [*within, "cohort_rank"], "cohort", MALE, FEMALE, columns)
+    position = [*within, "cohort_rank"]
+    return pair_by_rank(numbered, position, "cohort", MALE, FEMALE, columns, in_order=not within)
 
 
 def _overall_pairs(entries: DataFrame, votes: DataFrame) -> DataFrame:
@@ -165,8 +164,7 @@ def approx_cohort_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiles = F.percentile_approx("ranking", midpoints, PERCENTILE_ACCURACY)
     found = dict(entries.groupBy("cohort").agg(quantiles).collect())
     male_marks, female_marks = (
-        constant_array([json.dumps(mark) for mark in found.get(cohort, ())], IntegerType())
-        for cohort in (MALE, FEMALE)
+        constant_array(found.get(cohort, ()), "int") for cohort in (MALE, FEMALE)
     )
     marks = F.when(F.col("cohort") == MALE, male_marks).otherwise(female_marks)
     passed = count_below(marks, PERCENTILE_STEPS, F.col("ranking"))

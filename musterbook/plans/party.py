@@ -5,39 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.datasets import ROUTES, STATS
-from musterbook.functions.columns import names_of_true
+from musterbook.datasets import CLASS_WEAPONS, ROUTES, STATS
+from musterbook.functions.columns import all_present
 from musterbook.functions.projection import Projection, from_hundredths
 from musterbook.operators.assignment import fill_slots
-from musterbook.operators.growth import PATH
+from musterbook.operators.growth import PATH, along_own_paths
 from musterbook.operators.joins import lookup_join, pin_if_small
-from musterbook.operators.rows import first_per_key
+from musterbook.operators.rows import first_per_key, top_per_group
 from musterbook.plans.inputs import barred_classes, characters, single_gender
-from musterbook.plans.projections import adult_points, child_points, on_own_paths
-from musterbook.sources.tables import read_table
+from musterbook.plans.projections import GrowthTables
+from musterbook.workspace import materialize
 
 
-def _playable_builds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route, start and path that can really be played, with its score in hundredths."""
+def _playable_points(tables: GrowthTables, cast: DataFrame) -> DataFrame:
+    """The fully entered starting points, with a route's flag true only if they can be played in it."""
+    roles = cast.select("char_id", single_gender().alias("gender"), F.struct(*ROUTES).alias("plays"))
     # A child's start names no routes, so the roster alone decides for it.
-    children = child_points(spark, data_dir, STATS).withColumns(dict.fromkeys(ROUTES, F.lit(True)))
-    points = adult_points(spark, data_dir, STATS, *ROUTES).unionByName(children)
-    cast = characters(spark, data_dir, "is_male", "is_female", *ROUTES).select(
-        "char_id", single_gender().alias("gender"), F.struct(*ROUTES).alias("playable")
-    )
-    builds = on_own_paths(lookup_join(points, cast, "char_id"), data_dir, STATS)
-    barred = barred_classes(spark, data_dir)
-    for role in PATH:
-        builds = lookup_join(builds, barred.toDF(role, "gender"), [role, "gender"], "left_anti")
+    children = tables.children(tables.held, roles).withColumns(dict.fromkeys(ROUTES, F.lit(True)))
+    figures = ["base_level", *(f"{f}_{s}" for f in ("personal", "growth", "mod") for s in STATS)]
+    routes = [(F.col(route) & F.col("plays")[route]).alias(route) for route in ROUTES]
+    points = tables.adults(tables.held, roles).unionByName(children).where(all_present(figures))
+    return materialize(points.select("char_id", "gender", "held", *routes, *figures))
 
-    def capped(projection: Projection):
-        value, cap = projection.hundredths(2), projection.cap(2) * 100
-        return F.when(value <= cap, value).when(value > cap, cap)
 
-    routes = names_of_true({route: F.col(route) & F.col("playable")[route] for route in ROUTES})
-    score = sum(capped(Projection(stat)) for stat in STATS).alias("score")
-    scored = builds.select("char_id", "start_id", *PATH, score, routes.alias("route"))
-    return scored.withColumn("route", F.explode(F.when(F.col("score").isNotNull(), F.col("route"))))
+def _builds(points: DataFrame, paths: DataFrame, barred: DataFrame) -> DataFrame:
+    """(route, char_id, class1, class2, score): a character's best score on a path, in hundredths."""
+    options = along_own_paths(points, paths)
+    for role in PATH:
+        options = lookup_join(options, barred.toDF(role, "gender"), [role, "gender"], "left_anti")
+    projections = [Projection(stat) for stat in STATS]
+    score = sum(F.least(stat.hundredths(2), stat.cap(2) * 100) for stat in projections)
+    return (
+        options.withColumn("score", score)
+        .groupBy("char_id", *PATH)
+        .agg(*(F.max(F.when(F.col(route), F.col("score"))).alias(route) for route in ROUTES))
+        .unpivot(["char_id", *PATH], list(ROUTES), "route", "score")
+        .where(F.col("score").isNotNull())
+    )
 
 
 def party_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +49,20 @@ def party_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A member is playable in the route, joins in it, and takes a path that its links open and its
     gender allows. It wields a weapon of the path's promoted class. Its ``score`` is the sum of its
-    eight projected stats, each held to its cap; a start with an unknown stat has none. The party
-    covers as many weapon types as possible and, among such parties, has the highest total score.
+    eight projected stats, each held to its cap, from its best fully entered start. The party covers
+    as many weapon types as possible and, among such parties, has the highest total score.
     """
-    weapons = first_per_key(
-        read_table(spark, data_dir, "class_weapons"), ["class_name", "weapon_type"]
-    )
-    arms = pin_if_small(weapons.drop("row_id").withColumnRenamed("class_name", "class2"))
-    build = F.struct("start_id", *PATH, "max_rank", "score")
-    offers = (
-        lookup_join(_playable_builds(spark, data_dir), arms, "class2")
-        .groupBy("route", "weapon_type", "char_id")
-        .agg(F.min(F.struct(-F.col("score"), build.alias("build"))).alias("best"))
-        .select("route", "weapon_type", "char_id", "best.build.*")
-    )
-    slots = arms.select("weapon_type").distinct().count()
-    party = fill_slots(offers, "route", "weapon_type", "char_id", "score", slots)
+    tables = GrowthTables(spark, data_dir)
+    listed = first_per_key(tables.read(CLASS_WEAPONS), CLASS_WEAPONS.key)
+    arms = pin_if_small(listed.drop("row_id").withColumnRenamed("class_name", "class2"))
+    slots = max(arms.select("weapon_type").distinct().count(), 1)
+
+    points = _playable_points(tables, characters(spark, data_dir, "is_male", "is_female", *ROUTES))
+    builds = _builds(points, tables.paths, barred_classes(spark, data_dir))
+    # Whoever is not among the best on any path cannot be among the best with any weapon.
+    contenders = top_per_group(builds, ["route", *PATH], [F.desc("score"), "char_id"], slots)
+    armed = lookup_join(contenders, arms, "class2").withColumn("shortfall", -F.col("score"))
+    role = ["route", "weapon_type", "char_id"]
+    offers = first_per_key(armed, role, ["shortfall", *PATH]).select(*role, *PATH, "max_rank", "score")
+    party = fill_slots(offers, *role, "score", slots)
     return party.withColumn("score", from_hundredths(F.col("score")))

@@ -7,11 +7,21 @@ who joins more than once has several, and each is projected on its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.datasets import ADULT_GROWTHS, ADULT_STARTS, CHILD_GROWTHS, CHILD_STARTS, STATS
+from musterbook.datasets import (
+    ADULT_GROWTHS,
+    ADULT_STARTS,
+    CHILD_GROWTHS,
+    CHILD_STARTS,
+    CLASS_CATALOG,
+    CLASS_PROMOTIONS,
+    RECLASSES,
+    STATS,
+)
 from musterbook.functions import odds
 from musterbook.functions.columns import all_present
 from musterbook.functions.projection import Projection, from_hundredths
@@ -22,53 +32,50 @@ from musterbook.operators.ordering import SlicedWindow, nulls_last, number_rows,
 from musterbook.operators.pareto import pareto_front
 from musterbook.operators.rows import first_per_key, top_per_group, unfold
 from musterbook.plans.inputs import characters, growth_rates
-from musterbook.sources.tables import read_declared, read_table, read_tables
+from musterbook.sources.tables import read_declared, read_table
 from musterbook.workspace import spread
 
 
-def _check_stat(stat: str) -> None:
-    if stat not in STATS:
-        raise ValueError(f"unknown stat {stat!r}; choose from {', '.join(STATS)}")
+class GrowthTables:
+    """A data folder's starting points and class paths, with the figures for some ``stats``."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, stats: Sequence[str] = STATS):
+        if unknown := set(stats).difference(STATS):
+            raise ValueError(f"unknown stat {', '.join(unknown)}; choose from {', '.join(STATS)}")
+        self.stats = stats
+        self.read = partial(read_declared, spark, data_dir)
+        self.catalog = self.read(CLASS_CATALOG)
 
-def _points(
-    starts: DataFrame, growths: DataFrame, data_dir: str, stats: Sequence[str], *extra: str
-) -> DataFrame:
-    bases = [f"base_{stat}" for stat in stats]
-    return growth.starting_points(
-        starts.select(
-            F.col("row_id").alias("start_id"), "char_id", "class_name", "base_level", *bases, *extra
-        ),
-        first_per_key(growths, ["char_id"]),
-        read_table(starts.sparkSession, data_dir, "class_catalog"),
-        stats,
-    )
-
-
-def adult_points(
-    spark: SparkSession, data_dir: str, stats: Sequence[str], *extra: str
-) -> DataFrame:
-    """A starting point per adult start, keeping the ``extra`` columns of the start."""
-    starts, growths = (read_declared(spark, data_dir, t) for t in (ADULT_STARTS, ADULT_GROWTHS))
-    return _points(starts, growths, data_dir, stats, *extra)
+    @cached_property
+    def paths(self) -> DataFrame:
+        return growth.class_paths(self.catalog, self.read(CLASS_PROMOTIONS), self.stats)
 
+    @cached_property
+    def held(self) -> DataFrame:
+        """The trait that opens a character's own paths; see ``growth.along_own_paths``."""
+        return growth.held_classes(self.read(RECLASSES), self.paths)
 
-def child_points(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
-    """A starting point per child, from its first rows. Children have no cap modifiers."""
-    starts, growths = (read_declared(spark, data_dir, t) for t in (CHILD_STARTS, CHILD_GROWTHS))
-    return _points(first_per_key(starts, ["char_id"]), growths, data_dir, stats)
+    def adults(self, *traits: DataFrame) -> DataFrame:
+        """A starting point per adult start. ``traits`` are further tables keyed by char_id."""
+        return self._points(self.read(ADULT_STARTS), self.read(ADULT_GROWTHS), traits)
 
+    def children(self, *traits: DataFrame) -> DataFrame:
+        """A starting point per child, from its first rows. Children have no cap modifiers."""
+        starts = first_per_key(self.read(CHILD_STARTS), ["char_id"])
+        return self._points(starts, self.read(CHILD_GROWTHS), traits)
 
-def _paths(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
-    catalog, promotions = read_tables(spark, data_dir, "class_catalog", "class_promotions")
-    return growth.class_paths(catalog, promotions, stats)
+    def adults_on_own_paths(self) -> DataFrame:
+        return growth.along_own_paths(self.adults(self.held), self.paths)
 
-
-def on_own_paths(points: DataFrame, data_dir: str, stats: Sequence[str]) -> DataFrame:
-    """Each starting point with every path that its character's reclass links open."""
-    spark = points.sparkSession
-    links = read_table(spark, data_dir, "reclasses")
-    return growth.along_own_paths(points, links, _paths(spark, data_dir, stats))
+    def _points(self, starts: DataFrame, growths: DataFrame, more: Sequence[DataFrame]) -> DataFrame:
+        # All that is known per character is gathered first, so the starts are joined only once.
+        traits = first_per_key(growths, ["char_id"]).drop("row_id")
+        for table in more:
+            traits = traits.join(table, "char_id")
+        others = [stat for stat in STATS if stat not in self.stats]
+        unused = [f"{figure}_{stat}" for figure in ("base", "growth", "mod") for stat in others]
+        starts = starts.withColumnRenamed("row_id", "start_id").drop(*unused)
+        return growth.starting_points(starts, traits.drop(*unused), self.catalog, self.stats)
 
 
 def growth_projection(spark: SparkSession, data_dir: str, stat: str = "lck") -> DataFrame:
@@ -76,13 +83,9 @@ def growth_projection(spark: SparkSession, data_dir: str, stat: str = "lck") ->
 
     All paths are tried, whether or not the character is linked to their first class.
     """
-    _check_stat(stat)
-    ranked = growth.along_ranked_paths(
-        spread(adult_points(spark, data_dir, [stat]), "start_id"),
-        read_declared(spark, data_dir, ADULT_STARTS),
-        _paths(spark, data_dir, [stat]),
-        stat,
-    )
+    tables = GrowthTables(spark, data_dir, [stat])
+    points = spread(tables.adults(), "start_id")
+    ranked = growth.along_ranked_paths(points, tables.read(ADULT_STARTS), tables.paths, stat)
     sheet = Projection(stat).sheet()
     return ranked.withColumns(sheet).select("start_id", "char_id", *PATH, *sheet, "place")
 
@@ -91,9 +94,10 @@ def character_growth_sheet(
     spark: SparkSession, data_dir: str, character: str = "Orsivane"
 ) -> DataFrame:
     """One adult's paths, ranked for each stat over all of that character's starts."""
-    points = adult_points(spark, data_dir, STATS).where(F.col("char_id") == character)
+    tables = GrowthTables(spark, data_dir)
+    points = tables.adults().where(F.col("char_id") == character)
     sheets = {stat: Projection(stat).sheet() for stat in STATS}
-    options = fan_out(spread(points, "start_id"), _paths(spark, data_dir, STATS))
+    options = fan_out(spread(points, "start_id"), tables.paths)
     rows = unfold(options, ["start_id", *PATH], "stat", sheets)
     best_first = [*nulls_last(-F.col("avg2")), *nulls_last(F.col("cap2")), *PATH, "start_id"]
     return (
@@ -105,26 +109,15 @@ def character_growth_sheet(
 
 def best_reachable_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every adult start and stat, the best of the paths that the character can take."""
-    options = on_own_paths(adult_points(spark, data_dir, STATS), data_dir, STATS)
-    choices, figures = [], {}
-    for stat in STATS:
-        value, cap = Projection(stat).hundredths(2), Projection(stat).cap(2)
-        # One start's caps are all known or all null, so a null cap needs no place in the order.
-        merit = F.struct((-value).alias("negated_value"), cap.alias("cap2"), *PATH)
-        choices.append(F.min(F.when(value.isNotNull(), merit)).alias(stat))
-        best = F.col(stat)
-        figures[stat] = {
-            **{role: best[role] for role in PATH},
-            "avg2": from_hundredths(-best["negated_value"]),
-            "cap2": best["cap2"],
-        }
-    chosen = options.groupBy("start_id", "char_id").agg(*choices)
-    return unfold(chosen, ["start_id", "char_id"], "stat", figures).where(all_present(["avg2"]))
+    tables = GrowthTables(spark, data_dir)
+    best = growth.best_own_paths(tables.adults(tables.held), tables.paths, STATS)
+    value = from_hundredths(F.col("hundredths")).alias("avg2")
+    return best.select("start_id", "char_id", "stat", *PATH, value, "cap2")
 
 
 def promoted_class_leaders(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """For each promoted class and stat, the adults who end up best in it on a path of their own."""
-    options = on_own_paths(adult_points(spark, data_dir, STATS), data_dir, STATS)
+    options = GrowthTables(spark, data_dir).adults_on_own_paths()
     contender = ["promoted_class", "char_id"]
     bests = (
         options.withColumnRenamed("class2", "promoted_class")
@@ -150,11 +143,12 @@ def cap_overflow_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     Starts with the same four numbers for a stat fare alike, so they are counted before they meet
     the paths. The work on paths then depends on the variety of starts, not on their number.
     """
-    points = adult_points(spark, data_dir, STATS)
+    tables = GrowthTables(spark, data_dir)
+    points = tables.adults()
     situations = _one_row_per_stat(points, ["base_level"], ["personal", "growth", "mod"]).dropna()
     crowds = situations.groupBy(*situations.columns).agg(F.count("*").alias("starts"))
     class_figures = [f"{role}_{name}" for role in PATH for name in ("base", "growth", "max")]
-    paths = _one_row_per_stat(_paths(spark, data_dir, STATS), PATH, class_figures)
+    paths = _one_row_per_stat(tables.paths, PATH, class_figures)
     projection, starts = Projection("any"), F.col("starts")
 
     def over_cap(stage: int):
@@ -171,19 +165,17 @@ def cap_overflow_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def child_growth_projection(spark: SparkSession, data_dir: str, stat: str = "mag") -> DataFrame:
     """Project one stat for every child along each path that it can take."""
-    _check_stat(stat)
-    projection = Projection(stat)
+    tables, projection = GrowthTables(spark, data_dir, [stat]), Projection(stat)
     figures = []
     for stage in (1, 2):
         figures.append(projection.average(stage).alias(f"avg{stage}"))
         figures.append(projection.cap(stage).cast("int").alias(f"cap{stage}"))
-    options = on_own_paths(child_points(spark, data_dir, [stat]), data_dir, [stat])
+    options = growth.along_own_paths(tables.children(tables.held), tables.paths)
     return options.select("char_id", *PATH, *figures)
 
 
 def cap_reach_probability(spark: SparkSession, data_dir: str, stat: str = "spd") -> DataFrame:
     """The chance that an adult start gains enough to reach the final cap, per path of its own."""
-    _check_stat(stat)
     projection = Projection(stat)
     question = {
         "needed_gains": projection.cap(2) - projection.base(2),
@@ -193,7 +185,7 @@ def cap_reach_probability(spark: SparkSession, data_dir: str, stat: str = "spd")
         "rate2": projection.rate(2),
     }
     identity = ["start_id", "char_id", *PATH]
-    options = on_own_paths(adult_points(spark, data_dir, [stat]), data_dir, [stat])
+    options = GrowthTables(spark, data_dir, [stat]).adults_on_own_paths()
     asked = options.withColumns(question).select(*identity, *question)
     chance = {"probability": F.expr(odds.two_stage_chance(*question))}
     return compute_once(asked, list(question), chance).select(*identity, "needed_gains", *chance)

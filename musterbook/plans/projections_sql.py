@@ -13,6 +13,9 @@ from musterbook.plans.inputs_sql import (
 from musterbook.plans.levelups_sql import with_probability
 
 _ADULT_STARTS = "(FROM character_starts WHERE NOT child_file)"
+_CHILD_ROWS = [
+    first_rows(table, "char_id", "child_file") for table in ("character_starts", "character_growths")
+]
 
 
 def _projected(stat: str, starts: str = _ADULT_STARTS, growths: str = ADULT_GROWTHS) -> str:
@@ -46,6 +49,11 @@ def _own_paths(projected: str) -> str:
 _ALL_STATS = union_all(map(_projected, STAT_NAMES))
 _BEST_FIRST = "avg2 DESC NULLS LAST, cap2 NULLS LAST, class1, class2"
 
+# Every stat of every adult and child along each path of their own.
+OWN_PATH_PROJECTIONS = _own_paths(
+    union_all([_ALL_STATS, *(_projected(stat, *_CHILD_ROWS) for stat in STAT_NAMES)])
+)
+
 GROWTH_PROJECTION = f"""
 SELECT * EXCLUDE stat,
        (row_number() OVER (PARTITION BY start_id ORDER BY {_BEST_FIRST}))::INT AS place
@@ -79,15 +87,9 @@ SELECT class1, class2, stat, count(*) AS starts, count(*) FILTER (avg1 > cap1) A
 FROM ({_ALL_STATS}) WHERE avg2 IS NOT NULL AND cap2 IS NOT NULL GROUP BY ALL
 """
 
-_CHILD_MAGIC = _projected(
-    "mag",
-    first_rows("character_starts", "char_id", "child_file"),
-    first_rows("character_growths", "char_id", "child_file"),
-)
-
 CHILD_GROWTH_PROJECTION = f"""
 SELECT char_id, class1, class2, avg1, cap1::INT AS cap1, avg2, cap2::INT AS cap2
-FROM {_own_paths(_CHILD_MAGIC)}
+FROM {_own_paths(_projected("mag", *_CHILD_ROWS))}
 """
 
 CAP_REACH_PROBABILITY = f"""

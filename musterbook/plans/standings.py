@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.datasets import ENTRY
 from musterbook.functions.columns import all_present, best_by
-from musterbook.operators.joins import lookup_join, pin_if_small
+from musterbook.operators.joins import lookup_join
 from musterbook.operators.ordering import exact_median, number_rows, with_places
 from musterbook.operators.rows import top_per_group
 from musterbook.plans.inputs import (
@@ -19,7 +19,7 @@ from musterbook.plans.inputs import (
     voted_entries,
 )
 from musterbook.sources.tables import read_table
-from musterbook.workspace import materialize
+from musterbook.workspace import materialize, store_sized
 
 VOTE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -94,7 +94,7 @@ def game_top_entries(spark: SparkSession, data_dir: str, places: int = 3) -> Dat
         .select(*contest, "votes", place.alias("place"), behind.alias("votes_behind"))
         .where(F.col("place") <= places)
     )
-    return lookup_join(entries, pin_if_small(podium), [*contest, "votes"]).select(
+    return lookup_join(entries, store_sized(podium), [*contest, "votes"]).select(
         *contest, "char_id", F.col("place").cast("int"), "votes", "votes_behind"
     )
 

@@ -112,11 +112,14 @@ RowRule = ExclusiveFlags | ParentRule
 
 @dataclass(frozen=True)
 class SharedList:
-    """Says that a table's raw rows are those of list ``name`` whose ``marker`` is ``value``."""
+    """Says that a table's raw rows are kept in the list ``name``, along with another table's.
+
+    With a ``marker`` column, they are the rows in which it equals ``value``; otherwise all rows.
+    """
 
     name: str
-    marker: str
-    value: bool
+    marker: str | None = None
+    value: bool = True
 
 
 @dataclass(frozen=True)

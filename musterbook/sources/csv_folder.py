@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import lookup_join, pin_if_small
-from musterbook.operators.ordering import SlicedWindow, number_rows, running_sum
+from musterbook.operators.joins import lookup_join
+from musterbook.operators.ordering import SlicedWindow, running_sum
+from musterbook.operators.rows import small_table, stack
 from musterbook.sources import files
-from musterbook.workspace import materialize
+from musterbook.workspace import materialize, store_sized
 
 MAX_WHOLE_FILE_BYTES = 64 << 20
 RECORDS_PER_PART = 10_000
@@ -16,6 +21,9 @@ RECORDS_PER_PART = 10_000
 # Present if some file comes in parts: how many of its records precede the row's own.
 RECORDS_BEFORE = "records_before"
 
+# A file's kind is the folder that it lies in, or else its own name.
+_KIND = r"^[^/]*(?=/|\.csv$)"
+
 
 def _load(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
     return spark.read.load(
@@ -34,7 +42,7 @@ def _in_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     A line begins a record if it is not empty and an even number of quotes comes before it. Both
     that count and the record numbers are running sums, so no task sees more than a slice of a file.
     """
-    order = SlicedWindow(lines, ["uri"], ["position"])
+    order = SlicedWindow(lines, ["file_name"], ["position"])
     quoted = lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
     outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
     marked = (
@@ -47,16 +55,28 @@ def _in_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     record_no = F.col("begun") - 1
     before = F.greatest(record_no - 1, F.lit(0))
     part = (before - before % records_per_part).alias(RECORDS_BEFORE)
-    headers = numbered.groupBy("uri").agg(_joined_lines(record_no == 0).alias("header"))
-    bodies = numbered.groupBy("uri", part).agg(_joined_lines(record_no > 0).alias("body"))
-    return lookup_join(bodies, pin_if_small(headers), "uri").select(
-        "uri", F.concat_ws("\n", "header", "body").alias("content"), RECORDS_BEFORE
+    headers = numbered.groupBy("file_name").agg(_joined_lines(record_no == 0).alias("header"))
+    bodies = numbered.groupBy("file_name", "sent_at", part).agg(
+        _joined_lines(record_no > 0).alias("body")
     )
+    return lookup_join(bodies, store_sized(headers), "file_name").select(
+        "file_name", "sent_at", F.concat_ws("\n", "header", "body").alias("content"), RECORDS_BEFORE
+    )
+
+
+def _number_files(listing: DataFrame, root: str, required_kinds: Iterable[str]) -> DataFrame:
+    """file_id and file_name, from the list of paths that Spark keeps for every read."""
+    paths = (unquote(urlsplit(uri).path) for uri in listing.inputFiles())
+    names = sorted(path.removeprefix(f"{root}/") for path in paths)
+    if missing := set(required_kinds).difference(re.match(_KIND, name)[0] for name in names):
+        raise ValueError(f"{root} has no CSV file for {', '.join(sorted(missing))}")
+    return small_table(listing.sparkSession, enumerate(names, 1), "file_id bigint, file_name string")
 
 
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
+    required_kinds: Iterable[str] = (),
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
     records_per_part: int = RECORDS_PER_PART,
 ) -> DataFrame:
@@ -65,24 +85,29 @@ def read_csv_folder(
     A file of up to ``max_whole_bytes`` is one row. A larger one is read by many tasks and comes as
     several rows; it must not have a quote inside an unquoted field.
     """
-    uri = F.col("_metadata.file_path").alias("uri")
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
     listing = _load(spark, folder, "binaryFile")
-    # Kinds are read off the path, so a filter on them skips other files without opening them.
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    name = F.substr(path, F.lit(len(files.qualified(spark, folder)) + 2)).alias("file_name")
-    kind = F.regexp_replace(name, r"(?s)/.*|\.csv\z", "").alias("kind")
-    known = listing.select(uri, F.col("modificationTime").alias("sent_at")).select("*", name)
-    known = pin_if_small(number_rows(known, [], ["file_name"], "file_id", like=known))
+    root = files.absolute_path(spark, folder)
+    known = _number_files(listing, root, required_kinds)
+    uri_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    origin = [
+        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+    ]
 
+    is_large = F.col("_metadata.file_size") > max_whole_bytes
     text = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
-    contents = listing.where(~is_large).select(uri, text.alias("content"))
+    contents = [
+        listing.where(~is_large).select(*origin, text.alias("content")),
+        # Spark lists a file of no bytes but gives it no row.
+        known.select("file_name").join(listing.select(*origin), "file_name", "left_anti"),
+    ]
     if not listing.where(is_large).isEmpty():
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         lines = _load(spark, folder, "text", lineSep="\n").where(is_large)
-        lines = materialize(lines.select(uri, position.alias("position"), "value"))
-        parts = _in_parts(lines, records_per_part)
-        contents = contents.withColumn(RECORDS_BEFORE, F.lit(0)).unionByName(parts)
-    return lookup_join(contents.select("*", kind), known, "uri").select(
-        "file_id", "kind", "sent_at", "file_name", *contents.columns[1:]
-    )
+        lines = materialize(lines.select(*origin, position.alias("position"), "value"))
+        contents.append(_in_parts(lines, records_per_part))
+    # The kind is read off the path, so a filter on it skips other files without opening them.
+    kind = F.regexp_extract("file_name", _KIND, 0).alias("kind")
+    numbered = lookup_join(stack(contents).select(kind, "*"), known, "file_name")
+    return numbered.select("file_id", *numbered.drop("file_id").columns).fillna(0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,8 @@ def scan_csv(
         multiLine=quoted_line_breaks,
         enforceSchema=False,
         mode="FAILFAST",
-        # No text stands for null, so a quoted empty field stays empty text.
-        nullValue="￿",
+        # Spark wants some text to stand for null; this one occurs nowhere.
+        nullValue=uuid.uuid4().hex,
         **_DIALECT,
     )
     if missing := [title for title in titles if title not in rows.columns]:

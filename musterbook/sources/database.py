@@ -42,8 +42,8 @@ class Database:
 
     @property
     def names(self) -> list[str]:
-        """The tables and other outputs, in the order in which they were written."""
-        return list(self._outputs)
+        """The names of the tables and other outputs, sorted."""
+        return sorted(self._outputs)
 
     @property
     def tables(self) -> list[str]:
@@ -52,7 +52,7 @@ class Database:
     def folders(self, name: str) -> list[str]:
         """The folders that hold an output; several if rows were appended to it."""
         if name not in self:
-            raise KeyError(f"{self.root} holds nothing named {name!r}")
+            raise ValueError(f"{self.root} holds nothing named {name!r}")
         return [f"{self.root}/{folder}" for folder in self._outputs[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:

@@ -24,11 +24,14 @@ RECORDS_PER_BLOCK = 1000
 USABLE = "usable"
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The ``csv_files`` table of ``source`` if it has one, else the CSV files under it."""
+def read_deliveries(spark: SparkSession, source: str, required: Sequence[Table] = ()) -> DataFrame:
+    """The ``csv_files`` table of ``source`` if it has one, else the CSV files under it.
+
+    A folder must have a file for each ``required`` table, so a wrong path cannot pass for no data.
+    """
     if files.exists(spark, table_path(source, "csv_files")):
         return read_table(spark, source, "csv_files")
-    return read_csv_folder(spark, source)
+    return read_csv_folder(spark, source, [table.kind for table in required])
 
 
 def _by_kind(values: dict[str, Column]) -> Column:

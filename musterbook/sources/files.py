@@ -20,10 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as Spark's file listings spell it: absolute, and with its scheme."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme, host or final slash."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/")
+    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -62,3 +62,9 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):
         raise FileExistsError(path)
+
+
+def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
+    """Have a scratch folder that this application just wrote removed when the application ends."""
+    file_system, location = _locate(spark, scratch_folder)
+    file_system.deleteOnExit(location)

@@ -86,7 +86,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_declared(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The raw rows of a declared table: its fields, after ``row_id`` where the source has one."""
     rows = read_table(spark, data_dir, table.source)
-    if table.shared_list:
+    if table.shared_list and table.shared_list.marker:
         rows = rows.where(F.col(table.shared_list.marker) == table.shared_list.value)
     arrival = [ROW_ID] if ROW_ID in rows.columns else []
     return rows.select(*arrival, *table.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.datasets import ENTRY, VOTES
 from musterbook.functions.columns import all_present, best_by
 from musterbook.loader import QUARANTINE, describe_rejects
-from musterbook.operators.joins import balanced_join, lookup_join, pin_if_small
+from musterbook.operators.joins import balanced_join, lookup_join
 from musterbook.operators.rows import stack
 from musterbook.operators.validation import judge_rows
 from musterbook.plans.corrections import STANDING_VOTES, upsert_reports
@@ -19,7 +19,7 @@ from musterbook.sources.database import Draft
 from musterbook.sources.deliveries import RECORD_ORDER
 from musterbook.sources.intake import csv_intake
 from musterbook.streaming.runner import Pace, maintain
-from musterbook.workspace import materialize, output_folder
+from musterbook.workspace import materialize, output_folder, store_sized
 
 VOTE_RECORDS = "vote_records"
 STANDINGS = "standings"
@@ -70,7 +70,7 @@ def stream_poll_standings(
         changed = upsert_reports(draft, reports)
         entries = draft.read(STANDING_VOTES)
         if STANDINGS in draft:
-            games = pin_if_small(changed.select("game").distinct())
+            games = store_sized(changed.select("game").distinct())
             fresh = _standings(lookup_join(entries, games, "game", "left_semi"))
             kept = draft.read(STANDINGS).join(games, "game", "left_anti")
             draft.write(STANDINGS, fresh.unionByName(kept))

@@ -26,7 +26,7 @@ def stream_levelup_scoring(
     )
 
     def update(draft: Draft, requests: DataFrame) -> None:
-        answers = with_probability(requests).withColumn("status", status)
+        answers = with_probability(requests, like=requests).withColumn("status", status)
         draft.append(ANSWERS, answers.select("request_id", "asked_at", "status", "probability"))
 
     requests = pace.read(spark, data_dir, "levelup_requests")

@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from musterbook.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
@@ -52,6 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_sized(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that Spark plans with the rows' real size.
+
+    This suits a derived lookup that is usually small enough to broadcast, but need not be.
+    """
+    folder = output_folder(rows.sparkSession, None, "lookup")
+    rows.write.parquet(folder)
+    files.remove_at_exit(rows.sparkSession, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.sources.tables import RAW_SCHEMAS, table_path
+from musterbook.workspace import materialize
+
+# Makes Spark treat tiny tables as it would treat large ones.
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
@@ -82,3 +91,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    """The share of the result's rows that its busiest task produces."""
+    placed = materialize(frame.withColumn("task", F.spark_partition_id()))
+    sizes = [size for _, size in placed.groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
