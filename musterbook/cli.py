@@ -64,7 +64,8 @@ def _options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in optional:
-            raise ValueError(f"{job.__name__} takes {', '.join(optional) or 'no options'}, not {name}")
+            known = ", ".join(optional) or "no options"
+            raise ValueError(f"{job.__name__} takes {known}, not {name}")
         options[name] = _OPTION_READERS.get(type(optional[name].default), str)(text)
     return options
 
@@ -116,7 +117,8 @@ def _load(args: argparse.Namespace) -> int:
         outcome.summary.show(truncate=False)
         return 1 if outcome.fault else 0
     if args.on_error == "refuse":
-        database = loader.publish_if_clean(*load, args.report or f"{args.target.rstrip('/')}-report")
+        report = args.report or f"{args.target.rstrip('/')}-report"
+        database = loader.publish_if_clean(*load, report)
     else:
         database = loader.rebuild_database(*load)
     print(f"release {database.number} of {database.root}: {', '.join(database.names)}")
@@ -125,7 +127,8 @@ def _load(args: argparse.Namespace) -> int:
 
 def _audit(args: argparse.Namespace) -> int:
     """Report every violation of a dataset's rules and load nothing."""
-    report = loader.audit_dataset(build_session(args.master), _dataset(args), args.source, args.report)
+    spark = build_session(args.master)
+    report = loader.audit_dataset(spark, _dataset(args), args.source, args.report)
     report.read(loader.VIOLATION_COUNTS).orderBy("table_name", "rule_name").show(100, False)
     return 0 if report.read(loader.VIOLATIONS).isEmpty() else 1
 

@@ -65,5 +65,6 @@ def connected_components(
     labels = small_table(edges.sparkSession, _label_small_graph(rest), remaining.schema)
     for merges in reversed(passes):
         followed = lookup_join(merges, labels.toDF("component", "final"), "component", "left")
-        labels = store_sized(followed.select("node", F.coalesce("final", "component").alias("root")))
+        final = F.coalesce("final", "component").alias("final")
+        labels = store_sized(followed.select("node", final))
     return labels.toDF("node", "component")

@@ -35,7 +35,8 @@ def held_classes(links: DataFrame, paths: DataFrame) -> DataFrame:
     """Each character with ``held``: those of its linked classes at which a path begins."""
     openings = paths.select(F.col("class1").alias("base_class"))
     promotable = lookup_join(links, openings, "base_class", "left_semi")
-    return promotable.groupBy("char_id").agg(F.collect_set("base_class").alias("held"))
+    held = F.sort_array(F.collect_set("base_class"))
+    return promotable.groupBy("char_id").agg(held.alias("held"))
 
 
 def starting_points(
@@ -44,7 +45,7 @@ def starting_points(
     """The starts that have a catalog class, each with its character's one row of ``traits``.
 
     Per stat, ``traits`` has the character's ``growth_*`` and its cap modifier ``mod_*``, which is
-    0 where there is no such column. This adds ``personal_*``: the starting value beyond the class's.
+    0 where there is no such column. ``personal_*`` is added: the starting value less the class's.
     """
     class_bases = catalog.selectExpr("class_name", *(f"base_{s} AS personal_{s}" for s in stats))
     points = lookup_join(starts, traits, "char_id")
@@ -60,7 +61,7 @@ def along_own_paths(points: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def _tie_numbers(paths: DataFrame, stats: Sequence[str]) -> DataFrame:
-    """Paths numbered from 0 in each ``ordering``: by a stat's final cap and name, or by name alone."""
+    """Paths numbered from 0 in each ``ordering``: by a stat's final cap and name, or by name."""
     orderings = {stat: {"class_cap": F.col(f"class2_max_{stat}")} for stat in stats}
     orderings[_BY_NAME] = {"class_cap": F.lit(None).cast("int")}
     preference = Window.partitionBy("ordering").orderBy("class_cap", *PATH)

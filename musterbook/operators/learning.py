@@ -11,6 +11,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.columns import constant_array
 from musterbook.operators.joins import lookup_join, pin_if_small
 from musterbook.operators.rows import small_table
 
@@ -142,11 +143,11 @@ def suggest_items(baskets: DataFrame, items: Sequence[str], count: int) -> DataF
     ranking = F.sort_array(
         F.transform("scores", lambda score, index: F.struct(-score, index.alias("index")))
     )
-    names = F.lit(list(items)).cast("array<string>")
-    best_first = F.transform(ranking, lambda entry: names[entry["index"]])
+    names = constant_array(items)
+    new_items = F.array_except(F.transform(ranking, lambda entry: names[entry["index"]]), "basket")
     return (
         lookup_join(held, affinities, "item")
         .groupBy("basket")
         .agg(scores.cast("array<double>").alias("scores"))
-        .select("basket", F.slice(F.array_except(best_first, "basket"), 1, count).alias("suggested"))
+        .select("basket", F.slice(new_items, 1, count).alias("suggested"))
     )

@@ -43,7 +43,7 @@ def winning_reports(
 
 
 def replace_by_key(stored: DataFrame, replacements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with the rows of ``replacements`` added or put in place of those with their key."""
+    """``stored`` with each of ``replacements`` added, or put in place of the row with its key."""
     untouched = stored.join(replacements.select(*keys), list(keys), "left_anti")
     return replacements.select(*stored.columns).unionByName(untouched)
 

@@ -22,14 +22,11 @@ MAX_GUESS = 128
 
 def _count_by_position(crowds: DataFrame, picked: list[str], guess: list[str]) -> list[Row]:
     """Uncovered members per (position, option); the null option counts all of a position's."""
-
-    def names(options: list[str]):
-        return F.lit(options).cast("array<string>")
-
-    first_guessed = F.try_element_at(F.array_intersect(names(guess), "options"), F.lit(1))
+    guessed = constant_array(guess)
+    first_guessed = F.try_element_at(F.array_intersect(guessed, "options"), F.lit(1))
     return (
-        crowds.where(~F.arrays_overlap("options", names(picked)))
-        .withColumn("position", F.coalesce(F.array_position(names(guess), first_guessed), F.lit(0)))
+        crowds.where(~F.arrays_overlap("options", constant_array(picked)))
+        .withColumn("position", F.coalesce(F.array_position(guessed, first_guessed), F.lit(0)))
         .withColumn("option", F.explode(F.array_append("options", F.lit(None).cast("string"))))
         .groupBy("position", "option")
         .agg(F.sum("members").alias("members"))

@@ -46,11 +46,12 @@ def route_weapon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cast = characters(spark, data_dir, *ROUTES)
     routes = membership.weapon_routes(*read_tables(spark, data_dir, *_WEAPON_INPUTS))
     users = routes.groupBy("char_id", "weapon_type").agg(F.bool_or("direct").alias("direct"))
+    direct = F.col("direct")
     counts = (
         users.join(cast, "char_id")
         .groupBy("weapon_type")
         .agg(
-            *(F.count_if(F.col(route) & F.col("direct")).alias(f"base_{route}") for route in ROUTES),
+            *(F.count_if(F.col(route) & direct).alias(f"base_{route}") for route in ROUTES),
             *(F.count_if(route).alias(f"all_{route}") for route in ROUTES),
         )
     )
@@ -215,14 +216,14 @@ def frequent_class_sets(
         FPGrowth(minSupport=support)
         .fit(baskets)
         .freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
-        .select(F.sort_array("items").alias("items"), "freq", F.explode("items").alias("base_class"))
+        .withColumn("base_class", F.explode("items"))
     )
     return (
         lookup_join(members, shares, "base_class")
         .groupBy("items", "freq")
         .agg(F.product("share").alias("expected_share"))
         .select(
-            F.array_join("items", "|").alias("class_set"),
+            F.array_join(F.sort_array("items"), "|").alias("class_set"),
             F.size("items").alias("set_size"),
             F.col("freq").alias("characters"),
             (F.col("freq") / population / F.col("expected_share")).alias("lift"),

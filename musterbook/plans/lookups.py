@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.datasets import ADULT_GROWTHS, ENTRY, STATS
@@ -140,7 +140,7 @@ def published_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastest_growers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adults by their total growth, highest first, then by their total cap modifier, lowest first."""
+    """Adults by total growth, highest first, and then by total cap modifier, lowest first."""
     adults = first_per_key(read_declared(spark, data_dir, ADULT_GROWTHS), ["char_id"])
     modifiers = [name for name in ADULT_GROWTHS.columns if name.startswith("mod_")]
     return adults.select(
@@ -175,7 +175,7 @@ def stats_before_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     class_rates = tables.catalog.select("class_name", F.struct(*GROWTHS).alias("job"))
     steps = LAST_UNPROMOTED_LEVEL - F.col("base_level").cast("long")
 
-    def expected(stat: str):
+    def expected(stat: str) -> Column:
         rate = F.col(f"job.growth_{stat}").cast("long") + F.col(f"growth_{stat}")
         return from_hundredths(expected_hundredths(F.col(f"base_{stat}"), rate, steps))
 

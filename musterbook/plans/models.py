@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.datasets import ADULT_GROWTHS, ADULT_STARTS, ENTRY, STATS
-from musterbook.functions.columns import all_present
+from musterbook.functions.columns import all_present, constant_array
 from musterbook.operators import learning
 from musterbook.operators.joins import lookup_join
 from musterbook.operators.membership import LINK
 from musterbook.operators.neighbors import nearest_neighbors
-from musterbook.operators.rows import first_per_key, small_table, unfold
+from musterbook.operators.rows import first_per_key, small_table, stack, unfold
 from musterbook.plans.inputs import (
     GROWTHS,
     MALE,
@@ -87,9 +87,9 @@ def start_stat_imputation(
     starts = read_declared(spark, data_dir, ADULT_STARTS).withColumnRenamed("row_id", "start_id")
     growths = first_per_key(read_declared(spark, data_dir, ADULT_GROWTHS), ["char_id"])
     class_figures = F.struct("is_promoted", *GROWTHS, *(f"base_{stat}" for stat in STATS))
-    catalog = read_table(spark, data_dir, "class_catalog")
+    catalog = read_table(spark, data_dir, "class_catalog").withColumn("job", class_figures)
     joined = lookup_join(starts, growths.select("char_id", *GROWTHS), "char_id")
-    joined = lookup_join(joined, catalog.select("class_name", class_figures.alias("job")), "class_name")
+    joined = lookup_join(joined, catalog.select("class_name", "job"), "class_name")
 
     def describe(stat: str) -> dict[str, Column]:
         rate = F.col(f"job.growth_{stat}").cast("double") + F.col(f"growth_{stat}")
@@ -120,7 +120,7 @@ def _is_held_out(row_id: Column) -> Column:
 def _classify(
     examples: DataFrame, featurizers: Sequence[Transformer], learner: Estimator, target: str
 ) -> DataFrame:
-    """Add split and predicted to rows with ``actual`` and ``row_id``; store model and evaluation."""
+    """Add split and predicted to rows that have actual and row_id; store model and evaluation."""
     split = (
         F.when(F.col("actual").isNull(), learning.UNLABELED)
         .when(_is_held_out(F.col("row_id")), learning.TEST)
@@ -169,7 +169,7 @@ def poll_cohort_model(spark: SparkSession, data_dir: str, target: str | None = N
     """
     votes = read_table(spark, data_dir, "poll_votes")
     entries = votes.select(*ENTRY).where(all_present(ENTRY)).distinct()
-    labels = gender_entries(spark, data_dir).select(*ENTRY, "row_id", single_gender().alias("actual"))
+    labels = gender_entries(spark, data_dir).withColumn("actual", single_gender())
     predictions = _classify(
         entries.join(labels, list(ENTRY), "left"),
         [
@@ -195,6 +195,13 @@ def _visible_baskets(links: DataFrame, base_classes: DataFrame) -> DataFrame:
     return held.withColumn("basket", F.array_except("basket", F.array("hidden_class")))
 
 
+def _by_popularity(base_classes: DataFrame, baskets: DataFrame) -> list[str]:
+    """The catalog's base classes, the most widely held first."""
+    held = baskets.select(F.explode("basket").alias("base_class"), "holders")
+    holders = dict(stack([base_classes, held]).groupBy("base_class").sum("holders").collect())
+    return sorted(holders, key=lambda name: (-(holders[name] or 0), name))
+
+
 def reclass_recommendations(
     spark: SparkSession, data_dir: str, target: str | None = None, count: int = 3
 ) -> DataFrame:
@@ -204,16 +211,12 @@ def reclass_recommendations(
     the suggestions contain it, and how often the most popular classes do.
     """
     catalog = read_table(spark, data_dir, "class_catalog")
-    base_classes = catalog.where(~F.col("is_promoted")).select(F.col("class_name").alias("base_class"))
+    base_classes = catalog.where(~F.col("is_promoted")).selectExpr("class_name AS base_class")
     cast = materialize(_visible_baskets(read_table(spark, data_dir, "reclasses"), base_classes))
     baskets = materialize(cast.groupBy("basket").agg(F.count("*").alias("holders")))
-    held = baskets.select(F.explode("basket").alias("base_class"), "holders")
-    popularity = held.unionByName(base_classes.withColumn("holders", F.lit(0))).groupBy("base_class")
-    ranked = popularity.agg((-F.sum("holders")).alias("rank")).select("rank", "base_class").collect()
-    popular_first = [name for _, name in sorted(ranked)]
-
+    popular_first = _by_popularity(base_classes, baskets)
     advised = lookup_join(cast, learning.suggest_items(baskets, popular_first, count), "basket")
-    popular = F.array_except(F.lit(popular_first).cast("array<string>"), "basket")
+    popular = F.array_except(constant_array(popular_first), "basket")
 
     def hit_rate(suggested: Column) -> Column:
         return F.avg(F.array_contains(suggested, F.col("hidden_class")).cast("int"))

@@ -2,12 +2,13 @@
 
 from musterbook.plans.inputs_sql import FIRST_GROWTHS, STAT_NAMES
 
+_SQUARED = " + ".join(f"(a.growth_{stat}::DOUBLE - b.growth_{stat}) ** 2" for stat in STAT_NAMES)
+
 SIMILAR_CHARACTERS = f"""
 WITH rated AS (
     FROM (SELECT char_id, COLUMNS('growth_.*') FROM {FIRST_GROWTHS}) WHERE COLUMNS(*) IS NOT NULL),
 pairs AS (
-    SELECT a.char_id, b.char_id AS neighbor,
-           {" + ".join(f"(a.growth_{s}::DOUBLE - b.growth_{s}) ** 2" for s in STAT_NAMES)} AS squared
+    SELECT a.char_id, b.char_id AS neighbor, {_SQUARED} AS squared
     FROM rated a JOIN rated b ON a.char_id <> b.char_id)
 SELECT char_id, place::INT AS place, neighbor, sqrt(squared) AS distance
 FROM (SELECT *, row_number() OVER (PARTITION BY char_id ORDER BY squared, neighbor) AS place

@@ -139,21 +139,17 @@ def pairing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .when(~F.col("old.partner").eqNullSafe(F.col("new.partner")), "new_partner")
     )
-    details = {
-        "rank": "cohort_rank",
-        "partner_char": "partner.char_id",
-        "partner_game": "partner.game",
-    }
+    details = []
+    for edition in editions:
+        details.append(F.col(f"{edition}.cohort_rank").alias(f"{edition}_rank"))
+        details.append(F.col(f"{edition}.partner.char_id").alias(f"{edition}_partner_char"))
+        details.append(F.col(f"{edition}.partner.game").alias(f"{edition}_partner_game"))
     return (
         _pair_cohorts(entries, like, ENTRY, ["edition"])
         .groupBy("male.char_id", "male.game")
         .agg(*sides)
         .where(change.isNotNull())
-        .select(
-            *ENTRY,
-            change.alias("change_kind"),
-            *(F.col(f"{e}.{part}").alias(f"{e}_{n}") for e in editions for n, part in details.items()),
-        )
+        .select(*ENTRY, change.alias("change_kind"), *details)
     )
 
 

@@ -18,8 +18,9 @@ from musterbook.workspace import materialize
 
 
 def _playable_points(tables: GrowthTables, cast: DataFrame) -> DataFrame:
-    """The fully entered starting points, with a route's flag true only if they can be played in it."""
-    roles = cast.select("char_id", single_gender().alias("gender"), F.struct(*ROUTES).alias("plays"))
+    """The fully entered starting points, flagged with the routes in which they can be played."""
+    plays = F.struct(*ROUTES).alias("plays")
+    roles = cast.select("char_id", single_gender().alias("gender"), plays)
     # A child's start names no routes, so the roster alone decides for it.
     children = tables.children(tables.held, roles).withColumns(dict.fromkeys(ROUTES, F.lit(True)))
     figures = ["base_level", *(f"{f}_{s}" for f in ("personal", "growth", "mod") for s in STATS)]
@@ -29,7 +30,7 @@ def _playable_points(tables: GrowthTables, cast: DataFrame) -> DataFrame:
 
 
 def _builds(points: DataFrame, paths: DataFrame, barred: DataFrame) -> DataFrame:
-    """(route, char_id, class1, class2, score): a character's best score on a path, in hundredths."""
+    """Each character's best ``score``, in hundredths, per ``route`` and path."""
     options = along_own_paths(points, paths)
     for role in PATH:
         options = lookup_join(options, barred.toDF(role, "gender"), [role, "gender"], "left_anti")
@@ -63,6 +64,6 @@ def party_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     contenders = top_per_group(builds, ["route", *PATH], [F.desc("score"), "char_id"], slots)
     armed = lookup_join(contenders, arms, "class2").withColumn("shortfall", -F.col("score"))
     role = ["route", "weapon_type", "char_id"]
-    offers = first_per_key(armed, role, ["shortfall", *PATH]).select(*role, *PATH, "max_rank", "score")
-    party = fill_slots(offers, *role, "score", slots)
+    offers = first_per_key(armed, role, ["shortfall", *PATH])
+    party = fill_slots(offers.select(*role, *PATH, "max_rank", "score"), *role, "score", slots)
     return party.withColumn("score", from_hundredths(F.col("score")))

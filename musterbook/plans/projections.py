@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.datasets import (
@@ -23,7 +23,6 @@ from musterbook.datasets import (
     STATS,
 )
 from musterbook.functions import odds
-from musterbook.functions.columns import all_present
 from musterbook.functions.projection import Projection, from_hundredths
 from musterbook.operators import growth
 from musterbook.operators.growth import PATH
@@ -57,17 +56,17 @@ class GrowthTables:
 
     def adults(self, *traits: DataFrame) -> DataFrame:
         """A starting point per adult start. ``traits`` are further tables keyed by char_id."""
-        return self._points(self.read(ADULT_STARTS), self.read(ADULT_GROWTHS), traits)
+        return self._points(self.read(ADULT_STARTS), self.read(ADULT_GROWTHS), *traits)
 
     def children(self, *traits: DataFrame) -> DataFrame:
         """A starting point per child, from its first rows. Children have no cap modifiers."""
         starts = first_per_key(self.read(CHILD_STARTS), ["char_id"])
-        return self._points(starts, self.read(CHILD_GROWTHS), traits)
+        return self._points(starts, self.read(CHILD_GROWTHS), *traits)
 
     def adults_on_own_paths(self) -> DataFrame:
         return growth.along_own_paths(self.adults(self.held), self.paths)
 
-    def _points(self, starts: DataFrame, growths: DataFrame, more: Sequence[DataFrame]) -> DataFrame:
+    def _points(self, starts: DataFrame, growths: DataFrame, *more: DataFrame) -> DataFrame:
         # All that is known per character is gathered first, so the starts are joined only once.
         traits = first_per_key(growths, ["char_id"]).drop("row_id")
         for table in more:
@@ -151,7 +150,7 @@ def cap_overflow_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _one_row_per_stat(tables.paths, PATH, class_figures)
     projection, starts = Projection("any"), F.col("starts")
 
-    def over_cap(stage: int):
+    def over_cap(stage: int) -> Column:
         is_over = projection.hundredths(stage) > projection.cap(stage) * 100
         return F.sum(F.when(is_over, starts).otherwise(0)).alias(f"over_cap{stage}")
 
@@ -192,7 +191,7 @@ def cap_reach_probability(spark: SparkSession, data_dir: str, stat: str = "spd")
 
 
 def rejoin_stat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what adults gained between two joinings in one class with what their rates predict."""
+    """What adults gained between two joinings in one class, against what their rates predict."""
     career = ["char_id", "class_name"]
     state = ["base_level", *(f"base_{stat}" for stat in STATS)]
     rates = F.struct(*(F.col(f"growth_{stat}").cast("long").alias(stat) for stat in STATS))
@@ -210,7 +209,7 @@ def rejoin_stat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = {"from_level": F.col("earlier.base_level"), "to_level": F.col("base_level")}
     levelups = F.col("to_level").cast("long") - F.col("from_level")
 
-    def gains(stat: str):
+    def gains(stat: str) -> dict[str, Column]:
         actual = F.col(f"base_{stat}").cast("long") - F.col(f"earlier.base_{stat}")
         expected = (F.col("own")[stat] + F.col("of_class")[stat]) * levelups
         return {
@@ -226,7 +225,7 @@ def rejoin_stat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_pareto_front(
     spark: SparkSession, data_dir: str, stats: Sequence[str] = ("str", "spd", "def", "res")
 ) -> DataFrame:
-    """The characters whom nobody of their starting class outgrows in one stat and trails in none."""
+    """The characters whom no classmate outgrows in one stat while trailing in none."""
     rates = [f"growth_{stat}" for stat in stats]
     cast = characters(spark, data_dir, "class_name").where(F.col("class_name").isNotNull())
     rated = cast.join(growth_rates(spark, data_dir, rates), "char_id")

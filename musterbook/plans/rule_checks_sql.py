@@ -125,7 +125,14 @@ ROSTER_LISTS = (
         links="char_id",
         **_ADULTS,
     ),
-    RawList("character_growths", "char_id", _per_stat("growth"), "char_id", "char_id", **_OFFSPRING),
+    RawList(
+        "character_growths",
+        "char_id",
+        _per_stat("growth"),
+        key="char_id",
+        links="char_id",
+        **_OFFSPRING,
+    ),
     RawList(
         **_START,
         others=f"{_ROUTES} base_level {_per_stat('base')}",

@@ -199,8 +199,8 @@ class Dataset:
     def with_layout(self, layout: Mapping[str, Mapping]) -> Dataset:
         """The same dataset for CSV files that are named or headed differently.
 
-        ``layout`` maps a table's name to its ``file`` and to its ``headers`` by column name, such as
-        ``{"votes": {"file": "Ballots", "headers": {"char_id": "Name"}}}``.
+        ``layout`` maps a table's name to its ``file`` and to its ``headers`` by column name, as
+        in ``{"votes": {"file": "Ballots", "headers": {"char_id": "Name"}}}``.
         """
         tables = {table.name: table for table in self.tables}
         for name, changes in layout.items():
@@ -209,8 +209,8 @@ class Dataset:
             headers = changes.get("headers", {})
             if unknown := set(headers).difference(tables[name].columns):
                 raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
-            fields = [replace(field, header=headers.get(field.name)) for field in tables[name].fields]
-            tables[name] = replace(tables[name], fields=tuple(fields), file=changes.get("file"))
+            fields = tuple(replace(f, header=headers.get(f.name)) for f in tables[name].fields)
+            tables[name] = replace(tables[name], fields=fields, file=changes.get("file"))
         return replace(self, tables=tuple(tables.values()))
 
     def generations(self) -> list[list[Table]]:

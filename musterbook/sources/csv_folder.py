@@ -70,7 +70,8 @@ def _number_files(listing: DataFrame, root: str, required_kinds: Iterable[str])
     names = sorted(path.removeprefix(f"{root}/") for path in paths)
     if missing := set(required_kinds).difference(re.match(_KIND, name)[0] for name in names):
         raise ValueError(f"{root} has no CSV file for {', '.join(sorted(missing))}")
-    return small_table(listing.sparkSession, enumerate(names, 1), "file_id bigint, file_name string")
+    numbered = enumerate(names, start=1)
+    return small_table(listing.sparkSession, numbered, "file_id bigint, file_name string")
 
 
 def read_csv_folder(

@@ -97,9 +97,9 @@ def explode_records(deliveries: DataFrame) -> DataFrame:
             split_fields(record).alias("fields"),
         )
 
-    return spread(blocks, "file_id", "block_no", skipped).select(
-        *_file_columns(deliveries), F.inline_outer(F.transform(split_records(F.col("block")), parse))
-    )
+    records = F.inline_outer(F.transform(split_records(F.col("block")), parse))
+    dealt = spread(blocks, "file_id", "block_no", skipped)
+    return dealt.select(*_file_columns(deliveries), records)
 
 
 def read_records(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:

@@ -113,9 +113,11 @@ def _transaction(spark: SparkSession, connection: Connection) -> Iterator[_Trans
 
 
 def _column_definition(column: Field) -> str:
-    # Some databases count UTF-16 units, of which a code point can take two.
-    sql_type = f"VARCHAR({2 * column.max_length})" if column.is_text else column.data_type.typeName()
-    return f"{column.name} {sql_type.upper()}{' NOT NULL' if column.required else ''}"
+    sql_type = column.data_type.typeName().upper()
+    if column.is_text:
+        # Some databases count UTF-16 units, of which a code point can take two.
+        sql_type = f"VARCHAR({2 * column.max_length})"
+    return f"{column.name} {sql_type}{' NOT NULL' if column.required else ''}"
 
 
 def _measured(table: Table) -> list[str]:

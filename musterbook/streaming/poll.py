@@ -5,7 +5,7 @@ No job here has a watermark: reports come in days late, and every one of them co
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.datasets import ENTRY, VOTES
@@ -78,7 +78,8 @@ def stream_poll_standings(
             draft.write(STANDINGS, _standings(entries))
 
     reports = pace.read(spark, data_dir, "poll_votes").where(F.col("votes").isNotNull())
-    return maintain(reports, update, output_folder(spark, target, "standings"), pace).read(STANDINGS)
+    folder = output_folder(spark, target, "standings")
+    return maintain(reports, update, folder, pace).read(STANDINGS)
 
 
 def _match_reports(votes: DataFrame, gender: DataFrame, tolerance: int) -> DataFrame:
@@ -88,7 +89,7 @@ def _match_reports(votes: DataFrame, gender: DataFrame, tolerance: int) -> DataF
     rows are compared only with those that are near in time.
     """
 
-    def period(shift: int):
+    def period(shift: int) -> Column:
         shifted = F.col("micros") + shift
         return shifted - F.pmod(shifted, F.lit(2 * tolerance))
 

@@ -71,4 +71,5 @@ def stream_weapon_coverage(
         counts = [F.count_if(F.col("total") == total).alias(total) for total in totals]
         add_counts(draft, COVERAGE, batch.groupBy("weapon_type").agg(*counts), ["weapon_type"])
 
-    return maintain(newcomers, update, output_folder(spark, target, "coverage"), pace).read(COVERAGE)
+    folder = output_folder(spark, target, "coverage")
+    return maintain(newcomers, update, folder, pace).read(COVERAGE)

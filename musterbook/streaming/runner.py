@@ -7,12 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from musterbook.operators.rows import small_table
 from musterbook.sources.database import Database, Draft
 from musterbook.sources.tables import stream_table
+from musterbook.workspace import task_count
 
 _LAST_BATCH = "last_batch"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 Update = Callable[[Draft, DataFrame], None]
 
@@ -32,6 +35,16 @@ class Pace:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with one state store per task. Every batch pays for each store, used or not."""
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, task_count(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, before)
+
+
 def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Database:
     """Apply ``update`` to ``target`` for each batch of ``stream``.
 
@@ -53,15 +66,9 @@ def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Data
             batch.unpersist()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
-        stream.writeStream.foreachBatch(apply)
-        .outputMode("update")
-        .option("checkpointLocation", f"{target}/progress")
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)
     spark = stream.sparkSession
+    _start(spark, writer.option("checkpointLocation", f"{target}/progress")).awaitTermination()
     if (database := Database(spark, target)).names:
         return database
     nothing_yet = Draft(spark, target)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from musterbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_TASKS = 8
 MAX_CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -67,8 +68,10 @@ def store_sized(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = max(spark.sparkContext.defaultParallelism, MIN_TASKS)
+    if runs_in_one_process(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -22,8 +22,9 @@ INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 ODD_NAMES = [
     *("Orsivane", "orsivane", "Orsivan", "Orsivane ", " Orsivane", "Orssivane"),
     *("", " ", "NULL", "null", "#1", "a", "A", "ab", "b", "\\", 'say "hi"', '"', "Lee, the Grey"),
-    *("two\nlines", "tab\t", "O'Hare", "Zoë", "Zoë", "ZOË", "～", "\U0001f98a"),
-    *("x" * 64, "x" * 65, "\U0001f98a" * 64),
+    *("two\nlines", "tab\t", "O'Hare", "Zoë", "ZOË", "Zoe\N{COMBINING DIAERESIS}"),
+    *("\N{FULLWIDTH TILDE}", "\N{FOX FACE}"),
+    *("x" * 64, "x" * 65, "\N{FOX FACE}" * 64),
 ]
 GAMES = ["Banners of Ulmareth", "banners of ulmareth", "Tides, Part 2", "Tides ", "Tides", ""]
 
@@ -67,7 +68,8 @@ def growth_row(name: str, **changes) -> dict:
 
 def start_row(name: str, class_name: str, **changes) -> dict:
     joining = {"chapter": "1", "class_name": class_name, "base_level": 1, **per_stat("base", 0)}
-    return {"child_file": False, "char_id": name, **dict.fromkeys(ROUTES, True), **joining, **changes}
+    routes = dict.fromkeys(ROUTES, True)
+    return {"child_file": False, "char_id": name, **routes, **joining, **changes}
 
 
 def _csv_file(rng: random.Random, file_id: int, names: list[str]) -> dict:
@@ -99,7 +101,8 @@ def _csv_file(rng: random.Random, file_id: int, names: list[str]) -> dict:
     whole = text.getvalue()
     content = rng.choice([*[whole] * 8, *[whole.removesuffix(line_end)] * 4, None, "", "\n\r\n"])
     kind = kind.upper() if rng.random() < 0.05 else kind
-    return {"file_id": file_id, "kind": kind, "sent_at": rng.choice([APRIL, None]), "content": content}
+    sent_at = rng.choice([APRIL, None])
+    return {"file_id": file_id, "kind": kind, "sent_at": sent_at, "content": content}
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -50,7 +50,8 @@ def test_reports_and_sql_run_on_a_database_loaded_from_csv(spark, tmp_path, caps
     }
     files = {f"{t.name}.csv": as_csv(t, rows.get(t.name, [])) for t in datasets.FULL.tables}
     files["Ballots.csv"] = "Name,game,votes,ranking\nBo,G,12,3\n"
-    files["layout.json"] = json.dumps({"votes": {"file": "Ballots", "headers": {"char_id": "Name"}}})
+    layout = {"votes": {"file": "Ballots", "headers": {"char_id": "Name"}}}
+    files["layout.json"] = json.dumps(layout)
     source, database = write_files(tmp_path / "source", files), str(tmp_path / "database")
 
     assert main(["load", "full", source, database, "--layout", f"{source}/layout.json"]) == 0

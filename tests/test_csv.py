@@ -20,7 +20,7 @@ from musterbook.sources.csv_folder import read_csv_folder
 from musterbook.sources.csv_tables import scan_csv, write_csv
 from musterbook.sources.database import Database
 from musterbook.sources.tables import RAW_SCHEMAS
-from tests.made_up import ODD_NAMES, awkward_tables
+from tests.made_up import INT_MIN, ODD_NAMES, awkward_tables
 from tests.support import in_order, largest_partition_share, rows_of, settings, write_files
 
 FILES = awkward_tables(seed=11)["csv_files"]
@@ -32,7 +32,8 @@ def parsed(files: dict, table) -> list[tuple]:
     """(file, record_no, fields...) of the usable ones among the given contents."""
     records = []
     for name, content in files.items():
-        header, *lines = [line for line in csv.reader(io.StringIO(content, newline="")) if line] or [[]]
+        lines = filter(None, csv.reader(io.StringIO(content, newline="")))
+        header = next(lines, [])
         if set(table.columns) <= set(header):
             for number, line in enumerate(lines, start=1):
                 fields = dict(zip(header, line))
@@ -79,7 +80,7 @@ def test_a_folder_reads_the_same_whole_or_in_parts(spark, tmp_path, max_whole_by
     skills["skills.csv"] = "char_id,personal_skill,description\r\n" + 'A,"b\n\nc",d\r\n\r\n' * 40
     marked = {**skills, "skills.csv": "\N{BYTE ORDER MARK}" + skills["skills.csv"]}
     folder = write_files(tmp_path / "in box", {**marked, "notes.txt": "x", "other.csv": "a\n1\n"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         delivered = read_csv_folder(spark, folder, (), max_whole_bytes, records_per_part=9)
         assert records_of(delivered, SKILLS, "file_name") == parsed(skills, SKILLS)
     numbered = rows_of(delivered.select("file_id", "file_name").distinct())
@@ -107,14 +108,15 @@ def test_the_scan_reports_files_that_lack_a_column(spark, tmp_path):
 @pytest.mark.parametrize(
     "field, outcomes",
     [
-        (integer("n"), {" 1": 1, "+007 ": 7, "-2147483648": -(2**31), "2147483648": "out_of_range"}),
+        (integer("n"), {" 1": 1, "+007 ": 7, str(INT_MIN): INT_MIN, "2147483648": "out_of_range"}),
         (integer("n"), dict.fromkeys(["1.0", "1e3", "1\n", "\t1", "- 1", " ", "٣"], "not_integer")),
         (flag("f"), {" 1 ": True, "0": False, "true": "not_flag", "01": "not_flag", None: None}),
     ],
 )
 def test_text_converts_strictly(spark, field, outcomes):
     texts = small_table(spark, [(text,) for text in outcomes], "text string")
-    results = texts.select("text", convert(F.col("text"), field), conversion_problem(F.col("text"), field))
+    raw = F.col("text")
+    results = texts.select(raw, convert(raw, field), conversion_problem(raw, field))
     assert {text: problem or value for text, value, problem in results.collect()} == outcomes
 
 
@@ -122,7 +124,8 @@ def test_odd_text_survives_writing_and_scanning(spark, tmp_path):
     texts = [*ODD_NAMES, "cr\rlf\r\n", '""', ',"', '\\"', "\0", "￿", "ends in \\"]
     rows = [(str(number), text, text) for number, text in enumerate(texts)]
     labels = {"text": "Text (a.b)"}
-    write_csv(small_table(spark, rows, "n string, text string, last string"), tmp_path / "out", labels)
+    table = small_table(spark, rows, "n string, text string, last string")
+    write_csv(table, tmp_path / "out", labels)
     assert rows_of(scan_csv(spark, tmp_path / "out", ["n", "Text (a.b)", "last"])) == sorted(rows)
 
 
@@ -133,7 +136,7 @@ def test_a_scan_binds_by_title_and_fails_on_a_missing_one(spark, tmp_path):
         scan_csv(spark, folder, ["A"])
 
 
-def test_an_export_is_in_rank_order_and_replaces_the_last(spark, small_data, awkward_data, tmp_path):
+def test_an_export_is_sorted_and_replaces_the_last(spark, small_data, awkward_data, tmp_path):
     pairings.poll_pairing_export(spark, small_data, str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         returned = rows_of(pairings.poll_pairing_export(spark, awkward_data, str(tmp_path)))

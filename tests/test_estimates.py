@@ -29,7 +29,8 @@ def grouped(pairs) -> dict:
 
 
 def test_weapon_estimates_are_close_to_the_exact_unions(spark, data_dir, tmp_path):
-    users = grouped(duckdb_rows(data_dir, f"SELECT weapon_type, char_id FROM {inputs_sql.WEAPON_USERS}"))
+    listed = f"SELECT weapon_type, char_id FROM {inputs_sql.WEAPON_USERS}"
+    users = grouped(duckdb_rows(data_dir, listed))
     estimates = rows_of(classes.approx_weapon_coverage(spark, data_dir, str(tmp_path)))
     assert [row[:2] for row in estimates] == list(combinations_with_replacement(users, 2))
     for one, other, estimate in estimates:
@@ -134,7 +135,8 @@ def test_classifiers_beat_the_commonest_label(spark, medium_data, tmp_path, job,
 
 
 def split_of(label: str) -> str:
-    return f"CASE WHEN {label} IS NULL THEN 'unlabeled' WHEN l.row_id % 5 = 0 THEN 'test' ELSE 'train' END"
+    return f"""CASE WHEN {label} IS NULL THEN 'unlabeled'
+        WHEN l.row_id % 5 = 0 THEN 'test' ELSE 'train' END"""
 
 
 def test_class_predictions_cover_every_rated_character(spark, awkward_data):
@@ -151,7 +153,8 @@ def test_class_predictions_cover_every_rated_character(spark, awkward_data):
 def test_the_saved_cohort_model_predicts_from_the_name_alone(spark, awkward_data, tmp_path):
     examples = f"""
         SELECT char_id, game, {split_of(inputs_sql.SINGLE_GENDER)}, {inputs_sql.SINGLE_GENDER}
-        FROM {inputs_sql.VOTE_ENTRIES} LEFT JOIN {inputs_sql.GENDER_ENTRIES} l USING (char_id, game)"""
+        FROM {inputs_sql.VOTE_ENTRIES}
+        LEFT JOIN {inputs_sql.GENDER_ENTRIES} l USING (char_id, game)"""
     result = models.poll_cohort_model(spark, awkward_data, str(tmp_path))
     assert [row[:4] for row in rows_of(result)] == in_order(duckdb_rows(awkward_data, examples))
     model = PipelineModel.load(*Database(spark, tmp_path).folders("model"))

@@ -73,4 +73,5 @@ def test_only_small_results_are_pinned(spark):
 def test_compute_once_equals_computing_per_row(spark, facts):
     square = {"square": F.col("key") * F.col("key")}
     with settings(spark, NO_BROADCAST):
-        assert rows_of(joins.compute_once(facts, ["key"], square)) == rows_of(facts.withColumns(square))
+        shared = joins.compute_once(facts, ["key"], square)
+        assert rows_of(shared) == rows_of(facts.withColumns(square))

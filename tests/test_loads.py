@@ -74,7 +74,8 @@ def test_a_rebuild_quarantines_each_fault_with_its_reason(spark, poll_files, old
         ("votes/3.csv", 0, "unusable_file"),
     ]
     mistyped = database.read("quarantine").where("rule_name = 'type'").first()
-    assert (mistyped.record, mistyped.message) == ("first,Ann,G,9", "ranking is not a valid integer")
+    assert mistyped.record == "first,Ann,G,9"
+    assert mistyped.message == "ranking is not a valid integer"
 
 
 def test_a_stopped_job_keeps_the_old_database_and_a_rerun_completes(
@@ -156,10 +157,11 @@ def test_a_blocked_refresh_raises_and_leaves_the_target_untouched(
 ):
     before = sorted(Path(old_target).rglob("*"))
     with pytest.raises(loader.RefreshBlocked) as blocked:
-        loader.publish_if_clean(spark, "poll_reports", awkward_data, old_target, tmp_path / "report")
+        loader.publish_if_clean(spark, "poll_reports", awkward_data, old_target, tmp_path / "log")
     assert sorted(Path(old_target).rglob("*")) == before
     finding = blocked.value.report.read("violations").where("rule_name = 'reference'").first()
-    assert (finding.table_name, finding.message) == ("poll_gender", "char_id, game not found in poll_votes")
+    assert finding.table_name == "poll_gender"
+    assert finding.message == "char_id, game not found in poll_votes"
     assert finding.row_key.startswith('{"char_id":')
 
 

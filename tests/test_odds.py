@@ -28,7 +28,8 @@ def evaluate(spark, expression: str, names: list[str], cases, data_type: str = "
 @cache
 def weights(levels: int, rate: int) -> list[int]:
     """The chance of each number of gains, times 100 to the power of ``levels``."""
-    return [math.comb(levels, k) * rate**k * (100 - rate) ** (levels - k) for k in range(levels + 1)]
+    miss = 100 - rate
+    return [math.comb(levels, k) * rate**k * miss ** (levels - k) for k in range(levels + 1)]
 
 
 def exact_chance(target: int, levels1: int, levels2: int, rate1: int, rate2: int) -> float:

@@ -33,10 +33,10 @@ def one_adult(spark, tmp_path_factory) -> str:
         class_catalog=[
             job("Archer", False, 1, 0, 15),
             job("Seer", False, 4, 15, 22),
-            job("Oracle", True, 7, 20, 33),
+            job("Sage", True, 7, 20, 33),
             job("Warden", True, 3, 5, 25),
         ],
-        class_promotions=[{"base_class": "Seer", "promoted_class": c} for c in ("Warden", "Oracle")],
+        class_promotions=[{"base_class": "Seer", "promoted_class": c} for c in ("Warden", "Sage")],
         character_growths=[made_up.growth_row("Ann", growth_mag=10, mod_mag=-1)],
         character_starts=[made_up.start_row("Ann", "Archer", base_level=11, base_mag=2)],
     )
@@ -44,10 +44,10 @@ def one_adult(spark, tmp_path_factory) -> str:
 
 def test_a_projection_worked_by_hand(spark, one_adult):
     # As a Seer: base 4 - 1 + 2 = 5, and 8 level-ups at 25% make 7.
-    # As an Oracle: 7 + base 8 + 19 level-ups at 30% make 20.7.
+    # As a Sage: 7 + base 8 + 19 level-ups at 30% make 20.7.
     as_seer = (2, 11, 8, 21, 5, 25, Decimal(7))
     assert projections.growth_projection(spark, one_adult, stat="mag").collect() == [
-        (1, "Ann", "Seer", "Oracle", *as_seer, 19, 32, 8, 30, Decimal("20.7"), 1),
+        (1, "Ann", "Seer", "Sage", *as_seer, 19, 32, 8, 30, Decimal("20.7"), 1),
         (1, "Ann", "Seer", "Warden", *as_seer, 19, 24, 4, 15, Decimal("13.85"), 2),
     ]
 
@@ -126,7 +126,8 @@ def best_party(offers: list[tuple]) -> tuple:
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
 def test_each_party_is_playable_and_the_best_possible(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    offers, chosen = duckdb_rows(data_dir, PARTY_OFFERS), rows_of(party.party_selection(spark, data_dir))
+    offers = duckdb_rows(data_dir, PARTY_OFFERS)
+    chosen = rows_of(party.party_selection(spark, data_dir))
     assert set(chosen) <= set(offers)
     for route in ROUTES:
         members = [row for row in chosen if row[0] == route]

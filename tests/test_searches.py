@@ -82,12 +82,14 @@ def test_variant_groups_are_the_chains_of_close_names_within_a_scope(spark):
 def test_the_front_is_exact_even_if_it_holds_most_of_a_group(spark, block_points):
     rng = random.Random(5)
     points = [("mixed", *(rng.randrange(-3, 6) for _ in range(3))) for _ in range(300)]
-    points += [("flat", a, b, rng.choice([0, 0, -4]) - a - b) for a, b in product(range(12), repeat=2)]
+    grid = product(range(12), repeat=2)
+    points += [("flat", a, b, rng.choice([0, 0, -4]) - a - b) for a, b in grid]
     points += [("twins", 1, 1, 1)] * 3 + [("far", INT_MAX, INT_MAX, 0), ("far", INT_MIN, 0, 0)]
     rows = [(number, *point) for number, point in enumerate(points)]
 
     def beats(rival: tuple, point: tuple) -> bool:
-        return rival != point and rival[0] == point[0] and all(map(int.__ge__, rival[1:], point[1:]))
+        at_least = all(theirs >= own for theirs, own in zip(rival[1:], point[1:]))
+        return rival != point and rival[0] == point[0] and at_least
 
     listed = small_table(spark, rows, "id int, team string, a int, b int, c int")
     front = pareto_front(listed, "team", ["a", "b", "c"], block_points)
@@ -164,7 +166,8 @@ def test_the_cover_equals_the_plain_greedy_one(spark, monkeypatch, max_guess):
 def test_the_class_cover_is_the_greedy_one(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     reach = f"SELECT char_id, class_name FROM {REACHED} SEMI JOIN class_catalog USING (class_name)"
-    assert rows_of(class_cover_greedy(spark, data_dir)) == plain_greedy(duckdb_rows(data_dir, reach))
+    expected = plain_greedy(duckdb_rows(data_dir, reach))
+    assert rows_of(class_cover_greedy(spark, data_dir)) == expected
 
 
 def test_slots_are_filled_as_fully_and_then_as_well_as_possible(spark):
