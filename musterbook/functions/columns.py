@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+# By default JSON would cut timestamps to milliseconds.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false if there are none."""
@@ -32,9 +35,14 @@ def constant_array(items: Iterable[str | int], item_type: str = "string") -> Col
     return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
 
 
+def exact_json(struct: Column) -> Column:
+    """A struct as text from which :func:`parsed_array` gets it back unchanged."""
+    return F.to_json(struct, _EXACT_JSON)
+
+
 def parsed_array(json_items: Sequence[str], item_type: DataType) -> Column:
-    """An array literal of structs that ``to_json`` wrote."""
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type))
+    """An array literal of structs that :func:`exact_json` wrote."""
+    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type), _EXACT_JSON)
 
 
 def count_below(sorted_items: Column, size: int, value: Column) -> Column:

@@ -33,13 +33,14 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
-def _field_value(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    return F.when(is_quoted, inner).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, unquoted but otherwise untouched; an empty field is null."""
+    """A record's fields, unquoted but otherwise untouched."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(fields, _field_value)
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(fields, _unquote)).otherwise(F.split(record, ","))

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.columns import all_present, parsed_array
+from musterbook.functions.columns import all_present, exact_json, parsed_array
 from musterbook.workspace import materialize, spread, store_sized, task_count
 
 SMALL_TABLE_ROWS = 10_000
@@ -55,9 +55,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def _salt(
-    divided: DataFrame, copied: DataFrame, is_hot: Column, salts: int, name: str
+    divided: DataFrame,
+    copied: DataFrame,
+    keys: Sequence[str],
+    hot: list[int],
+    salts: int,
+    name: str,
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's hot rows over ``salts`` values and give the other side's a copy for each."""
+    # Equal numbers of different widths hash differently, so both sides use the same types.
+    types = dict(divided.dtypes)
+    is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).isin(hot)
     # The salt depends on the row's content alone, so a retried task sends it to the same place.
     own = F.pmod(F.xxhash64(*divided.columns), F.lit(salts)).cast("int")
     every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -92,7 +100,7 @@ def lookup_join(
     hot = [] if fits_broadcast(lookup) else hot_keys(rows if like is None else like, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    rows, lookup = _salt(rows, lookup, F.xxhash64(*keys).isin(hot), _salt_count(rows), "_salt")
+    rows, lookup = _salt(rows, lookup, keys, hot, _salt_count(rows), "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -102,9 +110,8 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     salts = _salt_count(left)
     if set(hot_left) & set(hot_right):
         salts = math.isqrt(salts) + 1
-    key = F.xxhash64(*keys)
-    left, right = _salt(left, right, key.isin(hot_left), salts, "_left_salt")
-    right, left = _salt(right, left, key.isin(hot_right), salts, "_right_salt")
+    left, right = _salt(left, right, keys, hot_left, salts, "_left_salt")
+    right, left = _salt(right, left, keys, hot_right, salts, "_right_salt")
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
@@ -114,7 +121,7 @@ def fan_out(rows: DataFrame, options: DataFrame, max_inline: int = SMALL_TABLE_R
     Up to ``max_inline`` options are unfolded in place from a constant, with no join or shuffle.
     A longer list is cut into blocks of about that size, which rows fetch by block number.
     """
-    head = options.limit(max_inline + 1).select(F.to_json(F.struct(*options.columns))).collect()
+    head = options.limit(max_inline + 1).select(exact_json(F.struct(*options.columns))).collect()
     if len(head) <= max_inline:
         return rows.select("*", F.inline(parsed_array([row[0] for row in head], options.schema)))
     blocks = math.ceil(options.count() / max_inline)

@@ -47,9 +47,14 @@ def class_routes(links: DataFrame, promotions: DataFrame) -> DataFrame:
     )
 
 
-def reachable_classes(links: DataFrame, promotions: DataFrame) -> DataFrame:
+def reachable_classes(links: DataFrame, promotions: DataFrame, in_order: bool = False) -> DataFrame:
     """Each (char_id, class_name) that is held directly or reached by one promotion, once."""
-    return class_routes(links, promotions).select("char_id", "class_name").distinct()
+    pair = ["char_id", "class_name"]
+    if not in_order:
+        return class_routes(links, promotions).select(*pair).distinct()
+    # With repeated links gone beforehand, the shuffle that sorts can also drop what repeats remain.
+    routes = class_routes(distinct_links(links), promotions).select(*pair)
+    return routes.repartitionByRange(*pair).distinct().orderBy(*pair)
 
 
 def weapon_grants(promotions: DataFrame, class_weapons: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def nearest_neighbors(
     is exact, ties going to the first name. A smaller one visits only cells within that fraction of
     the radius; a distance is then at most 1 / reach times the true one for its place.
     """
-    located = items.select(F.col(name).alias("item"), F.array(*coordinates).alias("point"))
+    located = materialize(items.select(name, F.array(*coordinates)).toDF("item", "point"))
     # An item may find itself among a point's nearest, so one more than asked for is kept.
     needed = count + 1
     residents = materialize(top_per_group(located, ["point"], ["item"], needed))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from musterbook.functions.columns import count_below, parsed_array
+from musterbook.functions.columns import count_below, exact_json, parsed_array
 from musterbook.operators.joins import lookup_join
 from musterbook.workspace import materialize, store_sized, task_count
 
@@ -152,7 +152,7 @@ def _choose_cuts(keys: DataFrame) -> list[Row]:
         .distinct()
         .orderBy("key")
         .limit(2 * wanted)
-        .select(F.to_json("key").alias("key"), "group_hash")
+        .select(exact_json(F.col("key")).alias("key"), "group_hash")
         .collect()
     )
     stride = len(drawn) // slices + 1

@@ -44,7 +44,7 @@ def pareto_front(
     those beaten within its own batch. Survivors then meet in blocks of about ``block_points``, so
     no task holds a whole group even if nearly all of it lies on the front.
     """
-    measures = list(measures)
+    rows, measures = materialize(rows), list(measures)
     point = [group, *measures]
     *leading, last = measures
     points = rows.groupBy(group, *leading).agg(F.max(last).alias(last))

@@ -20,6 +20,7 @@ from musterbook.operators.joins import lookup_join
 from musterbook.workspace import materialize, spread, store_sized
 
 _WHOLE = 0
+_DIGEST_LENGTH = 64
 
 
 def _fold(name: str) -> Column:
@@ -31,11 +32,20 @@ def _with_gaps(names: DataFrame) -> DataFrame:
     return names.withColumn("gap", F.explode(F.sequence(F.lit(_WHOLE), F.length("folded"))))
 
 
+def _brief(text: Column) -> Column:
+    """The text, or its SHA-256 digest if that is no longer. A long name has as many long stems."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def _stem() -> Column:
     gap = F.col("gap")
     return F.concat(F.left("folded", gap - 1), F.substr("folded", gap + 1))
 
 
+def _with_stems(gapped: DataFrame) -> DataFrame:
+    return gapped.withColumn("stem", _stem()).withColumn("stem", _brief(F.col("stem")))
+
+
 def _starts_a_run() -> Column:
     """Removing any letter of a run such as 'll' gives the same stem; only the first one counts."""
     gap, one = F.col("gap"), F.lit(1)
@@ -48,19 +58,19 @@ def _links(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     # Names and stems travel as hashes. The few stems that share one are then spelled out again
     # and compared exactly, so a hash collision can neither add a link nor hide one.
     filed = _with_gaps(spread(tagged, "tag")).select(
-        F.xxhash64(*scope, _stem()).alias("shelf"), "tag", "gap"
+        F.xxhash64(*scope, _stem()).alias("shelf"), "tag", "gap", _starts_a_run().alias("counts")
     )
-    shared = (
+    shared = _with_stems(
         spread(filed, "shelf")
-        .withColumn("sharers", F.count("*").over(Window.partitionBy("shelf")))
+        .withColumn("sharers", F.count_if("counts").over(Window.partitionBy("shelf")))
         .where(F.col("sharers") > 1)
         .join(tagged.hint("merge"), "tag")
-        .withColumn("stem", _stem())
     )
-    same_stem = ["shelf", *scope, "stem"]
-    stem_is_a_name = F.min("gap").over(Window.partitionBy(*same_stem)) == _WHOLE
-    first_with_same_gap = F.min("folded").over(Window.partitionBy(*same_stem, "gap"))
-    partner = F.when(stem_is_a_name, F.col("stem")).otherwise(first_with_same_gap)
+    whole_name = F.min(F.when(F.col("gap") == _WHOLE, F.col("folded")))
+    partner = F.coalesce(
+        whole_name.over(Window.partitionBy(*scope, "stem")),
+        F.min("folded").over(Window.partitionBy(*scope, "stem", "gap")),
+    )
     return shared.select(*scope, "folded", partner.alias("partner"))
 
 
@@ -100,17 +110,18 @@ def suggest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
     """
     spellings = known.select(name).dropna().distinct().groupBy(_fold(name))
     folded = spellings.agg(F.count("*").alias("names"), F.min(name).alias("first_name"))
+    question = _brief(F.col("folded")).alias("question")
     probes = store_sized(
-        _with_gaps(wanted.select(_fold(name)).distinct()).select(
-            "folded",
-            _stem().alias("stem"),
+        _with_stems(_with_gaps(wanted.select(_fold(name)).distinct())).select(
+            question,
+            F.length("folded").alias("length"),
+            "stem",
             F.col("gap").alias("probe_gap"),
             _starts_a_run().alias("probe_counts"),
         )
     )
     index = (
-        _with_gaps(spread(folded, "folded"))
-        .withColumn("stem", _stem())
+        _with_stems(_with_gaps(spread(folded, "folded")))
         .join(probes.select("stem"), "stem", "left_semi")
         .groupBy("stem", "gap")
         .agg(
@@ -134,12 +145,13 @@ def suggest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
     matches = (
         index.join(probes, "stem")
         .where(found.isNotNull())
-        .groupBy("folded")
+        .groupBy("question", "length")
         .agg(
-            (F.sum(found) - equal_names * F.length("folded")).alias("candidates"),
+            (F.sum(found) - equal_names * F.col("length")).alias("candidates"),
             best["first_name"].alias("suggestion"),
             best["edits"].alias("edits"),
         )
     )
-    answered = lookup_join(wanted.select("*", _fold(name)), matches, "folded", "left")
-    return answered.drop("folded").fillna({"candidates": 0})
+    asked = wanted.select("*", _fold(name)).select(*wanted.columns, question)
+    answered = lookup_join(asked, matches, "question", "left")
+    return answered.drop("question", "length").fillna({"candidates": 0})

@@ -29,8 +29,8 @@ _WEAPON_INPUTS = (*_CLASS_INPUTS, "class_weapons")
 
 def class_access_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class that each character can hold, directly or by one promotion, sorted by both."""
-    reached = membership.reachable_classes(*read_tables(spark, data_dir, *_CLASS_INPUTS))
-    return reached.orderBy("char_id", "class_name")
+    links, promotions = read_tables(spark, data_dir, *_CLASS_INPUTS)
+    return membership.reachable_classes(links, promotions, in_order=True)
 
 
 def weapon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

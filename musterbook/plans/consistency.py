@@ -85,7 +85,7 @@ def gender_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     poll = gender_entries(spark, data_dir).drop("row_id").toDF(*ENTRY, "poll_male", "poll_female")
     differs = any_of(F.col(f"roster_{sex}") != F.col(f"poll_{sex}") for sex in ("male", "female"))
     return (
-        lookup_join(poll, roster, "char_id")
+        lookup_join(poll, roster, "char_id", like=read_table(spark, data_dir, "poll_gender"))
         .where(differs)
         .select(*ENTRY, "roster_male", "roster_female", "poll_male", "poll_female")
     )

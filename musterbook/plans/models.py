@@ -39,6 +39,9 @@ EVALUATION = "evaluation"
 # One row in this many is held out, chosen by its row_id so that reruns agree.
 HOLDOUT_PERIOD = 5
 
+_BASES = [f"base_{stat}" for stat in STATS]
+_STAT_FEATURES = ["class_base", "promoted", "expected_gains"]
+
 # Every run of four characters in the name, with a space marking either end.
 _NAME_FRAGMENTS = """
     SELECT *, regexp_extract_all(concat(' ', lower(char_id), ' '), '(?s)(?=(.{4}))') AS fragments
@@ -76,20 +79,11 @@ def growth_archetypes(
     return sized.select("char_id", "archetype", "archetype_size")
 
 
-def start_stat_imputation(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Estimate each adult starting stat that was never entered, by a linear fit per stat.
-
-    The fit uses the class's base value, whether the class is promoted, and the gains expected up
-    to the starting level. Its weights are stored as ``stat_coefficients``.
-    """
-    starts = read_declared(spark, data_dir, ADULT_STARTS).withColumnRenamed("row_id", "start_id")
-    growths = first_per_key(read_declared(spark, data_dir, ADULT_GROWTHS), ["char_id"])
-    class_figures = F.struct("is_promoted", *GROWTHS, *(f"base_{stat}" for stat in STATS))
-    catalog = read_table(spark, data_dir, "class_catalog").withColumn("job", class_figures)
+def _stat_cases(starts: DataFrame, growths: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per start and stat whose features are known, with the value ``entered``, if any."""
+    class_figures = F.struct("is_promoted", *GROWTHS, *_BASES).alias("job")
     joined = lookup_join(starts, growths.select("char_id", *GROWTHS), "char_id")
-    joined = lookup_join(joined, catalog.select("class_name", "job"), "class_name")
+    joined = lookup_join(joined, catalog.select("class_name", class_figures), "class_name")
 
     def describe(stat: str) -> dict[str, Column]:
         rate = F.col(f"job.growth_{stat}").cast("double") + F.col(f"growth_{stat}")
@@ -100,14 +94,29 @@ def start_stat_imputation(
             "entered": F.col(f"base_{stat}"),
         }
 
-    features = ["class_base", "promoted", "expected_gains"]
-    per_stat = {stat: describe(stat) for stat in STATS}
-    cases = unfold(joined, ["start_id", "char_id"], "stat", per_stat).where(all_present(features))
-    fits = learning.fit_least_squares(cases, "stat", features, "entered")
+    cases = unfold(joined, ["start_id", "char_id"], "stat", {s: describe(s) for s in STATS})
+    return cases.where(all_present(_STAT_FEATURES))
+
+
+def start_stat_imputation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Estimate each adult starting stat that was never entered, by a linear fit per stat.
+
+    The fit uses the class's base value, whether the class is promoted, and the gains expected up
+    to the starting level. Its weights are stored as ``stat_coefficients``.
+    """
+    starts = read_declared(spark, data_dir, ADULT_STARTS).withColumnRenamed("row_id", "start_id")
+    growths = first_per_key(read_declared(spark, data_dir, ADULT_GROWTHS), ["char_id"])
+    catalog = read_table(spark, data_dir, "class_catalog")
+    cases = _stat_cases(starts, growths, catalog)
+    fits = learning.fit_least_squares(cases, "stat", _STAT_FEATURES, "entered")
     publish_table(fits, output_folder(spark, target, "stat-fits"), "stat_coefficients")
-    estimate = learning.least_squares_estimate(features).alias("estimate")
+
+    incomplete = _stat_cases(starts.where(~all_present(_BASES)), growths, catalog)
+    estimate = learning.least_squares_estimate(_STAT_FEATURES).alias("estimate")
     return (
-        lookup_join(cases.where(F.col("entered").isNull()), fits, "stat", "left")
+        lookup_join(incomplete.where(F.col("entered").isNull()), fits, "stat", "left")
         .select("start_id", "stat", "char_id", estimate, "training_rows")
         .fillna({"training_rows": 0})
     )

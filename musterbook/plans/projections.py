@@ -204,7 +204,8 @@ def rejoin_stat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     growths = first_per_key(read_declared(spark, data_dir, ADULT_GROWTHS), ["char_id"])
     catalog = read_table(spark, data_dir, "class_catalog")
-    rated = lookup_join(rejoinings, growths.select("char_id", rates.alias("own")), "char_id")
+    own_rates = growths.select("char_id", rates.alias("own"))
+    rated = lookup_join(rejoinings, own_rates, "char_id", like=starts)
     rated = lookup_join(rated, catalog.select("class_name", rates.alias("of_class")), "class_name")
     levels = {"from_level": F.col("earlier.base_level"), "to_level": F.col("base_level")}
     levelups = F.col("to_level").cast("long") - F.col("from_level")

@@ -31,7 +31,7 @@ class Database:
         self.number = 0
         self.notes: dict = {}
         self._outputs: dict[str, dict] = {}
-        if latest := files.last_name(spark, f"{self.root}/releases/*.json"):
+        if latest := files.last_name(spark, f"{files.literal_pattern(self.root)}/releases/*.json"):
             release = json.loads(files.read_text(spark, f"{self.root}/releases/{latest}"))
             self.number = release["number"]
             self.notes = release["notes"]
@@ -60,7 +60,7 @@ class Database:
         if "schema" not in self._outputs[name]:
             raise ValueError(f"{name!r} is not a table; its files are in {folders[0]}")
         schema = StructType.fromJson(self._outputs[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(files.literal_pattern, folders))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and abandoned drafts, for a retention policy to remove."""

@@ -115,6 +115,6 @@ def read_records(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
     layout = F.struct(*(_by_kind(kinds).cast("int").alias(name) for name, kinds in places.items()))
     usable = _of_kinds(deliveries, tables).where(F.col("status") == USABLE)
     records = explode_records(usable.select(*deliveries.columns, layout.alias("layout")))
-    values = [F.try_element_at("fields", F.col("layout")[name]).alias(name) for name in places]
+    values = [f"nullif(try_element_at(fields, layout.{name}), '') AS {name}" for name in places]
     without_headers = records.where(F.col("record_no") > 0)
-    return without_headers.select(*_file_columns(deliveries), "record_no", "record", *values)
+    return without_headers.selectExpr(*_file_columns(deliveries), "record_no", "record", *values)

@@ -5,6 +5,7 @@ They go through Hadoop's file system layer, so they work wherever Spark itself c
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files matching a glob pattern."""
     file_system, location = _locate(spark, pattern)

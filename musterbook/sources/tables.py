@@ -5,8 +5,6 @@ A data folder holds raw tables as ``<name>.parquet``, or it is a database that a
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,7 +74,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.exists(spark, path) and (database := Database(spark, data_dir)).names:
         return _as_raw_table(database, name)
     reader = spark.read.schema(RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else spark.read
-    return reader.parquet(path)
+    return reader.parquet(files.literal_pattern(path))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -115,5 +113,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern also matches one file.
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    return reader.parquet(table_path(literal_dir, "{" + name + "}"))
+    return reader.parquet(table_path(files.literal_pattern(data_dir), "{" + name + "}"))

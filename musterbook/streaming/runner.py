@@ -7,15 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from musterbook.operators.rows import small_table
+from musterbook.session import temporary_settings
 from musterbook.sources.database import Database, Draft
 from musterbook.sources.tables import stream_table
-from musterbook.workspace import task_count
+from musterbook.workspace import runs_in_one_process, task_count
 
 _LAST_BATCH = "last_batch"
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Update = Callable[[Draft, DataFrame], None]
 
@@ -35,14 +36,13 @@ class Pace:
         return stream_table(spark, data_dir, table, self.files_per_batch)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start with one state store per task. Every batch pays for each store, used or not."""
-    before = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, task_count(spark))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, before)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # Every batch pays for every state store, so there is one per task and no more.
+    settings = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    if not runs_in_one_process(spark):
+        # State is never dropped, so on a cluster it should not live on the heap.
+        settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ROCKSDB)
+    return settings
 
 
 def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Database:
@@ -68,7 +68,9 @@ def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Data
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)
     spark = stream.sparkSession
-    _start(spark, writer.option("checkpointLocation", f"{target}/progress")).awaitTermination()
+    with temporary_settings(spark, _state_settings(spark)):
+        query = writer.option("checkpointLocation", f"{target}/progress").start()
+    query.awaitTermination()
     if (database := Database(spark, target)).names:
         return database
     nothing_yet = Draft(spark, target)

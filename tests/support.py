@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.sources.tables import RAW_SCHEMAS, table_path
@@ -77,22 +74,6 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
         assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} != {theirs}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def largest_partition_share(frame: DataFrame) -> float:
     """The share of the result's rows that its busiest task produces."""
     placed = materialize(frame.withColumn("task", F.spark_partition_id()))
@@ -101,9 +82,9 @@ def largest_partition_share(frame: DataFrame) -> float:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """The text of ``explain("formatted")``, without printing it."""
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def write_files(folder: Path, contents: dict[str, str]) -> str:

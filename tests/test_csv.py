@@ -15,13 +15,14 @@ from musterbook.functions.conversion import conversion_problem, convert
 from musterbook.operators.rows import small_table
 from musterbook.plans import csv_checks, pairings
 from musterbook.schema import flag, integer
+from musterbook.session import temporary_settings
 from musterbook.sources import deliveries
 from musterbook.sources.csv_folder import read_csv_folder
 from musterbook.sources.csv_tables import scan_csv, write_csv
 from musterbook.sources.database import Database
 from musterbook.sources.tables import RAW_SCHEMAS
 from tests.made_up import INT_MIN, ODD_NAMES, awkward_tables
-from tests.support import in_order, largest_partition_share, rows_of, settings, write_files
+from tests.support import in_order, largest_partition_share, rows_of, write_files
 
 FILES = awkward_tables(seed=11)["csv_files"]
 
@@ -80,7 +81,7 @@ def test_a_folder_reads_the_same_whole_or_in_parts(spark, tmp_path, max_whole_by
     skills["skills.csv"] = "char_id,personal_skill,description\r\n" + 'A,"b\n\nc",d\r\n\r\n' * 40
     marked = {**skills, "skills.csv": "\N{BYTE ORDER MARK}" + skills["skills.csv"]}
     folder = write_files(tmp_path / "in box", {**marked, "notes.txt": "x", "other.csv": "a\n1\n"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         delivered = read_csv_folder(spark, folder, (), max_whole_bytes, records_per_part=9)
         assert records_of(delivered, SKILLS, "file_name") == parsed(skills, SKILLS)
     numbered = rows_of(delivered.select("file_id", "file_name").distinct())
@@ -138,7 +139,7 @@ def test_a_scan_binds_by_title_and_fails_on_a_missing_one(spark, tmp_path):
 
 def test_an_export_is_sorted_and_replaces_the_last(spark, small_data, awkward_data, tmp_path):
     pairings.poll_pairing_export(spark, small_data, str(tmp_path))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         returned = rows_of(pairings.poll_pairing_export(spark, awkward_data, str(tmp_path)))
     (folder,) = Database(spark, tmp_path).folders(pairings.PAIRS_CSV)
     parts, records = sorted(Path(folder).glob("*.csv")), []

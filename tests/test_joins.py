@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.operators import joins
-from tests.support import NO_BROADCAST, largest_partition_share, rows_of, settings
+from musterbook.session import temporary_settings
+from tests.support import NO_BROADCAST, largest_partition_share, rows_of
 
 
 @pytest.fixture
@@ -16,7 +17,8 @@ def facts(spark):
 
 @pytest.fixture
 def labels(spark):
-    return spark.range(600).select((F.col("id") % 300).alias("key"), F.col("id").alias("label"))
+    """Two rows per key, and a narrower key type than that of the facts."""
+    return spark.range(600).selectExpr("int(id % 300) AS key", "id AS label")
 
 
 def test_only_keys_with_a_large_share_are_hot(facts):
@@ -28,13 +30,13 @@ def test_only_keys_with_a_large_share_are_hot(facts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, facts, labels, how):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         salted = joins.lookup_join(facts, labels, "key", how)
         assert rows_of(salted) == rows_of(facts.join(labels, "key", how))
 
 
 def test_a_salted_lookup_is_balanced_where_a_plain_join_is_not(spark, facts, labels):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         assert largest_partition_share(facts.join(labels, "key", "left")) > 0.33
         assert largest_partition_share(joins.lookup_join(facts, labels, "key", "left")) < 0.25
 
@@ -48,7 +50,7 @@ def test_a_key_may_be_hot_on_both_sides(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     left, right = (spark.range(6000).select(F.col("id").alias(name), key) for name in "ab")
     digest = [F.count("*"), F.bit_xor(F.xxhash64("a", "b"))]
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         balanced = joins.balanced_join(left, right, ["key"])
         assert balanced.agg(*digest).first() == left.join(right, "key").agg(*digest).first()
         assert largest_partition_share(balanced) < 0.33
@@ -72,6 +74,6 @@ def test_only_small_results_are_pinned(spark):
 
 def test_compute_once_equals_computing_per_row(spark, facts):
     square = {"square": F.col("key") * F.col("key")}
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         shared = joins.compute_once(facts, ["key"], square)
         assert rows_of(shared) == rows_of(facts.withColumns(square))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from musterbook.operators import ordering
 from musterbook.operators.pairing import pair_by_rank
 from musterbook.operators.rows import first_per_key, last_per_key, small_table
+from musterbook.session import temporary_settings
 from tests.made_up import ODD_NAMES
-from tests.support import NO_BROADCAST, largest_partition_share, rows_of, settings
+from tests.support import NO_BROADCAST, largest_partition_share, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,7 @@ def test_sliced_functions_equal_plain_ones_wherever_the_cuts_lie(scores, groups,
 
 def test_one_group_with_one_leading_value_is_still_spread_out(spark):
     rows = spark.range(20_000).select("id", F.lit("all").alias("team"), F.lit(1).alias("score"))
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         numbered = ordering.number_rows(rows, ["team"], ["score", "id"], "number")
         assert numbered.where("number <> id + 1").isEmpty()
         assert largest_partition_share(numbered) < 0.33

@@ -19,8 +19,9 @@ from musterbook.plans import (
     projections,
     projections_sql,
 )
+from musterbook.session import temporary_settings
 from tests import made_up
-from tests.support import NO_BROADCAST, duckdb_rows, rows_of, settings
+from tests.support import NO_BROADCAST, duckdb_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +77,7 @@ def test_an_unknown_stat_is_refused(spark, one_adult):
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_sorted_reports_arrive_in_order(spark, awkward_data, job, statement):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         assert job(spark, awkward_data).collect() == duckdb_rows(awkward_data, statement)
 
 
@@ -85,7 +86,7 @@ def test_sorted_reports_arrive_in_order(spark, awkward_data, job, statement):
     [(projections.growth_projection, "start_id"), (projections.character_growth_sheet, "stat")],
 )
 def test_each_ranking_arrives_in_one_run_and_in_place_order(spark, awkward_data, job, group):
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         rows = job(spark, awkward_data).collect()
     runs = [[row.place for row in run] for _, run in groupby(rows, lambda row: row[group])]
     assert len(runs) == len({row[group] for row in rows}) > 1

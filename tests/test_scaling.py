@@ -18,9 +18,10 @@ from musterbook.plans import (
     rule_checks,
     standings,
 )
+from musterbook.session import temporary_settings
 from musterbook.sources import jdbc
 from musterbook.streaming import poll
-from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, physical_plan
 from tests.test_results_match_sql import STATEMENTS
 
 
@@ -42,7 +43,7 @@ from tests.test_results_match_sql import STATEMENTS
 )
 def test_results_are_the_same_with_shuffled_and_salted_joins(spark, monkeypatch, awkward_data, job):
     monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    with settings(spark, NO_BROADCAST):
+    with temporary_settings(spark, NO_BROADCAST):
         assert_matches_sql(job(spark, awkward_data), awkward_data, STATEMENTS[job])
 
 
@@ -82,7 +83,7 @@ def test_the_database_connection_comes_from_the_session(spark):
     # The address and credentials are made up for this test.
     given = {"url": "jdbc:example://poll", "user": "clerk", "password": "made-up"}
     assert jdbc.configured_connection(spark) is None
-    with settings(spark, {jdbc.SETTINGS_PREFIX + name: value for name, value in given.items()}):
+    with temporary_settings(spark, {jdbc.SETTINGS_PREFIX + name: given[name] for name in given}):
         connection = jdbc.configured_connection(spark)
     assert {"url": connection.url, **connection.properties} == given
     assert "made-up" not in repr(connection)

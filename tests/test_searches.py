@@ -78,6 +78,16 @@ def test_variant_groups_are_the_chains_of_close_names_within_a_scope(spark):
     assert rows_of(group_variants(listed, "name", ["scope"])) == sorted(expected)
 
 
+def test_very_long_names_are_compared_whole(spark):
+    stem = "".join(random.Random(0).choices("abcdé", k=6000))
+    spellings = [stem + "xy", stem + "xz", stem + "qqqq"]
+    names = small_table(spark, [("one", name) for name in spellings], "scope string, name string")
+    groups = group_variants(names, "name", ["scope"])
+    assert rows_of(groups) == [("one", name, spellings[0], 2) for name in spellings[:2]]
+    wanted = small_table(spark, [(stem + "x",)], "name string")
+    assert rows_of(suggest_names(wanted, names, "name")) == [(stem + "x", 2, spellings[0], 1)]
+
+
 @pytest.mark.parametrize("block_points", [25, 10_000])
 def test_the_front_is_exact_even_if_it_holds_most_of_a_group(spark, block_points):
     rng = random.Random(5)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from musterbook.plans import csv_checks
 from musterbook.sources.database import Database, Draft
 from musterbook.sources.tables import table_path
-from musterbook.streaming import poll, reclasses, requests, results_sql
+from musterbook.streaming import poll, reclasses, requests, results_sql, runner
 from musterbook.streaming.runner import Pace
 from tests import made_up
 from tests.support import assert_matches_sql
@@ -72,3 +72,10 @@ def test_ingest_accounts_for_every_record_and_file(spark, awkward_data, tmp_path
     records = csv_checks.csv_typed_ingest(spark, awkward_data).where("kind = 'votes'")
     assert loaded + quarantine.where("record_no > 0").count() == records.count()
     assert not quarantine.where("rule_name = 'unusable_file'").isEmpty()
+
+
+def test_a_cluster_keeps_its_state_on_disk(spark, monkeypatch, awkward_data, tmp_path):
+    monkeypatch.setattr(runner, "runs_in_one_process", lambda session: False)
+    result = requests.stream_request_windows(spark, awkward_data, str(tmp_path))
+    assert_matches_sql(result, awkward_data, results_sql.STREAM_REQUEST_WINDOWS)
+    assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
