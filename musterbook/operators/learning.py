@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.columns import constant_array
 from musterbook.operators.joins import lookup_join, pin_if_small
-from musterbook.operators.rows import small_table
+from musterbook.operators.rows import small_table, stack
 
 TRAIN = "train"
 TEST = "test"
@@ -99,11 +99,14 @@ def fit_classifier(
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: test_rows, the model's accuracy, and that of guessing the commonest train label."""
-    is_test = F.col("split") == TEST
-    per_label = predictions.groupBy("actual").agg(
+    # Apart, the two splits need predictions for the test rows only.
+    training = predictions.where(F.col("split") == TRAIN).select("split", "actual")
+    testing = predictions.where(F.col("split") == TEST).select("split", "actual", "predicted")
+    per_label = stack([training, testing]).groupBy("actual")
+    per_label = per_label.agg(
         F.count_if(F.col("split") == TRAIN).alias("trained"),
-        F.count_if(is_test).alias("tested"),
-        F.count_if(is_test & (F.col("predicted") == F.col("actual"))).alias("right"),
+        F.count_if(F.col("split") == TEST).alias("tested"),
+        F.count_if(F.col("predicted") == F.col("actual")).alias("right"),
     )
     tested = F.coalesce(F.sum("tested"), F.lit(0))
     commonest = F.min_by("tested", F.struct(-F.col("trained"), "actual"))

@@ -107,10 +107,14 @@ class SlicedWindow:
         self._key_type = keys.schema["key"].dataType
         self._cuts = _choose_cuts(keys)
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Mark rows with their slice, so several calls of :meth:`compute` share one shuffle."""
+        cuts = parsed_array([cut.key for cut in self._cuts], self._key_type)
+        return rows.withColumn(_SLICE, count_below(cuts, len(self._cuts), self._key))
+
     def compute(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per named function to ``rows``."""
-        cuts = parsed_array([cut.key for cut in self._cuts], self._key_type)
-        sliced = rows.withColumn(_SLICE, count_below(cuts, len(self._cuts), self._key))
+        sliced = rows if _SLICE in rows.columns else self.sliced(rows)
         # Without group columns, all slices belong to one group.
         group = _as_struct(self._groups or [F.col(_SLICE) >= 0])
         within = Window.partitionBy(_SLICE, *self._groups).orderBy(*self._order)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import fits_broadcast
 from musterbook.operators.ordering import SlicedWindow, next_row, previous_row, row_number
 from musterbook.operators.rows import last_per_key
+from musterbook.workspace import materialize
 
 
 def winning_reports(
@@ -56,9 +57,10 @@ def version_history(
     Of several reports with one time, the last to arrive counts. Reports without a key or time
     are ignored. The last version has no ``valid_to``.
     """
-    timeline = SlicedWindow(reports, keys, [F.unix_micros(time)])
-    settled = last_per_key(reports.select(*keys, time, arrival, *values), [*keys, time], [arrival])
-    compared = timeline.compute(settled.drop(arrival), before=previous_row(*values))
+    settled = last_per_key(reports, [*keys, time], [arrival])
+    settled = materialize(settled.select(*keys, time, *values))
+    timeline = SlicedWindow(settled, keys, [time])
+    compared = timeline.compute(timeline.sliced(settled), before=previous_row(*values))
     openings = compared.where(~F.struct(*values).eqNullSafe(F.col("before"))).drop("before")
     return timeline.compute(openings, version_no=row_number(), successor=next_row(time)).select(
         *keys,

@@ -42,6 +42,24 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max_by)
 
 
+def first_of_each(
+    tables: Sequence[DataFrame], keys: Sequence[str], order: str = "row_id"
+) -> DataFrame:
+    """Per key, the earliest row of every table side by side; nulls where a table lacks the key.
+
+    This is a full join of :func:`first_per_key` results as one aggregate, with nothing to sort.
+    Apart from ``keys`` and ``order``, the tables must not share column names.
+    """
+    numbered = [table.withColumnRenamed(order, f"_order{n}") for n, table in enumerate(tables)]
+    values = [
+        F.min_by(name, f"_order{n}").alias(name)
+        for n, table in enumerate(tables)
+        for name in table.columns
+        if name not in (*keys, order)
+    ]
+    return stack(numbered).where(all_present(keys)).groupBy(*keys).agg(*values)
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from musterbook.datasets import ENTRY, STATS
 from musterbook.functions.columns import all_present, names_of_true
-from musterbook.operators.rows import first_per_key
-from musterbook.sources.tables import read_table
+from musterbook.operators.rows import first_of_each, first_per_key
+from musterbook.sources.tables import read_table, read_tables
 
 MALE = "male"
 FEMALE = "female"
@@ -57,7 +57,12 @@ def gender_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(gender, ENTRY).select(*ENTRY, "is_male", "is_female", "row_id")
 
 
-def in_cohorts(entries: DataFrame, gender: DataFrame) -> DataFrame:
-    """The entries that ``gender`` marks as only male or only female, with that ``cohort``."""
-    cohorts = gender.select(*ENTRY, single_gender().alias("cohort"))
-    return entries.join(cohorts.where(F.col("cohort").isNotNull()), list(ENTRY))
+def cohort_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries first reported as only male or only female, with that ``cohort``.
+
+    Their ranking and votes are those of their first vote report, and null without one.
+    """
+    reports = read_tables(spark, data_dir, "poll_votes", "poll_gender")
+    entries = first_of_each([rows.drop("reported_at") for rows in reports], ENTRY)
+    cohorts = entries.select(*ENTRY, single_gender().alias("cohort"), "ranking", "votes")
+    return cohorts.where(F.col("cohort").isNotNull())

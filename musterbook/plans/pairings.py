@@ -13,17 +13,10 @@ from musterbook.loader import draft_database
 from musterbook.operators.ordering import number_rows
 from musterbook.operators.pairing import pair_by_rank
 from musterbook.operators.rows import unfold
-from musterbook.plans.inputs import (
-    FEMALE,
-    MALE,
-    gender_entries,
-    in_cohorts,
-    single_gender,
-    vote_entries,
-)
+from musterbook.plans.inputs import FEMALE, MALE, cohort_entries, single_gender
 from musterbook.sources.csv_tables import scan_csv, write_csv
 from musterbook.sources.database import Draft
-from musterbook.sources.tables import read_table, read_tables
+from musterbook.sources.tables import read_tables
 from musterbook.workspace import materialize, output_folder
 
 PAIRS_CSV = "pairs_csv"
@@ -44,27 +37,22 @@ _RANK_ORDER = ("ranking", "char_id", "game")
 
 
 def _ranked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = vote_entries(spark, data_dir).where(F.col("ranking").isNotNull())
-    return in_cohorts(ranked, gender_entries(spark, data_dir))
-
-
-def _number_cohorts(entries: DataFrame, votes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``cohort_rank``. The vote rows stand in for the entries when the order is sliced."""
-    like = votes.withColumn("cohort", F.explode(F.lit([MALE, FEMALE])))
-    return number_rows(entries, [*within, "cohort"], _RANK_ORDER, "cohort_rank", like)
+    return cohort_entries(spark, data_dir).where(F.col("ranking").isNotNull())
 
 
 def _pair_cohorts(
-    entries: DataFrame, votes: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
+    entries: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    numbered = _number_cohorts(entries, votes, within)
+    """``within``, cohort_rank, and structs ``male`` and ``female`` of the partners' ``columns``."""
+    needed = dict.fromkeys([*within, "cohort", *_RANK_ORDER, *columns])
+    numbered = number_rows(entries.select(*needed), [*within, "cohort"], _RANK_ORDER, "cohort_rank")
     position = [*within, "cohort_rank"]
     return pair_by_rank(numbered, position, "cohort", MALE, FEMALE, columns, in_order=not within)
 
 
-def _overall_pairs(entries: DataFrame, votes: DataFrame) -> DataFrame:
+def _overall_pairs(entries: DataFrame) -> DataFrame:
     rank = F.col("cohort_rank")
-    return _pair_cohorts(entries, votes, ENTRY).select(
+    return _pair_cohorts(entries, ENTRY).select(
         rank.alias("male_rank"),
         F.col("male.char_id").alias("male_char"),
         F.col("male.game").alias("male_game"),
@@ -76,8 +64,8 @@ def _overall_pairs(entries: DataFrame, votes: DataFrame) -> DataFrame:
 
 def cohort_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The male and the female ranking, each from 1, with every entry's overall place and votes."""
-    votes = read_table(spark, data_dir, "poll_votes")
-    return _number_cohorts(_ranked_entries(spark, data_dir), votes).select(
+    entries = _ranked_entries(spark, data_dir)
+    return number_rows(entries, ["cohort"], _RANK_ORDER, "cohort_rank").select(
         *ENTRY, "cohort", "cohort_rank", F.col("ranking").alias("overall_ranking"), "votes"
     )
 
@@ -88,14 +76,12 @@ def poll_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     The published ranking decides, not the votes. Surplus male entries stay unpaired, surplus
     female entries are dropped, and an entry with both flags or neither takes no part.
     """
-    votes = read_table(spark, data_dir, "poll_votes")
-    return _overall_pairs(_ranked_entries(spark, data_dir), votes)
+    return _overall_pairs(_ranked_entries(spark, data_dir))
 
 
 def pairing_within_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairing inside each game title, with the votes that a pair has between them."""
-    votes = read_table(spark, data_dir, "poll_votes")
-    pairs = _pair_cohorts(_ranked_entries(spark, data_dir), votes, ["char_id", "votes"], ["game"])
+    pairs = _pair_cohorts(_ranked_entries(spark, data_dir), ["char_id", "votes"], ["game"])
     return pairs.select(
         "game",
         F.col("cohort_rank").alias("pair_no"),
@@ -131,7 +117,6 @@ def pairing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         _first_and_last(gender, ["is_male", "is_female"]), list(ENTRY)
     )
     entries = unfold(both, ENTRY, "edition", editions).where(all_present(["ranking", "cohort"]))
-    like = votes.withColumn("edition", F.explode(F.lit(list(editions))))
     match = F.struct("cohort_rank", F.col(FEMALE).alias("partner"))
     sides = [F.first(F.when(F.col("edition") == e, match), True).alias(e) for e in editions]
     change = (
@@ -145,7 +130,7 @@ def pairing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         details.append(F.col(f"{edition}.partner.char_id").alias(f"{edition}_partner_char"))
         details.append(F.col(f"{edition}.partner.game").alias(f"{edition}_partner_game"))
     return (
-        _pair_cohorts(entries, like, ENTRY, ["edition"])
+        _pair_cohorts(entries, ENTRY, ["edition"])
         .groupBy("male.char_id", "male.game")
         .agg(*sides)
         .where(change.isNotNull())
@@ -186,9 +171,9 @@ def poll_files_to_pairing(spark: SparkSession, source: str, target: str | None =
     ``target`` gets ``votes``, ``gender``, ``quarantine`` and ``pairs_csv`` in one release.
     """
     draft = draft_database(spark, POLL, source, output_folder(spark, target, "poll-pairs"))
-    votes = draft.read(VOTES.name)
-    entries = in_cohorts(votes, draft.read(GENDER.name))
-    pairs = materialize(_overall_pairs(entries, votes).select(*PAIR_LABELS))
+    cohorts = draft.read(GENDER.name).select(*ENTRY, single_gender().alias("cohort")).dropna()
+    entries = draft.read(VOTES.name).join(cohorts, list(ENTRY))
+    pairs = materialize(_overall_pairs(entries).select(*PAIR_LABELS))
     write_csv(pairs, draft.reserve(PAIRS_CSV), PAIR_LABELS)
     draft.publish()
     return pairs

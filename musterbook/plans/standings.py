@@ -12,8 +12,8 @@ from musterbook.operators.ordering import exact_median, number_rows, with_places
 from musterbook.operators.rows import top_per_group
 from musterbook.plans.inputs import (
     characters,
+    cohort_entries,
     gender_entries,
-    in_cohorts,
     single_gender,
     vote_entries,
     voted_entries,
@@ -82,9 +82,7 @@ def game_top_entries(spark: SparkSession, data_dir: str, places: int = 3) -> Dat
     Places are worked out on distinct vote counts, so a mass tie never gathers in one task.
     """
     contest = ["game", "cohort"]
-    entries = materialize(
-        in_cohorts(voted_entries(spark, data_dir), gender_entries(spark, data_dir))
-    )
+    entries = materialize(cohort_entries(spark, data_dir).drop("ranking").dropna())
     ties = entries.groupBy(*contest, "votes").agg(F.count("*").alias("tied"))
     most_first = Window.partitionBy(*contest).orderBy(F.desc("votes"))
     place = F.sum("tied").over(most_first) - F.col("tied") + 1
