@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -14,48 +15,87 @@ from pyspark.sql import functions as F
 from musterbook.functions.columns import constant_array
 from musterbook.operators.joins import lookup_join, pin_if_small
 from musterbook.operators.rows import small_table, stack
+from musterbook.workspace import materialize
 
 TRAIN = "train"
 TEST = "test"
 UNLABELED = "unlabeled"
 
-MAX_KMEANS_ITERATIONS = 100
+SPARE_CENTERS = 4
+MAX_REFINEMENTS = 100
+# Centers have settled once they move by less than this share of their spread.
+SETTLED = 0.01
 
+Centers = Sequence[Sequence[float]]
+Cluster = tuple[int, np.ndarray]
+
+
+def _offsets(features: Sequence[str], centers: Centers) -> Column:
+    """A row's squared distance to each center, less its own squared length, as an array."""
+
+    def offset(center: Sequence[float]) -> str:
+        products = "".join(f" + {-2 * at:.17e} * {name}" for name, at in zip(features, center))
+        return f"{np.dot(center, center):.17e}{products}"
+
+    return F.expr(f"CAST(array({', '.join(map(offset, centers))}) AS ARRAY<DOUBLE>)")
+
+
+def with_cluster(rows: DataFrame, features: Sequence[str], centers: Centers) -> DataFrame:
+    """Add ``cluster``, the index of the center nearest to the row's features."""
+    nearest = (F.array_position("cluster", F.array_min("cluster")) - 1).cast("int")
+    return rows.withColumn("cluster", _offsets(features, centers)).withColumn("cluster", nearest)
 
-def _distances(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
-    """The squared distance to each center, as an array."""
-    squares = (
-        " + ".join(f"pow({name} - ({float(at)!r}D), 2)" for name, at in zip(features, center))
-        for center in centers
-    )
-    return F.expr(f"CAST(array({', '.join(squares)}) AS ARRAY<DOUBLE>)")
 
+def _summarize(assigned: DataFrame, features: Sequence[str]) -> list[Cluster]:
+    """The size and mean of every cluster that has points."""
+    means = F.array(*(F.expr(f"sum(weight * double({name})) / sum(weight)") for name in features))
+    found = assigned.groupBy("cluster").agg(F.sum("weight"), means).collect()
+    return [(size, np.array(mean)) for _, size, mean in sorted(found)]
 
-def nearest_center(features: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
-    """The index of the center nearest to a row's features."""
-    distances = _distances(features, centers)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _merge_down(clusters: list[Cluster], count: int) -> list[Cluster]:
+    """Join the two clusters whose union adds least to the error, until ``count`` are left."""
 
-def fit_centers(
-    rows: DataFrame, features: Sequence[str], count: int, seed: int = 1
-) -> list[list[float]]:
-    """``count`` k-means centers in ascending order; fewer only if there are fewer distinct rows."""
-    points = rows.groupBy(*features).agg(F.count("*").alias("weight"))
+    def added_error(pair: tuple[int, int]) -> float:
+        (size, mean), (other_size, other_mean) = (clusters[index] for index in pair)
+        return size * other_size / (size + other_size) * ((mean - other_mean) ** 2).sum()
+
+    while len(clusters) > count:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_error)
+        sizes, means = zip(clusters.pop(second), clusters.pop(first))
+        clusters.append((sum(sizes), np.average(means, axis=0, weights=sizes)))
+    return clusters
+
+
+def fit_centers(rows: DataFrame, features: Sequence[str], count: int, seed: int = 1) -> Centers:
+    """``count`` k-means centers in ascending order; fewer only if there are fewer distinct rows.
+
+    Started at random, k-means often spends two centers on one cluster and misses another. So it
+    first places several times too many, which are merged down and then refined.
+    """
+    points = materialize(rows.groupBy(*features).agg(F.count("*").alias("weight")))
     if len(few := points.select(*features).take(count + 1)) <= count:
         return sorted([float(value) for value in point] for point in few)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    kmeans = KMeans(k=count, weightCol="weight", maxIter=MAX_KMEANS_ITERATIONS, tol=0.01, seed=seed)
-    centers = [center.tolist() for center in kmeans.fit(vectors).clusterCenters()]
-    while True:
-        used = rows.select(nearest_center(features, centers)).distinct().collect()
-        centers = sorted(centers[index] for (index,) in used)
-        if len(centers) == count:
-            return centers
-        # A center that attracted nothing restarts at the row that is served worst.
-        farthest_first = F.array_min(_distances(features, centers)).desc()
-        worst = rows.orderBy(farthest_first, *features).select(*features).first()
-        centers.append([float(value) for value in worst])
+    rough = KMeans(
+        k=SPARE_CENTERS * count, weightCol="weight", predictionCol="cluster", maxIter=1, seed=seed
+    )
+    clusters = _merge_down(_summarize(rough.fit(vectors).transform(vectors), features), count)
+
+    for _ in range(MAX_REFINEMENTS):
+        centers = [mean for _, mean in clusters]
+        if len(centers) < count:
+            # A center that attracted nothing starts again at the point that is served worst.
+            own_length = sum(F.pow(name, 2) for name in features)
+            farthest_first = (F.array_min(_offsets(features, centers)) + own_length).desc()
+            worst = points.orderBy(farthest_first, *features).select(*features).first()
+            centers.append(np.array(worst, dtype=float))
+        clusters = _summarize(with_cluster(points, features, centers), features)
+        means = np.array([mean for _, mean in clusters])
+        tolerance = SETTLED * means.std(axis=0).max()
+        if len(means) == count and np.abs(means - centers).max() <= tolerance:
+            break
+    return sorted(center.tolist() for center in centers)
 
 
 def fit_least_squares(

@@ -67,7 +67,8 @@ def growth_archetypes(
     """Cluster characters by their growth rates. The centers are stored as ``archetype_centers``."""
     rates = materialize(growth_rates(spark, data_dir))
     centers = learning.fit_centers(rates, GROWTHS, count)
-    members = rates.select("char_id", learning.nearest_center(GROWTHS, centers).alias("archetype"))
+    clustered = learning.with_cluster(rates, GROWTHS, centers)
+    members = clustered.select("char_id", F.col("cluster").alias("archetype"))
     sizes = dict(members.groupBy("archetype").count().collect())
     described = small_table(
         spark,
