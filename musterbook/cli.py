@@ -13,6 +13,7 @@ from datetime import datetime
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from musterbook import loader, plans, streaming
@@ -189,6 +190,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("musterbook").setLevel(logging.INFO)
     try:
         return args.handler(args)
-    except (loader.RefreshBlocked, ValueError) as error:
+    except (loader.RefreshBlocked, ValueError, AnalysisException, FileNotFoundError) as error:
         print(f"musterbook: {error}", file=sys.stderr)
         return 1 if isinstance(error, loader.RefreshBlocked) else 2

@@ -45,17 +45,6 @@ def parsed_array(json_items: Sequence[str], item_type: DataType) -> Column:
     return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type), _EXACT_JSON)
 
 
-def count_below(sorted_items: Column, size: int, value: Column) -> Column:
-    """How many of at most ``size`` ascending items are less than ``value``, by binary search."""
-    strides = [1 << power for power in reversed(range(max(size, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reach = passed + stride
-        return F.when(F.try_element_at(sorted_items, reach) < value, reach).otherwise(passed)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)
-
-
 def names_of_true(flags: dict[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in flags.items())))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from musterbook.functions.columns import count_below, exact_json, parsed_array
+from musterbook.functions.columns import exact_json, parsed_array
 from musterbook.operators.joins import lookup_join
 from musterbook.workspace import materialize, store_sized, task_count
 
@@ -90,6 +90,20 @@ def _as_struct(columns: Sequence[Column | str]) -> Column:
     return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
 
 
+def with_count_below(rows: DataFrame, name: str, key: Column, marks: Sequence[str]) -> DataFrame:
+    """Add how many of ``marks``, ascending JSON values of the key's type, are less than ``key``.
+
+    This is a binary search with one projection per step, which keeps it in generated code.
+    """
+    searched = rows.withColumns({"_key": key, name: F.lit(0)})
+    key_type = searched.schema["_key"].dataType
+    for power in reversed(range(len(marks).bit_length())):
+        midpoints = parsed_array(marks[2**power - 1 :: 2 ** (power + 1)], key_type)
+        upper_half = F.when(F.get(midpoints, F.col(name)) < F.col("_key"), 1).otherwise(0)
+        searched = searched.withColumn(name, 2 * F.col(name) + upper_half)
+    return searched.drop("_key")
+
+
 class SlicedWindow:
     """An ordering of the rows of each group, cut into slices.
 
@@ -104,13 +118,11 @@ class SlicedWindow:
         self._key = _as_struct([*groups, *order])
         self._group_hash = F.xxhash64(F.lit(0), *groups)
         keys = like.select(self._key.alias("key"), self._group_hash.alias("group_hash"))
-        self._key_type = keys.schema["key"].dataType
         self._cuts = _choose_cuts(keys)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Mark rows with their slice, so several calls of :meth:`compute` share one shuffle."""
-        cuts = parsed_array([cut.key for cut in self._cuts], self._key_type)
-        return rows.withColumn(_SLICE, count_below(cuts, len(self._cuts), self._key))
+        return with_count_below(rows, _SLICE, self._key, [cut.key for cut in self._cuts])
 
     def compute(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column per named function to ``rows``."""

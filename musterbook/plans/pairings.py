@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.datasets import ENTRY, GENDER, POLL, VOTES
-from musterbook.functions.columns import all_present, constant_array, count_below
+from musterbook.functions.columns import all_present
 from musterbook.loader import draft_database
-from musterbook.operators.ordering import number_rows
+from musterbook.operators.ordering import number_rows, with_count_below
 from musterbook.operators.pairing import pair_by_rank
 from musterbook.operators.rows import unfold
 from musterbook.plans.inputs import FEMALE, MALE, cohort_entries, single_gender
@@ -144,12 +145,13 @@ def approx_cohort_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     midpoints = [(step + 0.5) / PERCENTILE_STEPS for step in range(PERCENTILE_STEPS)]
     quantiles = F.percentile_approx("ranking", midpoints, PERCENTILE_ACCURACY)
     found = dict(entries.groupBy("cohort").agg(quantiles).collect())
-    male_marks, female_marks = (
-        constant_array(found.get(cohort, ()), "int") for cohort in (MALE, FEMALE)
-    )
-    marks = F.when(F.col("cohort") == MALE, male_marks).otherwise(female_marks)
-    passed = count_below(marks, PERCENTILE_STEPS, F.col("ranking"))
-    return entries.withColumn("share_ahead", passed / PERCENTILE_STEPS)
+    # One list holds the marks of both cohorts, and a male entry is past all the female ones.
+    marks = [{"cohort": cohort, "ranking": at} for cohort in sorted(found) for at in found[cohort]]
+    key = F.struct("cohort", "ranking")
+    searched = with_count_below(entries, "passed", key, [json.dumps(mark) for mark in marks])
+    foreign = F.when(F.col("cohort") == MALE, len(found.get(FEMALE, ()))).otherwise(0)
+    share = (F.col("passed") - foreign) / PERCENTILE_STEPS
+    return searched.select(*entries.columns, share.alias("share_ahead"))
 
 
 def poll_pairing_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -31,6 +31,11 @@ def test_a_wrong_request_is_explained(capsys, arguments):
     assert arguments[0] in capsys.readouterr().err
 
 
+def test_a_missing_folder_is_a_wrong_request(spark, capsys, tmp_path):
+    assert main(["load", "poll", str(tmp_path / "nowhere"), str(tmp_path / "database")]) == 2
+    assert "nowhere" in capsys.readouterr().err
+
+
 def test_options_reach_the_job_with_their_types(spark, small_data, tmp_path):
     out = str(tmp_path / "winners")
     assert main(["run", "game_top_entries", small_data, "places=1", "--parquet", out]) == 0

@@ -57,6 +57,13 @@ def test_one_group_with_one_leading_value_is_still_spread_out(spark):
         assert largest_partition_share(numbered) < 0.33
 
 
+def test_numbering_works_with_as_many_slices_as_a_large_cluster_gets(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "task_count", lambda session: 8000)
+    rows = spark.range(200_000).selectExpr("id", "string(id % 2) AS team")
+    numbered = ordering.number_rows(rows, ["team"], ["id"], "number")
+    assert numbered.where("number <> id div 2 + 1").isEmpty()
+
+
 def test_places_span_the_ties(scores):
     values = [row.score for row in scores.collect()]
     places = ordering.with_places(scores, "score").select("score", "first_place", "last_place")
