@@ -70,7 +70,10 @@ _CLASS_FIGURES = (
 )
 
 CLASS_CATALOG = Table(
-    "class_catalog", (text("class_name"), *_CLASS_TRAITS, *_CLASS_FIGURES), key=("class_name",)
+    "class_catalog",
+    (text("class_name"), *_CLASS_TRAITS, *_CLASS_FIGURES),
+    key=("class_name",),
+    trusted=True,
 )
 
 # As CSV files, the catalog comes in two parts: what a class is, and its numbers.
@@ -81,12 +84,14 @@ CLASS_STATS = Table(
     key=("class_name",),
     foreign_keys=(_names_a_class("class_name"),),
     shared_list=SharedList("class_catalog"),
+    trusted=True,
 )
 
 WEAPON_TYPES = Table(
     "weapon_types",
     (text("weapon_type"), text("west_name"), text("east_name")),
     key=("weapon_type",),
+    trusted=True,
 )
 
 CHARACTER_ROSTER = Table(

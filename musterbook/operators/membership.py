@@ -65,8 +65,7 @@ def weapon_grants(promotions: DataFrame, class_weapons: DataFrame) -> DataFrame:
     )
     later = (
         listed.select(F.col("class_name").alias("promoted_class"), "weapon_type")
-        .distinct()
-        .join(distinct_edges(promotions), "promoted_class")
+        .join(promotions.select(*EDGE), "promoted_class")
         .select("base_class", "weapon_type", F.lit(False).alias("direct"))
     )
     grants = own.unionByName(later).groupBy("base_class", "weapon_type")

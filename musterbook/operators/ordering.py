@@ -18,9 +18,9 @@ from musterbook.functions.columns import exact_json, parsed_array
 from musterbook.operators.joins import lookup_join
 from musterbook.workspace import materialize, store_sized, task_count
 
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 2
 MAX_SLICES = 16_384
-KEYS_PER_CUT = 16
+KEYS_PER_CUT = 24
 
 _SLICE = "_slice"
 
@@ -120,17 +120,22 @@ class SlicedWindow:
         keys = like.select(self._key.alias("key"), self._group_hash.alias("group_hash"))
         self._cuts = _choose_cuts(keys)
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Mark rows with their slice, so several calls of :meth:`compute` share one shuffle."""
-        return with_count_below(rows, _SLICE, self._key, [cut.key for cut in self._cuts])
-
-    def compute(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
-        """Add one column per named function to ``rows``."""
-        sliced = rows if _SLICE in rows.columns else self.sliced(rows)
+    def compute(
+        self, rows: DataFrame, keep_slices: bool = False, **functions: SlicedFunction
+    ) -> DataFrame:
+        """Add one column per named function to ``rows``.
+
+        Each slice is one partition, so the result comes sorted by group and order. With
+        ``keep_slices`` it can be passed to this method again without another shuffle.
+        """
+        sliced = placed = rows
+        if _SLICE not in rows.columns:
+            sliced = with_count_below(rows, _SLICE, self._key, [cut.key for cut in self._cuts])
+            placed = sliced.repartitionById(len(self._cuts) + 1, _SLICE)
         # Without group columns, all slices belong to one group.
         group = _as_struct(self._groups or [F.col(_SLICE) >= 0])
         within = Window.partitionBy(_SLICE, *self._groups).orderBy(*self._order)
-        local = sliced.withColumns({name: f.within(within) for name, f in functions.items()})
+        local = placed.withColumns({name: f.within(within) for name, f in functions.items()})
         # Only a group that holds a cut spans slices, which bounds this at two rows per cut.
         carried = F.broadcast(self._carried(sliced, group, functions))
         joined = local.withColumn("_group", group).join(carried, ["_group", _SLICE], "left")
@@ -138,7 +143,7 @@ class SlicedWindow:
             function.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
             for name, function in functions.items()
         ]
-        return joined.select(*rows.columns, *results)
+        return joined.select(*(sliced if keep_slices else rows.drop(_SLICE)).columns, *results)
 
     def _carried(
         self, sliced: DataFrame, group: Column, functions: dict[str, SlicedFunction]

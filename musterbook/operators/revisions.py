@@ -60,7 +60,7 @@ def version_history(
     settled = last_per_key(reports, [*keys, time], [arrival])
     settled = materialize(settled.select(*keys, time, *values))
     timeline = SlicedWindow(settled, keys, [time])
-    compared = timeline.compute(timeline.sliced(settled), before=previous_row(*values))
+    compared = timeline.compute(settled, keep_slices=True, before=previous_row(*values))
     openings = compared.where(~F.struct(*values).eqNullSafe(F.col("before"))).drop("before")
     return timeline.compute(openings, version_no=row_number(), successor=next_row(time)).select(
         *keys,

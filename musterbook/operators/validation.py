@@ -9,7 +9,7 @@ arrival; together they must be unique and non-null.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,9 +133,15 @@ def _row_rule_checks(table: Table) -> list[Check]:
 
 def _with_checks(rows: DataFrame, table: Table, parents: Parents) -> tuple[DataFrame, list[Check]]:
     """Every check but the key's, in order of precedence, and rows on which they can be read."""
+    presence = _required_checks(table)
+    if MISTYPED in rows.columns:
+        # A field whose text did not convert is null as well, but it was not left out.
+        presence = _type_checks(table) + [
+            replace(check, failed=check.failed & ~F.array_contains(MISTYPED, check.columns[0]))
+            for check in presence
+        ]
     checks = [
-        *(_type_checks(table) if MISTYPED in rows.columns else ()),
-        *_required_checks(table),
+        *presence,
         *_length_checks(table),
         *map(_foreign_key_check, table.foreign_keys),
         *_row_rule_checks(table),
@@ -293,7 +299,7 @@ def violations(
 ) -> DataFrame:
     """One row per row and rule that it breaks: ``order``, rule_name, row_key and message.
 
-    Rules are judged independently, so a faulty row still claims its key against later rows.
+    Rules are checked independently, so a faulty row still claims its key against later rows.
     """
     probed, checks = _with_checks(rows, table, parents)
     shared, key_check = _key_check(rows, table, order)
@@ -315,12 +321,12 @@ def violations(
     return _per_failure(probed, order, findings, "rule_name string, row_key string, message string")
 
 
-def judge_rows(
+def mark_faults(
     rows: DataFrame, table: Table, parents: Parents, rules: Sequence[str] | None = None
 ) -> DataFrame:
     """Add rule_name, column_name and message for the first rule that each row breaks, else nulls.
 
-    Every row is judged alone, so the key is not checked. ``rules`` narrows down the others.
+    Every row is checked alone, so the key is not checked. ``rules`` narrows down the others.
     """
     probed, checks = _with_checks(rows, table, parents)
     chosen = [check for check in checks if rules is None or check.rule in rules]
@@ -330,15 +336,15 @@ def judge_rows(
 def screen(
     rows: DataFrame, table: Table, parents: Parents, order: Sequence[str] = ("row_id",)
 ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that load and those that do not, described as by ``judge_rows``.
+    """Split rows into those that load and those that do not, described as by ``mark_faults``.
 
     Only rows that pass all other rules compete for a key, so a faulty row does not block a later
     sound one.
     """
-    judged = materialize(judge_rows(rows, table, parents))
-    sound = judged.where(F.col("rule_name").isNull()).select(*rows.columns)
+    marked = materialize(mark_faults(rows, table, parents))
+    sound = marked.where(F.col("rule_name").isNull()).select(*rows.columns)
     shared, key_check = _key_check(sound, table, order)
     later = lookup_join(sound, shared, table.key).where(key_check.failed)
     repeats = later.select(*rows.columns, *_first_failure([key_check]))
-    rejected = judged.where(F.col("rule_name").isNotNull()).unionByName(repeats)
+    rejected = marked.where(F.col("rule_name").isNotNull()).unionByName(repeats)
     return first_per_key(sound, table.key, order), rejected

@@ -92,18 +92,15 @@ def growth_projection(spark: SparkSession, data_dir: str, stat: str = "lck") ->
 def character_growth_sheet(
     spark: SparkSession, data_dir: str, character: str = "Orsivane"
 ) -> DataFrame:
-    """One adult's paths, ranked for each stat over all of that character's starts."""
+    """One adult's paths, ranked for each stat over all of that character's starts, in order."""
     tables = GrowthTables(spark, data_dir)
     points = tables.adults().where(F.col("char_id") == character)
     sheets = {stat: Projection(stat).sheet() for stat in STATS}
     options = fan_out(spread(points, "start_id"), tables.paths)
     rows = unfold(options, ["start_id", *PATH], "stat", sheets)
     best_first = [*nulls_last(-F.col("avg2")), *nulls_last(F.col("cap2")), *PATH, "start_id"]
-    return (
-        number_rows(rows, ["stat"], best_first, "place")
-        .select("stat", *rows.drop("stat").columns, F.col("place").cast("int"))
-        .orderBy(F.array_position(F.lit(list(STATS)), F.col("stat")), "place")
-    )
+    numbered = number_rows(rows, ["stat"], best_first, "place")
+    return numbered.select("stat", *rows.drop("stat").columns, F.col("place").cast("int"))
 
 
 def best_reachable_path(spark: SparkSession, data_dir: str) -> DataFrame:

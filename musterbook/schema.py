@@ -126,7 +126,8 @@ class SharedList:
 class Table:
     """A table with everything that must hold for its rows. Row rules apply in the order given.
 
-    ``file`` is what its CSV files are called where that differs from its name.
+    ``file`` is what its CSV files are called where that differs from its name. The raw Parquet form
+    of a ``trusted`` table comes from a database that enforces its rules, and loads unchecked.
     """
 
     name: str
@@ -136,6 +137,7 @@ class Table:
     row_rules: tuple[RowRule, ...] = ()
     shared_list: SharedList | None = None
     file: str | None = None
+    trusted: bool = False
 
     def __post_init__(self) -> None:
         check_identifier(self.name)

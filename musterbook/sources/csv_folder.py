@@ -43,10 +43,10 @@ def _in_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     that count and the record numbers are running sums, so no task sees more than a slice of a file.
     """
     order = SlicedWindow(lines, ["file_name"], ["position"])
-    quoted = order.sliced(lines).withColumn("quotes", F.regexp_count("value", F.lit('"')))
+    quoted = lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
     outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
     marked = (
-        order.compute(quoted, quotes_so_far=running_sum("quotes"))
+        order.compute(quoted, keep_slices=True, quotes_so_far=running_sum("quotes"))
         .where(~(outside_quotes & F.col("value").isin("", "\r")))
         .withColumn("begins", outside_quotes.cast("int"))
     )

@@ -68,9 +68,3 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):
         raise FileExistsError(path)
-
-
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application just wrote removed when the application ends."""
-    file_system, location = _locate(spark, scratch_folder)
-    file_system.deleteOnExit(location)

@@ -13,7 +13,7 @@ from musterbook.functions.columns import all_present, best_by
 from musterbook.loader import QUARANTINE, describe_rejects
 from musterbook.operators.joins import balanced_join, lookup_join
 from musterbook.operators.rows import stack
-from musterbook.operators.validation import judge_rows
+from musterbook.operators.validation import mark_faults
 from musterbook.plans.corrections import STANDING_VOTES, upsert_reports
 from musterbook.sources.database import Draft
 from musterbook.sources.deliveries import RECORD_ORDER
@@ -38,11 +38,11 @@ def stream_csv_ingest(
 
     def update(draft: Draft, deliveries: DataFrame) -> None:
         intake = csv_intake(deliveries, VOTES)
-        judged = materialize(judge_rows(intake.rows, VOTES, {}))
+        marked = materialize(mark_faults(intake.rows, VOTES, {}))
         is_sound = F.col("rule_name").isNull()
-        records = judged.where(is_sound).select(*RECORD_ORDER, "sent_at", *VOTES.columns)
+        records = marked.where(is_sound).select(*RECORD_ORDER, "sent_at", *VOTES.columns)
         draft.append(VOTE_RECORDS, records)
-        draft.append(QUARANTINE, describe_rejects(judged.where(~is_sound), VOTES, intake))
+        draft.append(QUARANTINE, describe_rejects(marked.where(~is_sound), VOTES, intake))
 
     files = pace.read(spark, data_dir, "csv_files").where(F.col("kind") == VOTES.name)
     return maintain(files, update, output_folder(spark, target, "ingest"), pace).read(VOTE_RECORDS)

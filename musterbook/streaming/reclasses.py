@@ -24,7 +24,7 @@ def stream_reclass_validation(
 ) -> DataFrame:
     """Route each arriving link to ``reclasses`` or ``quarantine``; return all with their verdict.
 
-    The declared rules apply, except for the key: a repeated link is judged like the first.
+    The declared rules apply, except for the key: a repeated link is checked like the first.
     """
     rule = F.col("rule_name")
     verdict = (
@@ -38,8 +38,8 @@ def stream_reclass_validation(
 
     def update(draft: Draft, links: DataFrame) -> None:
         parents = read_parents(links.sparkSession, data_dir, RECLASSES)
-        judged = validation.judge_rows(links, RECLASSES, parents, rules)
-        routed = materialize(judged.select(*links.columns, verdict.alias("verdict")))
+        marked = validation.mark_faults(links, RECLASSES, parents, rules)
+        routed = materialize(marked.select(*links.columns, verdict.alias("verdict")))
         draft.append(RECLASSES.name, routed.where(F.col("verdict") == ACCEPTED).drop("verdict"))
         draft.append(QUARANTINE, routed.where(F.col("verdict") != ACCEPTED))
 

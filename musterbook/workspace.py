@@ -12,8 +12,6 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from musterbook.sources import files
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASKS = 8
 MAX_CONCURRENT_JOBS = 8
@@ -62,7 +60,6 @@ def store_sized(rows: DataFrame) -> DataFrame:
     """
     folder = output_folder(rows.sparkSession, None, "lookup")
     rows.write.parquet(folder)
-    files.remove_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from musterbook import datasets, loader
 from musterbook.operators.rows import small_table
 from musterbook.plans import corrections, loads, pairings, rule_checks, rule_checks_sql
+from musterbook.schema import Dataset, ForeignKey, Table, integer, text, timestamp
 from musterbook.sources import jdbc
 from musterbook.sources.database import Database, Draft, publish_table
 from musterbook.sources.tables import read_table
@@ -119,6 +120,37 @@ def test_one_table_loads_against_the_parents_in_the_target(spark, poll_files, ol
     assert rows_of(database.read("gender_quarantine").select("rule_name")) == [("reference",)]
 
 
+def test_tables_of_ones_own_load_by_their_declarations(spark, tmp_path):
+    guilds = Table("guilds", (integer("guild"), timestamp("founded", required=False)), ("guild",))
+    belongs = ForeignKey(("home",), "guilds", ("guild",))
+    members = Table("members", (text("name", 3), integer("home")), ("name",), (belongs,))
+    guild_file = {"guilds.csv": "guild,founded\n1,2025-04-01T00:00:00Z\n2,\n3,lately\n"}
+    rows = [(1, "Ann", 1), (2, "Bo", 3), (3, "Cyril", 2), (4, "Ann", 2)]
+    listed = small_table(spark, rows, "row_id bigint, name string, home int")
+
+    def load(name: str, raw_members) -> Database:
+        source = write_files(tmp_path / name, guild_file)
+        raw_members.write.parquet(f"{source}/members.parquet")
+        dataset = Dataset("guilds", (guilds, members))
+        return loader.rebuild_database(spark, dataset, source, str(tmp_path / "data [base]"))
+
+    database = load("ordered", listed)
+    assert rows_of(database.read("guilds")) == [(1, made_up.APRIL), (2, None)]
+    assert rows_of(database.read("members")) == [("Ann", 1, 1)]
+    with pytest.raises(ValueError, match="needs a row_id"):
+        load("unordered", listed.drop("row_id"))
+
+
+def test_a_strict_load_of_files_stops_at_an_unusable_one(spark, tmp_path):
+    files = {**POLL_FILES, "votes/0.csv": "ranking,char_id,game,votes\n9,Eve,G,1\n"}
+    source = write_files(tmp_path / "files", {**files, "votes/00.csv": ""})
+    outcome = loader.load_until_error(spark, "poll", source, str(tmp_path / "target"))
+    assert outcome.fault.message == "the file is empty"
+    database = Database(spark, tmp_path / "target")
+    assert rows_of(database.read("votes")) == [(9, "Eve", "G", 1)]
+    assert database.read("gender").isEmpty()
+
+
 def test_a_strict_load_keeps_exactly_the_rows_before_the_fault(spark, tmp_path, old_target):
     tables = sound_roster()
     tables["reclasses"].insert(1, {"char_id": "Ann", "base_class": "Ranger"})

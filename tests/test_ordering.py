@@ -12,7 +12,7 @@ from musterbook.operators.pairing import pair_by_rank
 from musterbook.operators.rows import first_per_key, last_per_key, small_table
 from musterbook.session import temporary_settings
 from tests.made_up import ODD_NAMES
-from tests.support import NO_BROADCAST, largest_partition_share, rows_of
+from tests.support import NO_BROADCAST, largest_partition_share, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -54,14 +54,24 @@ def test_one_group_with_one_leading_value_is_still_spread_out(spark):
     with temporary_settings(spark, NO_BROADCAST):
         numbered = ordering.number_rows(rows, ["team"], ["score", "id"], "number")
         assert numbered.where("number <> id + 1").isEmpty()
-        assert largest_partition_share(numbered) < 0.33
+        assert largest_partition_share(numbered) < 0.15
 
 
-def test_numbering_works_with_as_many_slices_as_a_large_cluster_gets(spark, monkeypatch):
+@pytest.mark.parametrize("size", [0, 1, 6, ordering.MAX_SLICES - 1])
+def test_the_search_counts_the_marks_below_a_key(spark, size):
+    evens = [str(2 * number) for number in range(size)]
+    found = ordering.with_count_below(spark.range(40_000), "below", F.col("id"), evens)
+    assert found.where(f"below <> least((id + 1) div 2, {size})").isEmpty()
+
+
+def test_functions_in_sequence_share_a_shuffle_on_a_large_cluster(spark, monkeypatch):
     monkeypatch.setattr(ordering, "task_count", lambda session: 8000)
-    rows = spark.range(200_000).selectExpr("id", "string(id % 2) AS team")
-    numbered = ordering.number_rows(rows, ["team"], ["id"], "number")
-    assert numbered.where("number <> id div 2 + 1").isEmpty()
+    rows = spark.range(200_000)
+    window = ordering.SlicedWindow(rows, [], ["id"])
+    numbered = window.compute(rows, keep_slices=True, number=ordering.row_number())
+    plan = physical_plan(window.compute(numbered, total=ordering.running_sum("number")))
+    main_branch = plan[: plan.index("Range")]
+    assert main_branch.count("Window") == 2 and main_branch.count("Exchange") == 1
 
 
 def test_places_span_the_ties(scores):
