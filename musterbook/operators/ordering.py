@@ -101,7 +101,8 @@ def with_count_below(rows: DataFrame, name: str, key: Column, marks: Sequence[st
         midpoints = parsed_array(marks[2**power - 1 :: 2 ** (power + 1)], key_type)
         upper_half = F.when(F.get(midpoints, F.col(name)) < F.col("_key"), 1).otherwise(0)
         searched = searched.withColumn(name, 2 * F.col(name) + upper_half)
-    return searched.drop("_key")
+    # A filter pushed down through the steps would double in size at each. A generator stops it.
+    return searched.withColumn(name, F.explode(F.array(name))).drop("_key")
 
 
 class SlicedWindow:
