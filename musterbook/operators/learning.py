@@ -21,7 +21,7 @@ TRAIN = "train"
 TEST = "test"
 UNLABELED = "unlabeled"
 
-SPARE_CENTERS = 4
+SPARE_CENTERS = 8
 MAX_REFINEMENTS = 100
 # Centers have settled once they move by less than this share of their spread.
 SETTLED = 0.01
@@ -74,12 +74,12 @@ def fit_centers(rows: DataFrame, features: Sequence[str], count: int, seed: int
     first places several times too many, which are merged down and then refined.
     """
     points = materialize(rows.groupBy(*features).agg(F.count("*").alias("weight")))
-    if len(few := points.select(*features).take(count + 1)) <= count:
+    if len(few := points.select(*features).take(SPARE_CENTERS * count)) <= count:
         return sorted([float(value) for value in point] for point in few)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    rough = KMeans(
-        k=SPARE_CENTERS * count, weightCol="weight", predictionCol="cluster", maxIter=1, seed=seed
-    )
+    # KMeans fails if it starts with fewer than k centers. Drawing k distinct points rules that out.
+    rough = KMeans(k=len(few), initMode="random", maxIter=2, seed=seed)
+    rough.setParams(weightCol="weight", predictionCol="cluster")
     clusters = _merge_down(_summarize(rough.fit(vectors).transform(vectors), features), count)
 
     for _ in range(MAX_REFINEMENTS):

@@ -15,27 +15,45 @@ from musterbook.sources.database import Database, Draft, publish_table
 from musterbook.sources.tables import read_table
 from musterbook.workspace import output_folder
 
-STANDING_VOTES = "standing_votes"
+SETTLED = "settled_votes"
+RECENT = "recent_votes"
 LAST_MERGE = "last_merge"
+MAX_RECENT_SHARE = 0.1
 CORRECTIONS_FROM = datetime(2025, 4, 1, tzinfo=UTC)
 
 _NUMBERS = ("ranking", "votes")
 _RECENCY = ("reported_at", "row_id")
 
 
+def standing_votes(database: Database) -> DataFrame:
+    """The stored votes table: each entry with the report that currently stands."""
+    settled = database.read(SETTLED)
+    if RECENT not in database:
+        return settled
+    return replace_by_key(settled, database.read(RECENT), ENTRY)
+
+
 def upsert_reports(draft: Draft, reports: DataFrame) -> DataFrame:
-    """Bring the draft's ``standing_votes`` up to date, and return the reports that now stand.
+    """Bring the draft's :func:`standing_votes` up to date, and return the reports that won.
 
     The latest ``reported_at`` wins, then the highest ``row_id``. The table keeps both, so a late or
     repeated report changes nothing. ``last_merge`` records what a merge into existing rows did.
+
+    Winners gather in ``recent_votes``, which overrides ``settled_votes``. The large table is only
+    rewritten once enough have gathered, so a small batch writes little.
     """
     reports = reports.where(all_present([*ENTRY, "reported_at"]))
     reports = reports.select(*ENTRY, *_NUMBERS, *_RECENCY)
-    if STANDING_VOTES not in draft:
-        return draft.write(STANDING_VOTES, last_per_key(reports, ENTRY, _RECENCY))
-    stored = draft.read(STANDING_VOTES)
+    if SETTLED not in draft:
+        return draft.write(SETTLED, last_per_key(reports, ENTRY, _RECENCY))
+    stored = standing_votes(draft)
     winners = draft.write(LAST_MERGE, winning_reports(stored, reports, ENTRY, _RECENCY, _NUMBERS))
-    draft.write(STANDING_VOTES, replace_by_key(stored, winners, ENTRY))
+    recent = draft.read(RECENT) if RECENT in draft else stored.limit(0)
+    if recent.count() + winners.count() <= MAX_RECENT_SHARE * draft.read(SETTLED).count():
+        draft.write(RECENT, replace_by_key(recent, winners, ENTRY))
+    else:
+        draft.write(SETTLED, replace_by_key(stored, winners, ENTRY))
+        draft.omit(RECENT)
     return winners
 
 
@@ -57,7 +75,7 @@ def poll_corrections_merge(
     first_load.publish()
     merged = merge_reports(reports.where(F.col("reported_at") >= cut), target)
     return (
-        merged.read(STANDING_VOTES)
+        standing_votes(merged)
         .join(merged.read(LAST_MERGE).select(*ENTRY, "merge_action"), list(ENTRY), "left")
         .fillna({"merge_action": "unchanged"})
         .drop("row_id")

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from musterbook.schema import check_identifier
 from musterbook.sources import files
 
+MERGE_PERIOD = 16
+
 
 class Database:
     """The release of ``root`` that was current when this object was made."""
@@ -56,7 +58,9 @@ class Database:
         return [f"{self.root}/{folder}" for folder in self._outputs[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:
-        folders = self.folders(name)
+        return self._scan(name, self.folders(name))
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if "schema" not in self._outputs[name]:
             raise ValueError(f"{name!r} is not a table; its files are in {folders[0]}")
         schema = StructType.fromJson(self._outputs[name]["schema"])
@@ -89,12 +93,28 @@ class Draft(Database):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return the table as stored."""
-        self._store(name, rows, earlier_folders=[])
+        rows.write.parquet(self.reserve(name))
+        self._outputs[name].update(schema=rows.schema.jsonValue(), writes=1)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table without touching its earlier files."""
-        self._store(name, rows, self._outputs[name]["folders"] if name in self else [])
+        """Add ``rows`` to a table.
+
+        So that a stream does not pile up small files, folders merge as digits carry in a counter:
+        every 16th write absorbs the 15 before it, every 256th also the 15 merged ones, and so on.
+        """
+        if name not in self:
+            self.write(name, rows)
+            return
+        earlier = self._outputs[name]
+        kept, counter = len(earlier["folders"]), earlier["writes"] + 1
+        while counter % MERGE_PERIOD == 0:
+            kept, counter = kept - (MERGE_PERIOD - 1), counter // MERGE_PERIOD
+        if absorbed := self.folders(name)[kept:]:
+            rows = rows.unionByName(self._scan(name, absorbed))
+        self.write(name, rows)
+        folders = earlier["folders"][:kept] + self._outputs[name]["folders"]
+        self._outputs[name].update(folders=folders, writes=earlier["writes"] + 1)
 
     def reserve(self, name: str) -> str:
         """A new folder for an output that is not a table, such as an export or a model."""
@@ -102,6 +122,10 @@ class Draft(Database):
         self._outputs[name] = {"folders": [f"{self._folder}/{name}"]}
         return self.folders(name)[0]
 
+    def omit(self, name: str) -> None:
+        """Leave an output out of this release. Its files stay for readers of earlier ones."""
+        self._outputs.pop(name, None)
+
     def publish(self) -> Database:
         """Switch readers over to this release. Fails if another writer got there first."""
         release = {"number": self.number, "notes": self.notes, "outputs": self._outputs}
@@ -109,15 +133,6 @@ class Draft(Database):
         files.create_text(self.spark, path, json.dumps(release))
         return Database(self.spark, self.root)
 
-    def _store(self, name: str, rows: DataFrame, earlier_folders: list[str]) -> None:
-        check_identifier(name)
-        folder = f"{self._folder}/{name}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        self._outputs[name] = {
-            "folders": [*earlier_folders, folder],
-            "schema": rows.schema.jsonValue(),
-        }
-
 
 def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Replace one table of a database, keep its others, and return the table as stored."""

@@ -14,7 +14,7 @@ from musterbook.loader import QUARANTINE, describe_rejects
 from musterbook.operators.joins import balanced_join, lookup_join
 from musterbook.operators.rows import stack
 from musterbook.operators.validation import mark_faults
-from musterbook.plans.corrections import STANDING_VOTES, upsert_reports
+from musterbook.plans.corrections import standing_votes, upsert_reports
 from musterbook.sources.database import Draft
 from musterbook.sources.deliveries import RECORD_ORDER
 from musterbook.sources.intake import csv_intake
@@ -68,7 +68,7 @@ def stream_poll_standings(
 
     def update(draft: Draft, reports: DataFrame) -> None:
         changed = upsert_reports(draft, reports)
-        entries = draft.read(STANDING_VOTES)
+        entries = standing_votes(draft)
         if STANDINGS in draft:
             games = store_sized(changed.select("game").distinct())
             fresh = _standings(lookup_join(entries, games, "game", "left_semi"))

@@ -86,7 +86,7 @@ def test_archetypes_are_settled_and_explain_most_variance(spark, medium_data, tm
     assert used == 6 and settled > 0.99 and left < 0.35
 
 
-@pytest.mark.parametrize("profiles", [2, 6, 7])
+@pytest.mark.parametrize("profiles", [2, 6, 7, 60])
 def test_all_archetypes_are_used_even_beside_a_crowd_of_copies(spark, tmp_path, profiles):
     rates = [0] * 300 + list(range(1, profiles))
     growths = [made_up.growth_row(f"c{n}", growth_hp=rate) for n, rate in enumerate(rates)]

@@ -11,7 +11,7 @@ from musterbook.plans import corrections, loads, pairings, rule_checks, rule_che
 from musterbook.schema import Dataset, ForeignKey, Table, integer, text, timestamp
 from musterbook.sources import jdbc
 from musterbook.sources.database import Database, Draft, publish_table
-from musterbook.sources.tables import read_table
+from musterbook.sources.tables import RAW_SCHEMAS, read_table
 from tests import made_up
 from tests.support import assert_matches_sql, rows_of, write_files
 
@@ -61,6 +61,17 @@ def test_a_draft_is_invisible_until_published_and_loses_to_a_faster_writer(spark
     assert database.unused_folders() == slow.folders("other")
 
 
+def test_appended_folders_merge_without_losing_rows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("musterbook.sources.database.MERGE_PERIOD", 3)
+    folder_counts = []
+    for number in range(10):
+        draft = Draft(spark, tmp_path, amend=True)
+        draft.append("log", spark.range(number, number + 1, numPartitions=1))
+        folder_counts.append(len(draft.publish().folders("log")))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows_of(Database(spark, tmp_path).read("log")) == [(n,) for n in range(10)]
+
+
 def test_a_rebuild_quarantines_each_fault_with_its_reason(spark, poll_files, old_target):
     database = loader.rebuild_database(spark, "poll", poll_files, old_target)
     assert database.names == ["gender", "quarantine", "votes"]
@@ -211,12 +222,29 @@ def test_a_flawless_poll_is_published_whole(spark, tmp_path, old_target):
 
 def test_merging_a_batch_again_changes_nothing(spark, awkward_data, tmp_path):
     corrections.poll_corrections_merge(spark, awkward_data, str(tmp_path))
-    before = rows_of(Database(spark, tmp_path).read("standing_votes"))
+    before = rows_of(corrections.standing_votes(Database(spark, tmp_path)))
     again = corrections.merge_reports(read_table(spark, awkward_data, "poll_votes"), str(tmp_path))
-    assert rows_of(again.read("standing_votes")) == before
+    assert rows_of(corrections.standing_votes(again)) == before
     assert again.read("last_merge").isEmpty()
 
 
+def test_small_merges_leave_the_large_table_alone_until_they_add_up(spark, tmp_path):
+    def merge(votes: int, names: range) -> Database:
+        rows = [(100 * votes + n, 1, str(n), "G", votes, made_up.APRIL) for n in names]
+        expected.update(dict.fromkeys(map(str, names), votes))
+        reports = small_table(spark, rows, RAW_SCHEMAS["poll_votes"])
+        database = corrections.merge_reports(reports, str(tmp_path))
+        standing = corrections.standing_votes(database).select("char_id", "votes")
+        assert rows_of(standing) == sorted(expected.items())
+        return database
+
+    expected = {}
+    settled = merge(1, range(50)).folders("settled_votes")
+    merge(2, range(48, 50))
+    assert merge(3, range(49, 51)).folders("settled_votes") == settled
+    assert "recent_votes" not in merge(4, range(5))
+
+
 def test_a_delivery_is_exact_repeatable_and_checked_by_the_database(spark):
     names = [name for name in made_up.ODD_NAMES if 0 < len(name) <= 64]
     votes = sorted((1, name, "G", 5) for name in names)
