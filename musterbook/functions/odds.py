@@ -85,12 +85,12 @@ def is_valid_stage(levels: str, rate: str) -> str:
 
 
 def _log_factorial(n: str) -> str:
-    """ln(n!) from a table up to 63, and beyond from Stirling's series, by then as precise."""
+    """ln(n!) from a table up to 63, and beyond from Stirling's formula as a continued fraction."""
     table = ", ".join(f"{math.lgamma(i + 1)!r}D" for i in range(64))
     x = f"double({n})"
     series = (
         f"({x} + 0.5D) * ln({x}) - {x} + {math.log(2 * math.pi) / 2!r}D"
-        f" + 1 / (12 * {x}) - 1 / (360 * pow({x}, 3)) + 1 / (1260 * pow({x}, 5))"
+        f" + 1 / (12 * {x} + 0.4D / ({x} + {53 / 210!r}D / {x}))"
     )
     return f"coalesce(get(array({table}), int({n})), {series})"
 

@@ -21,6 +21,7 @@ from musterbook.plans.inputs import GROWTHS, characters, gender_entries, vote_en
 from musterbook.plans.levelups import QUESTION, distinct_requests, stage_is_valid
 from musterbook.plans.projections import GrowthTables
 from musterbook.sources.tables import read_declared, read_table, read_tables
+from musterbook.workspace import spread
 
 HOME_GAME = "Banners of Ulmareth"
 
@@ -83,7 +84,7 @@ def path_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every character, each catalog path and whether the character's links open it."""
     tables = GrowthTables(spark, data_dir, stats=())
     is_open = F.coalesce(F.array_contains("held", F.col("class1")), F.lit(False))
-    cast = characters(spark, data_dir).join(tables.held, "char_id", "left")
+    cast = spread(characters(spark, data_dir).join(tables.held, "char_id", "left"), "char_id")
     return fan_out(cast, tables.paths).select("char_id", *PATH, is_open.alias("is_open"))
 
 

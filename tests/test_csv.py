@@ -137,6 +137,13 @@ def test_a_scan_binds_by_title_and_fails_on_a_missing_one(spark, tmp_path):
         scan_csv(spark, folder, ["A"])
 
 
+@pytest.mark.parametrize("second_file", ["b,a,c\n1,2,3\n", "a,b,c\n1\n"])
+def test_a_scan_fails_on_another_header_or_a_short_record(spark, tmp_path, second_file):
+    folder = write_files(tmp_path, {"1.csv": "a,b,c\n1,2,3\n", "2.csv": second_file})
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_csv(spark, folder, ["a", "b"]).collect()
+
+
 def test_an_export_is_sorted_and_replaces_the_last(spark, small_data, awkward_data, tmp_path):
     pairings.poll_pairing_export(spark, small_data, str(tmp_path))
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -1,6 +1,8 @@
 """Batch boundaries, arrival order, stops and replays do not change a streaming job's result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,7 +31,9 @@ JOBS = {
 def arrive(data_dir: Path, name: str, rows: list[dict], number: int) -> None:
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(made_up.arrow_table(name, rows), folder / f"{number}.parquet")
+    # The file gets a visible name only once it is whole.
+    pq.write_table(made_up.arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{number}.parquet")
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -66,6 +70,26 @@ def test_a_job_survives_stops_on_both_sides_of_a_release(spark, monkeypatch, tmp
     assert_matches_sql(result, str(data_dir), getattr(results_sql, job.__name__.upper()))
 
 
+def test_a_paced_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    data_dir, target = tmp_path / "data", str(tmp_path / "target")
+    reports = made_up.awkward_tables(seed=22)["poll_votes"]
+    arrive(data_dir, "poll_votes", reports[5:], 0)
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(poll.stream_poll_standings, spark, str(data_dir), target, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive(data_dir, "poll_votes", reports[:5], 1)
+            while query.isActive and Database(spark, target).number < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), str(data_dir), results_sql.STREAM_POLL_STANDINGS)
+
+
 def test_ingest_accounts_for_every_record_and_file(spark, awkward_data, tmp_path):
     loaded = poll.stream_csv_ingest(spark, awkward_data, str(tmp_path)).count()
     quarantine = Database(spark, tmp_path).read("quarantine")
