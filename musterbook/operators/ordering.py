@@ -167,10 +167,9 @@ def _choose_cuts(keys: DataFrame) -> list[Row]:
     slices = min(SLICES_PER_TASK * task_count(keys.sparkSession), MAX_SLICES)
     wanted = slices * KEYS_PER_CUT
     # Drawing by hash gives a key the same chance however often it is repeated.
-    ticket = F.xxhash64("key")
-    distinct = keys.agg(F.approx_count_distinct(ticket, 0.1)).first()[0]
+    ticket = F.xxhash64("key") / 2.0**64 + 0.5
     drawn = (
-        keys.where(ticket / 2.0**64 + 0.5 <= wanted / max(distinct, 1))
+        keys.where(ticket <= wanted / max(keys.count(), 1))
         .distinct()
         .orderBy("key")
         .limit(2 * wanted)
