@@ -52,6 +52,8 @@ def party_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     gender allows. It wields a weapon of the path's promoted class. Its ``score`` is the sum of its
     eight projected stats, each held to its cap, from its best fully entered start. The party covers
     as many weapon types as possible and, among such parties, has the highest total score.
+
+    Weapon names count as written, so run it on a loaded database to leave out misspelled ones.
     """
     tables = GrowthTables(spark, data_dir)
     listed = first_per_key(tables.read(CLASS_WEAPONS), CLASS_WEAPONS.key)
