@@ -27,6 +27,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath().rstrip("/")
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place to readers outside the JVM."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -68,3 +74,18 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):
         raise FileExistsError(path)
+
+
+class OwnFolder:
+    """A folder under ``parent`` that this object makes, under a name nobody else can have.
+
+    It is the only kind of path that the library removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)

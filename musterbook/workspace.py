@@ -5,13 +5,17 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from musterbook.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_TASKS = 8
 MAX_CONCURRENT_JOBS = 8
@@ -19,6 +23,8 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -58,9 +64,26 @@ def store_sized(rows: DataFrame) -> DataFrame:
 
     This suits a derived lookup that is usually small enough to broadcast, but need not be.
     """
-    folder = output_folder(rows.sparkSession, None, "lookup")
+    parent = _scratch_folder.get() or shared_folder(rows.sparkSession)
+    folder = f"{parent}/lookup-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(folder))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, every table that :func:`store_sized` wrote within it.
+
+    The block is given a function that stores a result where it outlives the block.
+    """
+    outside = copy_context()
+    folder = files.OwnFolder(spark, shared_folder(spark), "scratch")
+    entered = _scratch_folder.set(folder.path)
+    try:
+        yield lambda rows: outside.copy().run(store_sized, rows)
+    finally:
+        _scratch_folder.reset(entered)
+        folder.remove()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -84,7 +107,10 @@ def concurrently(
 ) -> list[Result]:
     """Submit the Spark jobs of independent items side by side; results keep the items' order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in pending]
 
 
