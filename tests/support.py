@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.sources.tables import RAW_SCHEMAS, table_path
 from musterbook.workspace import materialize
 
 # Makes Spark treat tiny tables as it would treat large ones.
@@ -24,11 +23,9 @@ def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """Run a statement with the folder's tables available under their names."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in RAW_SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 
