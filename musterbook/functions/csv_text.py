@@ -4,8 +4,9 @@ Spark's CSV reader binds all files of a read to one header and cannot number rec
 files each bring their own header, and faults are reported by record number.
 
 Fields are separated by commas and records by line ends; empty lines are skipped. A field in double
-quotes may hold commas, line breaks and doubled quotes. All quantifiers are possessive, so matching
-takes linear time and constant stack however long a field is.
+quotes may hold commas, line breaks and doubled quotes. Any other quote is an ordinary character,
+and so is an opening quote that is never closed. All quantifiers are possessive, so matching takes
+linear time and constant stack however long a field is.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -33,10 +35,22 @@ def split_records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line, given whether one is at its start."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return text.rlike(rf'\A(?:(?:{_OPENED}"|(?!"))[^,\r\n]*+,)*+{_OPENED}\z')
+
+
+def can_close_quotes(line: Column) -> Column:
+    """Whether the line would end a quoted field that is open at its start."""
+    return F.concat(F.lit('"'), line).rlike(rf'\A{_OPENED}"')
+
+
 def _unquote(field: Column) -> Column:
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inner).otherwise(field)
+    quoted = F.length(F.regexp_extract(field, rf'\A{_OPENED}"', 0))
+    inner = F.replace(F.substring(field, 2, quoted - 2), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.substr(field, quoted + 1))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

@@ -80,6 +80,20 @@ def next_row(*columns: str) -> SlicedFunction:
     )
 
 
+def latest_before(column: str) -> SlicedFunction:
+    """The last non-null value of a column in earlier rows; null if there is none."""
+
+    def latest(value: Column | str, rows: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, -1))
+
+    return SlicedFunction(
+        lambda rows: latest(column, rows),
+        lambda position: F.max_by(column, F.when(F.col(column).isNotNull(), position)),
+        latest,
+        F.coalesce,
+    )
+
+
 def nulls_last(value: Column) -> list[Column]:
     """Sort keys that put ``value`` in ascending order with nulls at the end."""
     return [value.isNull(), value]

@@ -163,7 +163,8 @@ def poll_pairing_export(spark: SparkSession, data_dir: str, target: str | None =
     folder = draft.reserve(PAIRS_CSV)
     write_csv(poll_pairing(spark, data_dir).select(*PAIR_LABELS), folder, PAIR_LABELS)
     draft.publish()
-    records = scan_csv(spark, folder, list(PAIR_LABELS.values())).toDF(*PAIR_LABELS)
+    titles = list(PAIR_LABELS.values())
+    records = scan_csv(spark, folder, titles, keep_empty_text=True).toDF(*PAIR_LABELS)
     return records.select(F.col("male_rank").cast("long").alias("ranking"), *records.columns[1:])
 
 

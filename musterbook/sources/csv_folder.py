@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.csv_text import can_close_quotes, ends_inside_quotes
 from musterbook.operators.joins import lookup_join
-from musterbook.operators.ordering import SlicedWindow, running_sum
-from musterbook.operators.rows import small_table, stack
+from musterbook.operators.ordering import SlicedWindow, latest_before, number_rows, running_sum
+from musterbook.operators.rows import stack
 from musterbook.sources import files
 from musterbook.workspace import materialize, store_sized
 
@@ -23,6 +22,7 @@ RECORDS_BEFORE = "records_before"
 
 # A file's kind is the folder that it lies in, or else its own name.
 _KIND = r"^[^/]*(?=/|\.csv$)"
+_LINE = r"[^\r\n]*+(?:\r\n?|\n)"
 
 
 def _load(spark: SparkSession, folder: str, file_format: str, **options: str) -> DataFrame:
@@ -32,26 +32,58 @@ def _load(spark: SparkSession, folder: str, file_format: str, **options: str) ->
 
 
 def _joined_lines(wanted: Column) -> Column:
-    lines = F.collect_list(F.when(wanted, F.struct("position", "value")))
-    return F.array_join(F.sort_array(lines)["value"], "\n")
+    lines = F.collect_list(F.when(wanted, F.struct("position", "line")))
+    return F.array_join(F.sort_array(lines)["line"], "")
+
+
+def _read_lines(texts: DataFrame, origin: list[Column]) -> DataFrame:
+    """``origin``, an ascending ``position``, and each ``line`` with its LF, CRLF or lone CR."""
+    arrival = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    pieces = F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(_LINE), 0)
+    return (
+        texts.select(*origin, arrival.alias("arrival"), "value")
+        .select("*", F.posexplode(pieces).alias("piece", "line"))
+        .withColumn("position", F.struct("arrival", "piece"))
+        .drop("arrival", "piece", "value")
+    )
 
 
-def _in_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
-    """Regroup the lines of large files into parts of whole records, each under its file's header.
+def _count_records(lines: DataFrame) -> DataFrame:
+    """Add how many of its file's records have ``begun`` with each line; empty lines are dropped.
 
-    A line begins a record if it is not empty and an even number of quotes comes before it. Both
-    that count and the record numbers are running sums, so no task sees more than a slice of a file.
+    A line begins a record unless a quoted field is open at its start. Worked out for both start
+    states, a line either settles the state at its end, or passes it on, perhaps flipped. So the
+    state follows from the last line that settled it and the flips since, and no task needs to see
+    more than a slice of a file.
     """
+    line = F.col("line")
+    from_outside, from_inside = (ends_inside_quotes(line, inside) for inside in (False, True))
+    closing = lines.where(can_close_quotes(line)).groupBy("file_name")
+    last_closing = store_sized(closing.agg(F.max("position").alias("last_closing")))
+    effects = lookup_join(lines, last_closing, "file_name", "left").withColumns(
+        {
+            "flips": (from_outside & ~from_inside).cast("int"),
+            "settles": F.when(from_outside == from_inside, from_outside.cast("int")),
+        }
+    )
     order = SlicedWindow(lines, ["file_name"], ["position"])
-    quoted = lines.withColumn("quotes", F.regexp_count("value", F.lit('"')))
-    outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    flipped = order.compute(effects, keep_slices=True, all_flips=running_sum("flips"))
+    anchored = flipped.withColumn("anchor", F.col("settles") + F.col("all_flips"))
+    parity = F.coalesce("last_anchor", F.lit(0)) + F.col("all_flips") - F.col("flips")
+    # A quote that nothing closes opens no field, so it cannot swallow the rest of the file.
+    gets_closed = F.coalesce(F.col("position") <= F.col("last_closing"), F.lit(False))
+    begins = ~((parity % 2 == 1) & gets_closed)
     marked = (
-        order.compute(quoted, keep_slices=True, quotes_so_far=running_sum("quotes"))
-        .where(~(outside_quotes & F.col("value").isin("", "\r")))
-        .withColumn("begins", outside_quotes.cast("int"))
+        order.compute(anchored, keep_slices=True, last_anchor=latest_before("anchor"))
+        .where(~(begins & line.isin("\n", "\r\n", "\r")))
+        .select(*lines.columns, begins.cast("int").alias("begins"))
     )
-    numbered = materialize(order.compute(marked, begun=running_sum("begins")))
+    return order.compute(materialize(marked), begun=running_sum("begins"))
 
+
+def _in_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
+    """Regroup the lines of large files into parts of whole records, each under its own header."""
+    numbered = materialize(_count_records(lines))
     record_no = F.col("begun") - 1
     before = F.greatest(record_no - 1, F.lit(0))
     part = (before - before % records_per_part).alias(RECORDS_BEFORE)
@@ -64,14 +96,24 @@ def _in_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     )
 
 
+def _relative_name(uri: str, root: str) -> Column:
+    uri_path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(root) + 2)).alias("file_name")
+
+
+def _kind() -> Column:
+    return F.regexp_extract("file_name", _KIND, 0).alias("kind")
+
+
 def _number_files(listing: DataFrame, root: str, required_kinds: Iterable[str]) -> DataFrame:
-    """file_id and file_name, from the list of paths that Spark keeps for every read."""
-    paths = (unquote(urlsplit(uri).path) for uri in listing.inputFiles())
-    names = sorted(path.removeprefix(f"{root}/") for path in paths)
-    if missing := set(required_kinds).difference(re.match(_KIND, name)[0] for name in names):
-        raise ValueError(f"{root} has no CSV file for {', '.join(sorted(missing))}")
-    numbered = enumerate(names, start=1)
-    return small_table(listing.sparkSession, numbered, "file_id bigint, file_name string")
+    """file_name and file_id, numbered from 1 in path order, for every listed file."""
+    names = store_sized(files.input_paths(listing).select(_relative_name("path", root)))
+    if missing := set(required_kinds):
+        found = names.select(_kind()).where(F.col("kind").isin(*missing)).distinct().collect()
+        if missing := missing.difference(row.kind for row in found):
+            raise ValueError(f"{root} has no CSV file for {', '.join(sorted(missing))}")
+    return store_sized(number_rows(names, [], ["file_name"], "file_id", like=names))
 
 
 def read_csv_folder(
@@ -84,15 +126,13 @@ def read_csv_folder(
     """Deliveries from ``<folder>/<kind>.csv`` and ``<folder>/<kind>/**/*.csv``, in path order.
 
     A file of up to ``max_whole_bytes`` is one row. A larger one is read by many tasks and comes as
-    several rows; it must not have a quote inside an unquoted field.
+    several rows, which hold the very records that the whole file would give.
     """
     listing = _load(spark, folder, "binaryFile")
     root = files.absolute_path(spark, folder)
     known = _number_files(listing, root, required_kinds)
-    uri_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     origin = [
-        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+        _relative_name("_metadata.file_path", root),
         F.col("_metadata.file_modification_time").alias("sent_at"),
     ]
 
@@ -104,11 +144,8 @@ def read_csv_folder(
         known.select("file_name").join(listing.select(*origin), "file_name", "left_anti"),
     ]
     if not listing.where(is_large).isEmpty():
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        lines = _load(spark, folder, "text", lineSep="\n").where(is_large)
-        lines = materialize(lines.select(*origin, position.alias("position"), "value"))
-        contents.append(_in_parts(lines, records_per_part))
+        lines = _read_lines(_load(spark, folder, "text", lineSep="\n").where(is_large), origin)
+        contents.append(_in_parts(materialize(lines), records_per_part))
     # The kind is read off the path, so a filter on it skips other files without opening them.
-    kind = F.regexp_extract("file_name", _KIND, 0).alias("kind")
-    numbered = lookup_join(stack(contents).select(kind, "*"), known, "file_name")
+    numbered = lookup_join(stack(contents).select(_kind(), "*"), known, "file_name")
     return numbered.select("file_id", *numbered.drop("file_id").columns).fillna(0)

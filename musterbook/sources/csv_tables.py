@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.sources import files
+
 # Quotes are doubled, a backslash is ordinary, and white space belongs to the field.
 _DIALECT = {
     "header": True,
@@ -31,16 +33,21 @@ def write_csv(
 
 
 def scan_csv(
-    spark: SparkSession, path: str, titles: Sequence[str], quoted_line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    titles: Sequence[str],
+    quoted_line_breaks: bool = True,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read the columns with the given header titles as text, in the order given.
 
-    Other columns and empty lines are ignored, and an unquoted empty field is null. A missing
+    Other columns and empty lines are ignored. An empty field is null, though with
+    ``keep_empty_text`` a quoted one is the empty text that :func:`write_csv` meant by it. A missing
     column, a file with a different header or a record of the wrong width is an error. Without
     ``quoted_line_breaks``, Spark can split one large file over many tasks.
     """
     rows = spark.read.csv(
-        str(path),
+        files.literal_pattern(path),
         multiLine=quoted_line_breaks,
         enforceSchema=False,
         mode="FAILFAST",
@@ -50,4 +57,7 @@ def scan_csv(
     )
     if missing := [title for title in titles if title not in rows.columns]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return rows.select(*(F.col("`" + title.replace("`", "``") + "`") for title in titles))
+    fields = [F.col("`" + title.replace("`", "``") + "`") for title in titles]
+    if not keep_empty_text:
+        fields = [F.nullif(field, F.lit("")) for field in fields]
+    return rows.select(*fields).toDF(*titles)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,6 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def input_paths(scan: DataFrame) -> DataFrame:
+    """A row with the ``path`` of each file that Spark listed for a scan, even of an empty one."""
+    spark = scan.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark).toDF("path")
+
+
 def literal_pattern(path: str) -> str:
     """A glob pattern that matches just this path, whatever characters it holds."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))

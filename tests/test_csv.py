@@ -5,6 +5,7 @@ The damaged and oddly quoted files in here are made up for the tests.
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -88,6 +89,33 @@ def test_a_folder_reads_the_same_whole_or_in_parts(spark, tmp_path, max_whole_by
     assert numbered == list(enumerate(sorted([*skills, "other.csv"]), start=1))
 
 
+def read_in_parts(spark, folder: str, max_whole_bytes: int):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        return read_csv_folder(spark, folder, (), max_whole_bytes, records_per_part=10)
+
+
+@pytest.mark.parametrize("max_whole_bytes", [10**6, 700, 0])
+def test_stray_quotes_and_line_ends_mean_the_same_at_any_size(spark, tmp_path, max_whole_bytes):
+    rng = random.Random(3)
+    pieces = [*'ab,,,""\n\n\r', "\r\n", '""', '6" nail', ',"x\n\ny",']
+    # The last line closes whatever field is still open.
+    texts = ["".join(rng.choices(pieces, k=40 * n)) + '\nz"\n' for n in range(25)]
+    header = "char_id,personal_skill,description\r"
+    skills = {f"skills/{number:02}.csv": header + text for number, text in enumerate(texts)}
+    delivered = read_in_parts(spark, write_files(tmp_path, skills), max_whole_bytes)
+    assert records_of(delivered, SKILLS, "file_name") == parsed(skills, SKILLS)
+
+
+@pytest.mark.parametrize("stray, field", [('6" nail', '"two\nlines"'), ('"unclosed', "plain")])
+def test_a_stray_quote_leaves_the_parts_balanced(spark, tmp_path, stray, field):
+    content = f"char_id,personal_skill,description\nA,{stray},c\n" + f"B,b,{field}\n" * 59
+    folder = write_files(tmp_path, {"skills.csv": content})
+    whole, parts = (read_in_parts(spark, folder, limit) for limit in (10**6, 0))
+    assert parts.count() == 6
+    assert records_of(parts, SKILLS) == records_of(whole, SKILLS)
+    assert [row[1] for row in records_of(whole, SKILLS)] == [*range(1, 61)]
+
+
 def test_the_scan_reports_files_that_lack_a_column(spark, tmp_path):
     source = write_files(
         tmp_path / "source",
@@ -126,8 +154,17 @@ def test_odd_text_survives_writing_and_scanning(spark, tmp_path):
     rows = [(str(number), text, text) for number, text in enumerate(texts)]
     labels = {"text": "Text (a.b)"}
     table = small_table(spark, rows, "n string, text string, last string")
-    write_csv(table, tmp_path / "out", labels)
-    assert rows_of(scan_csv(spark, tmp_path / "out", ["n", "Text (a.b)", "last"])) == sorted(rows)
+    write_csv(table, tmp_path / "out [a]", labels)
+    titles = ["n", "Text (a.b)", "last"]
+    scanned = scan_csv(spark, tmp_path / "out [a]", titles, keep_empty_text=True)
+    assert rows_of(scanned) == sorted(rows)
+
+
+def test_nulls_survive_as_empty_fields(spark, tmp_path):
+    table = small_table(spark, [("1", None), ("2", ""), ("3", "NULL")], "n string, text string")
+    write_csv(table, tmp_path / "out", null_text="")
+    expected = [("1", None), ("2", None), ("3", "NULL")]
+    assert rows_of(scan_csv(spark, tmp_path / "out", ["n", "text"])) == expected
 
 
 def test_a_scan_binds_by_title_and_fails_on_a_missing_one(spark, tmp_path):
