@@ -157,12 +157,12 @@ def approx_cohort_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_pairing_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Save the pairing as CSV in rank order, and return the records as a reader of it sees them.
 
-    The files replace the ``pairs_csv`` output of ``target``. A missing partner reads NULL.
+    The files replace those in ``<target>/exports/pairs_csv``. A missing partner reads NULL.
     """
     draft = Draft(spark, output_folder(spark, target, "pairs"), amend=True)
-    folder = draft.reserve(PAIRS_CSV)
-    write_csv(poll_pairing(spark, data_dir).select(*PAIR_LABELS), folder, PAIR_LABELS)
-    draft.publish()
+    pairs = poll_pairing(spark, data_dir).select(*PAIR_LABELS)
+    write_csv(pairs, draft.reserve_export(PAIRS_CSV), PAIR_LABELS)
+    (folder,) = draft.publish().folders(PAIRS_CSV)
     titles = list(PAIR_LABELS.values())
     records = scan_csv(spark, folder, titles, keep_empty_text=True).toDF(*PAIR_LABELS)
     return records.select(F.col("male_rank").cast("long").alias("ranking"), *records.columns[1:])
@@ -171,12 +171,12 @@ def poll_pairing_export(spark: SparkSession, data_dir: str, target: str | None =
 def poll_files_to_pairing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The whole poll job: delivered CSV files in; checked tables and the pairs as CSV out.
 
-    ``target`` gets ``votes``, ``gender``, ``quarantine`` and ``pairs_csv`` in one release.
+    ``target`` gets ``votes``, ``gender``, ``quarantine`` and ``exports/pairs_csv`` in one release.
     """
     draft = draft_database(spark, POLL, source, output_folder(spark, target, "poll-pairs"))
     cohorts = draft.read(GENDER.name).select(*ENTRY, single_gender().alias("cohort")).dropna()
     entries = draft.read(VOTES.name).join(cohorts, list(ENTRY))
     pairs = materialize(_overall_pairs(entries).select(*PAIR_LABELS))
-    write_csv(pairs, draft.reserve(PAIRS_CSV), PAIR_LABELS)
+    write_csv(pairs, draft.reserve_export(PAIRS_CSV), PAIR_LABELS)
     draft.publish()
     return pairs

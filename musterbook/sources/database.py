@@ -5,37 +5,53 @@ adds a small numbered release file that names the folders of every table::
 
     <root>/releases/0000000002.json
     <root>/data/<draft>/<table>/part-...
+    <root>/exports/<name>/part-...
 
 Readers follow the highest release. A job that stops early leaves the previous one readable, and
-nothing is ever overwritten or deleted. A database has one writer at a time.
+nothing is ever overwritten. Exports are for readers that know nothing of releases, so publishing
+moves them to a fixed path and their predecessors into ``data``. A database has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from musterbook.operators.rows import stack
 from musterbook.schema import check_identifier
 from musterbook.sources import files
 
 MERGE_PERIOD = 16
 
 
+def _release_path(root: str, number: int) -> str:
+    return f"{root}/releases/{number:010d}.json"
+
+
+def _latest_release(spark: SparkSession, root: str) -> int:
+    """Releases are numbered without gaps, so a few probes find the last; 0 if there is none."""
+    number, step = 0, 1
+    while files.exists(spark, _release_path(root, step)):
+        number, step = step, 2 * step
+    while step := step // 2:
+        number += step * files.exists(spark, _release_path(root, number + step))
+    return number
+
+
 class Database:
     """The release of ``root`` that was current when this object was made."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.number = 0
+        self.number = _latest_release(spark, self.root)
         self.notes: dict = {}
         self._outputs: dict[str, dict] = {}
-        if latest := files.last_name(spark, f"{files.literal_pattern(self.root)}/releases/*.json"):
-            release = json.loads(files.read_text(spark, f"{self.root}/releases/{latest}"))
-            self.number = release["number"]
+        if self.number:
+            release = json.loads(files.read_text(spark, _release_path(self.root, self.number)))
             self.notes = release["notes"]
             self._outputs = release["outputs"]
 
@@ -64,7 +80,10 @@ class Database:
         if "schema" not in self._outputs[name]:
             raise ValueError(f"{name!r} is not a table; its files are in {folders[0]}")
         schema = StructType.fromJson(self._outputs[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*map(files.literal_pattern, folders))
+        reader, patterns = self.spark.read.schema(schema), map(files.literal_pattern, folders)
+        if not self._outputs[name].get("partitioned"):
+            return reader.parquet(*patterns)
+        return stack(reader.parquet(pattern) for pattern in patterns).select(*schema.names)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier releases and abandoned drafts, for a retention policy to remove."""
@@ -87,24 +106,29 @@ class Draft(Database):
     def __init__(self, spark: SparkSession, root: str, amend: bool = False):
         super().__init__(spark, root)
         self.number += 1
-        self._folder = f"data/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        self.own_folder = files.OwnFolder(spark, f"{self.root}/data", f"{self.number:010d}")
+        self._exports: dict[str, str] = {}
         if not amend:
             self.notes, self._outputs = {}, {}
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return the table as stored."""
-        rows.write.parquet(self.reserve(name))
-        self._outputs[name].update(schema=rows.schema.jsonValue(), writes=1)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return the table as stored.
+
+        A filter on the column ``partition_by`` then skips the files of its other values.
+        """
+        rows.write.parquet(self.reserve(name), partitionBy=partition_by)
+        schema = rows.schema.jsonValue()
+        self._outputs[name].update(schema=schema, writes=1, partitioned=bool(partition_by))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add ``rows`` to a table.
 
         So that a stream does not pile up small files, folders merge as digits carry in a counter:
         every 16th write absorbs the 15 before it, every 256th also the 15 merged ones, and so on.
         """
         if name not in self:
-            self.write(name, rows)
+            self.write(name, rows, partition_by)
             return
         earlier = self._outputs[name]
         kept, counter = len(earlier["folders"]), earlier["writes"] + 1
@@ -112,16 +136,22 @@ class Draft(Database):
             kept, counter = kept - (MERGE_PERIOD - 1), counter // MERGE_PERIOD
         if absorbed := self.folders(name)[kept:]:
             rows = rows.unionByName(self._scan(name, absorbed))
-        self.write(name, rows)
+        self.write(name, rows, partition_by)
         folders = earlier["folders"][:kept] + self._outputs[name]["folders"]
         self._outputs[name].update(folders=folders, writes=earlier["writes"] + 1)
 
     def reserve(self, name: str) -> str:
-        """A new folder for an output that is not a table, such as an export or a model."""
+        """A new folder for an output that is not a table, such as a model."""
         check_identifier(name)
-        self._outputs[name] = {"folders": [f"{self._folder}/{name}"]}
+        self._outputs[name] = {"folders": [f"data/{self.own_folder.name}/{name}"]}
         return self.folders(name)[0]
 
+    def reserve_export(self, name: str) -> str:
+        """A new folder whose files will be found in ``exports/<name>`` once published."""
+        self._exports[name] = self.reserve(name)
+        self._outputs[name] = {"folders": [f"exports/{name}"]}
+        return self._exports[name]
+
     def omit(self, name: str) -> None:
         """Leave an output out of this release. Its files stay for readers of earlier ones."""
         self._outputs.pop(name, None)
@@ -129,11 +159,35 @@ class Draft(Database):
     def publish(self) -> Database:
         """Switch readers over to this release. Fails if another writer got there first."""
         release = {"number": self.number, "notes": self.notes, "outputs": self._outputs}
-        path = f"{self.root}/releases/{self.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(release))
+        files.create_text(self.spark, _release_path(self.root, self.number), json.dumps(release))
+        for name, written in self._exports.items():
+            (fixed,) = self.folders(name)
+            if files.exists(self.spark, fixed):
+                files.move(self.spark, fixed, f"{self.own_folder.path}/replaced-{name}")
+            files.move(self.spark, written, fixed)
         return Database(self.spark, self.root)
 
 
+class Retention:
+    """Keeps a job that publishes many releases from piling up its own superseded tables.
+
+    Only folders that the job's drafts wrote are removed, once none of its last ``releases`` uses
+    them. What earlier runs left is listed by :meth:`Database.unused_folders`.
+    """
+
+    def __init__(self, releases: int):
+        if releases < 1:
+            raise ValueError("at least the current release must be kept")
+        self._recent: deque[set[str]] = deque(maxlen=releases)
+        self._written: list[files.OwnFolder] = []
+
+    def after_publishing(self, draft: Draft) -> None:
+        self._recent.append({folder for name in draft.names for folder in draft.folders(name)})
+        in_use = set().union(*self._recent)
+        written = [*self._written, draft.own_folder]
+        self._written = [folder for folder in written if not folder.remove(sparing=in_use)]
+
+
 def publish_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Replace one table of a database, keep its others, and return the table as stored."""
     draft = Draft(rows.sparkSession, root, amend=True)

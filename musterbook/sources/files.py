@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,13 +55,6 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -84,16 +78,33 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
 class OwnFolder:
-    """A folder under ``parent`` that this object makes, under a name nobody else can have.
+    """A new folder under ``parent``, with a name that nobody but this object can have given it.
 
     It is the only kind of path that the library removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
-
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+        self._spark = spark
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self, sparing: Collection[str] = ()) -> bool:
+        """Remove the folder, or all of it but the entries at those paths; say if it is gone."""
+        file_system, location = _locate(self._spark, self.path)
+        if not any(path.startswith(f"{self.path}/") for path in sparing):
+            file_system.delete(location, True)
+            return True
+        for entry in file_system.listStatus(location):
+            if f"{self.path}/{entry.getPath().getName()}" not in sparing:
+                file_system.delete(entry.getPath(), True)
+        return False

@@ -182,11 +182,11 @@ def test_a_scan_fails_on_another_header_or_a_short_record(spark, tmp_path, secon
 
 
 def test_an_export_is_sorted_and_replaces_the_last(spark, small_data, awkward_data, tmp_path):
-    pairings.poll_pairing_export(spark, small_data, str(tmp_path))
+    target = str(tmp_path / "exp [a]")
+    pairings.poll_pairing_export(spark, small_data, target)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        returned = rows_of(pairings.poll_pairing_export(spark, awkward_data, str(tmp_path)))
-    (folder,) = Database(spark, tmp_path).folders(pairings.PAIRS_CSV)
-    parts, records = sorted(Path(folder).glob("*.csv")), []
+        returned = rows_of(pairings.poll_pairing_export(spark, awkward_data, target))
+    parts, records = sorted(Path(target, "exports", "pairs_csv").glob("*.csv")), []
     for part in parts:
         header, *lines = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
         assert header == list(pairings.PAIR_LABELS.values())
