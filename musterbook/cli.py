@@ -34,7 +34,7 @@ _OPTION_READERS: dict[type, Callable[[str], object]] = {
     float: float,
     datetime: datetime.fromisoformat,
     tuple: lambda text: tuple(text.split(",")),
-    Pace: lambda text: Pace(interval=text),
+    Pace: Pace.parse,
 }
 
 

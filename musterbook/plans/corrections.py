@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.datasets import ENTRY
+from musterbook.datasets import ENTRY, POLL_VOTES, VOTES
 from musterbook.functions.columns import all_present
 from musterbook.operators.revisions import replace_by_key, version_history, winning_reports
 from musterbook.operators.rows import last_per_key
@@ -19,18 +19,35 @@ SETTLED = "settled_votes"
 RECENT = "recent_votes"
 LAST_MERGE = "last_merge"
 MAX_RECENT_SHARE = 0.1
+GAME_BUCKETS = 16
 CORRECTIONS_FROM = datetime(2025, 4, 1, tzinfo=UTC)
 
+_BUCKET = "game_bucket"
 _NUMBERS = ("ranking", "votes")
 _RECENCY = ("reported_at", "row_id")
 
 
-def standing_votes(database: Database) -> DataFrame:
-    """The stored votes table: each entry with the report that currently stands."""
-    settled = database.read(SETTLED)
+def _game_bucket() -> Column:
+    return F.pmod(F.hash("game"), F.lit(GAME_BUCKETS)).alias(_BUCKET)
+
+
+def _settle(draft: Draft, entries: DataFrame) -> DataFrame:
+    return draft.write(SETTLED, entries.select("*", _game_bucket()), _BUCKET).drop(_BUCKET)
+
+
+def standing_votes(database: Database, near: DataFrame | None = None) -> DataFrame:
+    """The stored votes table: each entry with the report that currently stands.
+
+    The table is partitioned by a hash of the game. With ``near``, only the partitions that hold
+    the games of those rows are read.
+    """
+    buckets = list(range(GAME_BUCKETS))
+    if near is not None:
+        buckets = [bucket for (bucket,) in near.select(_game_bucket()).distinct().collect()]
+    settled = database.read(SETTLED).where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
     if RECENT not in database:
         return settled
-    return replace_by_key(settled, database.read(RECENT), ENTRY)
+    return replace_by_key(settled, database.read(RECENT).where(_game_bucket().isin(buckets)), ENTRY)
 
 
 def upsert_reports(draft: Draft, reports: DataFrame) -> DataFrame:
@@ -45,14 +62,14 @@ def upsert_reports(draft: Draft, reports: DataFrame) -> DataFrame:
     reports = reports.where(all_present([*ENTRY, "reported_at"]))
     reports = reports.select(*ENTRY, *_NUMBERS, *_RECENCY)
     if SETTLED not in draft:
-        return draft.write(SETTLED, last_per_key(reports, ENTRY, _RECENCY))
-    stored = standing_votes(draft)
+        return _settle(draft, last_per_key(reports, ENTRY, _RECENCY))
+    stored = standing_votes(draft, near=reports)
     winners = draft.write(LAST_MERGE, winning_reports(stored, reports, ENTRY, _RECENCY, _NUMBERS))
     recent = draft.read(RECENT) if RECENT in draft else stored.limit(0)
     if recent.count() + winners.count() <= MAX_RECENT_SHARE * draft.read(SETTLED).count():
         draft.write(RECENT, replace_by_key(recent, winners, ENTRY))
     else:
-        draft.write(SETTLED, replace_by_key(stored, winners, ENTRY))
+        _settle(draft, replace_by_key(standing_votes(draft), winners, ENTRY))
         draft.omit(RECENT)
     return winners
 
@@ -87,8 +104,12 @@ def poll_revision_history(
 ) -> DataFrame:
     """Every version of each entry's numbers with the period in which it held.
 
-    The versions are stored in ``target`` as ``vote_history``.
+    The versions are stored in ``target`` as ``vote_history``. A poll that was loaded from CSV
+    files is refused, since its rows say nothing about when they were reported.
     """
+    loaded = Database(spark, data_dir)
+    if VOTES.name in loaded and POLL_VOTES.name not in loaded:
+        raise ValueError(f"the votes in {data_dir} have no times, so they have no history")
     reports = read_table(spark, data_dir, "poll_votes")
     history = version_history(reports, ENTRY, "reported_at", "row_id", _NUMBERS)
     return publish_table(history, output_folder(spark, target, "vote-history"), "vote_history")

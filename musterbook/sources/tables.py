@@ -105,12 +105,10 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
         database.read(name).createOrReplaceTempView(name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a raw table as a stream of arriving Parquet files."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
+    """Read a raw table, which must exist, as a stream of arriving Parquet files."""
+    if not files.exists(spark, path := table_path(data_dir, name)):
+        raise FileNotFoundError(f"{path} does not exist, and only Parquet tables can be streamed")
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).options(**options)
     # The file source takes a plain path only if it is a folder; a pattern also matches one file.
     return reader.parquet(table_path(files.literal_pattern(data_dir), "{" + name + "}"))

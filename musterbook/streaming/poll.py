@@ -26,6 +26,7 @@ STANDINGS = "standings"
 MATCHES = "matches"
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_WEEK = 7 * 24 * _MICROS_PER_HOUR
 
 
 def stream_csv_ingest(
@@ -68,14 +69,14 @@ def stream_poll_standings(
 
     def update(draft: Draft, reports: DataFrame) -> None:
         changed = upsert_reports(draft, reports)
-        entries = standing_votes(draft)
         if STANDINGS in draft:
             games = store_sized(changed.select("game").distinct())
+            entries = standing_votes(draft, near=games)
             fresh = _standings(lookup_join(entries, games, "game", "left_semi"))
             kept = draft.read(STANDINGS).join(games, "game", "left_anti")
             draft.write(STANDINGS, fresh.unionByName(kept))
         else:
-            draft.write(STANDINGS, _standings(entries))
+            draft.write(STANDINGS, _standings(standing_votes(draft)))
 
     reports = pace.read(spark, data_dir, "poll_votes").where(F.col("votes").isNotNull())
     folder = output_folder(spark, target, "standings")
@@ -112,7 +113,7 @@ def stream_poll_gender_join(
     """Append to ``matches`` every vote and gender report of one entry at most ``hours`` apart.
 
     Since no report may ever be forgotten, past reports are kept in tables rather than in stream
-    state. A batch reads back only the stretch of time that it can match.
+    state. They are partitioned by week, and a batch reads back only the weeks that it can match.
     """
     tolerance = hours * _MICROS_PER_HOUR
 
@@ -127,18 +128,21 @@ def stream_poll_gender_join(
 
     votes, gender = feed("poll_votes", "vote_row_id"), feed("poll_gender", "gender_row_id")
 
+    def week(shift: int = 0) -> Column:
+        return F.floor((F.col("micros") + shift) / _MICROS_PER_WEEK).alias("week")
+
     def update(draft: Draft, reports: DataFrame) -> None:
         new_votes = reports.where(F.col("vote_row_id").isNotNull()).select(*votes.columns)
         new_gender = reports.where(F.col("gender_row_id").isNotNull()).select(*gender.columns)
         sides = [(new_votes, new_gender)]
         if MATCHES in draft:
-            earliest, latest = reports.agg(F.min("micros"), F.max("micros")).first()
-            in_reach = F.col("micros").between(earliest - tolerance, latest + tolerance)
+            weeks = reports.select(F.explode(F.sequence(week(-tolerance), week(tolerance))))
+            in_reach = F.col("week").isin([number for (number,) in weeks.distinct().collect()])
             sides.append((new_votes, draft.read("seen_gender").where(in_reach)))
             sides.append((draft.read("seen_votes").where(in_reach), new_gender))
         draft.append(MATCHES, stack(_match_reports(*pair, tolerance) for pair in sides))
-        draft.append("seen_votes", new_votes)
-        draft.append("seen_gender", new_gender)
+        draft.append("seen_votes", new_votes.select("*", week()), "week")
+        draft.append("seen_gender", new_gender.select("*", week()), "week")
 
     folder = output_folder(spark, target, "matches")
     return maintain(stack([votes, gender]), update, folder, pace).read(MATCHES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.rows import small_table
 from musterbook.session import temporary_settings
-from musterbook.sources.database import Database, Draft
+from musterbook.sources import files
+from musterbook.sources.database import Database, Draft, Retention
 from musterbook.sources.tables import stream_table
-from musterbook.workspace import runs_in_one_process, task_count
+from musterbook.workspace import runs_in_one_process, scratch_space, task_count
 
 _LAST_BATCH = "last_batch"
+_STREAM_ID = "stream_id"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,13 +30,61 @@ class Pace:
 
     Without ``interval`` it works off what has arrived and returns; run again on the same target,
     it carries on from there. With one, such as '30 seconds', it runs until it is stopped.
+
+    A batch takes ``files_per_batch`` files if that is set, and else about ``bytes_per_batch``. With
+    ``keep_releases``, a run removes the tables it wrote once they are that many releases old.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    bytes_per_batch: int = 4 << 30
+    keep_releases: int | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> Pace:
+        """From an interval and settings, as in '30 seconds,files_per_batch=9,keep_releases=2'."""
+        parts = [part.strip().partition("=") for part in text.split(",")]
+        numbers = {name: int(value) for name, is_setting, value in parts if is_setting}
+        if unknown := set(numbers).difference(vars(cls())):
+            raise ValueError(f"a pace has no setting {', '.join(sorted(unknown))}")
+        intervals = [name for name, is_setting, _ in parts if not is_setting]
+        return cls(**{"interval": intervals[0] if intervals else None, **numbers})
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        return stream_table(spark, data_dir, table, self.files_per_batch)
+        if self.files_per_batch:
+            return stream_table(spark, data_dir, table, maxFilesPerTrigger=self.files_per_batch)
+        return stream_table(spark, data_dir, table, maxBytesPerTrigger=self.bytes_per_batch)
+
+
+class ProgressMismatch(ValueError):
+    """A target's tables and its ``progress`` folder do not belong together."""
+
+    def __init__(self, target: str, problem: str):
+        super().__init__(f"{target}/progress {problem}; restore both or use a new target")
+
+
+def _stream_id(spark: SparkSession, target: str) -> str | None:
+    metadata = f"{target}/progress/metadata"
+    if not files.exists(spark, metadata):
+        return None
+    return json.loads(files.read_text(spark, metadata))["id"]
+
+
+def _check_progress(database: Database) -> None:
+    """Batch numbers mean something only together with the checkpoint that issued them."""
+    spark, target = database.spark, database.root
+
+    def last_logged(log: str) -> int:
+        names = files.list_names(spark, f"{target}/progress/{log}")
+        return max(map(int, filter(str.isdigit, names)), default=-1)
+
+    if _LAST_BATCH not in database.notes:
+        if last_logged("commits") >= 0:
+            raise ProgressMismatch(target, "records batches whose tables are gone")
+    elif database.notes.get(_STREAM_ID, "") != _stream_id(spark, target):
+        raise ProgressMismatch(target, "is missing or belongs to another stream")
+    elif last_logged("offsets") < database.notes[_LAST_BATCH]:
+        raise ProgressMismatch(target, "is older than the tables")
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -49,8 +100,12 @@ def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Data
     """Apply ``update`` to ``target`` for each batch of ``stream``.
 
     A batch's tables and its number are published in one step. If the job stops before that, the
-    batch is redone from the previous release; if it stops after, the replay is recognized.
+    batch is redone from the previous release; if it stops after, the replay is recognized. Tables
+    and progress that do not belong together raise :class:`ProgressMismatch` before anything runs.
     """
+    spark = stream.sparkSession
+    _check_progress(Database(spark, target))
+    retention = Retention(pace.keep_releases) if pace.keep_releases else None
 
     def apply(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -58,16 +113,20 @@ def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Data
             # Every batch is read in full, even a replayed one: that is what commits stream state.
             has_rows = batch.count() > 0
             draft = Draft(batch.sparkSession, target, amend=True)
-            if has_rows and number > draft.notes.get(_LAST_BATCH, -1):
-                update(draft, batch)
-                draft.notes[_LAST_BATCH] = number
+            # Even an empty first batch is published, which ties the tables to this stream.
+            if (has_rows or number == 0) and number > draft.notes.get(_LAST_BATCH, -1):
+                if has_rows or not draft.names:
+                    with scratch_space(batch.sparkSession):
+                        update(draft, batch)
+                draft.notes.update({_LAST_BATCH: number, _STREAM_ID: _stream_id(spark, target)})
                 draft.publish()
+                if retention:
+                    retention.after_publishing(draft)
         finally:
             batch.unpersist()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)
-    spark = stream.sparkSession
     with temporary_settings(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{target}/progress").start()
     query.awaitTermination()

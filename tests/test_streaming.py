@@ -1,6 +1,7 @@
 """Batch boundaries, arrival order, stops and replays do not change a streaming job's result."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -8,14 +9,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from musterbook.plans import csv_checks
+from musterbook.plans import corrections, csv_checks
+from musterbook.sources import files
 from musterbook.sources.database import Database, Draft
-from musterbook.sources.tables import table_path
+from musterbook.sources.tables import read_table, table_path
 from musterbook.streaming import poll, reclasses, requests, results_sql, runner
 from musterbook.streaming.runner import Pace
+from musterbook.workspace import shared_folder
 from tests import made_up
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, write_files
 
 JOBS = {
     poll.stream_csv_ingest: ["csv_files"],
@@ -103,3 +107,59 @@ def test_a_cluster_keeps_its_state_on_disk(spark, monkeypatch, awkward_data, tmp
     result = requests.stream_request_windows(spark, awkward_data, str(tmp_path))
     assert_matches_sql(result, awkward_data, results_sql.STREAM_REQUEST_WINDOWS)
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
+
+
+def test_tables_and_progress_that_do_not_belong_together_are_refused(spark, tmp_path):
+    data_dir, asked = tmp_path / "data", made_up.awkward_tables(seed=23)["levelup_requests"]
+
+    def run(target: str):
+        return requests.stream_request_windows(spark, str(data_dir), str(tmp_path / target))
+
+    arrive(data_dir, "levelup_requests", asked[:50], 0)
+    run("own")
+    shutil.copytree(tmp_path / "own", tmp_path / "earlier")
+    arrive(data_dir, "levelup_requests", asked[50:], 1)
+    run("own")
+    run("foreign")
+    for tables, progress in [("own", None), ("own", "foreign"), ("own", "earlier"), (None, "own")]:
+        mixed = tmp_path / f"{tables}-{progress}"
+        if tables:
+            shutil.copytree(tmp_path / tables, mixed, ignore=shutil.ignore_patterns("progress"))
+        if progress:
+            shutil.copytree(tmp_path / progress / "progress", mixed / "progress")
+        with pytest.raises(runner.ProgressMismatch):
+            run(mixed.name)
+        assert Database(spark, mixed).number == (2 if tables else 0)
+
+
+@pytest.mark.parametrize("job", [poll.stream_poll_standings, poll.stream_csv_ingest])
+def test_a_wrong_source_raises_and_publishes_nothing(spark, tmp_path, job):
+    source = write_files(tmp_path / "source", {"votes.csv": "ranking,char_id,game,votes\n"})
+    with pytest.raises(FileNotFoundError, match="only Parquet tables"):
+        job(spark, source, str(tmp_path / "target"))
+    assert not (tmp_path / "target").exists()
+
+
+def test_a_backlog_is_worked_off_in_small_batches_that_leave_few_folders(spark, tmp_path):
+    data_dir, target = tmp_path / "data", tmp_path / "target"
+    shared = Path(files.absolute_path(spark, shared_folder(spark)))
+    lookups = {*shared.rglob("lookup-*")}
+    reports = made_up.awkward_tables(seed=24)["poll_votes"]
+    for number in range(5):
+        arrive(data_dir, "poll_votes", reports[number::5], number)
+    pace = Pace.parse("bytes_per_batch=1, keep_releases=1")
+    standings = poll.stream_poll_standings(spark, str(data_dir), str(target), pace)
+    assert_matches_sql(standings, str(data_dir), results_sql.STREAM_POLL_STANDINGS)
+    database = Database(spark, target)
+    assert database.number == 5 and database.unused_folders() == []
+    assert {*shared.rglob("lookup-*")} == lookups
+
+
+def test_a_batch_reads_only_the_partitions_of_its_games(spark, small_data, tmp_path):
+    reports = read_table(spark, small_data, "poll_votes")
+    database = corrections.merge_reports(reports, str(tmp_path))
+    everything = corrections.standing_votes(database)
+    in_game = F.col("game") == everything.first().game
+    near = corrections.standing_votes(database, reports.where(in_game))
+    assert near.count() < everything.count() / 2
+    assert rows_of(near.where(in_game)) == rows_of(everything.where(in_game))
