@@ -245,9 +245,26 @@ POLL_REPORTS = Dataset("poll_reports", (POLL_VOTES, POLL_GENDER))
 CAMPAIGN = Dataset("campaign", (CLASS_LIST, CLASS_STATS, WEAPON_TYPES, *HAND_KEPT_TABLES, SKILLS))
 FULL = Dataset("full", (*CAMPAIGN.tables, *POLL.tables))
 
+# An edition is the campaign as delivered CSV files, even where the source also has raw tables.
+EDITION_CLASSES = replace(CLASS_LIST, file="classes", deliveries="catalog_files")
+EDITION_CHARACTER_LISTS = (
+    replace(CHARACTER_ROSTER, file="characters", deliveries="roster_files"),
+    *(replace(table, deliveries="roster_files") for table in (RECLASSES, *STAT_LISTS)),
+)
+_CLASS_DETAILS = (CLASS_STATS, WEAPON_TYPES, CLASS_PROMOTIONS, CLASS_WEAPONS)
+EDITION = Dataset(
+    "edition",
+    (
+        EDITION_CLASSES,
+        *(replace(table, deliveries="catalog_files") for table in _CLASS_DETAILS),
+        *EDITION_CHARACTER_LISTS,
+        replace(SKILLS, deliveries="csv_files"),
+    ),
+)
+
 DATASETS = {
     dataset.name: dataset
-    for dataset in (POLL, POLL_REPORTS, ROSTER, PERSONAL_SKILLS, CAMPAIGN, FULL)
+    for dataset in (POLL, POLL_REPORTS, ROSTER, PERSONAL_SKILLS, CAMPAIGN, FULL, EDITION)
 }
 
 

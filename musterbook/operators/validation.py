@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from musterbook.functions.columns import all_present, any_of, constant_array
 from musterbook.functions.conversion import conversion_problem, convert
 from musterbook.operators.joins import lookup_join
-from musterbook.operators.rows import first_per_key
 from musterbook.schema import ExclusiveFlags, Field, ForeignKey, ParentRule, RowRule, Table
-from musterbook.workspace import materialize
+from musterbook.workspace import concurrently, store_sized
 
 REQUIRED = "required"
 TYPE = "type"
@@ -104,6 +103,21 @@ def _with_probes(
     return probed
 
 
+def store_lookups(parents: Parents, tables: Sequence[Table]) -> dict[str, DataFrame]:
+    """Each parent reduced, once for all of ``tables``, to the distinct values that they consult."""
+    consulted: dict[str, set[str]] = {}
+    for table in tables:
+        for link in table.foreign_keys:
+            consulted.setdefault(link.parent, set()).update(link.parent_columns)
+        for rule in table.row_rules:
+            if isinstance(rule, ParentRule):
+                columns = (*rule.link.parent_columns, rule.flag)
+                consulted.setdefault(rule.link.parent, set()).update(columns)
+    lookups = [parents[name].select(*sorted(consulted[name])).distinct() for name in consulted]
+    stored = concurrently(lookups[0].sparkSession, store_sized, lookups) if lookups else []
+    return dict(zip(consulted, stored))
+
+
 def _foreign_key_check(link: ForeignKey) -> Check:
     dangling = all_present(link.columns) & F.col(_probe(link)).isNull()
     message = f"{', '.join(link.columns)} not found in {link.parent}"
@@ -341,10 +355,12 @@ def screen(
     Only rows that pass all other rules compete for a key, so a faulty row does not block a later
     sound one.
     """
-    marked = materialize(mark_faults(rows, table, parents))
+    marked = store_sized(mark_faults(rows, table, parents))
     sound = marked.where(F.col("rule_name").isNull()).select(*rows.columns)
+    # Only the key columns are read to find repeated keys, and those are usually few.
     shared, key_check = _key_check(sound, table, order)
-    later = lookup_join(sound, shared, table.key).where(key_check.failed)
-    repeats = later.select(*rows.columns, *_first_failure([key_check]))
+    claims = lookup_join(sound, store_sized(shared), table.key, "left")
+    is_repeat = F.coalesce(key_check.failed, F.lit(False))
+    repeats = claims.where(is_repeat).select(*rows.columns, *_first_failure([key_check]))
     rejected = marked.where(F.col("rule_name").isNotNull()).unionByName(repeats)
-    return first_per_key(sound, table.key, order), rejected
+    return claims.where(~is_repeat).select(*rows.columns), rejected

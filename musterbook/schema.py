@@ -128,6 +128,8 @@ class Table:
 
     ``file`` is what its CSV files are called where that differs from its name. The raw Parquet form
     of a ``trusted`` table comes from a database that enforces its rules, and loads unchecked.
+    A table with ``deliveries`` always loads from CSV: from the files in the source's table of that
+    name, or else from those in the source folder.
     """
 
     name: str
@@ -138,6 +140,7 @@ class Table:
     shared_list: SharedList | None = None
     file: str | None = None
     trusted: bool = False
+    deliveries: str | None = None
 
     def __post_init__(self) -> None:
         check_identifier(self.name)
@@ -212,7 +215,8 @@ class Dataset:
             if unknown := set(headers).difference(tables[name].columns):
                 raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
             fields = tuple(replace(f, header=headers.get(f.name)) for f in tables[name].fields)
-            tables[name] = replace(tables[name], fields=fields, file=changes.get("file"))
+            file = changes.get("file", tables[name].file)
+            tables[name] = replace(tables[name], fields=fields, file=file)
         return replace(self, tables=tuple(tables.values()))
 
     def generations(self) -> list[list[Table]]:

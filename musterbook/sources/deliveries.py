@@ -22,15 +22,19 @@ from musterbook.workspace import spread
 RECORD_ORDER = ("file_id", "record_no")
 RECORDS_PER_BLOCK = 1000
 USABLE = "usable"
+FILE_FAULT = "file_fault"
 
 
-def read_deliveries(spark: SparkSession, source: str, required: Sequence[Table] = ()) -> DataFrame:
-    """The ``csv_files`` table of ``source`` if it has one, else the CSV files under it.
+def read_deliveries(
+    spark: SparkSession, source: str, required: Sequence[Table] = (), name: str | None = None
+) -> DataFrame:
+    """The source's table ``name`` (or ``csv_files``) if it has one, else the CSV files under it.
 
     A folder must have a file for each ``required`` table, so a wrong path cannot pass for no data.
     """
-    if files.exists(spark, table_path(source, "csv_files")):
-        return read_table(spark, source, "csv_files")
+    name = name or "csv_files"
+    if files.exists(spark, table_path(source, name)):
+        return read_table(spark, source, name)
     return read_csv_folder(spark, source, [table.kind for table in required])
 
 
@@ -67,14 +71,18 @@ def _file_columns(deliveries: DataFrame) -> list[str]:
     return [name for name in deliveries.columns if name not in ("content", RECORDS_BEFORE)]
 
 
+def _file_fault() -> Column:
+    lacks = F.concat(F.lit("the header lacks "), F.array_join("missing", ", "))
+    fault = F.coalesce(lacks, F.lit("the file is empty"))
+    return F.when(F.col("status") != USABLE, fault)
+
+
 def unusable_files(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """The files for ``tables`` that cannot be read, without content, with status and message."""
-    lacks = F.concat(F.lit("the header lacks "), F.array_join("missing", ", "))
-    message = F.coalesce(lacks, F.lit("the file is empty")).alias("message")
     return (
         _of_kinds(deliveries, tables)
         .where(F.col("status") != USABLE)
-        .select(*_file_columns(deliveries), "status", message)
+        .select(*_file_columns(deliveries), "status", _file_fault().alias("message"))
         .distinct()
     )
 
@@ -102,19 +110,38 @@ def explode_records(deliveries: DataFrame) -> DataFrame:
     return dealt.select(*_file_columns(deliveries), records)
 
 
-def read_records(deliveries: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def read_records(
+    deliveries: DataFrame, tables: Sequence[Table], with_faults: bool = False
+) -> DataFrame:
     """The records of the usable files for ``tables``, with one text column per declared field.
 
     Fields bind by header title. One that is empty, absent or not declared for the file's kind is
     null. Rows also keep their file's columns, ``record_no`` and the ``record`` text.
+
+    ``with_faults`` reports unusable files from the same pass: each gets one record 0, which is the
+    only kind of row with a ``file_fault``.
     """
     places: dict[str, dict[str, Column]] = {}
     for table in tables:
         for field in table.fields:
             places.setdefault(field.name, {})[table.kind] = F.array_position("header", field.title)
     layout = F.struct(*(_by_kind(kinds).cast("int").alias(name) for name, kinds in places.items()))
-    usable = _of_kinds(deliveries, tables).where(F.col("status") == USABLE)
-    records = explode_records(usable.select(*deliveries.columns, layout.alias("layout")))
+    is_usable = F.col("status") == USABLE
+    is_first_part = F.lit(True)
+    if RECORDS_BEFORE in deliveries.columns:
+        is_first_part = F.col(RECORDS_BEFORE) == 0
+    described = (
+        _of_kinds(deliveries, tables)
+        .where(is_usable | is_first_part if with_faults else is_usable)
+        .withColumn("content", F.when(is_usable, F.col("content")))
+        .select(*deliveries.columns, layout.alias("layout"), _file_fault().alias(FILE_FAULT))
+    )
+    records = explode_records(described).where(~F.col("record_no").eqNullSafe(0))
     values = [f"nullif(try_element_at(fields, layout.{name}), '') AS {name}" for name in places]
-    without_headers = records.where(F.col("record_no") > 0)
-    return without_headers.selectExpr(*_file_columns(deliveries), "record_no", "record", *values)
+    return records.selectExpr(
+        *_file_columns(deliveries),
+        "coalesce(record_no, 0) AS record_no",
+        "record",
+        *values,
+        *[FILE_FAULT] * with_faults,
+    )

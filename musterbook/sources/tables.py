@@ -41,6 +41,8 @@ RAW_SCHEMAS: dict[str, StructType | str] = {
         "target_gains int, levels1 int, levels2 int, rate1 int, rate2 int"
     ),
     "csv_files": "file_id bigint, kind string, sent_at timestamp, content string",
+    "catalog_files": "file_id bigint, kind string, content string",
+    "roster_files": "file_id bigint, kind string, content string",
 }
 
 
@@ -52,14 +54,12 @@ def table_path(data_dir: str, name: str) -> str:
 def _as_raw_table(database: Database, name: str) -> DataFrame:
     """Present published tables in the shape of the raw table that they were loaded from."""
     if name == datasets.CLASS_CATALOG.name and datasets.CLASS_STATS.name in database:
-        return database.read(name).join(database.read(datasets.CLASS_STATS.name), "class_name")
+        figures = database.read(datasets.CLASS_STATS.name)
+        return database.read(name).join(figures, "class_name").drop(ROW_ID)
     parts = []
     for table in (table for table in _LISTED_TABLES if table.source == name):
         stored = table if table.name in database else _STAND_INS.get(table, table)
         rows = database.read(stored.name)
-        if ROW_ID not in rows.columns:
-            # Keys are unique here, so the number has to identify rows but not to order them.
-            rows = rows.withColumn(ROW_ID, F.xxhash64(F.lit(table.name), *table.key))
         if table.shared_list:
             rows = rows.withColumn(table.shared_list.marker, F.lit(table.shared_list.value))
         parts.append(rows)

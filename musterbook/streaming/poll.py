@@ -17,9 +17,9 @@ from musterbook.operators.validation import mark_faults
 from musterbook.plans.corrections import standing_votes, upsert_reports
 from musterbook.sources.database import Draft
 from musterbook.sources.deliveries import RECORD_ORDER
-from musterbook.sources.intake import csv_intake
+from musterbook.sources.intake import csv_intakes
 from musterbook.streaming.runner import Pace, maintain
-from musterbook.workspace import materialize, output_folder, store_sized
+from musterbook.workspace import output_folder, store_sized
 
 VOTE_RECORDS = "vote_records"
 STANDINGS = "standings"
@@ -38,8 +38,8 @@ def stream_csv_ingest(
     """
 
     def update(draft: Draft, deliveries: DataFrame) -> None:
-        intake = csv_intake(deliveries, VOTES)
-        marked = materialize(mark_faults(intake.rows, VOTES, {}))
+        intake = csv_intakes(deliveries, [VOTES])[VOTES]
+        marked = mark_faults(intake.rows, VOTES, {})
         is_sound = F.col("rule_name").isNull()
         records = marked.where(is_sound).select(*RECORD_ORDER, "sent_at", *VOTES.columns)
         draft.append(VOTE_RECORDS, records)

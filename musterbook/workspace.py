@@ -59,14 +59,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_sized(rows: DataFrame) -> DataFrame:
+def store_sized(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that Spark plans with the rows' real size.
 
     This suits a derived lookup that is usually small enough to broadcast, but need not be.
     """
     parent = _scratch_folder.get() or shared_folder(rows.sparkSession)
     folder = f"{parent}/lookup-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(folder))
 
 

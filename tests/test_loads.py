@@ -7,13 +7,15 @@ from py4j.protocol import Py4JJavaError
 
 from musterbook import datasets, loader
 from musterbook.operators.rows import small_table
+from musterbook.operators.validation import screen
 from musterbook.plans import corrections, loads, pairings, rule_checks, rule_checks_sql
 from musterbook.schema import Dataset, ForeignKey, Table, integer, text, timestamp
 from musterbook.sources import jdbc
+from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.database import Database, Draft, publish_table
-from musterbook.sources.tables import RAW_SCHEMAS, read_table
+from musterbook.sources.tables import RAW_SCHEMAS, read_declared, read_parents, read_table
 from tests import made_up
-from tests.support import assert_matches_sql, rows_of, write_files
+from tests.support import assert_matches_sql, physical_plan, rows_of, write_files
 
 # Made-up files with one fault of every kind.
 POLL_FILES = {
@@ -75,8 +77,9 @@ def test_appended_folders_merge_without_losing_rows(spark, monkeypatch, tmp_path
 def test_a_rebuild_quarantines_each_fault_with_its_reason(spark, poll_files, old_target):
     database = loader.rebuild_database(spark, "poll", poll_files, old_target)
     assert database.names == ["gender", "quarantine", "votes"]
-    assert database.read("votes").schema == datasets.VOTES.schema
-    assert rows_of(database.read("votes")) == [(1, "Ann", "G", 7), (2, "Bo", "G", 8)]
+    assert database.read("votes").drop("row_id").schema == datasets.VOTES.schema
+    loaded = [(1, "Ann", "G", 7, 3 * 2**32 + 1), (2, "Bo", "G", 8, 2 * 2**32 + 2)]
+    assert rows_of(database.read("votes")) == loaded
     assert rows_of(database.read("quarantine").select("file_name", "record_no", "rule_name")) == [
         ("gender.csv", 3, "reference"),
         ("votes/1.csv", 1, "type"),
@@ -123,6 +126,67 @@ def test_a_rebuilt_database_breaks_no_rule(spark, awkward_data, tmp_path):
         assert check(spark, database.root).isEmpty()
 
 
+@pytest.fixture(scope="module")
+def fourteen_csv_tables(spark, small_data, tmp_path_factory) -> str:
+    """The sample tables and delivered files as a folder that holds nothing but CSV files."""
+    folder = tmp_path_factory.mktemp("fourteen")
+    for table in set(datasets.FULL.tables).difference(datasets.DELIVERED_TABLES):
+        rows = read_declared(spark, small_data, table)
+        flags = {name: rows[name].cast("int") for name, kind in rows.dtypes if kind == "boolean"}
+        in_order = rows.withColumns(flags).coalesce(1).sortWithinPartitions(rows.columns[0])
+        write_csv(in_order.drop("row_id"), folder / table.name, null_text="")
+    delivered = read_table(spark, small_data, "csv_files").collect()
+    contents = {f"{f.kind}/{f.file_id:09}.csv": f.content or "" for f in delivered}
+    return write_files(folder, contents)
+
+
+def test_fourteen_tables_load_from_csv_as_from_parquet(
+    spark, small_data, fourteen_csv_tables, tmp_path
+):
+    from_csv = loader.rebuild_database(spark, "full", fourteen_csv_tables, str(tmp_path / "a"))
+    from_parquet = loader.rebuild_database(spark, "full", small_data, str(tmp_path / "b"))
+    for table in datasets.FULL.tables:
+        rows, expected = (db.read(table.name).drop("row_id") for db in (from_csv, from_parquet))
+        assert rows.dtypes == expected.dtypes and rows_of(rows) == rows_of(expected) != []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loads.roster_database_rebuild,
+        loads.personal_skill_load,
+        loads.roster_table_load,
+        rule_checks.roster_violation_report,
+    ],
+)
+def test_a_load_reports_the_same_on_csv_files(spark, small_data, fourteen_csv_tables, job):
+    from_csv, from_parquet = job(spark, fourteen_csv_tables), job(spark, small_data)
+    assert from_csv.dtypes == from_parquet.dtypes
+    assert from_csv.distinct().count() == from_csv.count()
+    assert rows_of(from_csv.drop("row_id")) == rows_of(from_parquet.drop("row_id"))
+
+
+def test_sound_rows_are_neither_sorted_nor_shuffled_to_drop_a_few_repeats(spark, small_data):
+    table = datasets.CHARACTER_ROSTER
+    rows, parents = read_declared(spark, small_data, table), read_parents(spark, small_data, table)
+    plan = physical_plan(screen(rows, table, parents)[0])
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+
+
+def test_checks_read_stored_lookups_and_parsed_files_instead_of_their_sources(spark, small_data):
+    roster = physical_plan(loader._Inspection(spark, "roster", small_data).violations)
+    # The roster is read for its own rows and for its repeated keys, but never as a parent.
+    assert roster.count("character_roster.parquet") == 2
+    poll = physical_plan(loader._Inspection(spark, "poll", small_data).violations)
+    assert "csv_files" not in poll
+
+
+def test_votes_without_times_have_no_history(spark, poll_files, old_target):
+    loader.rebuild_database(spark, "poll", poll_files, old_target)
+    with pytest.raises(ValueError, match="no times"):
+        corrections.poll_revision_history(spark, old_target)
+
+
 def test_one_table_loads_against_the_parents_in_the_target(spark, poll_files, old_target):
     loader.load_table(spark, datasets.VOTES, poll_files, old_target)
     database = loader.load_table(spark, datasets.GENDER, poll_files, old_target)
@@ -146,7 +210,7 @@ def test_tables_of_ones_own_load_by_their_declarations(spark, tmp_path):
         return loader.rebuild_database(spark, dataset, source, str(tmp_path / "data [base]"))
 
     database = load("ordered", listed)
-    assert rows_of(database.read("guilds")) == [(1, made_up.APRIL), (2, None)]
+    assert rows_of(database.read("guilds")) == [(1, made_up.APRIL, 2**32 + 1), (2, None, 2**32 + 2)]
     assert rows_of(database.read("members")) == [("Ann", 1, 1)]
     with pytest.raises(ValueError, match="needs a row_id"):
         load("unordered", listed.drop("row_id"))
@@ -158,7 +222,7 @@ def test_a_strict_load_of_files_stops_at_an_unusable_one(spark, tmp_path):
     outcome = loader.load_until_error(spark, "poll", source, str(tmp_path / "target"))
     assert outcome.fault.message == "the file is empty"
     database = Database(spark, tmp_path / "target")
-    assert rows_of(database.read("votes")) == [(9, "Eve", "G", 1)]
+    assert rows_of(database.read("votes")) == [(9, "Eve", "G", 1, 2 * 2**32 + 1)]
     assert database.read("gender").isEmpty()
 
 
