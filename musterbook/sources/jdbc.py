@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.schema import Dataset, Field, Table
+from musterbook.schema import Dataset, Table
+from musterbook.sources.dialects import Dialect, dialect_of
 from musterbook.workspace import concurrently, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.musterbook.jdbc."
 ROWS_PER_BATCH = 10_000
+ROWS_PER_CHUNK = 500_000
+_CHUNK = "chunk_no"
 _DERBY_DROPPED = "08006"
 
 
@@ -27,6 +33,10 @@ class Connection:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @property
+    def dialect(self) -> Dialect:
+        return dialect_of(self.url)
+
 
 def configured_connection(spark: SparkSession) -> Connection | None:
     """The database at ``spark.musterbook.jdbc.url``, if the session names one.
@@ -84,7 +94,16 @@ class _Transaction:
         finally:
             statement.close()
 
-    def drop_if_present(self, name: str) -> None:
+    def count_rows(self, name: str) -> int:
+        statement = self._handle.createStatement()
+        try:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {name}")
+            result.next()
+            return result.getLong(1)
+        finally:
+            statement.close()
+
+    def has_table(self, name: str) -> bool:
         found = self._catalog.getTables(
             self._handle.getCatalog(), self._handle.getSchema(), self.stored(name), None
         )
@@ -92,7 +111,10 @@ class _Transaction:
         while found.next():
             present = present or found.getString("TABLE_NAME") == self.stored(name)
         found.close()
-        if present:
+        return present
+
+    def drop_if_present(self, name: str) -> None:
+        if self.has_table(name):
             self.execute(f"DROP TABLE {name}")
 
 
@@ -112,97 +134,99 @@ def _transaction(spark: SparkSession, connection: Connection) -> Iterator[_Trans
         handle.close()
 
 
-def _column_definition(column: Field) -> str:
-    sql_type = column.data_type.typeName().upper()
-    if column.is_text:
-        # Some databases count UTF-16 units, of which a code point can take two.
-        sql_type = f"VARCHAR({2 * column.max_length})"
-    return f"{column.name} {sql_type}{' NOT NULL' if column.required else ''}"
+def _stage(rows: DataFrame, table: Table, name: str, chunks: int, connection: Connection) -> None:
+    """Insert the rows, from the executors, into a table without keys, indexed by chunk."""
+    spark = rows.sparkSession
+    with _transaction(spark, connection) as sql:
+        columns = ", ".join(map(connection.dialect.column_definition, table.fields))
+        sql.execute(f"CREATE TABLE {name} ({columns}, {_CHUNK} INTEGER NOT NULL)")
+    chunk = F.pmod(F.hash(*table.key), F.lit(chunks)).alias(_CHUNK)
+    writer = rows.select(*table.columns, chunk).write.options(
+        batchsize=ROWS_PER_BATCH, numPartitions=connection.max_connections
+    )
+    writer.jdbc(connection.url, name, "append", dict(connection.properties))
+    with _transaction(spark, connection) as sql:
+        sql.execute(f"CREATE INDEX {name}_chunks ON {name} ({_CHUNK})")
 
 
-def _measured(table: Table) -> list[str]:
-    """The text columns in a key or foreign key.
+def _fill(
+    rows: DataFrame, table: Table, suffix: str, connection: Connection, rows_per_chunk: int
+) -> None:
+    spark, staging = rows.sparkSession, f"{table.name}{suffix}_staged"
+    chunks = max(math.ceil(rows.count() / rows_per_chunk), 1)
+    _stage(rows, table, staging, chunks, connection)
+    columns, compared = ", ".join(table.columns), connection.dialect.compared_values(table)
 
-    SQL ignores trailing spaces when it compares text. Such a column therefore gets a companion
-    with its length, which joins it in every key and so makes the comparison exact.
-    """
-    keyed = set(table.key).union(*(link.columns for link in table.foreign_keys))
-    return [column.name for column in table.fields if column.is_text and column.name in keyed]
-
-
-def _exact_key(table: Table, columns: Sequence[str]) -> str:
-    lengths = [f"{name}_length" for name in columns if name in _measured(table)]
-    return ", ".join([*columns, *lengths])
-
-
-def create_statement(table: Table, dataset: Dataset) -> str:
-    """The table's DDL, with its key and its foreign keys to other tables of the dataset."""
-    siblings = {sibling.name: sibling for sibling in dataset.tables}
-    parts = [
-        *map(_column_definition, table.fields),
-        *(f"{name}_length INTEGER NOT NULL" for name in _measured(table)),
-        *(f"CHECK ({name}_length = LENGTH({name}))" for name in _measured(table)),
-        f"PRIMARY KEY ({_exact_key(table, table.key)})",
-        *(
-            f"FOREIGN KEY ({_exact_key(table, link.columns)}) REFERENCES {link.parent}"
-            f" ({_exact_key(siblings[link.parent], link.parent_columns)})"
-            for link in table.foreign_keys
-            if link.parent in siblings
-        ),
-    ]
-    return f"CREATE TABLE {table.name} ({', '.join(parts)})"
-
-
-def _staging_name(table: Table) -> str:
-    return f"{table.name}_staging"
-
-
-def _stage(rows: DataFrame, table: Table, connection: Connection) -> None:
-    with _transaction(rows.sparkSession, connection) as sql:
-        sql.drop_if_present(_staging_name(table))
-        columns = ", ".join(map(_column_definition, table.fields))
-        sql.execute(f"CREATE TABLE {_staging_name(table)} ({columns})")
-    writer = rows.select(*table.columns).write.options(
-        batchsize=ROWS_PER_BATCH, numPartitions=connection.max_connections
-    )
-    writer.jdbc(connection.url, _staging_name(table), "append", dict(connection.properties))
+    def copy_chunks(first: int) -> None:
+        for chunk in range(first, chunks, connection.max_connections):
+            distinct = f"SELECT DISTINCT {compared} FROM {staging} WHERE {_CHUNK} = {chunk}"
+            with _transaction(spark, connection) as sql:
+                sql.execute(
+                    f"INSERT INTO {table.name}{suffix} ({columns})"
+                    f" SELECT {columns} FROM ({distinct}) staged"
+                )
+
+    concurrently(spark, copy_chunks, range(min(chunks, connection.max_connections)))
 
 
 def deliver(
-    spark: SparkSession, dataset: Dataset, rows: Mapping[str, DataFrame], connection: Connection
+    spark: SparkSession,
+    dataset: Dataset,
+    rows: Mapping[str, DataFrame],
+    connection: Connection,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> None:
     """Replace the dataset's tables in the database with ``rows``, given by table name.
 
     Executors insert in parallel into staging tables without keys, where a retried task can only
-    repeat rows. One transaction then recreates the keyed tables and fills them with the distinct
-    staged rows, parents first. The old tables stay in place until then.
+    repeat rows. New keyed tables are then filled with the distinct staged rows, parents first, in
+    chunks that are each a small transaction and run over several connections. Only when all are
+    full do they take the names of the old tables, so a failed delivery leaves those untouched.
     """
-    concurrently(spark, lambda table: _stage(rows[table.name], table, connection), dataset.tables)
-    with _transaction(spark, connection) as sql:
-        for table in reversed(dataset.tables):
-            sql.drop_if_present(table.name)
+    suffix, transaction = f"_{uuid.uuid4().hex[:8]}", partial(_transaction, spark, connection)
+    try:
         for table in dataset.tables:
-            values = ", ".join([*table.columns, *(f"LENGTH({name})" for name in _measured(table))])
-            sql.execute(create_statement(table, dataset))
-            sql.execute(
-                f"INSERT INTO {table.name} SELECT DISTINCT {values} FROM {_staging_name(table)}"
-            )
-            sql.execute(f"DROP TABLE {_staging_name(table)}")
+            with transaction() as sql:
+                sql.execute(connection.dialect.create_statement(table, dataset, suffix))
+            _fill(rows[table.name], table, suffix, connection, rows_per_chunk)
+        with transaction() as sql:
+            replaced = [table.name for table in dataset.tables if sql.has_table(table.name)]
+            for statement in connection.dialect.swap_statements(dataset, suffix, replaced):
+                sql.execute(statement)
+    finally:
+        with transaction() as sql:
+            for table in reversed(dataset.tables):
+                sql.drop_if_present(f"{table.name}{suffix}_staged")
+                sql.drop_if_present(f"{table.name}{suffix}")
+
+
+def key_ranges(table: Table, dialect: Dialect, rows: int, shares: int) -> list[str]:
+    """Conditions that cut a table of so many rows into equal stretches of its key's index."""
+
+    def beyond(offset: int, strict: str, last: str) -> str:
+        """Whether the key compares to that of the row at ``offset`` as ``last`` says."""
+        cuts = [(name, dialect.key_value_at(table, name, offset)) for name in table.key]
+        condition = f" {last} ".join(cuts[-1])
+        for name, cut in reversed(cuts[:-1]):
+            condition = f"{name} {strict}= {cut} AND ({name} {strict} {cut} OR {condition})"
+        return condition
+
+    def between(start: int, stop: int) -> str:
+        limits = [beyond(start, ">", ">=")] * (start > 0) + [beyond(stop, "<", "<")] * (stop < rows)
+        return " AND ".join(limits) or "1 = 1"
+
+    starts = sorted({rows * share // shares for share in range(shares)})
+    return [between(start, stop) for start, stop in pairwise([*starts, rows])]
 
 
 def read_delivered(spark: SparkSession, table: Table, connection: Connection) -> DataFrame:
-    """Read a delivered table back, over several connections where its key allows."""
-    numbers = [
-        f"{column.name}_length" if column.is_text else column.name
-        for column in table.fields
-        if column.name in table.key and column.data_type.typeName() in ("string", "integer")
-    ]
-    shares = connection.max_connections
-    total = " + ".join(f"ABS(MOD({number}, {shares}))" for number in numbers) or "0"
+    """Read a delivered table back, with an equal share of its rows for each connection."""
+    with _transaction(spark, connection) as sql:
+        count = sql.count_rows(table.name)
     rows = spark.read.jdbc(
         connection.url,
         table.name,
-        predicates=[f"MOD({total}, {shares}) = {share}" for share in range(shares)],
+        predicates=key_ranges(table, connection.dialect, count, connection.max_connections),
         properties=dict(connection.properties),
     )
     return rows.select(*(F.col(c.name).cast(c.data_type).alias(c.name) for c in table.fields))

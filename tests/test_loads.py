@@ -13,9 +13,16 @@ from musterbook.schema import Dataset, ForeignKey, Table, integer, text, timesta
 from musterbook.sources import jdbc
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.database import Database, Draft, publish_table
+from musterbook.sources.dialects import dialect_of
 from musterbook.sources.tables import RAW_SCHEMAS, read_declared, read_parents, read_table
 from tests import made_up
-from tests.support import assert_matches_sql, physical_plan, rows_of, write_files
+from tests.support import (
+    assert_matches_sql,
+    largest_partition_share,
+    physical_plan,
+    rows_of,
+    write_files,
+)
 
 # Made-up files with one fault of every kind.
 POLL_FILES = {
@@ -319,7 +326,7 @@ def test_a_delivery_is_exact_repeatable_and_checked_by_the_database(spark):
             table.name: small_table(spark, rows, table.schema)
             for table, rows in zip(datasets.POLL.tables, (vote_rows, gender_rows))
         }
-        jdbc.deliver(spark, datasets.POLL, frames, connection)
+        jdbc.deliver(spark, datasets.POLL, frames, connection, rows_per_chunk=10)
 
     with jdbc.in_process_database(spark) as connection:
         deliver(connection, votes[:1], [])
@@ -331,3 +338,28 @@ def test_a_delivery_is_exact_repeatable_and_checked_by_the_database(spark):
             deliver(connection, [*votes, (2, "a", "G", 6)], [])
         assert rows_of(jdbc.read_delivered(spark, datasets.VOTES, connection)) == votes
         assert rows_of(jdbc.read_delivered(spark, datasets.GENDER, connection)) == gender
+
+
+def test_the_read_back_is_split_evenly_even_under_one_name(spark):
+    rows = [(1, "Ann" if n % 3 else f"{n:03}", f"{n:03}", 5) for n in range(400)]
+    votes = {"votes": small_table(spark, rows, datasets.VOTES.schema)}
+    with jdbc.in_process_database(spark) as connection:
+        jdbc.deliver(spark, Dataset("votes", (datasets.VOTES,)), votes, connection)
+        delivered = jdbc.read_delivered(spark, datasets.VOTES, connection)
+        assert rows_of(delivered) == sorted(rows)
+        assert largest_partition_share(delivered) == 1 / connection.max_connections
+
+
+def test_other_databases_get_the_declared_tables_and_lose_the_old_ones_last():
+    dialect = dialect_of("jdbc:mysql://example/poll")
+    assert dialect.create_statement(datasets.GENDER, datasets.POLL) == (
+        "CREATE TABLE gender (char_id VARCHAR(64) NOT NULL, game VARCHAR(64) NOT NULL, "
+        "is_male BOOLEAN NOT NULL, is_female BOOLEAN NOT NULL, PRIMARY KEY (char_id, game), "
+        "CONSTRAINT gender_fk0 FOREIGN KEY (char_id, game) REFERENCES votes (char_id, game))"
+    )
+    assert dialect.swap_statements(datasets.POLL, "_1", replaced=["votes"]) == [
+        "ALTER TABLE votes RENAME TO votes_1_old",
+        "ALTER TABLE votes_1 RENAME TO votes",
+        "ALTER TABLE gender_1 RENAME TO gender",
+        "DROP TABLE votes_1_old",
+    ]
