@@ -22,7 +22,8 @@ TEST = "test"
 UNLABELED = "unlabeled"
 
 SPARE_CENTERS = 8
-MAX_REFINEMENTS = 100
+# Every refinement lowers the error, so only rounding could keep centers from settling this soon.
+MAX_REFINEMENTS = 2000
 # Centers have settled once they move by less than this share of their spread.
 SETTLED = 0.01
 
@@ -71,7 +72,8 @@ def fit_centers(rows: DataFrame, features: Sequence[str], count: int, seed: int
     """``count`` k-means centers in ascending order; fewer only if there are fewer distinct rows.
 
     Started at random, k-means often spends two centers on one cluster and misses another. So it
-    first places several times too many, which are merged down and then refined.
+    first places several times too many, which are merged down and then refined until they settle.
+    Centers that never do are an error, not a result.
     """
     points = materialize(rows.groupBy(*features).agg(F.count("*").alias("weight")))
     if len(few := points.select(*features).take(SPARE_CENTERS * count)) <= count:
@@ -94,8 +96,8 @@ def fit_centers(rows: DataFrame, features: Sequence[str], count: int, seed: int
         means = np.array([mean for _, mean in clusters])
         tolerance = SETTLED * means.std(axis=0).max()
         if len(means) == count and np.abs(means - centers).max() <= tolerance:
-            break
-    return sorted(center.tolist() for center in centers)
+            return sorted(center.tolist() for center in centers)
+    raise RuntimeError(f"the cluster centers still move after {MAX_REFINEMENTS} refinements")
 
 
 def fit_least_squares(

@@ -1,7 +1,9 @@
 """Nearest neighbours in a few numeric dimensions.
 
 Space is cut into cells of similar population by a k-d tree fitted to a sample. Every point first
-searches its own cell. That gives it a radius, and it then visits only the cells within the radius.
+searches its own cell. That gives it a radius, and it then visits the nearest few of the cells
+within the radius. The tree that all tasks share is bounded, so with very many points its cells grow
+large; a task then continues the tree inside its cell and probes those leaves in the same way.
 Items with equal coordinates search once between them, so a crowd of copies costs nothing extra.
 """
 
@@ -20,9 +22,11 @@ from musterbook.operators.rows import top_per_group
 from musterbook.workspace import materialize, ship_with_tasks, spread
 
 CELL_POINTS = 2048
-MAX_DEPTH = 15
+PROBES = 6
+SHARED_DEPTH = 15
 SAMPLE_PER_CELL = 32
 _QUERIES_AT_ONCE = 256
+_PROBES_AT_ONCE = 16_384
 
 ship_with_tasks(__name__)
 
@@ -57,8 +61,13 @@ class _Cells:
             nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
-    def within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Parallel arrays of a point's index and a leaf that its radius touches."""
+    def nearest(
+        self, points: np.ndarray, squared_radii: np.ndarray, probes: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Parallel arrays of a point's index and a leaf that its radius touches.
+
+        At every level, only a point's ``probes`` nearest nodes are followed.
+        """
         owners, nodes = np.arange(len(points)), np.ones(len(points), int)
         squared_gaps = np.zeros_like(points)
         for _ in range(self.depth):
@@ -70,42 +79,77 @@ class _Cells:
             owners = np.concatenate([owners, owners[crosses]])
             nodes = np.concatenate([near, near[crosses] ^ 1])
             squared_gaps = np.concatenate([squared_gaps, across[crosses]])
+            if probes:
+                best = _least_per_owner(owners, squared_gaps.sum(axis=1), probes)
+                owners, nodes, squared_gaps = owners[best], nodes[best], squared_gaps[best]
         return owners, nodes
 
 
+def _least_per_owner(owners: np.ndarray, costs: np.ndarray, count: int) -> np.ndarray:
+    """The indexes of each owner's ``count`` lowest costs, by owner and cost."""
+    order = np.lexsort((costs, owners))
+    places = np.arange(len(order)) - np.searchsorted(owners[order], owners[order])
+    return order[places < count]
+
+
+def _depth_for(population: int, cell_points: int) -> int:
+    return (max(1, math.ceil(population / cell_points)) - 1).bit_length()
+
+
 def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.array(vectors.tolist(), dtype=float, ndmin=2)
 
 
-def _search(queries: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
-    """(item, neighbor, squared) for each query's ``count`` nearest residents, ties by name."""
-    residents = residents.sort_values("item")
-    asking, found = _matrix(queries["point"]), _matrix(residents["point"])
+def _compare_all(asking: np.ndarray, found: np.ndarray, count: int) -> np.ndarray:
+    """For each asking point, the indexes of the ``count`` nearest found ones; earlier wins ties."""
     count = min(count, len(found))
     # Squared distances between integer points are whole, so a fraction can carry the tie-break.
     bias = (found**2).sum(axis=1) + np.arange(len(found)) / len(found)
-    nearest = np.concatenate(
+    return np.concatenate(
         [
             np.argpartition(bias - 2 * chunk @ found.T, count - 1, axis=1)[:, :count].copy()
             for chunk in np.array_split(asking, math.ceil(len(asking) / _QUERIES_AT_ONCE))
         ]
     )
-    return pd.DataFrame(
-        {
-            "item": queries["item"].to_numpy().repeat(count),
-            "neighbor": residents["item"].to_numpy()[nearest.ravel()],
-            "squared": ((asking[:, None] - found[nearest]) ** 2).sum(axis=2).ravel(),
+
+
+def _search(
+    queries: pd.DataFrame, residents: pd.DataFrame, count: int, probes: int | None, cell_points: int
+) -> pd.DataFrame:
+    """(item, neighbor, squared) for each query's ``count`` nearest residents, ties by name.
+
+    The result's index says which query, by position, a row belongs to.
+    """
+    residents = residents.sort_values("item")
+    asking, found = _matrix(queries["point"]), _matrix(residents["point"])
+    inner = _Cells.fit(found, _depth_for(len(found), 2 * cell_points))
+    members = pd.Series(inner.home(found)).pipe(lambda leaves: leaves.groupby(leaves).indices)
+    results = []
+    for some in np.array_split(np.arange(len(asking)), math.ceil(len(asking) / _PROBES_AT_ONCE)):
+        owners, leaves = inner.nearest(asking[some], np.full(len(some), np.inf), probes)
+        pairs = [np.zeros((2, 0), int)]
+        for leaf, visitors in pd.Series(some[owners]).groupby(leaves):
+            if leaf in members:
+                nearest = _compare_all(asking[visitors], found[members[leaf]], count)
+                pairs.append([visitors.repeat(nearest.shape[1]), members[leaf][nearest.ravel()]])
+        asker, neighbor = np.hstack(pairs)
+        squared = ((asking[asker] - found[neighbor]) ** 2).sum(axis=1)
+        best = _least_per_owner(asker, squared + neighbor / len(found), count)
+        columns = {
+            "item": queries["item"].to_numpy()[asker[best]],
+            "neighbor": residents["item"].to_numpy()[neighbor[best]],
+            "squared": squared[best],
         }
-    )
+        results.append(pd.DataFrame(columns, asker[best]))
+    return pd.concat(results)
 
 
-def _candidates(residents: DataFrame, count: int, reach: float, cell_points: int) -> DataFrame:
+def _candidates(
+    residents: DataFrame, count: int, reach: float, probes: int | None, cell_points: int
+) -> DataFrame:
     """For the first item of each point, rows that include its ``count`` nearest residents."""
     population = residents.count()
-    wanted_cells = max(1, math.ceil(population / cell_points))
-    depth = min((wanted_cells - 1).bit_length(), MAX_DEPTH)
-    # Beyond the deepest tree, a leaf is divided by hash and a visit covers all of its shards.
-    shards = math.ceil(wanted_cells / 2**depth)
+    depth = min(_depth_for(population, cell_points), SHARED_DEPTH)
     sample_size = SAMPLE_PER_CELL * 2**depth
     sample = residents.sample(min(1.0, sample_size / max(population, 1)), seed=0)
     sampled_points = sample.select("point").limit(2 * sample_size).toArrow()["point"].to_pandas()
@@ -120,27 +164,23 @@ def _candidates(residents: DataFrame, count: int, reach: float, cell_points: int
         queries = cell[cell["place"] == 1]
         if queries.empty:
             return pd.DataFrame()
-        found = _search(queries, cell, count)
-        radii = found["squared"].to_numpy().reshape(len(queries), -1).max(axis=1)
-        if len(cell) < count:
-            radii[:] = np.inf
-        owners, leaves = cells.within(_matrix(queries["point"]), radii * reach**2)
-        owners = owners.repeat(shards)
-        targets = (leaves[:, None] * shards + np.arange(shards)).ravel()
-        visits = queries[["item", "point"]].iloc[owners].assign(cell=targets, squared=radii[owners])
-        visits = visits[targets != cell["cell"].iloc[0]].assign(neighbor=None)
-        return pd.concat([found.assign(cell=-1, point=None), visits])
+        found = _search(queries, cell, count, probes, cell_points)
+        so_far = found["squared"].groupby(level=0).agg(["max", "size"]).reindex(range(len(queries)))
+        radii = np.where(so_far["size"] == count, so_far["max"], np.inf)
+        owners, leaves = cells.nearest(_matrix(queries["point"]), radii * reach**2, probes)
+        visits = queries[["item", "point"]].iloc[owners].assign(cell=leaves, squared=radii[owners])
+        visits = visits[leaves != cell["cell"].iloc[0]].assign(neighbor=None)
+        return pd.concat([found.assign(cell=-1, point=None), visits], ignore_index=True)
 
     def answer_visits(visits: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visits.empty or cell.empty:
             return pd.DataFrame()
-        found = _search(visits, cell, count)
-        return found[found["squared"] <= visits["squared"].to_numpy().repeat(min(count, len(cell)))]
+        found = _search(visits, cell, count, probes, cell_points)
+        return found[found["squared"].to_numpy() <= visits["squared"].to_numpy()[found.index]]
 
     types = dict(residents.dtypes)
     found_schema = f"item {types['item']}, neighbor {types['item']}, squared double"
-    shard = F.pmod(F.xxhash64("item"), F.lit(shards))
-    housed = spread(residents.withColumn("cell", leaf_of("point") * shards + shard), "cell")
+    housed = spread(residents.withColumn("cell", leaf_of("point")), "cell")
     at_home = materialize(
         housed.groupBy("cell").applyInPandas(
             search_home, f"{found_schema}, cell long, point {types['point']}"
@@ -162,19 +202,22 @@ def nearest_neighbors(
     coordinates: list[str],
     count: int,
     reach: float = 1.0,
+    probes: int | None = PROBES,
     cell_points: int = CELL_POINTS,
 ) -> DataFrame:
     """Each item's ``count`` nearest others: ``name``, place, neighbor and Euclidean distance.
 
-    ``name`` is unique and the coordinates are non-null integers. With a ``reach`` of 1 the result
-    is exact, ties going to the first name. A smaller one visits only cells within that fraction of
-    the radius; a distance is then at most 1 / reach times the true one for its place.
+    ``name`` is unique and the coordinates are non-null integers. A point searches at most
+    ``probes`` cells, so the work per point stays level as the data grows, and a few neighbours may
+    be missed. Without that limit the result is exact, ties going to the first name. A ``reach``
+    below 1 visits only cells within that fraction of the radius, which by itself leaves a distance
+    at most 1 / reach times the true one for its place.
     """
     located = materialize(items.select(name, F.array(*coordinates)).toDF("item", "point"))
     # An item may find itself among a point's nearest, so one more than asked for is kept.
     needed = count + 1
     residents = materialize(top_per_group(located, ["point"], ["item"], needed))
-    candidates = _candidates(residents, needed, reach, cell_points)
+    candidates = _candidates(residents, needed, reach, probes, cell_points)
     nearest = (
         top_per_group(candidates, ["item"], ["squared", "neighbor"], needed)
         .groupBy("item")

@@ -20,7 +20,7 @@ from musterbook.functions.columns import all_present, constant_array
 from musterbook.operators import learning
 from musterbook.operators.joins import lookup_join
 from musterbook.operators.membership import LINK
-from musterbook.operators.neighbors import nearest_neighbors
+from musterbook.operators.neighbors import PROBES, nearest_neighbors
 from musterbook.operators.rows import first_per_key, small_table, stack, unfold
 from musterbook.plans.inputs import (
     GROWTHS,
@@ -52,13 +52,14 @@ log = logging.getLogger(__name__)
 
 
 def similar_characters(
-    spark: SparkSession, data_dir: str, count: int = 5, reach: float = 1.0
+    spark: SparkSession, data_dir: str, count: int = 5, probes: int = PROBES
 ) -> DataFrame:
     """The others whose eight growth rates lie nearest to each character's, as substitutes for it.
 
-    A ``reach`` below 1 gives up exactness for speed; see ``operators.neighbors``.
+    Each searches ``probes`` cells of a k-d tree, or with 0 as many as an exact result takes.
     """
-    return nearest_neighbors(growth_rates(spark, data_dir), "char_id", GROWTHS, count, reach)
+    rates = growth_rates(spark, data_dir)
+    return nearest_neighbors(rates, "char_id", GROWTHS, count, probes=probes)
 
 
 def growth_archetypes(

@@ -86,6 +86,13 @@ def test_archetypes_are_settled_and_explain_most_variance(spark, medium_data, tm
     assert used == 6 and settled > 0.99 and left < 0.35
 
 
+def test_unsettled_archetypes_are_not_saved(spark, monkeypatch, small_data, tmp_path):
+    monkeypatch.setattr("musterbook.operators.learning.MAX_REFINEMENTS", 0)
+    with pytest.raises(RuntimeError, match="still move"):
+        models.growth_archetypes(spark, small_data, str(tmp_path))
+    assert Database(spark, tmp_path).names == []
+
+
 @pytest.mark.parametrize("profiles", [2, 6, 7, 60])
 def test_all_archetypes_are_used_even_beside_a_crowd_of_copies(spark, tmp_path, profiles):
     rates = [0] * 300 + list(range(1, profiles))

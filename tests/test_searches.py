@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from itertools import permutations, product
 
+import numpy as np
 import pytest
 
 from musterbook.operators import neighbors, set_cover
@@ -14,6 +15,7 @@ from musterbook.operators.pareto import pareto_front
 from musterbook.operators.rows import small_table
 from musterbook.operators.spelling import group_variants, suggest_names
 from musterbook.plans.classes import class_cover_greedy
+from musterbook.plans.inputs import GROWTHS, growth_rates
 from musterbook.plans.inputs_sql import REACHED
 from tests.made_up import INT_MAX, INT_MIN, ODD_NAMES
 from tests.support import duckdb_rows, in_order, rows_of
@@ -133,14 +135,28 @@ def search(spark, located: dict, **options) -> list[tuple]:
     return rows_of(neighbors.nearest_neighbors(items, "name", list("abcd"), 5, **options))
 
 
-@pytest.mark.parametrize("cell_points, max_depth", [(4, 15), (40, 15), (40, 1)])
-def test_neighbors_are_exact_across_cells(spark, monkeypatch, located, cell_points, max_depth):
-    monkeypatch.setattr(neighbors, "MAX_DEPTH", max_depth)
-    assert search(spark, located, cell_points=cell_points) == true_neighbors(located, 5)
+@pytest.mark.parametrize("cell_points, depth", [(4, 15), (40, 15), (40, 1)])
+def test_neighbors_are_exact_across_cells(spark, monkeypatch, located, cell_points, depth):
+    monkeypatch.setattr(neighbors, "SHARED_DEPTH", depth)
+    found = search(spark, located, cell_points=cell_points, probes=None)
+    assert found == true_neighbors(located, 5)
+
+
+@pytest.mark.parametrize("depth", [15, 2])
+def test_a_few_probes_find_nine_in_ten_neighbors(spark, monkeypatch, medium_data, depth):
+    monkeypatch.setattr(neighbors, "SHARED_DEPTH", depth)
+    rates = growth_rates(spark, medium_data)
+    names, *columns = zip(*rows_of(rates))
+    points = np.array(columns).T
+    fifth = {n: np.sort(np.linalg.norm(points - p, axis=1))[5] for n, p in zip(names, points)}
+    found = rows_of(neighbors.nearest_neighbors(rates, "char_id", GROWTHS, 5, cell_points=60))
+    assert len(found) == 5 * len(names)
+    assert np.mean([distance <= fifth[name] + 1e-9 for name, _, _, distance in found]) >= 0.9
 
 
 def test_a_shorter_reach_bounds_the_error(spark, located):
-    found, exact = search(spark, located, cell_points=20, reach=0.5), true_neighbors(located, 5)
+    found = search(spark, located, cell_points=20, reach=0.5, probes=None)
+    exact = true_neighbors(located, 5)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert all(best[3] <= row[3] <= 2 * best[3] for row, best in zip(found, exact))
 
