@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Level-ups are counted up to level 19 before promotion, and 19 more follow it.
+# By default, level-ups are counted up to level 19 before promotion, and 19 more follow it.
 LAST_UNPROMOTED_LEVEL = 19
 PROMOTED_LEVELUPS = 19
 
@@ -31,10 +31,13 @@ class Projection:
     """Expressions for one stat over a row that combines a starting point and a class path.
 
     Stage 1 is spent in the path's base class and stage 2 in its promoted class. The row's columns
-    are those of ``operators.growth.starting_points`` and ``class_paths``.
+    are those of ``operators.growth.starting_points`` and ``class_paths``. Level-ups are counted
+    up to ``promotion_level`` in stage 1, and stage 2 has ``promoted_levelups``.
     """
 
     stat: str
+    promotion_level: int = LAST_UNPROMOTED_LEVEL
+    promoted_levelups: int = PROMOTED_LEVELUPS
 
     def _of_class(self, stage: int, quantity: str) -> Column:
         return F.col(f"class{stage}_{quantity}_{self.stat}").cast("long")
@@ -42,8 +45,8 @@ class Projection:
     def steps(self, stage: int) -> Column:
         """Level-ups in the stage; negative for someone who joins above the last counted level."""
         if stage == 1:
-            return LAST_UNPROMOTED_LEVEL - F.col("base_level").cast("long")
-        return F.lit(PROMOTED_LEVELUPS).cast("long")
+            return self.promotion_level - F.col("base_level").cast("long")
+        return F.lit(self.promoted_levelups).cast("long")
 
     def cap(self, stage: int) -> Column:
         return self._of_class(stage, "max") + F.col(f"mod_{self.stat}")
@@ -64,6 +67,15 @@ class Projection:
         own = expected_hundredths(self.base(stage), self.rate(stage), self.steps(stage))
         return own if stage == 1 else self.hundredths(1) + own
 
+    def playable_hundredths(self) -> Column:
+        """100 times the final value as a player would see it.
+
+        The base counts once, someone who joins late loses no levels, and the final cap holds.
+        """
+        early_gains = self.rate(1) * F.when(self.steps(1) < 0, 0).otherwise(self.steps(1))
+        value = early_gains + expected_hundredths(self.base(2), self.rate(2), self.steps(2))
+        return F.least(value, self.cap(2) * 100)
+
     def average(self, stage: int) -> Column:
         return from_hundredths(self.hundredths(stage))
 

@@ -108,7 +108,7 @@ def best_own_paths(points: DataFrame, paths: DataFrame, stats: Sequence[str]) ->
 
 
 def along_ranked_paths(
-    points: DataFrame, levels: DataFrame, paths: DataFrame, stat: str
+    points: DataFrame, levels: DataFrame, paths: DataFrame, projection: Projection
 ) -> DataFrame:
     """One row per starting point and path, numbered in ``place`` and delivered in that order.
 
@@ -117,8 +117,7 @@ def along_ranked_paths(
     of the two figures are unknown. Paths are ranked once per such situation, and the many starting
     points are never sorted. ``levels`` must hold every ``base_level`` among the points.
     """
-    projection = Projection(stat)
-    level = F.col("base_level")
+    stat, level = projection.stat, F.col("base_level")
     situation = F.struct(
         level,
         (F.col(f"personal_{stat}") + F.col(f"growth_{stat}")).isNull().alias("value_unknown"),

@@ -27,13 +27,13 @@ HOME_GAME = "Banners of Ulmareth"
 
 
 def roster_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster rows under the headings of a printed list, with the game they belong to."""
-    return read_table(spark, data_dir, "character_roster").select(
-        "row_id",
-        F.col("char_id").alias("full_name"),
-        F.col("english_name").alias("short_name"),
-        F.col("class_name").alias("starting_class"),
-        F.lit(HOME_GAME).alias("game"),
+    """Every roster row in full, after the headings of a printed list."""
+    roster = read_table(spark, data_dir, "character_roster").alias("roster")
+    return roster.select(
+        F.lit(HOME_GAME).alias("Game Title"),
+        F.col("english_name").alias("Name (Short)"),
+        F.col("class_name").alias("Starting Class"),
+        "roster.*",
     )
 
 
@@ -171,10 +171,16 @@ def start_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_before_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each adult start's exact expected stats at promotion, if it stays in its starting class."""
+    """Each adult start's exact expected stats at promotion, if it stays in its starting class.
+
+    A start in a promoted class has no promotion ahead and is left out. One above the last counted
+    level is promoted as it is.
+    """
     tables = GrowthTables(spark, data_dir)
-    class_rates = tables.catalog.select("class_name", F.struct(*GROWTHS).alias("job"))
-    steps = LAST_UNPROMOTED_LEVEL - F.col("base_level").cast("long")
+    unpromoted = tables.catalog.where(~F.col("is_promoted"))
+    class_rates = unpromoted.select("class_name", F.struct(*GROWTHS).alias("job"))
+    to_go = LAST_UNPROMOTED_LEVEL - F.col("base_level").cast("long")
+    steps = F.when(to_go < 0, 0).otherwise(to_go)
 
     def expected(stat: str) -> Column:
         rate = F.col(f"job.growth_{stat}").cast("long") + F.col(f"growth_{stat}")

@@ -19,9 +19,9 @@ def _total(prefix: str, stats: tuple[str, ...] = STAT_NAMES) -> str:
 
 
 ROSTER_LISTING = f"""
-SELECT row_id, char_id AS full_name, english_name AS short_name, class_name AS starting_class,
-       {_HOME_GAME} AS game
-FROM character_roster
+SELECT {_HOME_GAME} AS "Game Title", english_name AS "Name (Short)",
+       class_name AS "Starting Class", roster.*
+FROM character_roster roster
 """
 
 GAME_REPORTS = f"FROM poll_votes WHERE game = {_HOME_GAME}"
@@ -107,15 +107,16 @@ FROM character_starts
 """
 
 _EXPECTED_STATS = ", ".join(
-    f"""(s.base_{stat} + (c.growth_{stat}::BIGINT + g.growth_{stat}) * (19 - base_level::BIGINT)
-        * 0.01)::DECIMAL(18, 4) AS expected_{stat}"""
+    f"""(s.base_{stat} + (c.growth_{stat}::BIGINT + g.growth_{stat})
+        * IF(base_level > 19, 0, 19 - base_level::BIGINT) * 0.01)::DECIMAL(18, 4)
+        AS expected_{stat}"""
     for stat in STAT_NAMES
 )
 
 STATS_BEFORE_PROMOTION = f"""
 SELECT s.row_id AS start_id, char_id, {_EXPECTED_STATS}
 FROM character_starts s JOIN {ADULT_GROWTHS} g USING (char_id)
-JOIN class_catalog c USING (class_name) WHERE NOT s.child_file
+JOIN class_catalog c USING (class_name) WHERE NOT s.child_file AND NOT is_promoted
 """
 
 STREAK_ODDS = f"""

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.datasets import CLASS_WEAPONS, ROUTES, STATS
+from musterbook.datasets import CLASS_WEAPONS, ROUTES, STATS, WEAPON_RANKS
 from musterbook.functions.columns import all_present
 from musterbook.functions.projection import Projection, from_hundredths
 from musterbook.operators.assignment import fill_slots
 from musterbook.operators.growth import PATH, along_own_paths
 from musterbook.operators.joins import lookup_join, pin_if_small
 from musterbook.operators.rows import first_per_key, top_per_group
+from musterbook.operators.validation import screen
 from musterbook.plans.inputs import barred_classes, characters, single_gender
 from musterbook.plans.projections import GrowthTables
+from musterbook.sources.tables import read_parents
 from musterbook.workspace import materialize
 
 
@@ -34,8 +36,7 @@ def _builds(points: DataFrame, paths: DataFrame, barred: DataFrame) -> DataFrame
     options = along_own_paths(points, paths)
     for role in PATH:
         options = lookup_join(options, barred.toDF(role, "gender"), [role, "gender"], "left_anti")
-    projections = [Projection(stat) for stat in STATS]
-    score = sum(F.least(stat.hundredths(2), stat.cap(2) * 100) for stat in projections)
+    score = sum(Projection(stat).playable_hundredths() for stat in STATS)
     return (
         options.withColumn("score", score)
         .groupBy("char_id", *PATH)
@@ -50,13 +51,14 @@ def party_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A member is playable in the route, joins in it, and takes a path that its links open and its
     gender allows. It wields a weapon of the path's promoted class. Its ``score`` is the sum of its
-    eight projected stats, each held to its cap, from its best fully entered start. The party covers
-    as many weapon types as possible and, among such parties, has the highest total score.
+    eight final stats as a player would see them, from its best fully entered start. The party
+    covers as many weapon types as possible and, among such parties, has the highest total score.
 
-    Weapon names count as written, so run it on a loaded database to leave out misspelled ones.
+    Only class weapons that keep their declared rules and have a real rank count.
     """
     tables = GrowthTables(spark, data_dir)
-    listed = first_per_key(tables.read(CLASS_WEAPONS), CLASS_WEAPONS.key)
+    ranked = tables.read(CLASS_WEAPONS).where(F.col("max_rank").isin(*WEAPON_RANKS))
+    listed, _ = screen(ranked, CLASS_WEAPONS, read_parents(spark, data_dir, CLASS_WEAPONS))
     arms = pin_if_small(listed.drop("row_id").withColumnRenamed("class_name", "class2"))
     slots = max(arms.select("weapon_type").distinct().count(), 1)
 

@@ -23,7 +23,12 @@ from musterbook.datasets import (
     STATS,
 )
 from musterbook.functions import odds
-from musterbook.functions.projection import Projection, from_hundredths
+from musterbook.functions.projection import (
+    LAST_UNPROMOTED_LEVEL,
+    PROMOTED_LEVELUPS,
+    Projection,
+    from_hundredths,
+)
 from musterbook.operators import growth
 from musterbook.operators.growth import PATH
 from musterbook.operators.joins import compute_once, fan_out, lookup_join
@@ -77,25 +82,36 @@ class GrowthTables:
         return growth.starting_points(starts, traits.drop(*unused), self.catalog, self.stats)
 
 
-def growth_projection(spark: SparkSession, data_dir: str, stat: str = "lck") -> DataFrame:
+def growth_projection(
+    spark: SparkSession,
+    data_dir: str,
+    stat: str = "lck",
+    promotion_level: int = LAST_UNPROMOTED_LEVEL,
+    promoted_levelups: int = PROMOTED_LEVELUPS,
+) -> DataFrame:
     """Project one stat for every adult start along every path, each start's best path first.
 
     All paths are tried, whether or not the character is linked to their first class.
     """
     tables = GrowthTables(spark, data_dir, [stat])
     points = spread(tables.adults(), "start_id")
-    ranked = growth.along_ranked_paths(points, tables.read(ADULT_STARTS), tables.paths, stat)
-    sheet = Projection(stat).sheet()
+    projection = Projection(stat, promotion_level, promoted_levelups)
+    ranked = growth.along_ranked_paths(points, tables.read(ADULT_STARTS), tables.paths, projection)
+    sheet = projection.sheet()
     return ranked.withColumns(sheet).select("start_id", "char_id", *PATH, *sheet, "place")
 
 
 def character_growth_sheet(
-    spark: SparkSession, data_dir: str, character: str = "Orsivane"
+    spark: SparkSession,
+    data_dir: str,
+    character: str = "Orsivane",
+    promotion_level: int = LAST_UNPROMOTED_LEVEL,
+    promoted_levelups: int = PROMOTED_LEVELUPS,
 ) -> DataFrame:
     """One adult's paths, ranked for each stat over all of that character's starts, in order."""
     tables = GrowthTables(spark, data_dir)
     points = tables.adults().where(F.col("char_id") == character)
-    sheets = {stat: Projection(stat).sheet() for stat in STATS}
+    sheets = {stat: Projection(stat, promotion_level, promoted_levelups).sheet() for stat in STATS}
     options = fan_out(spread(points, "start_id"), tables.paths)
     rows = unfold(options, ["start_id", *PATH], "stat", sheets)
     best_first = [*nulls_last(-F.col("avg2")), *nulls_last(F.col("cap2")), *PATH, "start_id"]

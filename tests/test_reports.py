@@ -53,6 +53,12 @@ def test_a_projection_worked_by_hand(spark, one_adult):
     ]
 
 
+def test_the_level_counts_are_parameters(spark, one_adult):
+    # 9 level-ups at 25% make 7.25; then base 8 and 10 level-ups at 30% make 18.25.
+    best = projections.growth_projection(spark, one_adult, "mag", 20, 10).first()
+    assert (best.steps1, best.steps2, best.avg2) == (9, 10, Decimal("18.25"))
+
+
 def test_the_sheet_is_for_the_named_character(spark, one_adult):
     sheet = projections.character_growth_sheet(spark, one_adult, character="Ann").collect()
     assert len(sheet) == 16
@@ -93,14 +99,16 @@ def test_each_ranking_arrives_in_one_run_and_in_place_order(spark, awkward_data,
     assert all(places == list(range(1, len(places) + 1)) for places in runs)
 
 
+REAL_WEAPON = "weapon_type IN (SELECT weapon_type FROM weapon_types) AND max_rank ~ '[SA-E]'"
 PARTY_OFFERS = inputs_sql.union_all(
     f"""SELECT '{route}', weapon_type, b.char_id, class1, class2, max_rank, score
-    FROM (SELECT start_id, char_id, class1, class2, sum(least(avg2, cap2)) AS score
+    FROM (SELECT start_id, char_id, class1, class2,
+            sum(least(base2 + (rate1 * greatest(steps1, 0) + rate2 * 19) * 0.01, cap2)) AS score
           FROM {projections_sql.OWN_PATH_PROJECTIONS} GROUP BY ALL HAVING count(avg2 + cap2) = 8) b
     JOIN character_starts s ON s.row_id = start_id
     JOIN (SELECT *, {inputs_sql.SINGLE_GENDER} AS gender FROM {inputs_sql.CHARACTERS}) c
       ON c.char_id = b.char_id
-    JOIN {inputs_sql.first_rows("class_weapons", "class_name, weapon_type")} w
+    JOIN {inputs_sql.first_rows("class_weapons", "class_name, weapon_type", REAL_WEAPON)} w
       ON w.class_name = class2
     WHERE c.{route} AND (s.{route} OR s.child_file) AND NOT EXISTS (
         FROM class_catalog k WHERE k.class_name IN (class1, class2)
@@ -135,3 +143,24 @@ def test_each_party_is_playable_and_the_best_possible(spark, request, tables):
         assert len({row[1] for row in members}) == len({row[2] for row in members}) == len(members)
         possible = best_party([row for row in offers if row[0] == route])
         assert (len(members), sum(row[-1] for row in members)) == possible
+
+
+def test_a_party_score_worked_by_hand(spark, tmp_path):
+    arms = [("Tome", "A+"), ("Tome", "B"), ("tome", "S"), ("Staff", "?")]
+    data_dir = made_up.write_tables(
+        tmp_path,
+        class_catalog=[
+            made_up.catalog_class("Seer", base_mag=4, growth_mag=15),
+            made_up.catalog_class("Sage", True, base_mag=7, growth_mag=20, max_hp=25),
+        ],
+        weapon_types=[{"weapon_type": "Tome"}, {"weapon_type": "Staff"}],
+        class_weapons=[{"class_name": "Sage", "weapon_type": w, "max_rank": r} for w, r in arms],
+        class_promotions=[{"base_class": "Seer", "promoted_class": "Sage"}],
+        character_roster=[made_up.character("Ann", "Seer", route_b=False, route_c=False)],
+        reclasses=[{"char_id": "Ann", "base_class": "Seer"}],
+        character_growths=[made_up.growth_row("Ann", growth_mag=10)],
+        character_starts=[made_up.start_row("Ann", "Seer", base_level=11, base_mag=5, base_hp=30)],
+    )
+    # Magic: base 5 - 4 + 7 = 8, 8 level-ups at 25% and 19 at 30% make 15.7. Hit points stop at 25.
+    member = ("route_a", "Tome", "Ann", "Seer", "Sage", "B", Decimal("40.7"))
+    assert rows_of(party.party_selection(spark, data_dir)) == [member]
