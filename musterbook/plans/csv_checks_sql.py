@@ -2,14 +2,17 @@
 
 from musterbook.plans.inputs_sql import first_rows, union_all
 
-_FILES = r"""(
+FILE_LINES = r"""
+    [[IF(field[1] = '"', replace(field[2:-2], '""', '"'), field)
+      FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)]
+     FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')]"""
+
+_FILES = f"""(
     SELECT file_id, kind, sent_at,
         CASE kind WHEN 'votes' THEN ['ranking', 'char_id', 'game', 'votes']
                   WHEN 'gender' THEN ['char_id', 'game', 'is_male', 'is_female']
                   WHEN 'skills' THEN ['char_id', 'personal_skill', 'description'] END AS declared,
-        [[IF(field[1] = '"', replace(field[2:-2], '""', '"'), field)
-          FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)]
-         FOR line IN regexp_extract_all(content, '(?:"[^"]*"|[^"\r\n])+')] AS lines,
+        {FILE_LINES} AS lines,
         lines[1] AS titles
     FROM csv_files)"""
 
@@ -32,17 +35,17 @@ def _looks_whole(name: str) -> str:
     return f"regexp_full_match({name}, ' *[-+]?[0-9]+ *')"
 
 
-def _integer(name: str) -> str:
+def integer_value(name: str) -> str:
     return f"IF({_looks_whole(name)}, try_cast({name} AS INT), NULL)"
 
 
-def _flag(name: str) -> str:
+def flag_value(name: str) -> str:
     return f"CASE trim({name}, ' ') WHEN '1' THEN true WHEN '0' THEN false END"
 
 
 _TYPED = f"""(
-    SELECT * REPLACE ({_integer("ranking")} AS ranking, {_integer("votes")} AS votes,
-                      {_flag("is_male")} AS is_male, {_flag("is_female")} AS is_female),
+    SELECT * REPLACE ({integer_value("ranking")} AS ranking, {integer_value("votes")} AS votes,
+                      {flag_value("is_male")} AS is_male, {flag_value("is_female")} AS is_female),
            list_count([r.ranking, r.votes, r.is_male, r.is_female]) AS filled
     FROM {_RECORDS} r)"""
 
@@ -96,10 +99,13 @@ FROM {_TYPED} WHERE kind IN ('votes', 'gender')
 _PROBLEMS = {
     **{
         name: f"""CASE WHEN NOT {_looks_whole(name)} THEN 'not_integer'
-            WHEN {_integer(name)} IS NULL THEN 'out_of_range' END"""
+            WHEN {integer_value(name)} IS NULL THEN 'out_of_range' END"""
         for name in ("ranking", "votes")
     },
-    **{name: f"IF({_flag(name)} IS NULL, 'not_flag', NULL)" for name in ("is_male", "is_female")},
+    **{
+        name: f"IF({flag_value(name)} IS NULL, 'not_flag', NULL)"
+        for name in ("is_male", "is_female")
+    },
     **{
         name: f"IF(length({name}) > {1024 if name == 'description' else 64}, 'too_long', NULL)"
         for name in ("char_id", "game", "personal_skill", "description")

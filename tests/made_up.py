@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from musterbook.datasets import CLASS_CATALOG, MODIFIED_STATS, ROUTES, STATS
+from musterbook.datasets import CLASS_CATALOG, EDITION, MODIFIED_STATS, ROUTES, STATS
 from musterbook.sources.tables import RAW_SCHEMAS, table_path
 
 APRIL = datetime(2025, 4, 1, tzinfo=UTC)
@@ -105,6 +105,28 @@ def _csv_file(rng: random.Random, file_id: int, names: list[str]) -> dict:
     return {"file_id": file_id, "kind": kind, "sent_at": sent_at, "content": content}
 
 
+def _next_edition(rng: random.Random, tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The class and character tables as delivered files, with some cells edited or damaged."""
+
+    def cell(value):
+        if rng.random() < 0.01:
+            return rng.choice(["", " 1 ", "0", "7", "x"])
+        return int(value) if isinstance(value, bool) else value
+
+    deliveries = {"catalog_files": [], "roster_files": []}
+    for table in (table for table in EDITION.tables if table.deliveries in deliveries):
+        is_child = table.name.startswith("child")
+        rows = [row for row in tables[table.source] if row.get("child_file", False) == is_child]
+        for first, lacking in ((0, 0), (1, 0), (0, 1)):
+            titles = rng.sample(table.columns, len(table.columns) - lacking)
+            text = io.StringIO()
+            records = ([cell(row.get(title)) for title in titles] for row in rows[first::2])
+            csv.writer(text).writerows([titles, *records])
+            files = deliveries[table.deliveries]
+            files.append({"file_id": -len(files), "kind": table.kind, "content": text.getvalue()})
+    return deliveries
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All tables, dense with nulls, ties, repeats, odd text and extreme numbers.
 
@@ -179,7 +201,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "max_rank": [*"SABCDE", "A+", "s", ""],
     }
     numbers = [INT_MIN, -1, 0, 1, 2, 2, 3, 10, 50, 50, 700, INT_MAX]
-    return {
+    tables = {
         "class_catalog": [class_row(name) for name in (*bases, *promoted, "Hermit")],
         "weapon_types": [{"weapon_type": w, "west_name": w, "east_name": w} for w in weapons],
         "class_promotions": rows(14, {"base_class": classes, "promoted_class": classes[10:]}),
@@ -193,3 +215,4 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "levelup_requests": rows(400, requests, 0.02),
         "csv_files": [_csv_file(rng, file_id, names) for file_id in rng.sample(range(900), 70)],
     }
+    return tables | _next_edition(rng, tables)
