@@ -167,8 +167,8 @@ class Typesetter:
     def _sidebar(self) -> str:
         def widget() -> str:
             teaser = f"<h4><a>{self._text(2, 8)}</a></h4><p>{self._text(5, 40)}</p>"
-            content = self._random.choice((self._links("sidebar", 8), self._line("sidebar"), teaser))
-            return self._some(0.7, lambda: self._heading("sidebar")) + content
+            body = self._random.choice((self._links("sidebar", 8), self._line("sidebar"), teaser))
+            return self._some(0.7, lambda: self._heading("sidebar")) + body
 
         return self._region("sidebar", self._several(1, 3, widget))
 
