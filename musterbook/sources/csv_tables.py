@@ -46,8 +46,11 @@ def scan_csv(
     column, a file with a different header or a record of the wrong width is an error. Without
     ``quoted_line_breaks``, Spark can split one large file over many tasks.
     """
+    pattern = files.literal_pattern(path)
     rows = spark.read.csv(
-        files.literal_pattern(path),
+        pattern,
+        # Spark's multi-line reader would take a path for a pattern twice to find the header.
+        spark.read.csv(pattern, **_DIALECT).schema,
         multiLine=quoted_line_breaks,
         enforceSchema=False,
         mode="FAILFAST",

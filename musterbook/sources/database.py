@@ -9,7 +9,7 @@ adds a small numbered release file that names the folders of every table::
 
 Readers follow the highest release. A job that stops early leaves the previous one readable, and
 nothing is ever overwritten. Exports are for readers that know nothing of releases, so publishing
-moves them to a fixed path and their predecessors into ``data``. A database has one writer at a time.
+moves them to a fixed path, and their predecessors into ``data``. There is one writer at a time.
 """
 
 from __future__ import annotations

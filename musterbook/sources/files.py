@@ -45,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def input_paths(scan: DataFrame) -> DataFrame:
     """A row with the ``path`` of each file that Spark listed for a scan, even of an empty one."""
     spark = scan.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark).toDF("path")
 
