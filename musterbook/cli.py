@@ -25,6 +25,7 @@ from musterbook.sources import jdbc
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.tables import register_views
 from musterbook.streaming.runner import Pace
+from musterbook.workspace import scratch_space
 
 Job = Callable[..., DataFrame]
 
@@ -99,7 +100,9 @@ def _run(args: argparse.Namespace) -> int:
     if job is None:
         raise ValueError(f"there is no job named {args.job}; see the list command")
     options = _options(job, args.options)
-    return _emit(job(build_session(args.master), args.data_dir, **options), args)
+    spark = build_session(args.master)
+    with scratch_space(spark):
+        return _emit(job(spark, args.data_dir, **options), args)
 
 
 def _sql(args: argparse.Namespace) -> int:
@@ -138,8 +141,9 @@ def _deliver(args: argparse.Namespace) -> int:
     """Replace a dataset's tables in a relational database with their sound rows."""
     spark, dataset = build_session(args.master), _dataset(args)
     properties = json.loads(Path(args.properties).read_text("utf-8")) if args.properties else {}
-    rows = loader.sound_rows(spark, dataset, args.source)
-    jdbc.deliver(spark, dataset, rows, jdbc.Connection(args.url, properties))
+    with scratch_space(spark):
+        rows = loader.sound_rows(spark, dataset, args.source)
+        jdbc.deliver(spark, dataset, rows, jdbc.Connection(args.url, properties))
     return 0
 
 

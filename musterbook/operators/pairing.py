@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.workspace import task_count
+
 
 def pair_by_rank(
     ranked: DataFrame,
@@ -15,7 +17,7 @@ def pair_by_rank(
     left: str,
     right: str,
     columns: Sequence[str],
-    in_order: bool = False,
+    left_size: int | None = None,
 ) -> DataFrame:
     """One row per member of cohort ``left``, with the member of ``right`` at the same position.
 
@@ -23,13 +25,20 @@ def pair_by_rank(
     result has those columns and two structs of ``columns``, named after the cohorts. The right
     struct is null where that cohort has run out, and its surplus members are dropped.
 
-    With ``in_order`` rows come sorted by position, from the same shuffle that matches them.
+    Given ``left_size``, the members of ``left`` in a single ranking, rows come sorted by rank from
+    the same shuffle that matches them. Ranks are dense, so equal stretches need no sampling.
     """
 
     def member(side: str) -> Column:
         return F.first(F.when(F.col(cohort) == side, F.struct(*columns)), True).alias(side)
 
-    placed = ranked.repartitionByRange(*position) if in_order else ranked
-    pairs = placed.groupBy(*position).agg(member(left), member(right))
-    pairs = pairs.where(F.col(left).isNotNull())
-    return pairs.orderBy(*position) if in_order else pairs
+    def pairs(rows: DataFrame, *keys: str) -> DataFrame:
+        matched = rows.groupBy(*keys, *position).agg(member(left), member(right))
+        return matched.where(F.col(left).isNotNull()).drop(*keys)
+
+    if left_size is None:
+        return pairs(ranked)
+    (rank,), tasks = position, task_count(ranked.sparkSession)
+    stretch = F.expr(f"int(({rank} - 1) div {left_size // tasks + 1})")
+    placed = ranked.where(F.col(rank) <= left_size).withColumn("_stretch", stretch)
+    return pairs(placed.repartitionById(tasks, "_stretch"), "_stretch").sortWithinPartitions(rank)

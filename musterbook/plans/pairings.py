@@ -46,9 +46,11 @@ def _pair_cohorts(
 ) -> DataFrame:
     """``within``, cohort_rank, and structs ``male`` and ``female`` of the partners' ``columns``."""
     needed = dict.fromkeys([*within, "cohort", *_RANK_ORDER, *columns])
-    numbered = number_rows(entries.select(*needed), [*within, "cohort"], _RANK_ORDER, "cohort_rank")
+    rows = materialize(entries.select(*needed))
+    numbered = number_rows(rows, [*within, "cohort"], _RANK_ORDER, "cohort_rank", like=rows)
+    males = None if within else rows.where(F.col("cohort") == MALE).count()
     position = [*within, "cohort_rank"]
-    return pair_by_rank(numbered, position, "cohort", MALE, FEMALE, columns, in_order=not within)
+    return pair_by_rank(numbered, position, "cohort", MALE, FEMALE, columns, males)
 
 
 def _overall_pairs(entries: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -35,7 +37,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave the setting out; it then gets a temporary folder.
+    Only a single-process session may leave the setting out; it then gets a temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -43,6 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="musterbook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
