@@ -236,6 +236,8 @@ POLL_GENDER = replace(
 CATALOG_TABLES = (CLASS_CATALOG, WEAPON_TYPES)
 STAT_LISTS = (ADULT_GROWTHS, CHILD_GROWTHS, ADULT_STARTS, CHILD_STARTS)
 HAND_KEPT_TABLES = (CHARACTER_ROSTER, RECLASSES, CLASS_PROMOTIONS, CLASS_WEAPONS, *STAT_LISTS)
+# Reports name a stat table after the list that holds it, whichever form it arrived in.
+LIST_NAMES = {table.name: table.source for table in STAT_LISTS}
 DELIVERED_TABLES = (VOTES, GENDER, SKILLS)
 
 ROSTER = Dataset("roster", (*CATALOG_TABLES, *HAND_KEPT_TABLES))

@@ -115,4 +115,5 @@ def roster_violation_report(
     """
     folder = output_folder(spark, target, "roster-report")
     report = audit_dataset(spark, datasets.ROSTER, data_dir, folder)
-    return report.read(VIOLATIONS).select("table_name", "row_id", "rule_name", "message")
+    found = report.read(VIOLATIONS).replace(datasets.LIST_NAMES, subset="table_name")
+    return found.select("table_name", "row_id", "rule_name", "message")
