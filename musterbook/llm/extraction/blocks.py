@@ -55,6 +55,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A class such as has-comments or tag-social describes an element without naming it.
+_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|is|no|tag|with)[-_]\S*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight are already beyond Unicode.
@@ -101,7 +103,7 @@ def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "itemprop", "role"):
-            names += map(str.lower, _NAME_WORD.findall(value))
+            names += map(str.lower, _NAME_WORD.findall(_MODIFIER.sub("", value)))
         is_hidden |= name == "hidden" or name == "style" and bool(_NOT_DISPLAYED.search(value))
     return tuple(names), is_hidden
 

@@ -8,13 +8,15 @@ names, in which the article is known by construction.
 from __future__ import annotations
 
 import html
+import math
 import random
 from collections.abc import Callable, Sequence
 from itertools import batched
 
 from musterbook.llm.extraction.blocks import REGION_WORDS, Block, split_blocks
 
-LabelledPage = tuple[list[Block], list[bool]]
+# Blocks with a label each: 1 for main text, 0 for boilerplate and NaN if unknown.
+LabelledPage = tuple[list[Block], list[float]]
 
 # The tags that name a region by themselves.
 REGION_TAGS = {
@@ -42,6 +44,7 @@ SHAPES = {
     "site title": ("<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>", "<p>{}</p>"),
     "link": ("<li><a>{}</a></li>", "<a>{}</a> | ", "<a>{}</a> ", "<div><a>{}</a></div>"),
     "line": ("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{} ", "<a>{}</a> "),
+    "small print": ("<small>{}</small>", "<address>{}</address>", "{}", "<p>© {}</p>"),
     "heading": ("<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"),
     "list": ("<ol>{}</ol>", "<ul>{}</ul>"),
     "code": ("<pre><code>{}</code></pre>", "<pre>{}</pre>"),
@@ -56,14 +59,23 @@ _FILLER = "Plain words stand in here when the sampled pages have no text at all.
 
 
 def self_labelled(blocks: list[Block]) -> LabelledPage | None:
-    """Label the blocks that lie in content and in no other region; None if there are none."""
+    """Label the blocks about which the markup leaves no doubt; None if it names no article.
 
-    def is_main(block: Block) -> bool:
-        regions, is_headline = block.element.regions, block.element.box.tag == "h1"
-        return regions == ("content",) or is_headline and regions == ("content", "header")
+    Paragraphs beside the first one that lies in content, and in no other region, are main text.
+    What lies elsewhere is boilerplate. Other blocks in content, and other headlines, get no label.
+    """
+    boxes = (block.element.box for block in blocks if block.element.regions == ("content",))
+    if (opening := next((box for box in boxes if box.tag == "p"), None)) is None:
+        return None
 
-    labels = [is_main(block) for block in blocks]
-    return (blocks, labels) if any(labels) else None
+    def label(block: Block) -> float:
+        box, regions = block.element.box, block.element.regions
+        if regions == ("content",):
+            is_prose = box.tag in ("h1", "p") and not (block.link_words or box.names)
+            return 1.0 if is_prose and box.container is opening.container else math.nan
+        return math.nan if box.tag == "h1" else 0.0
+
+    return blocks, [label(block) for block in blocks]
 
 
 class Typesetter:
@@ -79,16 +91,18 @@ class Typesetter:
         self._naming = self._random.choice((0.0, 0.0, 0.6, 1.0, 1.0))
         self._tagging = self._random.choice((0.0, 0.5, 1.0))
         blocks = split_blocks(self._body())
-        labels = [_FLAG in block.text for block in blocks]
+        labels = [float(_FLAG in block.text) for block in blocks]
         for block in blocks:
             block.text = block.text.replace(_FLAG, "")
         return blocks, labels
 
     def _body(self) -> str:
+        if self._chance(0.12):
+            return self._old_fashioned_body()
         extras = (self._notice, self._advert, self._form)
         top = self._some(0.7, self._masthead, self._menu) + self._some(0.25, *extras)
         below = self._some(0.35, self._tools, self._sidebar, self._advert, self._comments)
-        column = self._article() + below + self._some(0.3, self._comments)
+        column = self._region("content", self._article()) + below + self._some(0.3, self._comments)
         column = self._region("content", column, "main") if self._chance(0.4) else column
         columns = [self._some(0.3, self._sidebar), column, self._some(0.45, self._sidebar)]
         bottom = self._some(0.2, *extras) + self._some(0.9, self._footer)
@@ -98,11 +112,21 @@ class Typesetter:
         middle = f"<div>{''.join(columns)}</div>" if self._chance(0.4) else "".join(columns)
         page = top + middle + bottom + self._some(0.15, self._notice)
         # Real sites wrap whole pages in forms, and in boxes named after what else they hold.
-        wrappers = ("<form>{}</form>", '<div class="has-sidebar">{}</div>', "<div>{}</div>", "{}")
+        wrappers = ("<form>{}</form>", '<div class="sidebar-left">{}</div>', "<div>{}</div>", "{}")
         return self._random.choices(wrappers, (1, 1, 6, 12))[0].format(page)
 
+    def _old_fashioned_body(self) -> str:
+        """A page whose article lies directly in the body or in a table cell."""
+        top = self._some(0.8, lambda: self._links("menu") + "<hr>", self._masthead)
+        small_print = f"<hr>{self._shape('small print').format(self._phrase('footer'))}"
+        bottom = self._random.choice((small_print, self._footer()))
+        if self._chance(0.5):
+            return top + self._article() + bottom
+        cells = [self._links("menu"), self._article(), self._some(0.5, self._sidebar)]
+        return self._table([f"<td>{top}", "<td>" + "<td>".join(cells), f"<td>{bottom}"])
+
     def _article(self) -> str:
-        shape = self._random.choices(("<p>{}</p>", "<div>{}</div>", "{}<br><br>"), (12, 2, 1))[0]
+        shape = self._random.choices(("<p>{}</p>", "<div>{}</div>", "{}<br><br>"), (12, 2, 2))[0]
         count = self._random.choice((1, 1, 2, 3, 4, 6, 9, 14, 22))
         parts = [shape.format(self._prose(_FLAG)) + self._insert() for _ in range(count)]
         if self._chance(0.1):
@@ -116,7 +140,7 @@ class Typesetter:
         if self._chance(0.3 * self._tagging * self._naming):
             head = f"<header>{head}</header>"
         tail = self._some(0.1 * self._naming**4, self._tools, self._comments, self._footer)
-        return self._region("content", head + body + tail)
+        return head + body + tail
 
     def _insert(self) -> str:
         """What follows a paragraph: mostly nothing, else more of the article or an intrusion."""

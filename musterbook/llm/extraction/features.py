@@ -42,13 +42,14 @@ def _measures(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
     plain = [max(count - block.link_words, 0) for count, block in zip(words, blocks)]
     before, total = [0, *accumulate(plain)], max(sum(plain), 1)
     boxes = [block.element.box for block in blocks]
+    # Loose text among other blocks has no element of its own, so its box is already its parent.
+    parents = [box if box.end - box.first > 1 else box.container or box for box in boxes]
     among_siblings: Counter[Element] = Counter()
-    for box, count in zip(boxes, plain):
-        among_siblings[box.container or box] += count
+    for parent, count in zip(parents, plain):
+        among_siblings[parent] += count
     richest = max(among_siblings.values(), default=0)
     headlines_before = [0, *accumulate(box.tag == "h1" for box in boxes)]
-    for index, (block, box) in enumerate(zip(blocks, boxes)):
-        parent = box.container or box
+    for index, (block, box, parent) in enumerate(zip(blocks, boxes, parents)):
         grandparent = parent.container or parent
         previous_depth = boxes[index - 1].depth if index else 0
         yield (

@@ -61,8 +61,12 @@ class _Pass:
         self.probabilities = _sigmoid(self._outputs @ weights["output"])
 
     def gradients(self, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the blocks' mean cross-entropy, by back-propagation through time."""
-        weights, errors = self._weights, (self.probabilities - labels) / len(labels)
+        """The gradient of the blocks' mean cross-entropy, by back-propagation through time.
+
+        A block whose label is NaN is only context for the others.
+        """
+        weights, number_type = self._weights, self.probabilities.dtype
+        errors = np.nan_to_num(self.probabilities - labels).astype(number_type) / len(labels)
         by_state = self._steps.pack(*np.hsplit(np.outer(errors, weights["output"][:-1]), 2))
         admit, retain, emit, news = _four_gates(self._gates)
         cell_slope = emit * (1 - self._squashed**2)
@@ -114,7 +118,7 @@ class BlockLabeller:
         return _Pass(self.weights, batch, self._random.random(len(batch.measures)) >= word_dropout)
 
     def fit(self, batches: Sequence[tuple[PageBatch, np.ndarray]], epochs: int) -> None:
-        """Learn from batches with a boolean label per block, at a rate that falls to zero."""
+        """Learn from batches with a label per block, at a rate that falls to zero."""
         optimiser = Adam(self.weights, _DECAY)
         order = np.concatenate([self._random.permutation(len(batches)) for _ in range(epochs)])
         for done, number in enumerate(order):

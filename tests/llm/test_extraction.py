@@ -33,7 +33,7 @@ PARTS = {
     "opening": "".join(f"<p>{html.escape(line)}</p>" for line in STORY[:2]),
     "rest": "".join(f"<p>{line}</p>" for line in STORY[2:]),
     "links": "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ("World", "Sport", "Arts")),
-    "pitch": "Our readers save a third on every order of boots and coats until the end of the month.",
+    "pitch": "Our readers save a third on every order of boots until the end of the month.",
     "remark": "I grew up beside that harbour and can hardly believe what I have just been reading.",
 }
 LAYOUTS = {
@@ -42,7 +42,7 @@ LAYOUTS = {
         <h2>2 replies</h2><article><p>{remark}</p></article><article><p>{remark}</p></article>
         </section></main><aside><p>{pitch}</p></aside><footer><p>{pitch}</p></footer>""",
     "named": """<body class="has-sidebar"><div class="cookieBanner"><p>{pitch}</p></div>
-        <div id="top-menu"><ul>{links}</ul></div><div class="post-body"><h1>{title}</h1>{opening}
+        <div id="top-menu"><ul>{links}</ul></div><div class="post has-ads"><h1>{title}</h1>{opening}
         <div class="ad-slot"><p>{pitch}</p></div>{rest}</div><div class="user-comment"><p>{remark}
         </p></div><form><label>{pitch}</label><input></form><div class="footer">{pitch}</div>""",
     "unnamed": """<div class="x1"><ul>{links}</ul></div><div class="x2"><div class="x3">
@@ -88,7 +88,8 @@ def test_hostile_markup_takes_linear_time(piece):
 
 def test_named_regions_label_a_page():
     blocks, labels = self_labelled(split_blocks(LAYOUTS["semantic"].format(**PARTS)))
-    assert [block.text for block, label in zip(blocks, labels) if label] == [TITLE, *STORY]
+    assert [block.text for block, label in zip(blocks, labels) if label == 1] == STORY
+    assert [block.text for block, label in zip(blocks, labels) if np.isnan(label)] == [TITLE]
     assert self_labelled(split_blocks(LAYOUTS["unnamed"].format(**PARTS))) is None
 
 
