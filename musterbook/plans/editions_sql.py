@@ -141,13 +141,16 @@ def _sound(kind: _Kind, edition: str, rows: str, order: str) -> str:
 def _loaded(kind: _Kind) -> str:
     columns = kind.columns.split()
     texts = ", ".join(f"nullif(fields[list_position(titles, '{c}')], '') AS {c}" for c in columns)
+    converts = " AND ".join(f"({c} IS NULL OR {_typed(c)} IS NOT NULL)" for c in columns)
     records = f"""(
         SELECT file_id, record_no, {", ".join(f"{_typed(name)} AS {name}" for name in columns)}
         FROM (SELECT file_id, record_no, {texts}
               FROM (SELECT file_id, lines[1] AS titles, unnest(lines[2:]) AS fields,
                            generate_subscripts(lines[2:], 1) AS record_no
                     FROM (SELECT file_id, {FILE_LINES} AS lines
-                          FROM {kind.deliveries} WHERE kind = '{kind.name}'))))"""
+                          FROM {kind.deliveries} WHERE kind = '{kind.name}'))
+              WHERE list_has_all(titles, {columns}))
+        WHERE {converts})"""
     return _sound(kind, "new", records, "file_id, record_no")
 
 

@@ -99,7 +99,8 @@ def test_each_ranking_arrives_in_one_run_and_in_place_order(spark, awkward_data,
     assert all(places == list(range(1, len(places) + 1)) for places in runs)
 
 
-REAL_WEAPON = "weapon_type IN (SELECT weapon_type FROM weapon_types) AND max_rank ~ '[SA-E]'"
+REAL_WEAPON = """weapon_type IN (SELECT weapon_type FROM weapon_types)
+    AND max_rank IN ('S', 'A', 'B', 'C', 'D', 'E')"""
 PARTY_OFFERS = inputs_sql.union_all(
     f"""SELECT '{route}', weapon_type, b.char_id, class1, class2, max_rank, score
     FROM (SELECT start_id, char_id, class1, class2,
