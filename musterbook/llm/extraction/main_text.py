@@ -37,7 +37,8 @@ def train_block_labeller(
     qualifies, as in an empty table, the layouts alone are learned.
     """
     fitting = pages.select("page_id", "html").where(F.octet_length("html") <= sample_page_bytes)
-    sample = bounded_sample(fitting, sample_pages, lottery_ticket(seed, "page_id"), pages.count())
+    ticket = lottery_ticket(seed, "page_id", "html")
+    sample = bounded_sample(fitting, sample_pages, ticket, pages.count())
     sampled = [split_blocks(page) for page in sorted({row.html for row in sample.collect()})]
     typesetter = Typesetter([block.text for blocks in sampled for block in blocks], seed)
     examples = [typesetter.page() for _ in range(typeset_pages)]

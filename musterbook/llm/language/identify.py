@@ -57,7 +57,7 @@ def _excerpts(
     known = small_table(labelled.sparkSession, sizes.items(), "lang string, documents long")
     population = sum(sizes.values())
     # Stretching a language's tickets by its size gives all languages as many low ones.
-    ticket = lottery_ticket(seed, "doc_id") * F.col("documents") * len(sizes) / population
+    ticket = lottery_ticket(seed, "doc_id", "text") * F.col("documents") * len(sizes) / population
     sample = bounded_sample(labelled.join(F.broadcast(known), "lang"), count, ticket, population)
     room = F.greatest(F.length("text") - length, F.lit(0)) + 1
     start = F.pmod(F.hash(F.lit(seed), "text"), room) + 1
