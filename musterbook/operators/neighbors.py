@@ -22,7 +22,7 @@ from musterbook.operators.rows import top_per_group
 from musterbook.workspace import materialize, ship_with_tasks, spread
 
 CELL_POINTS = 2048
-PROBES = 6
+PROBES = 8
 SHARED_DEPTH = 15
 SAMPLE_PER_CELL = 32
 _QUERIES_AT_ONCE = 256
