@@ -182,6 +182,8 @@ def mix_sources(
     other columns are ignored, and an empty table gives an empty result. The same seed gives the
     same mix under any partitioning. More than ``MAX_PATTERNS`` patterns raise an error.
     """
+    if max_repeats < 1:
+        raise ValueError("max_repeats must be at least 1")
     size = F.size(words_of(F.col("text"))) if size is None else F.greatest(size, F.lit(0))
     sized = store_sized(
         documents.select(
