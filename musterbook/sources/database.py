@@ -108,6 +108,7 @@ class Draft(Database):
         self.number += 1
         self.own_folder = files.OwnFolder(spark, f"{self.root}/data", f"{self.number:010d}")
         self._exports: dict[str, str] = {}
+        self._earlier_exports = {n for n in self.names if self.folders(n) == [self._fixed_path(n)]}
         if not amend:
             self.notes, self._outputs = {}, {}
 
@@ -160,13 +161,16 @@ class Draft(Database):
         """Switch readers over to this release. Fails if another writer got there first."""
         release = {"number": self.number, "notes": self.notes, "outputs": self._outputs}
         files.create_text(self.spark, _release_path(self.root, self.number), json.dumps(release))
-        for name, written in self._exports.items():
-            (fixed,) = self.folders(name)
-            if files.exists(self.spark, fixed):
+        for name in self._earlier_exports.difference(self._outputs).union(self._exports):
+            if files.exists(self.spark, fixed := self._fixed_path(name)):
                 files.move(self.spark, fixed, f"{self.own_folder.path}/replaced-{name}")
-            files.move(self.spark, written, fixed)
+            if name in self._exports:
+                files.move(self.spark, self._exports[name], fixed)
         return Database(self.spark, self.root)
 
+    def _fixed_path(self, export: str) -> str:
+        return f"{self.root}/exports/{export}"
+
 
 class Retention:
     """Keeps a job that publishes many releases from piling up its own superseded tables.

@@ -111,6 +111,8 @@ def test_a_stopped_job_keeps_the_old_database_and_a_rerun_completes(
     pairs = pairings.poll_files_to_pairing(spark, poll_files, old_target)
     assert rows_of(pairs) == [(1, "Bo", "G", "Ann", "G")]
     assert Database(spark, old_target).names == ["gender", "pairs_csv", "quarantine", "votes"]
+    loader.rebuild_database(spark, "poll", poll_files, old_target)
+    assert not Path(old_target, "exports", "pairs_csv").exists()
 
 
 def test_a_source_without_a_table_cannot_empty_the_database(spark, tmp_path, old_target):

@@ -1,7 +1,9 @@
 """The plans that large inputs get are right as well, and shaped for a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -59,6 +61,16 @@ def test_an_equality_filter_reaches_the_scan(spark, small_data):
     assert "EqualTo(game,Tides)" in physical_plan(lookups.game_reports(spark, small_data, "Tides"))
 
 
+def test_a_scratch_space_takes_its_tables_with_it_but_not_the_kept_one(spark):
+    def stored_files(rows) -> list[Path]:
+        return [Path(urlsplit(uri).path) for uri in rows.inputFiles()]
+
+    with workspace.scratch_space(spark) as keep:
+        (staged,) = workspace.concurrently(spark, workspace.store_sized, [spark.range(3)])
+        kept, staged_files = keep(staged), stored_files(staged)
+    assert kept.count() == 3 and not any(path.exists() for path in staged_files)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     """A stand-in for a session on a cluster that has not checkpointed yet."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, chosen=[])
