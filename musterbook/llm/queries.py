@@ -82,8 +82,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece and decode it again, with digests of both."""
-    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"))
-    return sentence_pieces.decode(encoded).select(
+    documents = read_table(spark, data_dir, "documents")
+    return sentence_pieces.encode(documents, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -173,11 +173,20 @@ def _assemble(
     return pa.concat_tables([documents] * layouts.num_rows)
 
 
+def _texts_of(processor: SentencePieceProcessor, lists: pa.Array | pa.ChunkedArray) -> pa.Array:
+    def text_of(ids: pa.ListScalar) -> str:
+        present = ids.values.drop_null() if ids.is_valid else ()
+        return processor.decode(present.to_numpy().tolist()) if len(present) else ""
+
+    return pa.array(map(text_of, lists), pa.string())
+
+
 def encode(
     documents: DataFrame,
     model_file: str | None = None,
     add_start: bool = False,
     add_end: bool = True,
+    round_trip: bool = False,
     shards: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -187,6 +196,8 @@ def encode(
     rows with a null id are encoded like any other, other columns are ignored, and an empty table
     gives an empty result. ``documents`` is read twice and must give the same rows each time.
 
+    ``round_trip`` adds what :func:`decode` would, in the tasks that already hold the ids.
+
     A task holds one of the ``shards`` parts of the chunk table at a time; by default there is one
     per shuffle partition.
     """
@@ -207,7 +218,10 @@ def encode(
         return _answer_shard(_load(model), requests)
 
     def assemble(layouts, answers):
-        return _assemble(layouts, answers, before, after)
+        encoded = _assemble(layouts, answers, before, after)
+        if not round_trip:
+            return encoded
+        return encoded.append_column("decoded", _texts_of(_load(model), encoded["ids"]))
 
     # Sorting makes the blocks the same in whatever order a task happens to receive its rows.
     texts = documents.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
@@ -221,10 +235,11 @@ def encode(
         "block binary, shard int, chunks binary",
     )
     answers = requests.groupBy("shard").applyInArrow(answer, "block binary, shard int, ids binary")
+    decoded = ", decoded string" if round_trip else ""
     return (
         layouts.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(assemble, f"doc_id {id_type}, ids array<int>")
+        .applyInArrow(assemble, f"doc_id {id_type}, ids array<int>{decoded}")
     )
 
 
@@ -237,11 +252,6 @@ def decode(encoded: DataFrame, model_file: str | None = None, ids: str = "ids")
 
     def prepare():
         processor = _load(model)
-
-        def text_of(row: pa.ListScalar) -> str:
-            present = row.values.drop_null() if row.is_valid else ()
-            return processor.decode(present.to_numpy().tolist()) if len(present) else ""
-
-        return lambda rows: [[text_of(row) for row in rows]]
+        return lambda lists: [_texts_of(processor, lists)]
 
     return with_computed(encoded, ids, "decoded string", prepare)
