@@ -96,7 +96,7 @@ def test_pairing_keeps_surplus_left_rows_only(spark, lefts, rights):
     sizes = {"left": lefts, "right": rights}
     rows = [(side, n, f"{side}{n}") for side, size in sizes.items() for n in range(size, 0, -1)]
     ranked = small_table(spark, rows, "side string, rank int, name string")
-    pairs = pair_by_rank(ranked, ["rank"], "side", "left", "right", ["name"], in_order=True)
+    pairs = pair_by_rank(ranked, ["rank"], "side", "left", "right", ["name"], left_size=lefts)
     assert pairs.select("rank", "left.name", "right.name").collect() == [
         (n, f"left{n}", f"right{n}" if n <= rights else None) for n in range(1, lefts + 1)
     ]
