@@ -20,13 +20,13 @@ from __future__ import annotations
 import bisect
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from musterbook.llm import arrays
-from musterbook.llm.arrays import Words
 from musterbook.llm.frames import id_cuts, read_tokenizer_file
+from musterbook.llm.text_encoder import TextEncoder
 from musterbook.operators.ordering import with_count_below
 from musterbook.operators.rows import small_table
 from musterbook.sources import files
@@ -45,8 +45,6 @@ MANIFEST = "manifest.json"
 DOCUMENTS_PER_SHARD = 25_000
 
 _TEXT_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1 << 20
-_TEXTS_PER_CALL = 1024
 
 
 @dataclass(frozen=True)
@@ -58,57 +56,6 @@ class Layout:
     pad_id: int = 0
 
 
-class TextEncoder:
-    """Encodes texts with a ``tokenizers`` definition, adding no special tokens.
-
-    A tokenizer that drops white space treats each word alone. For such a one, words are encoded
-    once and remembered, which gives the same ids in a fraction of the time.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = arrays.integer_lists([])
-        self._by_word = self._ignores_white_space()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return self._encode_each(texts.fill_null(""))
-        words = Words.split(texts)
-        placed = self._look_up(words.vocabulary.cast(pa.large_string())).take(words.codes)
-        starts = placed.offsets.take(arrays.offsets(words.counts))
-        return pa.ListArray.from_arrays(starts, placed.values)
-
-    def _ignores_white_space(self) -> bool:
-        probe = " It 's  the end\tof the\r\nline , 4 2 .\x0b\x0cof course "
-        ids = self._encode_each(pa.array([probe, *probe.split()]))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        spaced = any(token.content.split() != [token.content] for token in added)
-        return not spaced and ids[:1].flatten().equals(ids[1:].flatten())
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [arrays.integer_lists([])]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = arrays.python_values(texts.slice(start, _TEXTS_PER_CALL))
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(arrays.integer_lists([encoding.ids for encoding in encodings]))
-        return pa.concat_arrays(parts)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # Common words turn up early, so the latest arrivals are the ones to forget.
-        known, known_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
-        found = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        self._words = pa.concat_arrays([known, new])
-        self._word_ids = pa.concat_arrays([known_ids, self._encode_each(new)])
-        return self._word_ids.take(places)
-
-
 def _sequence_batch(
     ids: np.ndarray, doc_ids: pa.Array, doc_starts: np.ndarray, layout: Layout
 ) -> pa.RecordBatch:
@@ -183,6 +130,8 @@ def write_token_files(
     id_type = np.uint16 if largest_id < 1 << 16 else np.uint32
 
     def write(batches):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = TextEncoder(definition)
         parts = (rows for batch in batches for rows in arrays.bounded_slices(batch, _TEXT_BYTES))
         encoded = ((rows["doc_id"], encoder.encode(rows["text"])) for rows in parts)

@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from musterbook.llm import queries, token_files
+from musterbook.llm import queries, text_encoder, token_files
 from musterbook.llm.frames import read_tokenizer_file
-from musterbook.llm.token_files import Layout, TextEncoder, TokenSequences
+from musterbook.llm.text_encoder import TextEncoder
+from musterbook.llm.token_files import Layout, TokenSequences
 from musterbook.operators.rows import small_table
 from tests.llm.corpus import ODD_TEXTS, TEXTS, column, numbered, prose, with_clashes
 from tests.support import in_order, rows_of
@@ -42,9 +43,10 @@ def written(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [token_files.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
-    monkeypatch.setattr(token_files, "_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(text_encoder, "REMEMBERED_WORDS", 30)
     encoder, rng = TextEncoder(definition(name)), random.Random(1)
-    alphabet = [*"aB's \n\t\x0b\x1c\x85\xa0\u0301\u030cJΣ1.", "<|endoftext|>"]
+    assert encoder._treats_words_alone == (name == token_files.DEFAULT_TOKENIZER)
+    alphabet = [*"aB's \n\t\x0b\x1c\x85\xa0\u0301\u030cJΣ1.,!</w>é", "<|endoftext|>"]
     for _ in range(3):
         texts = [*ODD_TEXTS[:-1], *("".join(rng.choices(alphabet, k=30)) for _ in range(300))]
         assert encoder.encode(pa.array(texts)).to_pylist() == plain_ids(texts, name)
