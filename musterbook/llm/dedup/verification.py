@@ -7,9 +7,10 @@ through an exact similarity join (:func:`links_between_groups`), which loses no
 1. Shingles are ordered with the rarest first. Two similar sets must share one of their first few,
    their *prefix* (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
    Documents that have only boilerplate in common share none and drop out.
-2. The rest are gathered into cells of documents with like prefixes, and large cells are cut into
-   blocks. Tasks compare the blocks of cells that share a prefix shingle, and each hands back only
-   enough links to connect what it found. A large group is never compared with itself.
+2. The rest are gathered into cells of documents with like prefixes. Where two cells share a prefix
+   shingle, the smaller is the guest of the larger. Each cell and all its guests are cut into
+   blocks, which tasks compare, handing back only enough links to connect what they found. A large
+   group is never its own guest, so it costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def _contested_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _assign_cells(prefixes: DataFrame, block_shingles: int) -> DataFrame:
-    """(doc_id, cell, is_united, blocks): where each document goes, and its cell's block count.
+    """(doc_id, weight, cell, is_united, load): each document's cell and that cell's weight.
 
     A group that would fill half a block is a cell of its own. Any other document joins the cell of
     its most widely held prefix shingle.
@@ -89,25 +90,51 @@ def _assign_cells(prefixes: DataFrame, block_shingles: int) -> DataFrame:
     cell = F.when(F.col("is_united"), F.xxhash64("group")).otherwise(F.col("home"))
     placed = with_group_totals(store_sized(documents), ["group"], is_united=is_united)
     placed = store_sized(placed.select("doc_id", cell.alias("cell"), "is_united", "weight"))
-    blocks = F.ceil(F.sum("weight") / block_shingles)
-    return with_group_totals(placed, ["cell"], blocks=blocks).drop("weight")
+    return with_group_totals(placed, ["cell"], load=F.sum("weight"))
 
 
-def _neighbouring_cells(prefixes: DataFrame, cells: DataFrame) -> DataFrame:
-    """(cell, partner, partner_blocks), both ways round, for cells that share a prefix shingle."""
-    held = prefixes.select("doc_id", "shingle").join(cells, "doc_id").drop("doc_id")
+def _visits(prefixes: DataFrame, cells: DataFrame, block_shingles: int) -> DataFrame:
+    """(cell, host): a cell visits the larger ones with which it shares a prefix shingle.
+
+    One that holds several groups in several blocks also visits itself.
+    """
+    held = prefixes.select("doc_id", "shingle").join(cells, "doc_id").drop("doc_id", "weight")
     held = store_sized(held.distinct())
-    partners = held.select(
-        "shingle", F.col("cell").alias("partner"), F.col("blocks").alias("partner_blocks")
-    )
+    hosts = held.select("shingle", F.struct("load", "cell").alias("host"))
+    own, is_divided = F.struct("load", "cell"), F.col("load") > block_shingles
+    visits_itself = (own == F.col("host")) & is_divided & ~F.col("is_united")
     return (
-        balanced_join(held, partners, ["shingle"])
-        .where((F.col("cell") != F.col("partner")) | ~F.col("is_united"))
-        .select("cell", "partner", "partner_blocks")
+        balanced_join(held, hosts, ["shingle"])
+        .where((own < F.col("host")) | visits_itself)
+        .select("cell", F.col("host.cell").alias("host"))
         .distinct()
     )
 
 
+def _seats(cells: DataFrame, visits: DataFrame, block_shingles: int) -> DataFrame:
+    """(doc_id, is_host, meeting), with a meeting per block of a cell and block of its guests."""
+    is_host = F.col("is_host")
+    hosts = cells.withColumns({"host": F.col("cell"), "is_host": F.lit(True)})
+    guests = balanced_join(cells, visits, ["cell"]).withColumn("is_host", F.lit(False))
+
+    def blocks(side: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(side, F.col("weight"))) / block_shingles), F.lit(1))
+
+    parties = with_group_totals(
+        store_sized(hosts.unionByName(guests).select("doc_id", "weight", "host", "is_host")),
+        ["host"],
+        blocks=F.array(blocks(is_host), blocks(~is_host)),
+    )
+
+    def own_first(pair: Column) -> Column:
+        return F.when(is_host, pair).otherwise(F.reverse(pair))
+
+    counts = own_first(F.col("blocks"))
+    place = own_first(F.array(F.pmod(F.xxhash64("doc_id"), counts[0]), "opposite"))
+    seated = parties.withColumn("opposite", F.explode(F.sequence(F.lit(0), counts[1] - 1)))
+    return seated.select("doc_id", "is_host", F.array_append(place, F.col("host")).alias("meeting"))
+
+
 def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """How many members each set on the left shares with each set on the right."""
     members = [pc.list_flatten(sets).to_numpy() for sets in (left, right)]
@@ -131,15 +158,14 @@ def overlap_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
 
 
 def _compare_blocks(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that connect the groups of similar sets in two blocks, or within a single block."""
-    left, right = rows.filter(rows["is_left"]), rows.filter(pc.invert(rows["is_left"]))
-    right = left if rows["is_single"][0].as_py() else right
-    sizes = [arrays.list_lengths(side["shingles"]).astype(np.int64) for side in (left, right)]
-    common = overlap_counts(left["shingles"], right["shingles"])
+    """Links that connect each host of a meeting with all similar sets there, by their groups."""
+    hosts = rows.filter(rows["is_host"])
+    sizes = [arrays.list_lengths(side["shingles"]).astype(np.int64) for side in (hosts, rows)]
+    common = overlap_counts(hosts["shingles"], rows["shingles"])
     ones, others = np.nonzero(similarity.holds(common, sizes[0][:, None], sizes[1]))
     groups = np.unique(rows["group"])
-    ones = np.searchsorted(groups, left["group"].to_numpy())[ones]
-    others = np.searchsorted(groups, right["group"].to_numpy())[others]
+    ones = np.searchsorted(groups, hosts["group"].to_numpy())[ones]
+    others = np.searchsorted(groups, rows["group"].to_numpy())[others]
     differ = ones != others
     roots = groups[unite(len(groups), zip(ones[differ].tolist(), others[differ].tolist()))]
     return pa.table({"group": groups, "other": roots}).filter(groups != roots)
@@ -153,19 +179,7 @@ def links_between_groups(
     if prefixes.isEmpty():
         return prefixes.select("group", F.col("group").alias("other"))
     cells = store_sized(_assign_cells(prefixes, block_shingles))
-    neighbours = store_sized(_neighbouring_cells(prefixes, cells))
-    own = F.array("cell", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    opposite = F.array("partner", "partner_block")
-    seats = (
-        balanced_join(cells, neighbours, ["cell"])
-        .withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1)))
-        .select(
-            "doc_id",
-            F.concat(F.least(own, opposite), F.greatest(own, opposite)).alias("meeting"),
-            (own <= opposite).alias("is_left"),
-            (own == opposite).alias("is_single"),
-        )
-    )
+    seats = _seats(cells, store_sized(_visits(prefixes, cells, block_shingles)), block_shingles)
     return (
         sets.join(store_sized(seats), "doc_id")
         .groupBy("meeting")
