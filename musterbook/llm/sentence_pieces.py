@@ -21,7 +21,6 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from musterbook.llm import arrays
@@ -31,6 +30,8 @@ from musterbook.workspace import task_count
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 12 << 20
+# With more shards, a block would send each of them too few chunks to be worth a row.
+MAX_DEFAULT_SHARDS = 8192
 MARK = "▁"
 
 # Neither can occur in what it separates: the byte is not UTF-8, and ids are not negative.
@@ -199,14 +200,14 @@ def encode(
     ``round_trip`` adds what :func:`decode` would, in the tasks that already hold the ids.
 
     A task holds one of the ``shards`` parts of the chunk table at a time; by default there is one
-    per shuffle partition.
+    per shuffle partition, up to ``MAX_DEFAULT_SHARDS``.
     """
     model = read_tokenizer_file(model_file, DEFAULT_MODEL)
     check_chunkable(processor := _load(model))
     before, after = [processor.bos_id()] * add_start, [processor.eos_id()] * add_end
     if min(before + after, default=0) < 0:
         raise ValueError("the model has no such start or end id")
-    shards = shards or task_count(documents.sparkSession)
+    shards = shards or min(task_count(documents.sparkSession), MAX_DEFAULT_SHARDS)
 
     def blocks(batches):
         processor = _load(model)
