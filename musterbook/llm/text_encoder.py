@@ -1,8 +1,7 @@
-"""Encode batches of text with the ``tokenizers`` library, without encoding a word over and over."""
+"""Encode batches of text with the ``tokenizers`` library, without encoding any word twice."""
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from itertools import batched
 
@@ -16,7 +15,7 @@ from musterbook.llm.arrays import Words
 
 REMEMBERED_WORDS = 1 << 20
 
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 1024
 _PUNCTUATION = ".,;:!?"
 # A tokenizer that gives the same ids for this text as for its words treats words alone.
 _PROBE = " It 's  the end,\tof; the\r\nline... Mr. Li: 4 2 ).\x0b\x0cwhy? no! of course?! "
@@ -30,11 +29,12 @@ def _joined(ids: pa.ListArray, words: Words) -> pa.ListArray:
 
 
 def _detach_punctuation(words: pa.Array) -> pa.Array:
-    """Put a space between a word's letters and the punctuation that ends it."""
+    """Put a space before a word's last character if that is punctuation after an ASCII letter."""
     words = words.cast(pa.string())
-    stems = pc.ascii_rtrim(words, _PUNCTUATION)
-    spaced = pc.binary_join_element_wise(stems, pc.ascii_ltrim(words, string.ascii_letters), " ")
-    return pc.if_else(pc.ascii_is_alpha(stems), spaced, words)
+    stems, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+    after_letter = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
+    is_attached = pc.and_(after_letter, pc.is_in(last, pa.array([*_PUNCTUATION])))
+    return pc.if_else(is_attached, pc.binary_join_element_wise(stems, last, " "), words)
 
 
 class TextEncoder:
@@ -53,6 +53,7 @@ class TextEncoder:
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._words, self._word_ids = pa.array([], pa.string()), arrays.integer_lists([])
+        self._ignores_case = self._encode_each(["The A"]).equals(self._encode_each(["the a"]))
         added = self._tokenizer.get_added_tokens_decoder().values()
         probes = [_PROBE, *(token.content for token in added)]
         by_word = self._encode_by_word(pa.array(probes))
@@ -68,6 +69,9 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.split(texts)
         parts = Words.split(_detach_punctuation(words.vocabulary))
+        if self._ignores_case:
+            cased, lowered = parts.vocabulary, pc.ascii_lower(parts.vocabulary)
+            parts = parts.respelled(pc.if_else(pc.ascii_is_alpha(cased), lowered, cased))
         return _joined(_joined(self._look_up(parts.vocabulary), parts), words)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
