@@ -3,7 +3,8 @@
 Documents are aggregated by *pattern*, the set of sources that they belong to. A min-cost flow
 routes the patterns' words to the sources' quotas, where each further share of a pattern costs more
 than the one before, so text is repeated only when no fresher text can fill a quota. The documents
-of each pattern are then taken in a seeded order until its flow is used up.
+of each pattern are then taken in a seeded order until its flow is used up, and the last few are
+chosen by size, so that whole documents add up to the flow.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, cycle
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -119,6 +122,53 @@ def cheapest_flow(
     return network.flow
 
 
+def closest_subset(sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """A mask of the ``sizes`` to take so that they add up to about ``wanted``.
+
+    They are taken in order, passing over those that no longer fit. Then one is added, dropped or
+    swapped for another for as long as that brings the sum closer.
+    """
+    # One item of no size on either side makes adding and dropping into swaps as well.
+    sizes, chosen = np.append(sizes, [0, 0]), np.zeros(len(sizes) + 2, bool)
+    for place, size in enumerate(sizes.tolist()):
+        if size <= wanted:
+            chosen[place], wanted = True, wanted - size
+    while wanted:
+        chosen[-2:] = True, False
+        inside, outside = np.flatnonzero(chosen), np.flatnonzero(~chosen)
+        outside = outside[np.argsort(sizes[outside], kind="stable")]
+        above = np.searchsorted(sizes[outside], sizes[inside] + wanted)
+        entering = outside.take(np.concatenate([above - 1, above]), mode="clip")
+        leaving = np.tile(inside, 2)
+        misses = wanted + sizes[leaving] - sizes[entering]
+        best = np.abs(misses).argmin()
+        if abs(misses[best]) >= abs(wanted):
+            break
+        chosen[leaving[best]], chosen[entering[best]], wanted = False, True, misses[best]
+    return chosen[:-2]
+
+
+def _with_last_pass(lined_up: DataFrame) -> DataFrame:
+    """Add ``in_last_pass``: whether the last, partial pass over its pattern takes a document.
+
+    That pass has ``last_pass`` words. Only documents whose ``end`` lies within twice the pattern's
+    ``longest`` document of that meet in a task, however large the pattern is.
+    """
+
+    def settle(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("end")
+        sizes = rows["size"].to_numpy()
+        words_before = rows["end"][0].as_py() - sizes[0]
+        chosen = closest_subset(sizes, rows["last_pass"][0].as_py() - words_before)
+        return rows.append_column("in_last_pass", [chosen])
+
+    excess = F.col("end") - F.col("last_pass")
+    is_close = (F.col("size") > 0) & (F.abs(excess) <= 2 * F.col("longest"))
+    clear = lined_up.where(~is_close).withColumn("in_last_pass", excess <= 0)
+    close = lined_up.where(is_close).groupBy("pattern").applyInArrow(settle, clear.schema)
+    return clear.union(close)
+
+
 def _pattern_of(documents: DataFrame, sources: str) -> Column:
     is_list = isinstance(documents.select(sources).schema[0].dataType, ArrayType)
     listed = (F.col(sources) if is_list else F.array(sources)).cast("array<string>")
@@ -127,12 +177,13 @@ def _pattern_of(documents: DataFrame, sources: str) -> Column:
 
 
 def _plan(sized: DataFrame, weights: Weights, total: int | None, max_repeats: int) -> DataFrame:
-    """Per pattern: its size, and each of its sources' size, target and running sum of flow."""
-    found = sized.groupBy("pattern").agg(F.sum("size")).limit(MAX_PATTERNS + 1).collect()
+    """Per pattern: its size and longest document, its sources, and the running sum of its flow."""
+    totals = sized.groupBy("pattern").agg(F.sum("size"), F.max("size"))
+    found = sorted(totals.limit(MAX_PATTERNS + 1).collect())
     if len(found) > MAX_PATTERNS:
         raise ValueError(f"over {MAX_PATTERNS} combinations of sources; use coarser sources")
-    patterns = {key: tuple(json.loads(key)) for key, _ in sorted(found)}
-    capacities = {patterns[key]: size for key, size in sorted(found)}
+    patterns = {key: tuple(json.loads(key)) for key, _, _ in found}
+    capacities = {patterns[key]: size for key, size, _ in found}
     sizes: dict[Source, int] = defaultdict(int)
     for pattern, size in capacities.items():
         for source in pattern:
@@ -146,14 +197,15 @@ def _plan(sized: DataFrame, weights: Weights, total: int | None, max_repeats: in
     rows = [
         (
             key,
-            capacities[pattern],
-            [*accumulate(flow[pattern].values())],
-            [(source, sizes[source], float(targets[source])) for source in pattern],
+            size,
+            longest,
+            [*accumulate(flow[patterns[key]].values())],
+            [(source, sizes[source], float(targets[source])) for source in patterns[key]],
         )
-        for key, pattern in patterns.items()
+        for key, size, longest in found
     ]
     schema = (
-        "pattern string, pattern_size long, flow_ends array<long>, "
+        "pattern string, pattern_size long, longest long, flow_ends array<long>, "
         "sources array<struct<name: string, size: long, target: double>>"
     )
     return small_table(sized.sparkSession, rows, schema)
@@ -175,12 +227,14 @@ def mix_sources(
     ``sources`` (each with name, size and target), ``copies``, ``taken`` (copies times size) and
     ``credited`` (the source that each copy counts for).
 
-    Documents are taken whole, so a source with one pattern misses its target by at most half a
-    document. Sources that share too few documents to fill all their quotas stay short. Null or no
-    source is the source ``None``; one without a weight gets nothing. A null text has size 0, and
-    rows of size 0 are never taken. Repeated rows and null ids count as documents of their own,
-    other columns are ignored, and an empty table gives an empty result. The same seed gives the
-    same mix under any partitioning. More than ``MAX_PATTERNS`` patterns raise an error.
+    Documents are taken whole. A source that shares none of them usually meets its target to the
+    word, and misses it by at most half a document. Sources that share too few documents to fill
+    all their quotas stay short. The same seed gives the same mix under any partitioning.
+
+    Null or no source is the source ``None``; one without a weight gets nothing. A null text has
+    size 0, and rows of size 0 are never taken. Repeated rows and null ids count as documents of
+    their own, other columns are ignored, and an empty table gives an empty result. More than
+    ``MAX_PATTERNS`` patterns raise an error.
     """
     if max_repeats < 1:
         raise ValueError("max_repeats must be at least 1")
@@ -193,23 +247,30 @@ def mix_sources(
         )
     )
     plan = F.broadcast(_plan(sized, weights, total, max_repeats))
-    order = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size"]
-    lined_up = SlicedWindow(sized, ["pattern"], order).compute(sized, end=running_sum("size"))
+    flow, pattern_size = F.array_max("flow_ends"), F.greatest("pattern_size", F.lit(1))
+    last_pass = (flow % pattern_size).alias("last_pass")
+    planned = sized.join(plan, "pattern").select(*sized.columns, "longest", last_pass)
+    # Documents that would overfill the last pass by themselves wait behind all others.
+    is_too_long = F.col("size") > F.col("last_pass")
+    order = [is_too_long, F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size"]
+    lined_up = SlicedWindow(planned, ["pattern"], order).compute(planned, end=running_sum("size"))
+    passes = F.call_function("div", flow, pattern_size) + F.col("in_last_pass").cast("int")
 
     # A pattern's documents are laid end to end, pass after pass, and its sources take consecutive
-    # stretches of that line. A copy goes to the stretch in which its middle lies, if any.
+    # stretches of that line. A copy goes to the stretch in which its middle lies, else the last.
     def taker(passes_before: Column) -> Column:
-        middle = passes_before * F.col("pattern_size") + F.col("end") - F.col("size") / 2
-        return F.size(F.filter("flow_ends", lambda end: end <= middle))
+        middle = passes_before * pattern_size + F.col("end") - F.col("size") / 2
+        earlier = F.filter("flow_ends", lambda end: (end <= middle) & (end < flow))
+        return F.col("sources")[F.size(earlier)]["name"]
 
-    takers = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), taker),
-        lambda index: (index < F.size("flow_ends")) & (F.col("size") > 0),
+    taking_passes = F.filter(
+        F.sequence(F.lit(0), F.lit(max_repeats - 1)),
+        lambda number: (number < passes) & (F.col("size") > 0),
     )
-    credited = F.transform(takers, lambda index: F.col("sources")[index]["name"])
     return (
-        lined_up.join(plan, "pattern")
-        .select("doc_id", "size", "sources", credited.alias("credited"))
+        _with_last_pass(lined_up)
+        .join(plan, "pattern")
+        .select("doc_id", "size", "sources", F.transform(taking_passes, taker).alias("credited"))
         .withColumns({"copies": F.size("credited"), "taken": F.size("credited") * F.col("size")})
     )
 

@@ -4,7 +4,10 @@ import random
 from collections import Counter
 from itertools import cycle, product
 
+import hypothesis
+import numpy as np
 import pytest
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from musterbook.llm import mixing, queries
@@ -46,6 +49,23 @@ def test_no_routing_carries_more_or_costs_less(seed):
     assert merit(found) == max(map(merit, product(*choices)))
 
 
+@hypothesis.given(st.lists(st.integers(1, 500), max_size=12), st.integers(0, 3000))
+def test_no_single_exchange_brings_the_chosen_sizes_closer(sizes, wanted):
+    sizes = np.array(sizes, np.int64)
+    chosen = mixing.closest_subset(sizes, wanted)
+    miss = wanted - sizes[chosen].sum()
+    for leaving, entering in product([0, *sizes[chosen]], [0, *sizes[~chosen]]):
+        assert abs(miss + leaving - entering) >= abs(miss)
+
+
+def test_long_documents_do_not_carry_a_source_past_its_target(spark):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "string(id % 10) AS source")
+    size = F.when(F.col("doc_id") < 20, 3000).otherwise(1 + F.col("doc_id") % 37)
+    mix = mix_sources(documents, mixing.repeating_weights(1), total=25_000, size=size)
+    taken = mix.groupBy(F.col("doc_id") % 10).agg(F.sum("taken").alias("words")).collect()
+    assert [row.words for row in taken] == [2500] * 10
+
+
 def test_shared_documents_go_to_the_source_that_has_no_others(spark):
     rows = [(n, ["web", "code", "web"] if n < 100 else ["web"]) for n in range(400)]
     documents = small_table(spark, rows, "doc_id long, tags array<string>")
@@ -105,4 +125,5 @@ def test_the_query_comes_within_half_a_document_of_every_target(spark, medium_da
         own = [row for row in mix if row.source == source]
         assert {(row.source_size, row.target) for row in own} == {(sizes[source], float(target))}
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
+        assert abs(sum(row.taken for row in own) - target) <= 0.002 * target
         assert max(row.copies for row in own) - min(row.copies for row in own) <= 1
