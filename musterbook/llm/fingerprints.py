@@ -166,6 +166,7 @@ def with_fingerprint(
 ) -> DataFrame:
     """Add the fingerprint of column ``text`` as ``name``, replacing a column of that name.
 
-    Every row stays, repeated or not, and so do all other columns.
+    A null text counts as empty, and a text of any length is read whole. Every row stays, repeated
+    or not, and so do all other columns; an empty table gives an empty result.
     """
     return documents.withColumn(name, fingerprinter.fingerprint(F.col(text)))

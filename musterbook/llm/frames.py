@@ -107,5 +107,5 @@ def id_cuts(ids: DataFrame, ranges: int, population: int) -> list[int]:
     ranges = min(ranges, MAX_SLICES)
     ticket = lottery_ticket(0, ids.columns[0])
     sample = bounded_sample(ids.dropna(), ranges * IDS_PER_CUT, ticket, population)
-    drawn = sorted(sample.toArrow()[0].to_pylist())
+    drawn = sorted(row[0] for row in sample.collect())
     return sorted({drawn[len(drawn) * cut // ranges] for cut in range(1, ranges) if drawn})
