@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,6 +16,8 @@ from musterbook.workspace import materialize, ship_with_tasks
 
 BLOCK_POINTS = 20_000
 _RIVALS_AT_ONCE = 64
+# Another knockout pays while the last one left at most this share of the largest group's blocks.
+_WORTHWHILE_SHARE = 0.75
 
 ship_with_tasks(__name__)
 
@@ -35,14 +39,38 @@ def _unbeaten(points: pd.DataFrame, rivals: pd.DataFrame, measures: list[str]) -
     return points.iloc[alive]
 
 
+def knock_out(points: DataFrame, group: str, measures: list[str], block_points: int) -> DataFrame:
+    """Thin points within ever new blocks until every group fits one, or they cease to shrink.
+
+    Each pass is linear in what is left. The survivors, which include the whole front, come with
+    the number of ``blocks`` that their group fills.
+    """
+
+    def thin(members: pd.DataFrame) -> pd.DataFrame:
+        return _unbeaten(members, members, measures)[[group, *measures]]
+
+    most_before = math.inf
+    for seed in itertools.count():
+        blocks = F.ceil(F.count("*") / block_points).alias("blocks")
+        sizes = pin_if_small(points.groupBy(group).agg(blocks))
+        sized = lookup_join(points, sizes, group).select(group, *measures, "blocks")
+        most = sizes.select(F.max("blocks")).first()[0] or 0
+        if most <= 1 or most > _WORTHWHILE_SHARE * most_before:
+            return sized
+        block = F.pmod(F.xxhash64(F.lit(seed), *measures), F.col("blocks"))
+        dealt = sized.withColumn("block", block).groupBy(group, "block")
+        points, most_before = materialize(dealt.applyInPandas(thin, points.schema)), most
+
+
 def pareto_front(
     rows: DataFrame, group: str, measures: Sequence[str], block_points: int = BLOCK_POINTS
 ) -> DataFrame:
     """The rows that no row of their group matches in all ``measures`` and exceeds in one.
 
-    The group and measures must not be null. Rows shrink to distinct points, and each task discards
-    those beaten within its own batch. Survivors then meet in blocks of about ``block_points``, so
-    no task holds a whole group even if nearly all of it lies on the front.
+    The group and measures must not be null. Rows shrink to distinct points, each task discards
+    those beaten within its own batch, and :func:`knock_out` leaves little more than the front.
+    What is left meets in blocks of about ``block_points``, so no task holds a whole group even if
+    nearly all of it lies on the front.
     """
     rows, measures = materialize(rows), list(measures)
     point = [group, *measures]
@@ -58,8 +86,7 @@ def pareto_front(
         return _unbeaten(own, rivals, measures)[[*point, "blocks"]]
 
     survivors = materialize(points.sortWithinPartitions(group).mapInPandas(thin, points.schema))
-    sizes = survivors.groupBy(group).agg(F.ceil(F.count("*") / block_points).alias("blocks"))
-    sized = lookup_join(survivors, pin_if_small(sizes), group).select(*point, "blocks")
+    sized = knock_out(survivors, group, measures, block_points)
     home = F.pmod(F.xxhash64(*measures), F.col("blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     meeting = [group, "own_block", "rival_block"]

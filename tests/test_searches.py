@@ -11,7 +11,7 @@ import pytest
 from musterbook.operators import neighbors, set_cover
 from musterbook.operators.assignment import fill_slots
 from musterbook.operators.components import connected_components
-from musterbook.operators.pareto import pareto_front
+from musterbook.operators.pareto import knock_out, pareto_front
 from musterbook.operators.rows import small_table
 from musterbook.operators.spelling import group_variants, suggest_names
 from musterbook.plans.classes import class_cover_greedy
@@ -108,6 +108,13 @@ def test_the_front_is_exact_even_if_it_holds_most_of_a_group(spark, block_points
     assert rows_of(front) == [r for r in rows if not any(beats(other, r[1:]) for other in points)]
 
 
+def test_knockouts_shrink_a_large_group_with_a_small_front_to_one_block(spark):
+    points = spark.range(10_000).selectExpr("'all' AS team", "id % 100 AS a", "id div 100 AS b")
+    left = rows_of(knock_out(points.where("a + b <= 196"), "team", ["a", "b"], block_points=100))
+    assert len(left) <= 100
+    assert {("all", 97, 99, 1), ("all", 98, 98, 1), ("all", 99, 97, 1)} <= set(left)
+
+
 @pytest.fixture(scope="module")
 def located():
     """Scattered points, a third of them copies of one, and one far from all others."""
