@@ -29,6 +29,8 @@ KEY = "key"
 
 # Added by ``convert_fields``: the names of the fields whose text did not convert.
 MISTYPED = "mistyped_fields"
+# Where rows of several tables are checked together: the name of each row's table.
+DECLARED_AS = "declared_as"
 
 Parents = Mapping[str, DataFrame]
 
@@ -98,7 +100,11 @@ def _with_probes(
         keys = [F.col(theirs).alias(own) for own, theirs in zip(link.columns, link.parent_columns)]
         facts = {_probe(link, r): F.bool_or(F.col(r.flag) == r.value) for r in link_rules}
         facts[_probe(link)] = F.lit(True)
-        known = parents[link.parent].groupBy(*keys).agg(*(v.alias(k) for k, v in facts.items()))
+        parent = parents[link.parent]
+        if link not in links:
+            # To a row rule, a parent row without the flag it asks for is the same as none.
+            parent = parent.where(any_of(F.col(r.flag) == r.value for r in link_rules))
+        known = parent.groupBy(*keys).agg(*(v.alias(k) for k, v in facts.items()))
         probed = lookup_join(probed, known, link.columns, "left", like=rows)
     return probed
 
@@ -271,14 +277,21 @@ def dangling_references(rows: DataFrame, table: Table, parents: Parents) -> Data
     return _per_failure(probed, rows.columns, findings, details)
 
 
-def broken_row_rules(rows: DataFrame, table: Table, parents: Parents) -> DataFrame:
+def broken_row_rules(
+    rows: DataFrame, table: Table | Sequence[Table], parents: Parents
+) -> DataFrame:
     """The rows that break a row rule, with the ``problem`` of the first rule they break.
 
-    A null finds no parent row, so it breaks a rule that demands one.
+    A null finds no parent row, so it breaks a rule that demands one. Given several tables, each
+    row keeps the rules of the one named in its ``declared_as``, and all share one lookup per link.
     """
-    problems = [F.when(_breaks(rule), _problem(rule)) for rule in table.row_rules]
+    if isinstance(table, Table):
+        scoped = [(rule, F.lit(True)) for rule in table.row_rules]
+    else:
+        scoped = [(rule, F.col(DECLARED_AS) == one.name) for one in table for rule in one.row_rules]
+    problems = [F.when(applies & _breaks(rule), _problem(rule)) for rule, applies in scoped]
     return (
-        _with_probes(rows, parents, (), table.row_rules)
+        _with_probes(rows, parents, (), [rule for rule, _ in scoped])
         .select(*rows.columns, F.coalesce(*problems, F.lit(None).cast("string")).alias("problem"))
         .where(F.col("problem").isNotNull())
     )

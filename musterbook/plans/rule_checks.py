@@ -82,12 +82,23 @@ def reclass_base_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def child_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stat rows that list a child among the adults, or anyone else among the children."""
-    return stack(
-        _rule_breakers(spark, data_dir, table)
-        .where(F.col("char_id").isNotNull())
-        .select(F.lit(table.source).alias("table_name"), "row_id", "char_id", "problem")
-        for table in datasets.STAT_LISTS
+    tables = datasets.STAT_LISTS
+    # Stacked after their lookups, the lists would be partitioned alike, and each task of the union
+    # would run the joins of all of them.
+    rows = stack(
+        read_declared(spark, data_dir, table).select(
+            F.lit(table.name).alias(validation.DECLARED_AS),
+            F.lit(table.source).alias("table_name"),
+            "row_id",
+            "char_id",
+        )
+        for table in tables
     )
+    consulted = {name for table in tables for name in table.parents}
+    parents = {name: read_table(spark, data_dir, name) for name in consulted}
+    named = rows.where(F.col("char_id").isNotNull())
+    breakers = validation.broken_row_rules(named, tables, parents)
+    return breakers.select("table_name", "row_id", "char_id", "problem")
 
 
 def promotion_edge_violations(spark: SparkSession, data_dir: str) -> DataFrame:

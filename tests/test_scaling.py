@@ -38,6 +38,7 @@ from tests.test_results_match_sql import STATEMENTS
         poll.stream_poll_gender_join,
         projections.best_reachable_path,
         projections.growth_projection,
+        rule_checks.child_file_violations,
         rule_checks.primary_key_violations,
         standings.poll_rank_audit,
     ],
@@ -57,6 +58,13 @@ def test_a_projection_reads_only_its_own_stat(spark, small_data):
     assert "Window" not in plan and "Sort" not in plan
 
 
+def test_all_stat_lists_share_one_lookup_of_the_children_alone(spark, awkward_data):
+    with temporary_settings(spark, NO_BROADCAST):
+        plan = physical_plan(rule_checks.child_file_violations(spark, awkward_data))
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 1
+    assert "EqualTo(is_child,true)" in plan
+
+
 def test_an_equality_filter_reaches_the_scan(spark, small_data):
     assert "EqualTo(game,Tides)" in physical_plan(lookups.game_reports(spark, small_data, "Tides"))
 
