@@ -12,12 +12,12 @@ from musterbook import datasets, loader
 from musterbook.functions.columns import names_of_true
 from musterbook.functions.projection import LAST_UNPROMOTED_LEVEL, PROMOTED_LEVELUPS, Projection
 from musterbook.operators import growth, membership
-from musterbook.operators.joins import fan_out
+from musterbook.operators.joins import fan_out_sorted
 from musterbook.operators.rows import stack
 from musterbook.schema import Dataset, Table
 from musterbook.sources.csv_tables import scan_csv, write_csv
 from musterbook.sources.database import Database, publish_table
-from musterbook.workspace import concurrently, output_folder, scratch_space, spread
+from musterbook.workspace import concurrently, output_folder, scratch_space, spread, store_sized
 
 # What each stat is called in print.
 STAT_TITLES = {
@@ -75,12 +75,17 @@ def _growth_report(edition: Database, projection: Projection) -> DataFrame:
     paths = growth.class_paths(figures, edition.read("class_promotions"), stats)
     traits = edition.read("adult_growths").drop("row_id")
     points = growth.starting_points(edition.read("adult_starts"), traits, figures, stats)
-    rows = fan_out(spread(points, "row_id"), paths).withColumns(projection.sheet())
-    return rows.orderBy("char_id", F.desc("avg2"), "cap2", *growth.PATH, "row_id")
+    own = [f"{figure}_{projection.stat}" for figure in ("base", "personal", "growth", "mod")]
+    points = store_sized(points.select("row_id", "char_id", "base_level", *own))
+    best_first = [-projection.hundredths(2), projection.cap(2), *growth.PATH, "row_id"]
+    return fan_out_sorted(points, paths, "char_id", best_first).withColumns(projection.sheet())
 
 
 def _reports(edition: Database, projection: Projection) -> dict[str, DataFrame]:
-    links, promotions = edition.read("reclasses"), edition.read("class_promotions")
+    # A character has at most one loaded link per class. With all of them in one task, the many
+    # routes to a weapon are counted where they arise.
+    links = spread(edition.read("reclasses"), "char_id")
+    promotions = edition.read("class_promotions")
     return {
         "classes": membership.reachable_classes(links, promotions, in_order=True),
         "weapons": membership.count_weapon_users(links, promotions, edition.read("class_weapons")),
@@ -111,12 +116,13 @@ def roster_files_to_reports(
     headings = report_headings(stat)
     folder = output_folder(spark, target, "edition")
     draft = loader.draft_database(spark, datasets.EDITION, source, folder)
-    reports = _reports(draft, Projection(stat, promotion_level, promoted_levelups))
 
     def write(name: str) -> None:
         write_csv(reports[name].select(*headings[name]), draft.reserve_export(name), headings[name])
 
-    concurrently(spark, write, reports)
+    with scratch_space(spark):
+        reports = _reports(draft, Projection(stat, promotion_level, promoted_levelups))
+        concurrently(spark, write, reports)
     edition = draft.publish()
     return stack(
         _read_back(*edition.folders(name), rows, headings[name]).withColumn("report", F.lit(name))

@@ -2,14 +2,20 @@
 
 import csv
 import io
+import re
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from musterbook import datasets
+from musterbook.functions.projection import Projection
+from musterbook.operators.rows import small_table
 from musterbook.plans import editions
-from musterbook.sources.database import Database
+from musterbook.sources.database import Database, Draft
+from musterbook.sources.intake import csv_intakes
+from musterbook.sources.tables import RAW_SCHEMAS, read_declared
+from tests.support import physical_plan, rows_of
 
 
 def records(folder: Path) -> list[dict]:
@@ -47,6 +53,30 @@ def test_a_rerun_replaces_sorted_reports_in_the_same_place(
         assert row["Level-Ups (Promoted Class)"] == "10"
 
 
+def test_the_growth_report_unfolds_its_paths_after_the_last_shuffle(spark, awkward_data, tmp_path):
+    edition = Draft(spark, str(tmp_path))
+    for table in (
+        datasets.CLASS_STATS,
+        datasets.CLASS_PROMOTIONS,
+        datasets.ADULT_GROWTHS,
+        datasets.ADULT_STARTS,
+    ):
+        edition.write(table.name, read_declared(spark, awkward_data, table))
+    plan = physical_plan(editions._growth_report(edition, Projection("spd")))
+    last_steps = re.findall(r"\b(Sort|Generate|Exchange) \(", plan)[:3]
+    assert last_steps == ["Sort", "Generate", "Exchange"]
+
+
+def test_only_records_that_do_not_convert_are_staged_with_their_text(spark):
+    # A made-up file in which one ranking is deliberately not a number.
+    content = "ranking,char_id,game,votes\nfirst,Ann,G,9\n2,Bo,G,8\n3,Cy,G,\n"
+    deliveries = small_table(spark, [(1, "votes", content)], RAW_SCHEMAS["roster_files"])
+    rows = csv_intakes(deliveries, [datasets.VOTES])[datasets.VOTES].rows
+    expected = [("Ann", "first,Ann,G,9"), ("Bo", None), ("Cy", None)]
+    for frame in (rows, spark.read.parquet(*rows.inputFiles())):
+        assert rows_of(frame.select("char_id", "record")) == expected
+
+
 def test_an_unknown_stat_is_refused_before_anything_is_written(spark, small_data, tmp_path):
     with pytest.raises(ValueError, match="unknown stat speed"):
         editions.roster_files_to_reports(spark, small_data, str(tmp_path), "speed")

@@ -66,6 +66,21 @@ def test_fan_out_gives_every_row_every_option(spark, max_inline):
     )
 
 
+@pytest.mark.parametrize("max_inline", [100, 2])
+def test_a_sorted_fan_out_equals_sorting_the_product(spark, facts, max_inline):
+    options = spark.range(5).selectExpr("nullif(id % 4, 3) AS step")
+    order = [-(F.col("id") % 7) * F.col("step"), "step", "id"]
+    ours = joins.fan_out_sorted(facts, options, "key", order, max_inline)
+    expected = facts.crossJoin(options).orderBy("key", *order)
+    assert ours.toArrow().to_pydict() == expected.toArrow().to_pydict()
+
+
+def test_a_sorted_fan_out_keeps_every_sort_small_despite_hot_keys(spark, facts):
+    options = spark.range(5).toDF("step")
+    product = joins.fan_out_sorted(facts, options, "key", ["step", "id"], rows_per_sort=7500)
+    assert largest_partition_share(product) * 150_000 < 1.5 * 7500
+
+
 def test_only_small_results_are_pinned(spark):
     assert joins.pin_if_small(spark.range(5), max_rows=5).isLocal()
     large = joins.pin_if_small(spark.range(6), max_rows=5)
