@@ -6,10 +6,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from musterbook import datasets, loader
+from musterbook.operators import validation
+from musterbook.operators.joins import lookup_join
 from musterbook.operators.rows import small_table
 from musterbook.operators.validation import screen
-from musterbook.plans import corrections, loads, pairings, rule_checks, rule_checks_sql
+from musterbook.plans import corrections, loads, loads_sql, pairings, rule_checks, rule_checks_sql
 from musterbook.schema import Dataset, ForeignKey, Table, integer, text, timestamp
+from musterbook.session import temporary_settings
 from musterbook.sources import jdbc
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.database import Database, Draft, publish_table
@@ -17,6 +20,7 @@ from musterbook.sources.dialects import dialect_of
 from musterbook.sources.tables import RAW_SCHEMAS, read_declared, read_parents, read_table
 from tests import made_up
 from tests.support import (
+    NO_BROADCAST,
     assert_matches_sql,
     largest_partition_share,
     physical_plan,
@@ -182,6 +186,58 @@ def test_sound_rows_are_neither_sorted_nor_shuffled_to_drop_a_few_repeats(spark,
     assert "Sort" not in plan and "hashpartitioning" not in plan
 
 
+def test_faulty_rows_and_repeats_are_found_in_one_pass(spark, small_data):
+    table = datasets.CHARACTER_ROSTER
+    rows, parents = read_declared(spark, small_data, table), read_parents(spark, small_data, table)
+    plan = physical_plan(screen(rows, table, parents)[1]).splitlines()
+    assert sum(line.startswith("ReadSchema") and "english_name" in line for line in plan) == 1
+
+
+def test_faulty_rows_are_not_shuffled_when_repeats_are_too_many_to_broadcast(spark, small_data):
+    table = datasets.CHARACTER_ROSTER
+    rows, parents = read_declared(spark, small_data, table), read_parents(spark, small_data, table)
+    with temporary_settings(spark, NO_BROADCAST):
+        steps = physical_plan(screen(rows, table, parents)[1]).split("\n\n")
+    shuffles = [step for step in steps if "hashpartitioning" in step]
+    assert shuffles and not any("rule_name" in step for step in shuffles)
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_a_row_is_rejected_once_and_for_its_own_fault_first(spark, settings):
+    table = Table("scores", (text("name"), integer("score")), key=("name",))
+    loading = [(2, "Ann", 5), (7, "Bo", 1), (7, "Bo", 1)]
+    rejects = [
+        (1, "Ann", None, "required", "score", "score has no value"),
+        (3, "Ann", 6, "key", "name", "an earlier row has the same name"),
+        (4, "Ann", None, "required", "score", "score has no value"),
+        (5, None, 1, "required", "name", "name has no value"),
+        (5, None, 1, "required", "name", "name has no value"),
+        (6, "", 1, "required", "name", "name has no value"),
+    ]
+    given = [*loading, *(row[:3] for row in rejects)]
+    rows = small_table(spark, given, "row_id bigint, name string, score int")
+    with temporary_settings(spark, settings):
+        assert [*map(rows_of, screen(rows, table, {}))] == [loading, rejects]
+        assert [*map(rows_of, screen(rows.limit(0), table, {}))] == [[], []]
+
+
+def test_dependents_share_one_lookup_of_a_large_parent(spark, monkeypatch, awkward_data):
+    roster_lookups = []
+
+    def recording_join(rows, lookup, on, *args, **kwargs):
+        if any("character_roster" in name for name in lookup.columns):
+            roster_lookups.append((lookup, lookup.storageLevel.useDisk))
+        return lookup_join(rows, lookup, on, *args, **kwargs)
+
+    monkeypatch.setattr(validation, "lookup_join", recording_join)
+    with temporary_settings(spark, NO_BROADCAST):
+        result = loads.roster_database_rebuild(spark, awkward_data)
+    assert_matches_sql(result, awkward_data, loads_sql.ROSTER_DATABASE_REBUILD)
+    first = roster_lookups[0][0]
+    assert [lookup is first and stored for lookup, stored in roster_lookups] == [True] * 5
+    assert not first.storageLevel.useDisk
+
+
 def test_checks_read_stored_lookups_and_parsed_files_instead_of_their_sources(spark, small_data):
     roster = physical_plan(loader._Inspection(spark, "roster", small_data).violations)
     # The roster is read for its own rows and for its repeated keys, but never as a parent.
