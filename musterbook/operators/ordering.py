Shuffle uncorrected entries once in pairing_changes

Symptom: pairing_changes shuffled more than six times the bytes that it read.
Evidence: On the large input every entry was shuffled once per edition to be ranked (54 MB), paired (58 MB) and compared (61 MB), although most stand the same in both editions.
Fix: An entry that no correction moved is one row, numbered for both editions in one sort. Both editions are paired in the same stretches of ranks, where unchanged pairs drop out before the last shuffle. A gender report travels as one flag.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 633 s, shuffle 2.51 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2379 -> 1844 s, shuffle 15.05 -> 11.69 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 453 MB; with hot keys, at 1 GB of input CPU 724 -> 516 s, shuffle 2.00 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -48,6 +48,16 @@ def row_number() -> SlicedFunction:
     return SlicedFunction(F.row_number().over, lambda _: F.count("*"), _sum_before, _add_carry)
 
 
+def row_number_where(flag: str) -> SlicedFunction:
+    """1 to n among the group's rows in which a boolean column is true; null in the others."""
+
+    def within(rows: WindowSpec) -> Column:
+        so_far = F.count_if(flag).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+        return F.when(F.col(flag), so_far)
+
+    return SlicedFunction(within, lambda _: F.count_if(flag), _sum_before, _add_carry)
+
+
 def running_sum(weight: str) -> SlicedFunction:
     """The sum of a non-null integer column up to and including the row."""
     return SlicedFunction(
@@ -200,14 +210,19 @@ def number_rows(
     order: Sequence[Column | str],
     name: str,
     like: DataFrame | None = None,
+    subsets: Sequence[str] = (),
 ) -> DataFrame:
     """Number each group's rows from 1 in column ``name``; see :class:`SlicedWindow`.
 
     Without ``like`` the cuts come from the rows themselves, which are then computed only once.
+
+    ``subsets`` names boolean columns. The rows of each are then numbered on their own instead, in
+    ``<subset>_<name>``, and a row that is in several of them is still sorted only once.
     """
     if like is None:
         rows = like = materialize(rows)
-    return SlicedWindow(like, groups, order).compute(rows, **{name: row_number()})
+    numbers = {f"{flag}_{name}": row_number_where(flag) for flag in subsets} or {name: row_number()}
+    return SlicedWindow(like, groups, order).compute(rows, **numbers)
 
 
 def _value_positions(

@@ -7,8 +7,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.rows import unfold
 from musterbook.workspace import task_count
 
+EDITION = "edition"
+STRETCH = "stretch"
+# A stretch holds rows of both cohorts, so there are two stretches per task.
+STRETCHES_PER_TASK = 2
+MAX_STRETCH_RANKS = 125_000
+
+
+def unfold_editions(
+    ranked: DataFrame, editions: Sequence[str], rank: str, last_rank: int
+) -> DataFrame:
+    """One row per row and ``edition`` in which its ``<edition>_<rank>`` is at most ``last_rank``.
+
+    Each ``stretch`` of consecutive ranks is one partition, so a grouping that includes it needs no
+    shuffle. Rows are unfolded only there: one whose ranks share a stretch is shuffled once.
+    """
+    ranks = {edition: f"{edition}_{rank}" for edition in editions}
+    wanted = STRETCHES_PER_TASK * task_count(ranked.sparkSession)
+    length = min(last_rank // wanted + 1, MAX_STRETCH_RANKS)
+
+    def stretch(name: str) -> Column:
+        return F.when(F.col(name) <= last_rank, F.expr(f"int(({name} - 1) div {length})"))
+
+    stretches = F.array_distinct(F.array(*map(stretch, ranks.values())))
+    placed = (
+        ranked.withColumn(STRETCH, F.explode(stretches))
+        .where(F.col(STRETCH).isNotNull())
+        .repartitionById(last_rank // length + 1, STRETCH)
+    )
+    others = [name for name in placed.columns if name not in ranks.values()]
+    cases = {edition: {rank: F.col(name)} for edition, name in ranks.items()}
+    return unfold(placed, others, EDITION, cases).where(stretch(rank) == F.col(STRETCH))
+
 
 def pair_by_rank(
     ranked: DataFrame,

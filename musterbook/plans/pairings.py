@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.datasets import ENTRY, GENDER, POLL, VOTES
-from musterbook.functions.columns import all_present
+from musterbook.functions.columns import all_of, all_present
 from musterbook.loader import draft_database
 from musterbook.operators.ordering import number_rows, with_count_below
-from musterbook.operators.pairing import pair_by_rank
+from musterbook.operators.pairing import EDITION, STRETCH, pair_by_rank, unfold_editions
 from musterbook.operators.rows import unfold
 from musterbook.plans.inputs import FEMALE, MALE, cohort_entries, single_gender
 from musterbook.sources.csv_tables import scan_csv, write_csv
@@ -35,6 +35,7 @@ PERCENTILE_STEPS = 200
 PERCENTILE_ACCURACY = 2000
 
 _RANK_ORDER = ("ranking", "char_id", "game")
+_EDITIONS = ("old", "new")
 
 
 def _ranked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,15 +43,27 @@ def _ranked_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pair_cohorts(
-    entries: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
+    entries: DataFrame,
+    columns: Sequence[str],
+    within: Sequence[str] = (),
+    editions: Sequence[str] = (),
 ) -> DataFrame:
-    """``within``, cohort_rank, and structs ``male`` and ``female`` of the partners' ``columns``."""
-    needed = dict.fromkeys([*within, "cohort", *_RANK_ORDER, *columns])
+    """``within``, cohort_rank, and structs ``male`` and ``female`` of the partners' ``columns``.
+
+    ``editions`` names boolean columns that say in which editions of the poll a row counts. Each
+    is then paired on its own, and the pairs have the ``edition`` and ``stretch`` of their rank.
+    """
+    needed = dict.fromkeys([*within, *editions, "cohort", *_RANK_ORDER, *columns])
     rows = materialize(entries.select(*needed))
-    numbered = number_rows(rows, [*within, "cohort"], _RANK_ORDER, "cohort_rank", like=rows)
-    males = None if within else rows.where(F.col("cohort") == MALE).count()
-    position = [*within, "cohort_rank"]
-    return pair_by_rank(numbered, position, "cohort", MALE, FEMALE, columns, males)
+    groups, position = [*within, "cohort"], [*within, "cohort_rank"]
+    numbered = number_rows(rows, groups, _RANK_ORDER, "cohort_rank", like=rows, subsets=editions)
+    males = rows.where(F.col("cohort") == MALE)
+    if editions:
+        last_rank = max(males.agg(*map(F.count_if, editions)).first())
+        numbered = unfold_editions(numbered, editions, "cohort_rank", last_rank)
+        position = [STRETCH, EDITION, *position]
+    size = None if within or editions else males.count()
+    return pair_by_rank(numbered, position, "cohort", MALE, FEMALE, columns, size)
 
 
 def _overall_pairs(entries: DataFrame) -> DataFrame:
@@ -103,43 +116,67 @@ def _first_and_last(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _changed_partners(pairs: DataFrame) -> DataFrame:
+    """Each male entry whose pairs differ between the editions, with both of them side by side."""
+    match = {
+        "rank": F.col("cohort_rank"),
+        "partner_char": F.col("female.char_id"),
+        "partner_game": F.col("female.game"),
+    }
+    details = {
+        f"{edition}_{name}": F.when(F.col(EDITION) == edition, value)
+        for edition in _EDITIONS
+        for name, value in match.items()
+    }
+    same_partner = all_of(
+        F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
+        for name in ("partner_char", "partner_game")
+    )
+    change = (
+        F.when(F.col("old_rank").isNull(), "added")
+        .when(F.col("new_rank").isNull(), "removed")
+        .when(~same_partner, "new_partner")
+    )
+
+    def compare(rows: DataFrame, *keys: str) -> DataFrame:
+        merged = rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in details))
+        return merged.where(change.isNotNull())
+
+    # An entry's pairs meet without a shuffle where they share a stretch. Only those that differ,
+    # or whose counterpart may lie in another stretch, are sent on.
+    sides = pairs.withColumns(details).select("male.*", STRETCH, *details)
+    changed = compare(compare(sides, *ENTRY, STRETCH), *ENTRY)
+    return changed.select(*ENTRY, change.alias("change_kind"), *details)
+
+
 def pairing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The male entries that are added, removed or get a new partner once corrections count.
 
     The old pairing uses every entry's first reports and the new one its last.
     """
     votes, gender = read_tables(spark, data_dir, "poll_votes", "poll_gender")
-    editions = {
-        edition: {
-            "ranking": F.col(f"{edition}_ranking"),
-            "cohort": single_gender(f"{edition}_is_male", f"{edition}_is_female"),
-        }
-        for edition in ("old", "new")
-    }
+    # One flag, null outside both cohorts, is all that the shuffle has to carry of a gender report.
+    cohorts = gender.withColumn("male_cohort", single_gender() == MALE)
     both = _first_and_last(votes, ["ranking"]).join(
-        _first_and_last(gender, ["is_male", "is_female"]), list(ENTRY)
-    )
-    entries = unfold(both, ENTRY, "edition", editions).where(all_present(["ranking", "cohort"]))
-    match = F.struct("cohort_rank", F.col(FEMALE).alias("partner"))
-    sides = [F.first(F.when(F.col("edition") == e, match), True).alias(e) for e in editions]
-    change = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .when(~F.col("old.partner").eqNullSafe(F.col("new.partner")), "new_partner")
-    )
-    details = []
-    for edition in editions:
-        details.append(F.col(f"{edition}.cohort_rank").alias(f"{edition}_rank"))
-        details.append(F.col(f"{edition}.partner.char_id").alias(f"{edition}_partner_char"))
-        details.append(F.col(f"{edition}.partner.game").alias(f"{edition}_partner_game"))
-    return (
-        _pair_cohorts(entries, ENTRY, ["edition"])
-        .groupBy("male.char_id", "male.game")
-        .agg(*sides)
-        .where(change.isNotNull())
-        .select(*ENTRY, change.alias("change_kind"), *details)
+        _first_and_last(cohorts, ["male_cohort"]), list(ENTRY)
     )
 
+    def standing(edition: str) -> dict[str, Column]:
+        is_male = F.col(f"{edition}_male_cohort")
+        cohort = F.when(is_male, MALE).when(~is_male, FEMALE)
+        return {"ranking": F.col(f"{edition}_ranking"), "cohort": cohort}
+
+    # An entry that no correction moved is one row, which counts in both editions.
+    old, new = map(standing, _EDITIONS)
+    unmoved = all_of(old[name].eqNullSafe(new[name]) for name in old)
+    versions = {
+        "first": {**old, "old": F.lit(True), "new": unmoved},
+        "last": {**new, "old": F.lit(False), "new": ~unmoved},
+    }
+    counts = all_present(["ranking", "cohort"]) & (F.col("old") | F.col("new"))
+    entries = unfold(both, ENTRY, "version", versions).where(counts)
+    return _changed_partners(_pair_cohorts(entries, ENTRY, editions=_EDITIONS))
+
 
 def approx_cohort_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly what share of its cohort is ranked ahead of each entry, without sorting the poll."""
