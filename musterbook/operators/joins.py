@@ -105,9 +105,17 @@ def lookup_join(
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side or on both."""
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: tuple[list[int], list[int]] | None = None,
+) -> DataFrame:
+    """Inner join in which a key may be hot on either side or on both.
+
+    A caller that already has the :func:`hot_keys` of both sides passes them as ``hot``.
+    """
+    hot_left, hot_right = hot or (hot_keys(left, keys), hot_keys(right, keys))
     salts = _salt_count(left)
     if set(hot_left) & set(hot_right):
         salts = math.isqrt(salts) + 1

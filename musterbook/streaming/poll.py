@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.datasets import ENTRY, VOTES
 from musterbook.functions.columns import all_present, best_by
 from musterbook.loader import QUARANTINE, describe_rejects
-from musterbook.operators.joins import balanced_join, lookup_join
+from musterbook.operators.joins import balanced_join, hot_keys, lookup_join
 from musterbook.operators.rows import stack
 from musterbook.operators.validation import mark_faults
 from musterbook.plans.corrections import standing_votes, upsert_reports
@@ -83,9 +83,15 @@ def stream_poll_standings(
     return maintain(reports, update, folder, pace).read(STANDINGS)
 
 
-def _match_reports(votes: DataFrame, gender: DataFrame, tolerance: int) -> DataFrame:
+def _match_reports(
+    votes: DataFrame,
+    gender: DataFrame,
+    tolerance: int,
+    seen: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Vote and gender reports of one entry whose times differ by at most ``tolerance``.
 
+    ``seen`` holds earlier vote and gender reports, which meet the new ones but not each other.
     Time is part of the join key, in periods of twice the tolerance, so a much-reported entry's
     rows are compared only with those that are near in time.
     """
@@ -94,12 +100,28 @@ def _match_reports(votes: DataFrame, gender: DataFrame, tolerance: int) -> DataF
         shifted = F.col("micros") + shift
         return shifted - F.pmod(shifted, F.lit(2 * tolerance))
 
-    reachable = F.explode(F.array(period(-tolerance), period(tolerance)))
-    left = votes.withColumn("period", period(0)).withColumnRenamed("micros", "vote_micros")
-    return (
-        balanced_join(left, gender.withColumn("period", reachable), [*ENTRY, "period"])
+    keys = [*ENTRY, "period"]
+
+    def vote_side(reports: DataFrame) -> tuple[DataFrame, list[int]]:
+        rows = reports.withColumn("period", period(0)).withColumnRenamed("micros", "vote_micros")
+        return rows, hot_keys(rows, keys)
+
+    def gender_side(reports: DataFrame) -> tuple[DataFrame, list[int]]:
+        reachable = F.explode(F.array(period(-tolerance), period(tolerance)))
+        rows = reports.withColumn("period", reachable)
+        return rows, hot_keys(rows, keys)
+
+    # The new reports take part in two joins each, but are searched for hot keys only once.
+    new_votes, new_gender = vote_side(votes), gender_side(gender)
+    sides = [(new_votes, new_gender)]
+    if seen:
+        seen_votes, seen_gender = seen
+        sides += [(new_votes, gender_side(seen_gender)), (vote_side(seen_votes), new_gender)]
+    return stack(
+        balanced_join(left, right, keys, (hot_left, hot_right))
         .where(F.abs(F.col("vote_micros") - F.col("micros")) <= tolerance)
         .select("vote_row_id", "gender_row_id", *ENTRY, "ranking", "votes", "is_male", "is_female")
+        for (left, hot_left), (right, hot_right) in sides
     )
 
 
@@ -134,15 +156,14 @@ def stream_poll_gender_join(
     def update(draft: Draft, reports: DataFrame) -> None:
         new_votes = reports.where(F.col("vote_row_id").isNotNull()).select(*votes.columns)
         new_gender = reports.where(F.col("gender_row_id").isNotNull()).select(*gender.columns)
-        sides = [(new_votes, new_gender)]
+        seen = None
         if MATCHES in draft:
             weeks = reports.select(F.explode(F.sequence(week(-tolerance), week(tolerance))))
             in_reach = F.col("week").isin([number for (number,) in weeks.distinct().collect()])
-            sides.append((new_votes, draft.read("seen_gender").where(in_reach)))
-            sides.append((draft.read("seen_votes").where(in_reach), new_gender))
-        draft.append(MATCHES, stack(_match_reports(*pair, tolerance) for pair in sides))
+            seen = tuple(draft.read(name).where(in_reach) for name in ("seen_votes", "seen_gender"))
+        draft.append(MATCHES, _match_reports(new_votes, new_gender, tolerance, seen))
         draft.append("seen_votes", new_votes.select("*", week()), "week")
         draft.append("seen_gender", new_gender.select("*", week()), "week")
 
     folder = output_folder(spark, target, "matches")
-    return maintain(stack([votes, gender]), update, folder, pace).read(MATCHES)
+    return maintain(stack([votes, gender]), update, folder, pace, stateless=True).read(MATCHES)

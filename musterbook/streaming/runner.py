@@ -96,12 +96,16 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Database:
+def maintain(
+    stream: DataFrame, update: Update, target: str, pace: Pace, stateless: bool = False
+) -> Database:
     """Apply ``update`` to ``target`` for each batch of ``stream``.
 
     A batch's tables and its number are published in one step. If the job stops before that, the
     batch is redone from the previous release; if it stops after, the replay is recognized. Tables
     and progress that do not belong together raise :class:`ProgressMismatch` before anything runs.
+
+    A ``stateless`` stream, one that only filters and projects, is spared a pass over each batch.
     """
     spark = stream.sparkSession
     _check_progress(Database(spark, target))
@@ -110,12 +114,16 @@ def maintain(stream: DataFrame, update: Update, target: str, pace: Pace) -> Data
     def apply(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            # Every batch is read in full, even a replayed one: that is what commits stream state.
-            has_rows = batch.count() > 0
             draft = Draft(batch.sparkSession, target, amend=True)
+            creates_tables = number == 0 and not draft.names
+            if stateless:
+                has_work = creates_tables or not batch.isEmpty()
+            else:
+                # Even a replayed batch is read in full: that is what commits stream state.
+                has_work = batch.count() > 0 or creates_tables
             # Even an empty first batch is published, which ties the tables to this stream.
-            if (has_rows or number == 0) and number > draft.notes.get(_LAST_BATCH, -1):
-                if has_rows or not draft.names:
+            if (has_work or number == 0) and number > draft.notes.get(_LAST_BATCH, -1):
+                if has_work:
                     with scratch_space(batch.sparkSession):
                         update(draft, batch)
                 draft.notes.update({_LAST_BATCH: number, _STREAM_ID: _stream_id(spark, target)})

@@ -1,10 +1,13 @@
 """Batch boundaries, arrival order, stops and replays do not change a streaming job's result."""
 
+import os
 import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import create_autospec
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +77,44 @@ def test_a_job_survives_stops_on_both_sides_of_a_release(spark, monkeypatch, tmp
     assert_matches_sql(result, str(data_dir), getattr(results_sql, job.__name__.upper()))
 
 
+def report(row_id: int, name: str | None, hour: int | None) -> dict:
+    when = None if hour is None else datetime(2024, 1, 1, tzinfo=UTC) + timedelta(hours=hour)
+    return {"row_id": row_id, "char_id": name, "game": "G", "reported_at": when}
+
+
+def test_matching_counts_no_batch_and_probes_each_side_once(spark, monkeypatch, tmp_path):
+    for number in range(2):
+        for feed in JOBS[poll.stream_poll_gender_join]:
+            arrive(tmp_path, feed, [report(number, "Ann", number)], number)
+    frame = type(spark.range(0))
+    for action in ("count", "sample"):
+        real = getattr(frame, action)
+        monkeypatch.setattr(frame, action, create_autospec(real, side_effect=real))
+    matches = poll.stream_poll_gender_join(spark, str(tmp_path), pace=Pace(files_per_batch=1))
+    assert [row[:2] for row in rows_of(matches)] == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    # The first batch has two sides, and the second also the earlier reports of both.
+    assert (frame.count.call_count, frame.sample.call_count) == (0, 2 + 4)
+
+
+def test_matching_keeps_repeats_and_skips_later_batches_without_usable_reports(spark, tmp_path):
+    data_dir, target = tmp_path / "data", str(tmp_path / "target")
+    unusable = [report(8, None, 0), report(9, "Ann", None)]
+    batches = [
+        ([], []),
+        ([report(1, "Ann", 0)] * 2, [report(1, "", 0), *unusable]),
+        (unusable, unusable),
+        ([report(2, "", -72)], [report(2, "Ann", 72), report(3, "Ann", 73)]),
+    ]
+    for number, (votes, gender) in enumerate(batches):
+        arrive(data_dir, "poll_votes", votes, number)
+        arrive(data_dir, "poll_gender", gender, number)
+        for path in data_dir.rglob(f"{number}.parquet"):
+            os.utime(path, (number + 1, number + 1))
+    matches = poll.stream_poll_gender_join(spark, str(data_dir), target, Pace(files_per_batch=1))
+    assert [row[:3] for row in rows_of(matches)] == [(1, 2, "Ann"), (1, 2, "Ann"), (2, 1, "")]
+    assert Database(spark, target).number == 3
+
+
 def test_a_paced_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
     data_dir, target = tmp_path / "data", str(tmp_path / "target")
     reports = made_up.awkward_tables(seed=22)["poll_votes"]
